@@ -6,7 +6,7 @@ import unicodedata
 
 # The Vietnamese vowels, and the five tone marks: grave, acute, tilde, hook above, dot below.
 _VOWELS = "aăâeêioôơuưy"
-_TONES = "̣̀́̃̉"
+_TONES = tuple(map(chr, (0x0300, 0x0301, 0x0303, 0x0309, 0x0323)))
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 # The characters that XML 1.0 cannot hold, not even as character references.

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airgrid.functions.sql import exprs, struct_of
-from airgrid.operators.joins import lookup
+from airgrid.functions.sql import exprs, is_in, struct_of
 from airgrid.sources.scratch import materialize
 
 # The session setting that says from how many rows on a group is split, and its default.
 HOT_GROUP_SETTING = "spark.airgrid.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
+_LISTED_GROUPS = 1000
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -76,19 +76,30 @@ def following(value: str) -> Running:
     return _neighbour("lead", "min_by", value)
 
 
-def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
-    """Add a column for each of ``values``, computed within ``group`` along ``order``.
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> str:
+    """A condition on the ``group`` columns that holds for every group of ``rows`` that is too large for one task.
 
-    ``order`` holds ascending expressions with nulls first, and should leave no ties that matter. The
-    groups are counted first; without a hot one the plan is a plain window.
+    It lists the groups' hashes. If there are too many for a list, it holds for all groups.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
-    hot = rows.groupBy(*group).count().where(f"count > {limit}")
-    if hot.isEmpty():
-        return _in_one_window(rows, group, order, values)
+    group_hash = f"xxhash64({', '.join(group)})"
+    hot = rows.groupBy(*exprs(group_hash)).count().where(f"count > {limit}").take(_LISTED_GROUPS + 1)
+    return "true" if len(hot) > _LISTED_GROUPS else is_in(group_hash, (row[0] for row in hot))
+
+
+def running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: str | None = None, **values: Running
+) -> DataFrame:
+    """Add a column for each of ``values``, computed within ``group`` along ``order``.
 
-    hot = materialize(hot)
-    small, large = (lookup(rows, hot, group, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    ``order`` holds ascending expressions with nulls first, and should leave no ties that matter. The groups are
+    counted first, unless ``hot`` brings the :func:`hot_groups` of rows that are cheaper to count. That decides
+    only the plan, which is a plain window when no group is hot.
+    """
+    hot = hot or hot_groups(rows, group)
+    if hot == "false":
+        return _in_one_window(rows, group, order, values)
+    small, large = rows.where(f"NOT {hot}"), rows.where(hot)
     return _in_one_window(small, group, order, values).unionByName(_in_blocks(large, group, order, values))
 
 

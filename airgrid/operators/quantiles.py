@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.operators.joins import lookup
-from airgrid.operators.ordered import running, sum_before
+from airgrid.operators.ordered import hot_groups, running, sum_before
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
@@ -19,8 +19,9 @@ def exact_medians(rows: DataFrame, group: Sequence[str], column: str) -> DataFra
     """
     counts = rows.where(f"{column} IS NOT NULL").groupBy(*group, column).agg(*exprs("count(*) AS times"))
     sizes = counts.groupBy(*group).agg(*exprs("sum(times) AS size"))
+    ranked = running(counts, group, [column], hot_groups(rows, group), below=sum_before("times"))
     return (
-        lookup(running(counts, group, [column], below=sum_before("times")), sizes, group, nulls_match=True)
+        lookup(ranked, sizes, group, nulls_match=True)
         .where("2 * below <= size AND 2 * (below + times) >= size")
         .groupBy(*group)
         .agg(*exprs(f"avg({column}) AS median"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, literal
-from airgrid.operators.ordered import first_per_group, following, running
+from airgrid.operators.ordered import first_per_group
 from airgrid.operators.routing import route
 from airgrid.operators.versions import STAMP
 from airgrid.settings import Settings
@@ -28,7 +28,8 @@ def replayed_imports(staging: DataFrame, settings: Settings) -> DataFrame:
         f"coalesce(CAST(stamp AS DATE), {literal(first_day)}) AS seen_on",
     )
     last_of_day = first_per_group(versions, ["broadcast_id", "seen_on"], ["stamp DESC", "file_id DESC"])
-    periods = running(last_of_day, ["broadcast_id"], ["seen_on"], replaced_on=following("seen_on"))
+    # A window holds one version per day, however often the airing was sent.
+    periods = last_of_day.selectExpr("*", "lead(seen_on) OVER (PARTITION BY broadcast_id ORDER BY seen_on) AS replaced_on")
 
     due_on = f"greatest(seen_on, date_sub(start_day, {settings.horizon_days}))"
     last_chance = f"least(start_day, date_sub(replaced_on, 1), {literal(settings.today)})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.operators.joins import lookup
-from airgrid.operators.ordered import position, running
+from airgrid.operators.ordered import hot_groups, position, running
 from airgrid.sources.scratch import materialize
 
 
@@ -27,7 +27,8 @@ def similar_sets(members: DataFrame, min_similarity: Fraction, min_shared: int)
     holders = members.groupBy("scope", "token").agg(*exprs("count(*) AS holders")).where("holders > 1")
     shareable = lookup(lookup(members, holders, ["scope", "token"], "inner"), sizes, ["scope", "set_id"])
     # ``reach`` is the most that a set can share with another if this is the rarest token they share.
-    ranked = materialize(running(shareable, ["scope", "set_id"], ["-holders", "token"], reach=position()))
+    hot = hot_groups(members, ["scope", "set_id"])
+    ranked = materialize(running(shareable, ["scope", "set_id"], ["-holders", "token"], hot, reach=position()))
 
     over, under = min_similarity.numerator, min_similarity.denominator
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.text import match_key
 from airgrid.functions.times import parse_date, parse_local, to_epoch
-from airgrid.operators.ordered import first_per_group, following, position, previous, running
+from airgrid.operators.ordered import first_per_group, following, hot_groups, position, previous, running
 from airgrid.operators.validation import IS_VALID
 from airgrid.settings import Settings
 
@@ -71,6 +71,7 @@ def version_history(staging: DataFrame, settings: Settings) -> DataFrame:
         versions,
         ["broadcast_id"],
         ["stamp", "file_id"],
+        hot_groups(staging, ["broadcast_id"]),
         version_no=position(),
         older=previous("struct(span, title_key)"),
         newer=following("struct(stamp)"),

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from airgrid.functions.sql import literal
+from airgrid.functions.sql import literal, struct_of
 from airgrid.operators import merging
 from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
@@ -23,7 +23,7 @@ from airgrid.operators.versions import current_rows
 from airgrid.plans.context import Guide
 from airgrid.plans.intake import quarantine
 from airgrid.plans.runs import Run, logged_run
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize, scratch_scope
 from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING, Table
 
 # Which version of an airing each import took. A repeated step may list it twice.
@@ -32,47 +32,46 @@ IMPORT_LEDGER = Table(
     "broadcast_id string, file_id string, feed string, program_code string, imported_at timestamp_ntz",
 )
 
+# The columns that repairs change. Invalid rows go to the quarantine as they were sent.
+_REPAIRED = ("channel_id", "genre_id", "program_id", "change_type")
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The repaired rows that a run imports, one per airing, and the invalid rows that it met."""
+    """The repaired rows that a run imports, one per airing and counted by feed, and the invalid rows that it met."""
 
     rows: DataFrame
     counts: dict[str, int]
-    invalid: DataFrame
-    invalid_count: int
-
-    @property
-    def size(self) -> int:
-        return sum(self.counts.values())
+    invalid: DataFrame | None
 
 
 def run_import(
     guide: Guide, feeds: Sequence[str] = FEEDS, limit: int | None = None, airings: DataFrame | None = None
-) -> Batch:
-    """Import the ready rows of ``feeds``.
+) -> int:
+    """Import the ready rows of ``feeds``, and return their number.
 
     ``limit`` takes only the most urgent rows of each feed, and ``airings`` only the given ``broadcast_id``s.
     Such a small run patches the tables; a full run rewrites them.
     """
     small = limit is not None or airings is not None
-    with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run:
+    with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
         staging = guide.read(STAGING)
-        scope = staging if airings is None else lookup(staging, airings, "broadcast_id", "left_semi")
-        batch = select_batch(guide, scope, feeds, limit)
+        if airings is not None:
+            staging = materialize(lookup(staging, airings, "broadcast_id", "left_semi"))
+        batch = select_batch(guide, staging, feeds, limit)
 
-        if batch.invalid_count:
+        if batch.invalid is not None:
             run.step("set invalid rows aside")
             quarantine(guide, with_faults(batch.invalid))
-        if batch.size:
+        if batch.counts:
             _store(guide, run, batch.rows, small)
             run.step("mark staging")
             guide.warehouse.append(IMPORT_LEDGER, batch.rows)
             mark_staging(guide, staging, batch.rows, small)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
-    return batch
+    return sum(batch.counts.values())
 
 
 def rebuild_from_feed(guide: Guide) -> DataFrame:
@@ -97,16 +96,17 @@ def select_batch(
     guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS, limit: int | None = None
 ) -> Batch:
     """Find and repair the ready rows of ``staging``, which is read once."""
-    found = materialize(backlog(staging, guide.settings, feeds).where("state IN ('ready', 'invalid')"))
+    waiting = backlog(staging, guide.settings, feeds).where("state IN ('ready', 'invalid')")
+    with_sent = waiting.selectExpr("*", f"{struct_of(_REPAIRED)} AS sent")
+    found = materialize(_repaired(guide, with_sent, literal(guide.settings.now)))
     counts = dict(found.groupBy("feed").count().collect())
-    invalid_count = counts.pop(None, 0)
+    invalid = found.where("state = 'invalid'").drop(*_REPAIRED).select("*", "sent.*") if counts.pop(None, 0) else None
 
     ready = found.where("state = 'ready'")
     if limit is not None:
-        ready = most_urgent(ready, limit)
-        counts = {feed: min(count, limit) for feed, count in counts.items()}
-    rows = materialize(_repaired(guide, ready, literal(guide.settings.now)))
-    return Batch(rows, counts, found.where("state = 'invalid'"), invalid_count)
+        ready = materialize(most_urgent(ready, limit))
+        counts = dict(ready.groupBy("feed").count().collect())
+    return Batch(ready, counts, invalid)
 
 
 def store_programs(guide: Guide, rows: DataFrame, small: bool = False) -> DataFrame:

@@ -10,10 +10,9 @@ from airgrid.operators.versions import version_history
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
 from airgrid.sources.flat_files import read_records
-from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import STAGING, Table
 
-UNPARSED = Table("feed_unparsed", "source_file string, unparsed string")
+UNPARSED = Table("feed_unparsed", f"source_file string, unparsed string, {STAGING.schema}")
 ACCEPTED = Table("feed_accepted", STAGING.schema)
 QUARANTINE = Table(
     "feed_quarantine",
@@ -30,13 +29,12 @@ VERSION_HISTORY = Table(
 def load_feed_files(guide: Guide, folder: str, file_format: str) -> DataFrame:
     """Append a folder of supplier files to staging as they are, and return the loaded rows.
 
-    Records that cannot be parsed are set aside with the name of their file. Loading a folder twice only adds
-    copies, which every later step counts once.
+    Records that cannot be parsed are set aside with the name of their file and the fields that could be read.
+    Loading a folder twice only adds copies, which every later step counts once.
     """
     with logged_run(guide, "load_feed") as run:
-        run.step("parse files")
-        records = materialize(read_records(guide.spark, STAGING, folder, file_format))
         run.step("set unparsed records aside")
+        records = read_records(guide.spark, STAGING, folder, file_format)
         guide.warehouse.append(UNPARSED, records.where("unparsed IS NOT NULL"))
         run.step("write staging")
         loaded = guide.warehouse.append(STAGING, records.where("unparsed IS NULL"))

@@ -70,8 +70,9 @@ def import_restart_after_stop(spark: SparkSession, data_dir: str, stop_before: s
     stored_ids = guide.read(PROGRAMS).select("program_id")
     with suppress(RunStopped):
         importing.run_import(guide.stopping_before(stop_before))
-    airings = importing.run_import(guide).rows.select("broadcast_id", "code_key")
+    importing.run_import(guide)
 
+    airings = with_code_key(guide.read(importing.IMPORT_LEDGER)).select("broadcast_id", "code_key").distinct()
     programs = with_code_key(guide.read(PROGRAMS))
     added = programs.join(stored_ids, "program_id", "left_anti").groupBy("code_key").agg(*exprs("count(*) AS added"))
     stored = guide.read(BROADCASTS).groupBy("broadcast_id").agg(

@@ -10,7 +10,7 @@ from airgrid.functions.times import parse_local, seconds_between
 from airgrid.operators.airings import upcoming
 from airgrid.operators.catalogue import airing_counts, program_credits
 from airgrid.operators.joins import lookup
-from airgrid.operators.ordered import previous, running
+from airgrid.operators.ordered import hot_groups, previous, running
 from airgrid.settings import Settings
 
 _TRANSLATED_FIELDS = ("title", "subtitle", "short_summary", "summary")
@@ -31,8 +31,9 @@ def reruns(broadcasts: DataFrame, programs: DataFrame) -> DataFrame:
         )
         .where("start IS NOT NULL")
     )
+    series = ["program_id", "channel_id"]
     instants = (
-        running(starts, ["program_id", "channel_id"], ["start"], last_start=previous("start"))
+        running(starts, series, ["start"], hot_groups(broadcasts, series), last_start=previous("start"))
         .groupBy("program_id", "start")
         .agg(
             *exprs(

@@ -46,7 +46,7 @@ def read_files(spark: SparkSession, table: Table, folder: str, file_format: str)
 def read_records(spark: SparkSession, table: Table, folder: str, file_format: str) -> DataFrame:
     """Read files from outside, adding ``source_file`` and, for a malformed record, its text as ``unparsed``.
 
-    Spark only notices faults in the columns that a query reads, so materialize the result before splitting it.
+    Spark only notices faults in the columns that a query reads, so keep them all.
     """
     reader = spark.read.format(_checked(file_format)).options(
         **_READ_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed"

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgrid.sources import folders
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -18,18 +25,33 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="airgrid-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airgrid-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/airgrid-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/airgrid-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends. Outside any scope, results stay."""
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    Unlike a checkpoint, Parquet lets each reader skip the columns that it does not need, and tells Spark the true
+    size, so that joining a small result to a large table does not shuffle the table.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

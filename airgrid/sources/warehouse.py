@@ -49,14 +49,13 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame."""
         commits = self._live_commits(table)
-        kinds = {_kind(commit) for commit in commits}
         if not commits:
             return self._seed(table)
         rows = self._scan(table, commits)
-        if _FULL not in kinds and table.name in self.seeds:
+        if _kind(commits[0]) != _FULL and table.name in self.seeds:
             rows = rows.unionByName(self._seed(table).selectExpr("*", "'' AS commit"))
-        if _PATCH in kinds:
-            rows = _without_patched(rows, table.key)
+        if patches := [commit for commit in commits if _kind(commit) == _PATCH]:
+            rows = _without_patched(rows, self._scan(table, patches), table.key)
         return rows.drop("commit")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -121,8 +120,9 @@ def _kind(commit: str) -> str:
     return commit.split("-")[1]
 
 
-def _without_patched(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _without_patched(rows: DataFrame, patches: DataFrame, key_columns: tuple[str, ...]) -> DataFrame:
     """Drop the rows whose key a later patch holds."""
-    keyed = rows.selectExpr("*", f"{struct_of(key)} AS _key")
-    patches = keyed.where(f"commit LIKE '%-{_PATCH}-%'").groupBy("_key").agg(*exprs("max(commit) AS _patch"))
-    return keyed.join(patches, "_key", "left").where("commit >= coalesce(_patch, '')").drop("_key", "_patch")
+    key = f"{struct_of(key_columns)} AS _key"
+    latest = patches.groupBy(*key_columns).agg(*exprs("max(commit) AS _patch")).selectExpr(key, "_patch")
+    marked = rows.selectExpr("*", key).join(latest, "_key", "left")
+    return marked.where("commit >= coalesce(_patch, '')").drop("_key", "_patch")

@@ -13,7 +13,6 @@ from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import ott_services, satellite_channels
 from airgrid.plans.context import Guide
 from airgrid.plans.xml_export import publish_xml, xml_folder
-from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import EXPORT, SERVICES, TRACE, Table
 from airgrid.sources.xml_guides import channels_on_file
 from airgrid.streaming.runner import start_job
@@ -49,7 +48,7 @@ def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, da
     Channels that have no file yet get one first. When the date changes, run the whole XML export once.
     """
     files = satellite_channels(guide.read(SERVICES))
-    missing = materialize(files.join(channels_on_file(guide.spark, xml_folder(guide)), "channel_id", "left_anti"))
+    missing = files.join(channels_on_file(guide.spark, xml_folder(guide)), "channel_id", "left_anti")
     if not missing.isEmpty():
         publish_xml(guide, days, changed=missing)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrid.plans.context import Guide
 from airgrid.sources import folders
-from airgrid.sources.scratch import shared_folder
+from airgrid.sources.scratch import scratch_scope, shared_folder
 from airgrid.sources.tables import Table
 
 BatchHandler = Callable[[Guide, DataFrame, int], None]
@@ -32,7 +32,8 @@ def start_job(guide: Guide, name: str, rows: DataFrame, handle: BatchHandler, ev
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(guide.at(guide.wall_clock()) if every else guide, batch, batch_id)
+        with scratch_scope(guide.spark):
+            handle(guide.at(guide.wall_clock()) if every else guide, batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

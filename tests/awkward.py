@@ -24,7 +24,7 @@ AWKWARD_TEXTS = [
     'Tom, "Jerry" & <Co> ]]> \\ \\N',
     "two\nlines\r\nand\rmore ",
     "\x0b\x1a",
-    "nul\x00 bell \x07 \U0001f3ac\U0001f3ac ￿",
+    "nul\x00 bell \x07 \U0001f3ac\U0001f3ac " + chr(0xFFFF),
     "null",
     "${env:HOME} 100% 'quoted'",
 ]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -128,6 +129,18 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     assert bag(found) == bag(expected)
 
 
+def planned(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan after adaptive execution has had its say."""
+    rows.collect()
+    return planned(rows, "simple")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in options}
@@ -136,7 +149,7 @@ def session_settings(spark: SparkSession, options: Mapping[str, str]) -> Iterato
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
