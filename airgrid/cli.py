@@ -15,14 +15,14 @@ from airgrid.plans.context import Guide
 from airgrid.plans.daily_cycle import run_daily_cycle
 from airgrid.plans.importing import rebuild_from_feed, run_import
 from airgrid.plans.intake import load_feed_files, record_version_history, screen_feed
-from airgrid.plans.json_export import JsonExport, publish_json
+from airgrid.plans.json_export import ANSWERS, JsonExport, publish_json, record_answers
 from airgrid.plans.onboarding import onboard_channels
 from airgrid.plans.retention import apply_retention
 from airgrid.plans.web_export import publish_web, publish_web_csv
 from airgrid.plans.xml_export import publish_xml
 from airgrid.session import build_session
 from airgrid.settings import Settings
-from airgrid.sources.flat_files import FORMATS
+from airgrid.sources.flat_files import FORMATS, read_files
 from airgrid.sources.tables import CHANNEL_REQUESTS, EXPORT, JOB_LOG, STAGING, TRACE
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from airgrid.streaming import changes, deliveries, feed, runs
@@ -65,6 +65,10 @@ def _publish_json(guide: Guide, **request) -> None:
     publish_json(guide, JsonExport(**request))
 
 
+def _record_answers(guide: Guide, folder: str, file_format: str) -> None:
+    record_answers(guide, read_files(guide.spark, ANSWERS, folder, file_format))
+
+
 def _daily_cycle(guide: Guide, partners: Sequence[str], days: int) -> None:
     run_daily_cycle(guide, [JsonExport(partner, days) for partner in partners], days)
 
@@ -117,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     for service_filter in ("--source", "--group", "--name", "--service-type"):
         option(service_filter)
 
+    option = command("answers", _record_answers, "record the partners' answers (trace_id, ack, ack_time)")
+    option("folder")
+    option("--format", dest="file_format", choices=FORMATS, default="csv")
+
     option = command("daily-cycle", _daily_cycle, "import, expire and publish to every outlet")
     option("--partners", nargs="*", default=())
     option("--days", type=int, default=7)

@@ -49,7 +49,7 @@ def is_blank(text: str) -> str:
 
 def tidy(text: str) -> str:
     """``text`` without outer white space and with one space for each inner run."""
-    return rf"trim(regexp_replace({text}, r'[ \t\r\n]{{2,}}|[\t\r\n]', ' '))"
+    return rf"trim(regexp_replace({text}, r'[ \t\r\n]+', ' '))"
 
 
 def xml_safe(text: str) -> str:

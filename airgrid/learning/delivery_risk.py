@@ -41,8 +41,8 @@ def delivery_risk(trace: DataFrame, learn_before: datetime) -> DataFrame:
             *(f"{value} AS {name}" for name, value in _FEATURES.items()),
         )
     )
-    hashed = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES).transform(files)
-    examples, others = hashed.where("is_example"), hashed.where("NOT is_example")
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    examples, others = hasher.transform(files.where("is_example")), hasher.transform(files.where("NOT is_example"))
     if examples.isEmpty():
         return others.selectExpr("trace_id", "partner", "unprocessed", "failure_rate AS risk")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from airgrid.functions.sql import exprs, is_in, struct_of
 from airgrid.sources.scratch import materialize
 
-# The session setting that says from how many rows on a group is split, and its default.
+# The session setting for the most rows that one window may hold, and its default.
 HOT_GROUP_SETTING = "spark.airgrid.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
 _LISTED_GROUPS = 1000
@@ -81,9 +81,8 @@ def hot_groups(rows: DataFrame, group: Sequence[str]) -> str:
 
     It lists the groups' hashes. If there are too many for a list, it holds for all groups.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
     group_hash = f"xxhash64({', '.join(group)})"
-    hot = rows.groupBy(*exprs(group_hash)).count().where(f"count > {limit}").take(_LISTED_GROUPS + 1)
+    hot = rows.groupBy(*exprs(group_hash)).count().where(f"count > {_most_rows(rows)}").take(_LISTED_GROUPS + 1)
     return "true" if len(hot) > _LISTED_GROUPS else is_in(group_hash, (row[0] for row in hot))
 
 
@@ -105,14 +104,14 @@ def running(
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows along ``order`` without gaps. The result is materialized, so the numbers are final."""
-    blocks = _sorted_blocks(rows, order)
-    extents = blocks.groupBy("_block").agg(*exprs("min(_seq)", "count(*)")).collect()
+    ranges = _in_sequence(rows, order)
+    extents = ranges.groupBy("_range").agg(*exprs("min(_seq)", "count(*)")).collect()
     shifts, number = [], first
-    for block, lowest, size in sorted(extents):
-        shifts.append(f"{block}, {number - lowest}L")
+    for index, lowest, size in sorted(extents):
+        shifts.append(f"{index}, {number - lowest}L")
         number += size
-    shift = f"map({', '.join(shifts)})[_block]" if shifts else "0"
-    return blocks.selectExpr("* EXCEPT (_block, _seq)", f"_seq + {shift} AS {name}")
+    shift = f"map({', '.join(shifts)})[_range]" if shifts else "0"
+    return ranges.selectExpr("* EXCEPT (_range, _seq)", f"_seq + {shift} AS {name}")
 
 
 def top_per_group(
@@ -135,20 +134,23 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def _most_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+
+
 def _window(group: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ``rows`` into one block per partition; ``_block`` and ``_seq`` both rise with ``order``.
+def _in_sequence(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Sort ``rows`` into one ``_range`` per partition. ``_seq`` rises with ``order``, by 1 within a range.
 
-    The range bounds come from a sample, so the blocks are materialized before anything reads them twice.
+    The bounds of the ranges come from a sample, so the result is materialized before anything reads it twice.
     """
     keys = exprs(*order)
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _seq")
-    )
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    marks = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _seq")
+    return materialize(ranged.sortWithinPartitions(*keys).selectExpr("*", *marks))
 
 
 def _in_one_window(
@@ -165,7 +167,10 @@ def _in_one_window(
 def _in_blocks(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:
-    blocks = _sorted_blocks(rows, [*group, *order]).selectExpr("*", f"{struct_of(group)} AS _group")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _in_sequence(rows, [*group, *order], partitions).selectExpr(
+        "*", f"{struct_of(group)} AS _group", f"_seq DIV {_most_rows(rows)} AS _block"
+    )
     across, inside = _window(["_group"], ["_block"]), _window(["_group", "_block"], ["_seq"])
 
     summaries = blocks.groupBy("_group", "_block").agg(

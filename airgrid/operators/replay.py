@@ -29,12 +29,11 @@ def replayed_imports(staging: DataFrame, settings: Settings) -> DataFrame:
     )
     last_of_day = first_per_group(versions, ["broadcast_id", "seen_on"], ["stamp DESC", "file_id DESC"])
     # A window holds one version per day, however often the airing was sent.
-    periods = last_of_day.selectExpr("*", "lead(seen_on) OVER (PARTITION BY broadcast_id ORDER BY seen_on) AS replaced_on")
-
+    replaced_on = "lead(seen_on) OVER (PARTITION BY broadcast_id ORDER BY seen_on)"
     due_on = f"greatest(seen_on, date_sub(start_day, {settings.horizon_days}))"
     last_chance = f"least(start_day, date_sub(replaced_on, 1), {literal(settings.today)})"
     return (
-        periods.selectExpr("*", f"{due_on} AS due_on")
+        last_of_day.selectExpr("*", f"{replaced_on} AS replaced_on", f"{due_on} AS due_on")
         .where(f"feed IS NOT NULL AND due_on <= {last_chance}")
         .groupBy("broadcast_id")
         .agg(

@@ -49,28 +49,42 @@ REQUIRED = (
     "from_source",
 )
 
-_DATES = ("broadcast_date", "start_date", "end_date")
-_TIMES = ("start_time", "end_time")
+# The conditions under which a date or time text cannot be read.
+_UNREADABLE = {
+    **{day: f"{day} IS NOT NULL AND {parse_date(day)} IS NULL" for day in ("broadcast_date", "start_date", "end_date")},
+    **{time: f"NOT {is_time(time)}" for time in ("start_time", "end_time")},
+}
 
+# From this width on, a text is first measured in bytes, which takes no counting and passes most of them.
+_LONG_TEXT = 1000
 
-def _checks(column: str) -> dict[str, str]:
-    """The condition for each reason to refuse a column's value, most basic first."""
-    checks = {"missing": f"{column} IS NULL"} if column in REQUIRED else {}
-    checks["too_long"] = f"length({column}) > {WIDTHS[column]}"
-    if column in _DATES:
-        checks["unreadable"] = f"{column} IS NOT NULL AND {parse_date(column)} IS NULL"
-    if column in _TIMES:
-        checks["unreadable"] = f"NOT {is_time(column)}"
-    return checks
 
+def _any_longer_than(width: int) -> str:
+    columns = [column for column in WIDTHS if WIDTHS[column] == width]
+    measures = ("octet_length", "length") if width >= _LONG_TEXT else ("length",)
+    longest = (f"greatest(0, {', '.join(f'{measure}({column})' for column in columns)})" for measure in measures)
+    return " AND ".join(f"{size} > {width}" for size in longest)
 
-def _fault(column: str) -> str:
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _checks(column).items())
-    return f"struct('{column}' AS column_name, CASE {cases} END AS reason, length({column}) AS value_length)"
 
+def _fault(column: str) -> str:
+    reason = f"""CASE WHEN {column} IS NULL THEN {"'missing'" if column in REQUIRED else "NULL"}
+                      WHEN length({column}) > {WIDTHS[column]} THEN 'too_long'
+                      WHEN {_UNREADABLE.get(column, "false")} THEN 'unreadable' END"""
+    return f"struct('{column}' AS column_name, {reason} AS reason, length({column}) AS value_length)"
+
+
+_ANY_FAULT = " OR ".join(
+    [
+        *(f"{column} IS NULL" for column in REQUIRED),
+        *(_any_longer_than(width) for width in sorted(set(WIDTHS.values()))),
+        *_UNREADABLE.values(),
+    ]
+)
+_NO_FAULT = f"(({_ANY_FAULT}) IS NOT TRUE)"
 
-_ANY_FAULT = " OR ".join(condition for column in WIDTHS for condition in _checks(column).values())
-IS_VALID = f"(({_ANY_FAULT}) IS NOT TRUE)"
+# For projections. Spark compiles an expression that occurs twice into a method of its own. Inlined, the checks
+# make the scan's generated loop too large for the JVM to compile, and routing takes four times as long.
+IS_VALID = f"least({_NO_FAULT}, {_NO_FAULT})"
 
 
 def with_faults(rows: DataFrame) -> DataFrame:
@@ -81,4 +95,4 @@ def with_faults(rows: DataFrame) -> DataFrame:
 
 def split_by_validity(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid feed rows, unchanged, and the invalid ones with their faults."""
-    return rows.where(IS_VALID), with_faults(rows.where(_ANY_FAULT))
+    return rows.where(_NO_FAULT), with_faults(rows.where(_ANY_FAULT))

@@ -19,13 +19,14 @@ class Guide:
     """One installation of the guide: its tables, the folder for published files, its clock and rules.
 
     ``stop_requested`` is asked before each step of a job, with the step's name. If it says yes, the job
-    stops there cleanly.
+    stops there cleanly. While ``is_shared``, every job refuses to start beside another run of itself.
     """
 
     warehouse: Warehouse
     outbound: str
     settings: Settings
     stop_requested: Callable[[str], bool] | None = None
+    is_shared: bool = True
     _opened: float = field(default_factory=time.monotonic, repr=False)
 
     @property

@@ -17,9 +17,9 @@ from airgrid.operators import merging
 from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
 from airgrid.operators.replay import replayed_imports
-from airgrid.operators.routing import FEEDS, backlog, most_urgent, route
+from airgrid.operators.routing import FEEDS, backlog, most_urgent
 from airgrid.operators.validation import with_faults
-from airgrid.operators.versions import current_rows
+from airgrid.operators.versions import current_rows, interpret
 from airgrid.plans.context import Guide
 from airgrid.plans.intake import quarantine
 from airgrid.plans.runs import Run, logged_run
@@ -86,8 +86,8 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
         last_imported = lookup(staging, imports, ["broadcast_id", "file_id"], "inner", nulls_match=True)
         end_of_day = "CAST(last_import AS TIMESTAMP_NTZ) + INTERVAL '23:59:59' HOUR TO SECOND"
         imported_at = f"least({end_of_day}, {literal(guide.settings.now)})"
-        rows = materialize(_repaired(guide, route(current_rows(last_imported), guide.settings), imported_at))
-        _store(guide, run, rows, small=False)
+        versions = interpret(current_rows(last_imported), guide.settings).drop("is_valid")
+        _store(guide, run, materialize(_repaired(guide, versions, imported_at)), small=False)
         run.count(imports.count())
     return imports
 
@@ -109,22 +109,30 @@ def select_batch(
     return Batch(ready, counts, invalid)
 
 
-def store_programs(guide: Guide, rows: DataFrame, small: bool = False) -> DataFrame:
-    """Merge repaired rows into the catalogue, and return them with their ``program_id``.
+def store_programs(guide: Guide, rows: DataFrame, small: bool = False) -> None:
+    """Merge repaired rows into the catalogue.
 
     New ids start above every id in use, also above those that airings hold and the catalogue has lost.
     """
-    ids = reduce(DataFrame.union, (guide.read(t).select("program_id") for t in (PROGRAMS, BROADCASTS, EXPORT)))
+    ids = reduce(DataFrame.union, (guide.read(table).select("program_id") for table in (PROGRAMS, BROADCASTS, EXPORT)))
     highest = ids.selectExpr("greatest(max(program_id), 0)").first()[0]
-    _upsert(guide, PROGRAMS, merging.program_rows(rows, guide.read(PROGRAMS), highest + 1), small)
-    return merging.link_programs(rows, guide.read(PROGRAMS))
+    changed = materialize(merging.program_rows(rows, guide.read(PROGRAMS), highest + 1))
+    _upsert(guide, PROGRAMS, changed, changed, small)
 
 
-def store_broadcasts(guide: Guide, linked: DataFrame, small: bool = False) -> None:
-    _upsert(guide, BROADCASTS, merging.broadcast_rows(linked, guide.read(BROADCASTS)), small)
+def store_broadcasts(guide: Guide, rows: DataFrame, small: bool = False) -> None:
+    """Merge repaired rows, whose programmes are in the catalogue, into the airing table."""
+    linked = merging.link_programs(rows, guide.read(PROGRAMS))
+    _upsert(guide, BROADCASTS, merging.broadcast_rows(linked, guide.read(BROADCASTS)), rows, small)
+
+
+def store_export(guide: Guide, rows: DataFrame, small: bool = False) -> None:
+    """Merge repaired rows, whose programmes are in the catalogue, into the export table."""
+    _upsert(guide, EXPORT, merging.export_rows(merging.link_programs(rows, guide.read(PROGRAMS))), rows, small)
 
 
 def mark_staging(guide: Guide, staging: DataFrame, rows: DataFrame, small: bool = False) -> None:
+    """Mark the airings of ``rows`` as imported. For a small run, ``staging`` need hold only their rows."""
     if small:
         touched = lookup(staging, rows, "broadcast_id", "left_semi")
         guide.warehouse.patch(STAGING, merging.mark_imported(touched, rows))
@@ -140,15 +148,15 @@ def _repaired(guide: Guide, rows: DataFrame, imported_at: str) -> DataFrame:
 def _store(guide: Guide, run: Run, rows: DataFrame, small: bool) -> None:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
     run.step("merge programmes")
-    linked = store_programs(guide, rows, small)
+    store_programs(guide, rows, small)
     run.step("merge airings")
-    store_broadcasts(guide, linked, small)
+    store_broadcasts(guide, rows, small)
     run.step("refresh export")
-    _upsert(guide, EXPORT, merging.export_rows(linked), small)
+    store_export(guide, rows, small)
 
 
-def _upsert(guide: Guide, table: Table, rows: DataFrame, small: bool) -> None:
+def _upsert(guide: Guide, table: Table, rows: DataFrame, keys: DataFrame, small: bool) -> None:
     if small:
         guide.warehouse.patch(table, rows)
     else:
-        guide.warehouse.merge(table, rows)
+        guide.warehouse.merge(table, rows, keys)

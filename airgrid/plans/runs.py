@@ -70,12 +70,12 @@ class Run:
 def logged_run(guide: Guide, *jobs: str, exclusive: bool = False) -> Iterator[Run]:
     """Log the start and the outcome of the enclosed work; errors are logged and raised again.
 
-    An ``exclusive`` run logs its start before it looks for a rival, so of two runs that start at the same
-    moment at most one goes ahead.
+    On a shared guide, or if ``exclusive``, it raises :class:`AlreadyRunning` while another run of the job is open.
+    A run logs its start before it looks, so of two that start at the same moment at most one goes ahead.
     """
     run = Run(guide, jobs)
     run.log("start")
-    if exclusive and run.has_rival():
+    if (exclusive or guide.is_shared) and run.has_rival():
         run.log("skipped", "BUSY", "another run is in progress")
         raise AlreadyRunning(f"{', '.join(jobs)} is already running")
     try:

@@ -19,9 +19,9 @@ def program_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     broadcasts_moved = airing_counts(guide.read(BROADCASTS), "broadcasts_moved")
     export_rows_moved = airing_counts(guide.read(EXPORT), "export_rows_moved")
     removed = merge_duplicate_programs(guide)
-    survivors = airing_counts(guide.read(BROADCASTS), "survivor_broadcasts").withColumnRenamed("program_id", "survivor_id")
+    survivors = airing_counts(guide.read(BROADCASTS), "survivor_broadcasts")
     moved = removed.join(broadcasts_moved, "program_id", "left").join(export_rows_moved, "program_id", "left")
-    return lookup(moved, survivors, "survivor_id").fillna(0)
+    return lookup(moved, survivors.withColumnRenamed("program_id", "survivor_id"), "survivor_id").fillna(0)
 
 
 def program_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from airgrid.functions.registry import register_sql_functions
 from airgrid.functions.sql import exprs
 from airgrid.operators.repair import LACKS_CODE, default_genres
 from airgrid.operators.routing import backlog
-from airgrid.operators.versions import pending_rows
+from airgrid.operators.versions import pending_rows, version_history
 from airgrid.plans import intake
 from airgrid.queries.snapshot import open_snapshot
 from airgrid.reports import estimates
@@ -74,6 +74,12 @@ def broadcast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.record_version_history(open_snapshot(spark, data_dir))
 
 
+def last_minute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airings that changed within two days of their start, when viewers may have planned a recording."""
+    guide = open_snapshot(spark, data_dir)
+    return reports.last_minute_changes(version_history(guide.read(STAGING), guide.settings), guide.settings)
+
+
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier file's copies, faults and late rows."""
     guide = open_snapshot(spark, data_dir)

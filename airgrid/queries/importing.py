@@ -10,7 +10,7 @@ from airgrid.functions.sql import exprs
 from airgrid.operators.joins import lookup
 from airgrid.operators.merging import with_code_key
 from airgrid.operators.repair import repair
-from airgrid.operators.routing import backlog, most_urgent
+from airgrid.operators.routing import FEEDS, backlog, most_urgent
 from airgrid.operators.versions import current_rows
 from airgrid.plans import importing
 from airgrid.plans.runs import RunStopped
@@ -21,9 +21,9 @@ from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING
 
 
-def _import_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _import_feeds(spark: SparkSession, data_dir: str, *feeds: str, limit: int | None = None) -> DataFrame:
     guide = open_snapshot(spark, data_dir)
-    importing.run_import(guide, [feed])
+    importing.run_import(guide, feeds, limit)
     imported = guide.read(importing.IMPORT_LEDGER).select("broadcast_id", "program_code")
     return guide.read(EXPORT).join(imported, "broadcast_id").selectExpr(
         "broadcast_id",
@@ -44,17 +44,22 @@ def _import_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def import_inhouse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the in-house feed; the export rows written."""
-    return _import_feed(spark, data_dir, "inhouse")
+    return _import_feeds(spark, data_dir, "inhouse")
 
 
 def import_national_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the national channels' feed; the export rows written."""
-    return _import_feed(spark, data_dir, "national")
+    return _import_feeds(spark, data_dir, "national")
 
 
 def import_third_party_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the third-party feed; the export rows written."""
-    return _import_feed(spark, data_dir, "third_party")
+    return _import_feeds(spark, data_dir, "third_party")
+
+
+def import_limited_batch(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+    """Import only each feed's most urgent rows, patching the tables; the export rows written."""
+    return _import_feeds(spark, data_dir, *FEEDS, limit=limit)
 
 
 def import_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,8 @@ def broadcast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     guide = open_snapshot(spark, data_dir)
     stored = guide.read(BROADCASTS).selectExpr("broadcast_id", "true AS was_stored")
     batch = importing.select_batch(guide, guide.read(STAGING)).rows
-    importing.store_broadcasts(guide, importing.store_programs(guide, batch))
+    importing.store_programs(guide, batch)
+    importing.store_broadcasts(guide, batch)
     outcomes = batch.join(stored, "broadcast_id", "left").selectExpr(
         "broadcast_id", "if(was_stored, 'updated', 'inserted') AS outcome"
     )
@@ -119,8 +125,8 @@ def program_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     guide = open_snapshot(spark, data_dir)
     stored = guide.read(PROGRAMS).selectExpr("program_id", "program_id AS stored_id")
     importing.store_programs(guide, importing.select_batch(guide, guide.read(STAGING)).rows)
-    leading = ("stored_id", "program_code", "program_id")
-    return guide.read(PROGRAMS).join(stored, "program_id", "left").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    merged = guide.read(PROGRAMS).join(stored, "program_id", "left")
+    return merged.selectExpr("stored_id", "program_code", "* EXCEPT (stored_id, program_code)")
 
 
 def staging_mark_imported(spark: SparkSession, data_dir: str) -> DataFrame:

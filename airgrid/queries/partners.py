@@ -142,4 +142,4 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each airing took to reach the main partner."""
     guide = open_snapshot(spark, data_dir)
-    return reports.publish_lag(guide.read(EXPORT), guide.read(SERVICES), guide.read(TRACE), MAIN_PARTNER, guide.settings)
+    return reports.publish_lag(*map(guide.read, (EXPORT, SERVICES, TRACE)), MAIN_PARTNER, guide.settings)

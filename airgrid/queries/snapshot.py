@@ -26,4 +26,5 @@ def open_snapshot(spark: SparkSession, data_dir: str, without: Collection[Table]
     """A guide that starts from the tables in ``data_dir``, except those ``without``, and writes elsewhere."""
     root = new_folder(spark)
     settings = Settings(now=datetime.fromisoformat(spark.conf.get(TAKEN_AT_SETTING, _TAKEN_AT)))
-    return Guide(Warehouse(spark, f"{root}/tables", seeds_in(spark, data_dir, without)), f"{root}/outbound", settings)
+    warehouse = Warehouse(spark, f"{root}/tables", seeds_in(spark, data_dir, without))
+    return Guide(warehouse, f"{root}/outbound", settings, is_shared=False)

@@ -4,7 +4,8 @@ WITH filled AS (
     GROUP BY ALL
 ), unfilled AS (
     SELECT channel_id, days,
-           [n::INT FOR n IN range(coalesce(len(days), 0) + 9) IF list_contains(days, {today} + n::INT) IS NOT TRUE] AS ahead
+           [n::INT FOR n IN range(coalesce(len(days), 0) + 9)
+            IF list_contains(days, {today} + n::INT) IS NOT TRUE] AS ahead
     FROM (SELECT DISTINCT channel_id FROM channel_service) LEFT JOIN filled USING (channel_id)
 )
 SELECT channel_id, {today} + ahead[1] AS first_empty_day, ahead[1] AS days_ahead,

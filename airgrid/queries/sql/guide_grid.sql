@@ -2,7 +2,8 @@ WITH slots AS (
     SELECT slot_start, {epoch:slot_start} AS opens
     FROM range({today}::TIMESTAMP, ({today} + 7)::TIMESTAMP, INTERVAL 30 MINUTE) t(slot_start)
 ), cells AS (
-    SELECT channel_id, slot_start, broadcast_id, title_vi, least(e, opens + 1800) - greatest(s, opens) AS seconds_covered,
+    SELECT channel_id, slot_start, broadcast_id, title_vi,
+           least(e, opens + 1800) - greatest(s, opens) AS seconds_covered,
            count(*) OVER (PARTITION BY channel_id, slot_start) AS airing_count
     FROM {timed} JOIN slots ON s < opens + 1800 AND e > opens
     QUALIFY row_number() OVER (PARTITION BY channel_id, slot_start ORDER BY seconds_covered DESC, s, broadcast_id) = 1

@@ -8,6 +8,7 @@ SELECT service_id, broadcast_id, trace_id, {epoch:created} - {epoch:date_inserte
        coalesce(created < {local:s}, false) AS in_time
 FROM {airings}
 JOIN services v USING (channel_id)
-LEFT JOIN files f ON f.name_key = v.name_key AND created >= date_inserted AND guide_day - first_day BETWEEN 0 AND day_count
+LEFT JOIN files f
+    ON f.name_key = v.name_key AND created >= date_inserted AND guide_day - first_day BETWEEN 0 AND day_count
 WHERE change_type_ex = 'C'
 QUALIFY row_number() OVER (PARTITION BY service_id, broadcast_id ORDER BY created, trace_id) = 1

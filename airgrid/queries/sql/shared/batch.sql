@@ -1,11 +1,13 @@
 -- Feed rows as they are imported. New programme ids follow the order of the codes.
 WITH placed AS (
     SELECT *, EXISTS (FROM channels c WHERE c.channel_id = new_channel AND home_made = 'Y') AS inhouse,
-           CASE WHEN coalesce(program_id, '0') = '0' THEN {fold:title_en} || '_' || new_genre ELSE program_id END AS code
+           CASE WHEN coalesce(program_id, '0') = '0' THEN {fold:title_en} || '_' || new_genre
+                ELSE program_id END AS code
     FROM {repaired:@}
 ), highest AS (
     SELECT coalesce(max(program_id), 0) AS id
-    FROM (SELECT program_id FROM programs UNION SELECT program_id FROM broadcasts UNION SELECT program_id FROM epg_export)
+    FROM (SELECT program_id FROM programs UNION SELECT program_id FROM broadcasts
+          UNION SELECT program_id FROM epg_export)
 )
 SELECT placed.*, {key:code} AS code_key, known.id AS known_id,
        NOT inhouse AND start_day <> guide_day AS spills,

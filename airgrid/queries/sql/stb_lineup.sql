@@ -3,7 +3,8 @@ WITH listed AS (
     FROM (SELECT *, unnest(zaps) AS zap FROM channel_service WHERE sat_enabled = 'Y')
     WHERE zap.stb_type IS NOT NULL AND zap.zap_number IS NOT NULL
 ), titles AS (
-    SELECT channel_id, [t.title FOR t IN texts IF t.lang = 'vi'][1] AS vi, [t.title FOR t IN texts IF t.lang = 'en'][1] AS en
+    SELECT channel_id, [t.title FOR t IN texts IF t.lang = 'vi'][1] AS vi,
+           [t.title FOR t IN texts IF t.lang = 'en'][1] AS en
     FROM channels
 )
 SELECT stb_type, zap_number, service_id, channel_id,

@@ -9,7 +9,8 @@ WITH texts AS (
     FROM texts
 )
 SELECT user_created, text_field, count(*) FILTER (NOT has_en AND NOT has_vi) AS neither_count,
-       count(*) FILTER (has_en AND NOT has_vi) AS en_only_count, count(*) FILTER (has_vi AND NOT has_en) AS vi_only_count,
+       count(*) FILTER (has_en AND NOT has_vi) AS en_only_count,
+       count(*) FILTER (has_vi AND NOT has_en) AS vi_only_count,
        count(*) FILTER (copied) AS copied_count, count(*) FILTER (has_en AND has_vi AND NOT copied) AS translated_count,
        coalesce(sum(airings) FILTER (copied OR has_en <> has_vi), 0)::BIGINT AS airings_affected
 FROM judged LEFT JOIN (SELECT program_id, count(*) AS airings FROM {upcoming} GROUP BY ALL) USING (program_id)

@@ -17,7 +17,7 @@ def publish_web_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the web programme table; its rows."""
     guide = open_snapshot(spark, data_dir)
     web_export.publish_web(guide, schedule=False)
-    return guide.read(WEB_PROGRAMS).drop("guid", "is_deleted")
+    return guide.read(WEB_PROGRAMS).drop("guid", "is_deleted", "trailers", "episode", "is_featured", "is_rebroadcast")
 
 
 def publish_web_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,15 @@ def publish_web_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return guide.read(WEB_SCHEDULE).drop("is_deleted")
 
 
+def publish_web_inhouse(spark: SparkSession, data_dir: str, days: int = 2) -> DataFrame:
+    """Run the web export for the in-house source alone; each page's number of showings and their span."""
+    guide = open_snapshot(spark, data_dir)
+    web_export.publish_web(guide, days, guide.settings.inhouse_source)
+    return guide.read(WEB_SCHEDULE).groupBy("site_id", "page_id").agg(
+        *exprs("count(*) AS showing_count", "min(showing_time) AS first_showing", "max(showing_time) AS last_showing")
+    )
+
+
 def publish_web_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand both web tables over as CSV; the programmes in the files, each with its showings there."""
     guide = open_snapshot(spark, data_dir)

@@ -67,7 +67,9 @@ def outages(trace: DataFrame, settings: Settings, min_files: int = 2) -> DataFra
     )
 
 
-def publish_lag(export: DataFrame, services: DataFrame, trace: DataFrame, partner: str, settings: Settings) -> DataFrame:
+def publish_lag(
+    export: DataFrame, services: DataFrame, trace: DataFrame, partner: str, settings: Settings
+) -> DataFrame:
     """For each live airing and streamed service, the first processed file that carried it to ``partner``.
 
     This is an as-of join. Airings and files of one service name and guide day are merged into one timeline,

@@ -44,13 +44,13 @@ def distinct_programs(broadcasts: DataFrame, trailing_days: int = 7) -> DataFram
 
 def lead_time_quantiles(staging: DataFrame, settings: Settings, accuracy: int = 10_000) -> DataFrame:
     """About how many seconds before airing each source sends listings and corrections, to a rank of 1/accuracy."""
-    lead = f"unix_start_time - {to_epoch('stamp', settings.utc_offset_seconds)} AS lead"
-    dated = interpret(staging, settings).where("is_valid AND stamp IS NOT NULL")
+    lead = f"if(is_valid, unix_start_time - {to_epoch('stamp', settings.utc_offset_seconds)}, NULL) AS lead"
     quantiles = f"approx_percentile(lead, array{tuple(_QUANTILES.values())}, {accuracy}) AS quantiles"
     return (
-        distinct_versions(dated, "from_source", "date_updated IS NOT NULL AS is_correction", lead)
+        distinct_versions(interpret(staging, settings), "from_source", "isnotnull(date_updated) AS is_correction", lead)
         .groupBy("from_source", "is_correction")
-        .agg(*exprs("count(*) AS version_count", quantiles))
+        .agg(*exprs("count(lead) AS version_count", quantiles))
+        .where("version_count > 0")
         .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(_QUANTILES)))
     )
 

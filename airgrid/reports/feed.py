@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, literal
 from airgrid.functions.text import is_blank, match_key
-from airgrid.functions.times import parse_date
+from airgrid.functions.times import HOUR, parse_date, to_epoch
 from airgrid.operators.edit_distance import close_matches
 from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import with_name_key
@@ -56,6 +56,28 @@ def change_preview(staging: DataFrame, broadcasts: DataFrame, settings: Settings
     )
 
 
+def last_minute_changes(history: DataFrame, settings: Settings, notice_hours: int = 48) -> DataFrame:
+    """The airings of a version history that were retimed, retitled or withdrawn at short notice.
+
+    Notice runs from a correction's stamp to the start that it states, and is negative after that start.
+    """
+    notice = f"unix_start_time - {to_epoch('valid_from', settings.utc_offset_seconds)}"
+    return (
+        history.where("version_no > 1 AND (retimed OR retitled OR change_type = 'D')")
+        .where(f"{notice} < {notice_hours * HOUR}")
+        .groupBy("broadcast_id")
+        .agg(
+            *exprs(
+                "count(*) AS change_count",
+                f"min({notice}) AS least_notice",
+                "bool_or(retimed) AS retimed",
+                "bool_or(retitled) AS retitled",
+                "bool_or(change_type <=> 'D') AS withdrawn",
+            )
+        )
+    )
+
+
 def file_quality(staging: DataFrame, genres: DataFrame, services: DataFrame, settings: Settings) -> DataFrame:
     """Each supplier file's rows and versions, and how many versions are faulty, superseded or late."""
     facts = ("date_created", "date_updated", "channel_id", "channel_name", "genre_id", "is_valid", "sent_late")

@@ -53,7 +53,7 @@ class Warehouse:
             return self._seed(table)
         rows = self._scan(table, commits)
         if _kind(commits[0]) != _FULL and table.name in self.seeds:
-            rows = rows.unionByName(self._seed(table).selectExpr("*", "'' AS commit"))
+            rows = rows.unionByName(self._seed(table).selectExpr("*", "'0' AS commit"))
         if patches := [commit for commit in commits if _kind(commit) == _PATCH]:
             rows = _without_patched(rows, self._scan(table, patches), table.key)
         return rows.drop("commit")
@@ -66,10 +66,14 @@ class Warehouse:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(table, rows, _APPEND)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, rewriting the table. For large changes."""
+    def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, rewriting the table. For large changes.
+
+        ``keys`` may offer the same keys from a source that is cheaper to read than ``rows``.
+        """
         key = f"{struct_of(table.key)} AS _key"
-        kept = self.read(table).selectExpr("*", key).join(rows.selectExpr(key), "_key", "left_anti")
+        replaced = (rows if keys is None else keys).selectExpr(key)
+        kept = self.read(table).selectExpr("*", key).join(replaced, "_key", "left_anti")
         self.replace(table, kept.drop("_key").unionByName(table.conform(rows)))
 
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def _kind(commit: str) -> str:
 
 def _without_patched(rows: DataFrame, patches: DataFrame, key_columns: tuple[str, ...]) -> DataFrame:
     """Drop the rows whose key a later patch holds."""
-    key = f"{struct_of(key_columns)} AS _key"
-    latest = patches.groupBy(*key_columns).agg(*exprs("max(commit) AS _patch")).selectExpr(key, "_patch")
+    key, number = f"{struct_of(key_columns)} AS _key", "CAST(substring_index(commit, '-', 1) AS INT)"
+    latest = patches.groupBy(*key_columns).agg(*exprs(f"max({number}) AS _patch")).selectExpr(key, "_patch")
     marked = rows.selectExpr("*", key).join(latest, "_key", "left")
-    return marked.where("commit >= coalesce(_patch, '')").drop("_key", "_patch")
+    return marked.where(f"_patch IS NULL OR {number} >= _patch").drop("_key", "_patch")

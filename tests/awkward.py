@@ -22,7 +22,7 @@ AWKWARD_TEXTS = [
     unicodedata.normalize("NFD", "ĐỜI SỐNG VIỆT"),
     "Mañana mañana",
     'Tom, "Jerry" & <Co> ]]> \\ \\N',
-    "two\nlines\r\nand\rmore ",
+    "two\nlines\r\nand\rmore\N{LINE SEPARATOR}",
     "\x0b\x1a",
     "nul\x00 bell \x07 \U0001f3ac\U0001f3ac " + chr(0xFFFF),
     "null",
@@ -118,8 +118,8 @@ def _airings(dice: _Dice) -> tuple[list[dict], list[dict]]:
     export = [stored(number) for number in range(150, 600)]
     simulcast = [row for row in export if row["channel_id"] == 1]
     for channel_id in (13, 14, 15):
-        copied = dice.sample(simulcast, len(simulcast) * 3 // 4)
-        export += [row | {"broadcast_id": f"{row['broadcast_id']}\x1a{channel_id}", "channel_id": channel_id} for row in copied]
+        for row in dice.sample(simulcast, len(simulcast) * 3 // 4):
+            export.append(row | {"broadcast_id": f"{row['broadcast_id']}\x1a{channel_id}", "channel_id": channel_id})
     broadcasts = [dice.mostly(row, stored(150 + index)) for index, row in enumerate(export[:400])]
     return broadcasts + [stored(number) for number in range(100, 130)], export
 

@@ -28,8 +28,8 @@ def test_literals_keep_any_text(apply):
 
 
 def test_folding_keeps_case_spaces_and_other_alphabets(apply):
-    composed = " Đời SỐNG ñ "
-    assert apply(text.fold, composed, unicodedata.normalize("NFD", "Đời sống"), None) == [" Doi SONG ñ ", "Doi song", None]
+    composed, decomposed = " Đời SỐNG ñ ", unicodedata.normalize("NFD", "Đời sống")
+    assert apply(text.fold, composed, decomposed, None) == [" Doi SONG ñ ", "Doi song", None]
 
 
 def test_folding_twice_equals_folding_once(apply):
@@ -53,7 +53,8 @@ def test_dates_must_be_real_days_in_the_feed_format(apply):
 
 
 def test_times_end_at_the_last_second_of_the_day(apply):
-    assert apply(times.is_time, "0:0:0", "23:59:59", "24:00:00", "1:60:00", "1:00:60", "20:15") == [True] * 2 + [False] * 4
+    assert apply(times.is_time, "0:0:0", "23:59:59") == [True] * 2
+    assert apply(times.is_time, "24:00:00", "1:60:00", "1:00:60", "20:15") == [False] * 4
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])

@@ -23,7 +23,10 @@ LINEUP = {
 }
 TABLES = LINEUP | {
     "programs": [program(1), program(4, program_code="p1 "), program(6)],
-    "broadcasts": [airing("moved", at("10:00", -1), image_url="old.jpg", user_created="AGENCY"), airing("lost", program_id=20)],
+    "broadcasts": [
+        airing("moved", at("10:00", -1), image_url="old.jpg", user_created="AGENCY"),
+        airing("lost", program_id=20),
+    ],
     "epg_export": [airing("moved", at("10:00", -1)), airing("kept")],
     "epg_record": [
         feed_row("moved", title_en="Old", file_id="f0", status="1"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from airgrid.operators.delivery import send_decisions
 from airgrid.operators.lineup import ott_services
-from airgrid.plans.json_export import TRACE_DETAIL, JsonExport, partner_folder, publish_json
+from airgrid.plans.json_export import ANSWERS, TRACE_DETAIL, JsonExport, partner_folder, publish_json, record_answers
 from airgrid.plans.runs import RunStopped
 from airgrid.settings import Settings
 from airgrid.sources.documents import PIECE_SETTING
@@ -46,10 +47,11 @@ def test_each_file_is_one_json_document_in_start_order(spark, make_guide, piece_
 
     files = documents(guide)
     assert sorted(files) == ["1_41.json", "2_42.json"]
-    header = {"service_id": 2, "service_name": "Service 2", "from_date": "2024-01-27", "day_count": 7, "purge_flag": "Y"}
-    assert files["2_42.json"] == header | {"events": []}
+    header = {"service_id": 2, "service_name": "Service 2", "from_date": "2024-01-27", "day_count": 7}
+    assert files["2_42.json"] == header | {"purge_flag": "Y", "events": []}
     assert files["1_41.json"]["service_name"] == f"{HOSTILE}\n}}"
-    assert [(e["position"], e["broadcast_id"], e["unix_start_time"], e["title_en"]) for e in files["1_41.json"]["events"]] == [
+    summary = itemgetter("position", "broadcast_id", "unix_start_time", "title_en")
+    assert [summary(event) for event in files["1_41.json"]["events"]] == [
         (1, "dropped", epoch(at("23:45", -2)), "News"),
         (2, "early", epoch(at("10:00")), "Thời sự"),
         (3, None, epoch(at("10:30")), "Programmes resume shortly"),
@@ -89,7 +91,15 @@ def test_another_partners_run_first_finishes_the_stopped_one(make_guide):
     publish_json(guide, replace(WEEK, partner="partner_b"))
 
     assert (list(documents(guide)), list(documents(guide, "partner_b"))) == (["1_41.json"], ["1_42.json"])
-    assert values(guide.read(TRACE).where("trace_id > 40"), "trace_id", "partner") == [(41, "partner_a"), (42, "partner_b")]
+    assert values(guide.read(TRACE), "trace_id", "partner")[1:] == [(41, "partner_a"), (42, "partner_b")]
+
+
+def test_only_the_latest_answer_to_a_known_file_is_recorded(spark, make_guide):
+    guide = make_guide(ott_trace=[sent_file(1, at("08:00"), "I"), sent_file(2, at("08:00"), ack_time=at("10:00"))])
+    answers = [(1, "F", "08:30"), (1, "P", "09:00"), (2, "F", "09:00"), (3, "P", "09:00")]
+    rows = [{"trace_id": trace_id, "ack": ack, "ack_time": at(clock)} for trace_id, ack, clock in answers]
+    record_answers(guide, frame(spark, ANSWERS, rows))
+    assert values(guide.read(TRACE), "trace_id", "ack", "ack_time") == [(1, "P", at("09:00")), (2, "P", at("10:00"))]
 
 
 def test_a_failure_is_logged_with_its_step(make_guide):
@@ -125,7 +135,8 @@ def test_incompletely_set_up_services_are_left_out_even_without_filters(spark):
 )
 def test_the_last_answer_decides_whether_and_how_much_is_sent(spark, now, created, ack, decision):
     settings = Settings(now)
-    services, trace = ott_services(frame(spark, SERVICES, [service(1)])), frame(spark, TRACE, [sent_file(1, created, ack)])
+    services = ott_services(frame(spark, SERVICES, [service(1)]))
+    trace = frame(spark, TRACE, [sent_file(1, created, ack)])
     export = frame(spark, EXPORT, [airing("a", date_inserted=now)])
     decided = send_decisions(services, trace, export, "partner_a", settings.export_window(7), settings)
     assert values(decided, "send", "day_count") == [decision]

@@ -57,7 +57,8 @@ def test_durations_fall_back_from_code_to_title_to_genre_to_all(spark):
     asked += [sent("genre", -1, -60, "X", "New", "g"), sent("nothing", 1, 5, "X", "New", "x")]
 
     found = propose_durations(frame(spark, STAGING, past + asked), SETTINGS.today, SETTINGS)
-    assert dict(values(found, "broadcast_id", "predicted_seconds")) == {"code": 100, "title": 200, "genre": 300, "nothing": 500}
+    predicted = dict(values(found, "broadcast_id", "predicted_seconds"))
+    assert predicted == {"code": 100, "title": 200, "genre": 300, "nothing": 500}
     untrained = propose_durations(frame(spark, STAGING, asked), SETTINGS.today, SETTINGS)
     assert values(untrained, "predicted_seconds") == [None] * 4
 
@@ -82,7 +83,8 @@ def test_a_risk_does_not_depend_on_answers_that_were_not_yet_given(spark, learn_
 
 def test_clusters_are_tight_and_each_channel_is_in_the_nearest(spark, sample):
     clusters = models.channel_profile_clusters(spark, sample).toPandas().set_index("channel_id").cluster
-    airtime = timed(open_snapshot(spark, sample).read(EXPORT)).selectExpr("channel_id", "genre_id", f"{AIR_SECONDS} AS s")
+    airings = timed(open_snapshot(spark, sample).read(EXPORT))
+    airtime = airings.selectExpr("channel_id", "genre_id", f"{AIR_SECONDS} AS s")
     seconds = airtime.toPandas().pivot_table("s", "channel_id", "genre_id", "sum", fill_value=0)
     profiles = seconds.div(seconds.sum(axis=1), axis=0)
 
@@ -120,8 +122,10 @@ def test_suggestions_are_the_best_of_all_pairs(spark, awkward_snapshot, sample):
                 for work, (start, other) in on_offer.items()
                 if work != works[number]
             ]
-            expected += [(number, place, other) for place, (score, _, other) in enumerate(sorted(scored)[:5], 1) if score]
-        assert values(related_programs(programs, export, SETTINGS), "program_id", "place", "related_id") == sorted(expected)
+            best = [other for score, _, other in sorted(scored)[:5] if score]
+            expected += [(number, place, other) for place, other in enumerate(best, 1)]
+        found = related_programs(programs, export, SETTINGS)
+        assert values(found, "program_id", "place", "related_id") == sorted(expected)
 
 
 def shared_weight(profile: dict, other: dict) -> int:

@@ -39,7 +39,8 @@ def test_nothing_is_broadcast_multiplied_or_sent_through_one_task(spark, awkward
 
 
 def test_imported_staging_rows_are_read_without_their_payload(spark, awkward_snapshot):
-    scans = re.findall(r"PushedFilters: \[(.*)\]\nReadSchema: struct<(.*)>", planned(feed.feed_route(spark, awkward_snapshot)))
+    plan = planned(feed.feed_route(spark, awkward_snapshot))
+    scans = re.findall(r"PushedFilters: \[(.*)\]\nReadSchema: struct<(.*)>", plan)
     columns = {filters: len(schema.split(",")) for filters, schema in scans}
     assert columns.keys() == {"EqualNullSafe(status,0)", "Not(EqualNullSafe(status,0))"}
     assert columns["Not(EqualNullSafe(status,0))"] == 5

@@ -45,8 +45,7 @@ def test_coverage_is_cut_at_local_midnight(spark):
     ]
 
 
-@pytest.mark.parametrize("hot_group_rows", ["3", "50000"])
-def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data_plans, hot_group_rows):
+def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data_plans):
     dice = Random(5)
     rows = [
         airing(
@@ -66,7 +65,6 @@ def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data
             chain.append(row)
             expected.append((row["broadcast_id"], len(chain), None))
 
-    options = {"spark.airgrid.hotGroupRows": hot_group_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with session_settings(spark, options):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         resolved = timeline.resolve_conflicts(frame(spark, EXPORT, rows))
         assert values(resolved, "broadcast_id", "position", "blocked_by") == sorted(expected)

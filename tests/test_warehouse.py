@@ -56,8 +56,9 @@ def test_a_reader_keeps_the_state_it_opened(warehouse, notes):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, notes):
     warehouse.replace(NOTES, notes("('a', 1)"))
+    failing = spark.range(9).selectExpr("'b' AS topic", "if(id = 8, raise_error('disk gone'), id) AS note")
     with pytest.raises(Exception, match="disk gone"):
-        warehouse.replace(NOTES, spark.range(9).selectExpr("'b' AS topic", "if(id = 8, raise_error('disk gone'), id) AS note"))
+        warehouse.replace(NOTES, failing)
     warehouse.append(NOTES, notes("('c', 2)"))
     assert values(warehouse.read(NOTES), "note") == [1, 2]
 
