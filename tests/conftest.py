@@ -8,12 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airgrid.operators.ordered import HOT_GROUP_SETTING
 from airgrid.plans.context import Guide
-from airgrid.sources.documents import PIECE_SETTING
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from tests.awkward import awkward_tables
-from tests.rows import SETTINGS, session_settings, write_snapshot
+from tests.rows import LARGE_DATA_PLANS, SETTINGS, session_settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +22,10 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
+        # The rest only cuts the fixed cost of very many tiny jobs.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -59,12 +60,5 @@ def make_guide(spark, tmp_path_factory):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make small inputs take the paths of large ones: split groups, files in pieces, and no broadcasts."""
-    options = {
-        HOT_GROUP_SETTING: "3",
-        PIECE_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, options):
+    with session_settings(spark, LARGE_DATA_PLANS):
         yield

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airgrid.operators.ordered import HOT_GROUP_SETTING
 from airgrid.settings import Settings
+from airgrid.sources.documents import PIECE_SETTING
 from airgrid.sources.tables import BASE_TABLES, Table
 
 NOW = datetime(2024, 1, 28, 12)
@@ -24,6 +26,14 @@ SETTINGS = Settings(NOW)
 NEWS = "0x3_0x0_0"
 GENRE_ROWS = [{"genre_id": NEWS, "label_en": "News", "label_vi": "Tin tức"}]
 
+# With these, small inputs take the paths of large ones: split groups, files in pieces, and no broadcasts.
+LARGE_DATA_PLANS = {
+    HOT_GROUP_SETTING: "3",
+    PIECE_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(clock: str, days: int = 0) -> datetime:
     """The local time ``clock`` on the day that is ``days`` from today."""
@@ -123,8 +133,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
-    found, expected = rows.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
+    expected = run_sql(data_dir, sql)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     assert bag(found) == bag(expected)
 
