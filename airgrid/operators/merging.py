@@ -45,7 +45,7 @@ def program_rows(batch: DataFrame, programs: DataFrame, first_new_id: int) -> Da
     stored = with_code_key(programs).selectExpr(
         "code_key", "program_id", "struct(program_code, user_created, date_created) AS stored_origin"
     )
-    unknown = lookup(batch.select("code_key").distinct(), stored, "code_key", "left_anti")
+    unknown = batch.select("code_key").distinct().join(stored.select("code_key").distinct(), "code_key", "left_anti")
     added = number_rows(unknown, ["code_key"], "program_id", first_new_id)
 
     sent_order = "struct(stamp, broadcast_id)"

@@ -103,15 +103,18 @@ def running(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows along ``order`` without gaps. The result is materialized, so the numbers are final."""
+    """Number all rows along ``order`` without gaps. The result is materialized, so the numbers are final.
+
+    Only the size of each sorted partition is collected, to give the partition its first number.
+    """
     ranges = _in_sequence(rows, order)
     extents = ranges.groupBy("_range").agg(*exprs("min(_seq)", "count(*)")).collect()
-    shifts, number = [], first
+    shifts, number = {}, first
     for index, lowest, size in sorted(extents):
-        shifts.append(f"{index}, {number - lowest}L")
+        shifts[index] = number - lowest
         number += size
-    shift = f"map({', '.join(shifts)})[_range]" if shifts else "0"
-    return ranges.selectExpr("* EXCEPT (_range, _seq)", f"_seq + {shift} AS {name}")
+    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return ranges.selectExpr("* EXCEPT (_range, _seq)", f"_seq + array({by_range})[_range] AS {name}")
 
 
 def top_per_group(

@@ -19,7 +19,7 @@ class Guide:
     """One installation of the guide: its tables, the folder for published files, its clock and rules.
 
     ``stop_requested`` is asked before each step of a job, with the step's name. If it says yes, the job
-    stops there cleanly. While ``is_shared``, every job refuses to start beside another run of itself.
+    stops there cleanly. While ``is_shared``, no job starts beside a run that writes the same tables.
     """
 
     warehouse: Warehouse

@@ -56,7 +56,7 @@ def run_import(
     small = limit is not None or airings is not None
     with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
-        staging = guide.read(STAGING)
+        staging, version = guide.warehouse.read_with_version(STAGING)
         if airings is not None:
             staging = materialize(lookup(staging, airings, "broadcast_id", "left_semi"))
         batch = select_batch(guide, staging, feeds, limit)
@@ -68,7 +68,7 @@ def run_import(
             _store(guide, run, batch.rows, small)
             run.step("mark staging")
             guide.warehouse.append(IMPORT_LEDGER, batch.rows)
-            mark_staging(guide, staging, batch.rows, small)
+            mark_staging(guide, staging, version, batch.rows, small)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
     return sum(batch.counts.values())
@@ -92,15 +92,14 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
     return imports
 
 
-def select_batch(
-    guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS, limit: int | None = None
-) -> Batch:
+def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS, limit: int | None = None) -> Batch:
     """Find and repair the ready rows of ``staging``, which is read once."""
     waiting = backlog(staging, guide.settings, feeds).where("state IN ('ready', 'invalid')")
     with_sent = waiting.selectExpr("*", f"{struct_of(_REPAIRED)} AS sent")
     found = materialize(_repaired(guide, with_sent, literal(guide.settings.now)))
     counts = dict(found.groupBy("feed").count().collect())
-    invalid = found.where("state = 'invalid'").drop(*_REPAIRED).select("*", "sent.*") if counts.pop(None, 0) else None
+    any_invalid = counts.pop(None, 0) > 0
+    invalid = found.where("state = 'invalid'").drop(*_REPAIRED).select("*", "sent.*") if any_invalid else None
 
     ready = found.where("state = 'ready'")
     if limit is not None:
@@ -131,13 +130,16 @@ def store_export(guide: Guide, rows: DataFrame, small: bool = False) -> None:
     _upsert(guide, EXPORT, merging.export_rows(merging.link_programs(rows, guide.read(PROGRAMS))), rows, small)
 
 
-def mark_staging(guide: Guide, staging: DataFrame, rows: DataFrame, small: bool = False) -> None:
-    """Mark the airings of ``rows`` as imported. For a small run, ``staging`` need hold only their rows."""
+def mark_staging(guide: Guide, staging: DataFrame, version: int, rows: DataFrame, small: bool = False) -> None:
+    """Mark the airings of ``rows`` as imported. For a small run, ``staging`` need hold only their rows.
+
+    Rows that were loaded since ``staging`` was read at ``version`` keep waiting.
+    """
     if small:
         touched = lookup(staging, rows, "broadcast_id", "left_semi")
-        guide.warehouse.patch(STAGING, merging.mark_imported(touched, rows))
+        guide.warehouse.patch(STAGING, merging.mark_imported(touched, rows), version)
     else:
-        guide.warehouse.replace(STAGING, merging.mark_imported(staging, rows))
+        guide.warehouse.replace(STAGING, merging.mark_imported(staging, rows), version)
 
 
 def _repaired(guide: Guide, rows: DataFrame, imported_at: str) -> DataFrame:
@@ -149,10 +151,12 @@ def _store(guide: Guide, run: Run, rows: DataFrame, small: bool) -> None:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
     run.step("merge programmes")
     store_programs(guide, rows, small)
-    run.step("merge airings")
-    store_broadcasts(guide, rows, small)
-    run.step("refresh export")
-    store_export(guide, rows, small)
+    run.together(
+        {
+            "merge airings": lambda: store_broadcasts(guide, rows, small),
+            "refresh export": lambda: store_export(guide, rows, small),
+        }
+    )
 
 
 def _upsert(guide: Guide, table: Table, rows: DataFrame, keys: DataFrame, small: bool) -> None:

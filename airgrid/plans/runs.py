@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
@@ -17,13 +21,20 @@ from airgrid.sources.tables import JOB_LOG
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
+# These jobs rewrite the same tables, so none of them may run beside another.
+_CORE_JOBS = frozenset(
+    {"import_inhouse", "import_national", "import_third_party", "import_replay", "retention", "merge_programs"}
+)
+
 
 class RunStopped(RuntimeError):
     """The run was asked to stop before one of its steps."""
 
 
 class AlreadyRunning(RuntimeError):
-    """Another run of the same job has started and not ended."""
+    """A run that writes the same tables has started and not ended."""
 
 
 class Run:
@@ -42,6 +53,18 @@ class Run:
             raise RunStopped("stopped on request")
         logger.info("%s: %s", ", ".join(self._ids), name)
 
+    def together(self, steps: Mapping[str, Callable[[], Result]]) -> list[Result]:
+        """Run independent steps side by side, so that the last tasks of one do not leave the cluster idle."""
+        started, results = {}, []
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for name, work in steps.items():
+                self.step(name)
+                started[name] = pool.submit(copy_context().run, inheritable_thread_target(self._guide.spark)(work))
+        for name, outcome in started.items():
+            self.current_step = name
+            results.append(outcome.result())
+        return results
+
     def count(self, rows: int, job: str | None = None) -> None:
         """Add ``rows`` to the count of ``job``, by default the run's first."""
         self._row_counts[job or next(iter(self._ids))] += rows
@@ -61,8 +84,9 @@ class Run:
         return log.where(f"{is_in('run_id', self._ids.values())} IS NOT TRUE")
 
     def has_rival(self) -> bool:
-        """Whether another run of these jobs is open. One that counts as stuck no longer stands in the way."""
-        others = self.without_own_lines(self._guide.read(JOB_LOG)).where(is_in("job", self._ids))
+        """Whether a run that writes the same tables is open. One that counts as stuck is no longer in the way."""
+        jobs = self._ids if _CORE_JOBS.isdisjoint(self._ids) else _CORE_JOBS
+        others = self.without_own_lines(self._guide.read(JOB_LOG)).where(is_in("job", jobs))
         return not run_outcomes(paired_runs(others), self._guide.settings).where("outcome = 'running'").isEmpty()
 
 
@@ -70,7 +94,7 @@ class Run:
 def logged_run(guide: Guide, *jobs: str, exclusive: bool = False) -> Iterator[Run]:
     """Log the start and the outcome of the enclosed work; errors are logged and raised again.
 
-    On a shared guide, or if ``exclusive``, it raises :class:`AlreadyRunning` while another run of the job is open.
+    On a shared guide, or if ``exclusive``, it raises :class:`AlreadyRunning` while a rival run is open.
     A run logs its start before it looks, so of two that start at the same moment at most one goes ahead.
     """
     run = Run(guide, jobs)

@@ -132,8 +132,8 @@ def program_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_mark_imported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the ready airings in staging; every staging row afterwards."""
     guide = open_snapshot(spark, data_dir)
-    staging = guide.read(STAGING)
-    importing.mark_staging(guide, staging, importing.select_batch(guide, staging).rows)
+    staging, version = guide.warehouse.read_with_version(STAGING)
+    importing.mark_staging(guide, staging, version, importing.select_batch(guide, staging).rows)
     return guide.read(STAGING).select(
         "broadcast_id", "file_id", "status", "channel_id", "genre_id", "program_id", "change_type"
     )

@@ -1,14 +1,15 @@
 """Parquet tables that a job can change while it reads them.
 
-Every write goes to a new folder, ``<root>/<table>/commit=<number>-<kind>-<suffix>``, which counts once
-Spark has marked it ``_SUCCESS``. A reader therefore sees a write whole or not at all, a failed run spoils
-nothing, and no file is ever overwritten or removed. One job at a time may rewrite a given table.
+Every write goes to a new folder, ``<root>/<table>/commit=<version>-<kind>-<suffix>``, which counts once Spark has
+marked it ``_SUCCESS``. A reader therefore sees a write whole or not at all, a failed run spoils nothing, and no
+file is ever overwritten or removed. One job at a time may rewrite a table, while one other appends to it.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ from airgrid.sources.tables import BASE_TABLES, Table
 _FULL, _APPEND, _PATCH = "full", "append", "patch"
 
 
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    suffix: str
+
+
 def seeds_in(spark: SparkSession, folder: str, without: Collection[Table] = ()) -> dict[str, str]:
     """The locations of the base tables that lie in ``folder`` as ``<name>.parquet``."""
     found = {path.rpartition("/")[2]: path for path in folders.matching(spark, f"{folder}/*.parquet")}
@@ -33,6 +40,9 @@ class Warehouse:
 
     ``seeds`` maps table names to existing Parquet data, which is read in place and never changed. A table
     that has neither a seed nor a commit is empty. After ``max_patches`` patches a table is rewritten whole.
+
+    A write whose rows derive from the table itself names the version that it is ``based_on``. It then takes its
+    place right after that version, and what was appended in the meantime stays.
     """
 
     def __init__(
@@ -48,85 +58,87 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame."""
-        commits = self._live_commits(table)
+        return self.read_with_version(table)[0]
+
+    def read_with_version(self, table: Table) -> tuple[DataFrame, int]:
+        commits = _live(self._commits(table))
         if not commits:
-            return self._seed(table)
+            return self._seed(table), 0
         rows = self._scan(table, commits)
-        if _kind(commits[0]) != _FULL and table.name in self.seeds:
+        if table.name in self.seeds and all(commit.kind != _FULL for commit in commits):
             rows = rows.unionByName(self._seed(table).selectExpr("*", "'0' AS commit"))
-        if patches := [commit for commit in commits if _kind(commit) == _PATCH]:
+        if patches := [commit for commit in commits if commit.kind == _PATCH]:
             rows = _without_patched(rows, self._scan(table, patches), table.key)
-        return rows.drop("commit")
+        return rows.drop("commit"), commits[-1].version
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(table, rows, _FULL)
+        return self._write(table, rows, _FULL, based_on)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._write(table, rows, _APPEND)
+        return self._write(table, rows, _APPEND, None)
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, rewriting the table. For large changes.
 
         ``keys`` may offer the same keys from a source that is cheaper to read than ``rows``.
         """
+        stored, version = self.read_with_version(table)
         key = f"{struct_of(table.key)} AS _key"
-        replaced = (rows if keys is None else keys).selectExpr(key)
-        kept = self.read(table).selectExpr("*", key).join(replaced, "_key", "left_anti")
-        self.replace(table, kept.drop("_key").unionByName(table.conform(rows)))
+        kept = stored.selectExpr("*", key).join((rows if keys is None else keys).selectExpr(key), "_key", "left_anti")
+        self.replace(table, kept.drop("_key").unionByName(table.conform(rows)), version)
 
-    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
+    def patch(self, table: Table, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Like :meth:`merge`, but write only ``rows`` and return them as stored. For small changes."""
-        written = self._write(table, rows, _PATCH)
-        if sum(_kind(commit) == _PATCH for commit in self._live_commits(table)) > self.max_patches:
-            self.replace(table, self.read(table))
+        written = self._write(table, rows, _PATCH, based_on)
+        if sum(commit.kind == _PATCH for commit in _live(self._commits(table))) > self.max_patches:
+            self.replace(table, *self.read_with_version(table))
         return written
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that new readers no longer need, for the storage's clean-up policy to remove."""
-        live = set(self._live_commits(table))
-        return [self._path(table, commit) for commit in self._commits(table) if commit not in live]
-
-    def _path(self, table: Table, commit: str) -> str:
-        return f"{self.root}/{table.name}/commit={commit}"
+        commits = self._commits(table)
+        return [self._path(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
 
-    def _commits(self, table: Table) -> list[str]:
-        markers = folders.matching(self.spark, f"{self._path(table, '*')}/_SUCCESS")
-        return [marker.split("/")[-2].removeprefix("commit=") for marker in markers]
+    def _path(self, table: Table, commit: _Commit) -> str:
+        return f"{self.root}/{table.name}/commit={commit.version:09d}-{commit.kind}-{commit.suffix}"
 
-    def _live_commits(self, table: Table) -> list[str]:
-        """The last full commit and those after it."""
-        commits = self._commits(table)
-        full = [index for index, commit in enumerate(commits) if _kind(commit) == _FULL]
-        return commits[max(full, default=0) :]
+    def _commits(self, table: Table) -> list[_Commit]:
+        markers = folders.matching(self.spark, f"{self.root}/{table.name}/commit=*/_SUCCESS")
+        names = (marker.split("/")[-2].removeprefix("commit=").split("-") for marker in markers)
+        return [_Commit(int(version), kind, suffix) for version, kind, suffix in names]
 
     def _seed(self, table: Table) -> DataFrame:
         if table.name not in self.seeds:
-            return table.conform(self.spark.range(0).selectExpr(*(f"NULL AS {c}" for c in table.columns)))
+            nothing = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns))
+            return table.conform(nothing).limit(0)
         return table.with_partition(self.spark.read.schema(table.schema).parquet(self.seeds[table.name]))
 
-    def _scan(self, table: Table, commits: list[str]) -> DataFrame:
+    def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
         partition = f"{table.partition.name} {table.partition.data_type}, " if table.partition else ""
         reader = self.spark.read.schema(f"{table.schema}, {partition}commit string")
         paths = [self._path(table, commit) for commit in commits]
         return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(commit.split("-")[0]) for commit in self._commits(table)), default=0) + 1
-        commit = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _write(self, table: Table, rows: DataFrame, kind: str, based_on: int | None) -> DataFrame:
+        if based_on is None:
+            based_on = max((commit.version for commit in self._commits(table)), default=0)
+        commit = _Commit(based_on + 1, kind, uuid.uuid4().hex[:8])
         writer = table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._path(table, commit), partitionBy=table.partition and table.partition.name)
         return self._scan(table, [commit]).drop("commit")
 
 
-def _kind(commit: str) -> str:
-    return commit.split("-")[1]
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The last full commit and those that it is not based on."""
+    oldest = max((commit.version for commit in commits if commit.kind == _FULL), default=0)
+    return [commit for commit in commits if commit.version >= oldest]
 
 
 def _without_patched(rows: DataFrame, patches: DataFrame, key_columns: tuple[str, ...]) -> DataFrame:
     """Drop the rows whose key a later patch holds."""
-    key, number = f"{struct_of(key_columns)} AS _key", "CAST(substring_index(commit, '-', 1) AS INT)"
-    latest = patches.groupBy(*key_columns).agg(*exprs(f"max({number}) AS _patch")).selectExpr(key, "_patch")
+    key, version = f"{struct_of(key_columns)} AS _key", "CAST(substring_index(commit, '-', 1) AS INT)"
+    latest = patches.groupBy(*key_columns).agg(*exprs(f"max({version}) AS _patch")).selectExpr(key, "_patch")
     marked = rows.selectExpr("*", key).join(latest, "_key", "left")
-    return marked.where(f"_patch IS NULL OR {number} >= _patch").drop("_key", "_patch")
+    return marked.where(f"_patch IS NULL OR {version} >= _patch").drop("_key", "_patch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -158,6 +159,18 @@ def test_a_stopped_run_ends_like_an_unbroken_one(make_guide, imported, step):
     assert contents(guide) == contents(imported)
 
 
+def test_a_correction_that_is_loaded_during_a_run_waits_for_the_next(spark, make_guide):
+    guide = make_guide(epg_record=[feed_row("a")])
+
+    def load_meanwhile(step: str) -> bool:
+        if step == "merge airings":
+            guide.warehouse.append(STAGING, frame(spark, STAGING, [feed_row("a", file_id="f2")]))
+        return False
+
+    run_import(replace(guide, stop_requested=load_meanwhile))
+    assert values(guide.read(STAGING), "file_id", "status") == [("f1", "1"), ("f2", "0")]
+
+
 def test_bounded_runs_add_up_to_a_full_one(make_guide, imported):
     guide = make_guide(**TABLES)
     assert [run_import(guide, limit=1) for _ in range(3)] == [2, 1, 0]

@@ -32,6 +32,10 @@ def test_an_unwritten_table_is_empty(warehouse):
     assert warehouse.read(NOTES).isEmpty()
 
 
+def test_a_join_to_an_unwritten_table_is_planned_away(warehouse, notes):
+    assert "Join" not in executed_plan(notes("('a', 1)").join(warehouse.read(NOTES), "topic", "left_anti"))
+
+
 @pytest.mark.parametrize("write", [Warehouse.merge, Warehouse.patch])
 def test_new_rows_replace_all_rows_of_their_key(warehouse, notes, write):
     warehouse.append(NOTES, notes("('a', 1), ('a', 2), ('b', 3), (NULL, 4)"))
@@ -54,6 +58,16 @@ def test_a_reader_keeps_the_state_it_opened(warehouse, notes):
     assert (values(opened, "note"), values(warehouse.read(NOTES), "note")) == ([1], [2])
 
 
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.patch])
+def test_rows_appended_during_a_rewrite_stay(warehouse, notes, write):
+    warehouse.append(NOTES, notes("('a', 1)"))
+    opened, version = warehouse.read_with_version(NOTES)
+    warehouse.append(NOTES, notes("('a', 2)"))
+    warehouse.append(NOTES, notes("('b', 3)"))
+    write(warehouse, NOTES, opened.selectExpr("topic", "note * 10 AS note"), version)
+    assert values(warehouse.read(NOTES), "note") == [2, 3, 10]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, notes):
     warehouse.replace(NOTES, notes("('a', 1)"))
     failing = spark.range(9).selectExpr("'b' AS topic", "if(id = 8, raise_error('disk gone'), id) AS note")
