@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, literal
 from airgrid.functions.text import match_key
-from airgrid.functions.times import HOUR, cut_to
+from airgrid.functions.times import HOUR, cut_to, latest_first
 from airgrid.operators.airings import in_window
 from airgrid.operators.joins import for_each, lookup
 from airgrid.operators.lineup import with_name_key
+from airgrid.operators.ordered import max_before, min_before, running, sum_before
 from airgrid.settings import GuideWindow, Settings
+from airgrid.sources.scratch import materialize
 
 IS_PROCESSED = "(ack <=> 'P')"
 
@@ -57,6 +59,28 @@ def last_deliveries(services: DataFrame, trace: DataFrame) -> DataFrame:
     )
 
 
+def changes_since(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to last deliveries how many of their channel's changes came later, and the oldest and newest of those.
+
+    ``changes`` count rows per ``channel_id`` and ``date_inserted``. A channel's deliveries and changes are merged
+    into one timeline, newest first, on which each delivery sums up what lies before it.
+    """
+    merged = materialize(deliveries.unionByName(changes, allowMissingColumns=True))
+    instant = "coalesce(last_created, date_inserted)"
+    swept = running(
+        merged,
+        ["channel_id"],
+        [f"{instant} IS NULL", latest_first(instant), "date_inserted"],
+        unsent_count=sum_before("row_count"),
+        unsent_deleted=sum_before("deleted_count"),
+        oldest_change=min_before("date_inserted"),
+        newest_change=max_before("date_inserted"),
+    )
+    return swept.where("date_inserted IS NULL").selectExpr(
+        *deliveries.columns, "unsent_count", "unsent_deleted AS deleted_count", "oldest_change", "newest_change"
+    )
+
+
 def send_decisions(
     services: DataFrame, trace: DataFrame, export: DataFrame, partner: str, window: GuideWindow, settings: Settings
 ) -> DataFrame:

@@ -20,6 +20,8 @@ HOT_GROUP_SETTING = "spark.airgrid.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
 _LISTED_GROUPS = 1000
 
+NO_HOT_GROUPS = "false"
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -83,6 +85,8 @@ def hot_groups(rows: DataFrame, group: Sequence[str]) -> str:
     """
     group_hash = f"xxhash64({', '.join(group)})"
     hot = rows.groupBy(*exprs(group_hash)).count().where(f"count > {_most_rows(rows)}").take(_LISTED_GROUPS + 1)
+    if not hot:
+        return NO_HOT_GROUPS
     return "true" if len(hot) > _LISTED_GROUPS else is_in(group_hash, (row[0] for row in hot))
 
 
@@ -96,7 +100,7 @@ def running(
     only the plan, which is a plain window when no group is hot.
     """
     hot = hot or hot_groups(rows, group)
-    if hot == "false":
+    if hot == NO_HOT_GROUPS:
         return _in_one_window(rows, group, order, values)
     small, large = rows.where(f"NOT {hot}"), rows.where(hot)
     return _in_one_window(small, group, order, values).unionByName(_in_blocks(large, group, order, values))

@@ -7,35 +7,60 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
-from airgrid.operators.joins import lookup
+from airgrid.operators.joins import lookup, with_group_totals
 from airgrid.operators.ordered import hot_groups, position, running
 from airgrid.sources.scratch import materialize
 
+# Equal sets agree in their size and in two independent 64-bit digests of their tokens.
+_FINGERPRINT = ("count(*) AS size", "struct(bit_xor(xxhash64(1, token)), bit_xor(xxhash64(2, token))) AS digest")
+
 
 def similar_sets(members: DataFrame, min_similarity: Fraction, min_shared: int) -> DataFrame:
     """All pairs of sets of one scope that share ``min_shared`` tokens and ``min_similarity`` of their union.
 
     ``members`` holds distinct ``scope``, ``set_id`` and ``token``. The result has ``scope``, ``set_a`` below
-    ``set_b``, ``shared_count`` and ``similarity``.
-
-    Two sets that must share ``n`` tokens have their rarest shared token at least ``n`` places from the common
-    end of each. Candidates are drawn only from such tokens, so one that thousands of sets hold pairs nobody up
-    by itself. Sets stay rows throughout and may be of any size.
+    ``set_b``, ``shared_count`` and ``similarity``. Sets stay rows throughout and may be of any size. Of equal sets
+    only one is compared, and its copies inherit the outcome.
     """
     members = materialize(members)
-    sizes = members.groupBy("scope", "set_id").agg(*exprs("count(*) AS size"))
+    fingerprints = members.groupBy("scope", "set_id").agg(*exprs(*_FINGERPRINT)).where(f"size >= {min_shared}")
+    sets = materialize(with_group_totals(fingerprints, ["scope", "size", "digest"], "min(set_id) AS original"))
+    originals = sets.where("set_id = original").select("scope", "set_id", "size")
+
+    ranked = _ranked(lookup(members, originals, ["scope", "set_id"], "inner"), hot_groups(members, ["scope", "set_id"]))
+    with_itself = originals.selectExpr("scope", "set_id AS small", "set_id AS large", "2 * size", "size")
+    pairs = _overlapping(ranked, min_similarity, min_shared).union(with_itself)
+    for side in ("small", "large"):
+        copies = sets.selectExpr("scope", f"original AS {side}", f"set_id AS {side}_copy")
+        pairs = lookup(pairs, copies, ["scope", side], "inner")
+    return pairs.where("small <> large OR small_copy < large_copy").selectExpr(
+        "scope",
+        "least(small_copy, large_copy) AS set_a",
+        "greatest(small_copy, large_copy) AS set_b",
+        "shared_count",
+        "shared_count / (both_sizes - shared_count) AS similarity",
+    )
+
+
+def _ranked(members: DataFrame, hot: str) -> DataFrame:
+    """The tokens that several sets hold. ``reach`` is the most that a set can share if this is the rarest shared."""
     holders = members.groupBy("scope", "token").agg(*exprs("count(*) AS holders")).where("holders > 1")
-    shareable = lookup(lookup(members, holders, ["scope", "token"], "inner"), sizes, ["scope", "set_id"])
-    # ``reach`` is the most that a set can share with another if this is the rarest token they share.
-    hot = hot_groups(members, ["scope", "set_id"])
-    ranked = materialize(running(shareable, ["scope", "set_id"], ["-holders", "token"], hot, reach=position()))
+    shareable = lookup(members, holders, ["scope", "token"], "inner")
+    return materialize(running(shareable, ["scope", "set_id"], ["-holders", "token"], hot, reach=position()))
+
 
+def _overlapping(ranked: DataFrame, min_similarity: Fraction, min_shared: int) -> DataFrame:
+    """The similar pairs, each as its ``small`` and its ``large`` set.
+
+    Candidates are drawn only from tokens whose reach is enough for a match, so a token that thousands of sets hold,
+    and that therefore ranks last in each, pairs nobody up.
+    """
     over, under = min_similarity.numerator, min_similarity.denominator
 
     def enough(shared: str, both_sizes: str) -> str:
         return f"{shared} >= {min_shared} AND {shared} * {over + under} >= ({both_sizes}) * {over}"
 
-    def side(name: str, condition: str) -> DataFrame:
+    def side(name: str, condition: str = "true") -> DataFrame:
         columns = (f"set_id AS {name}", f"size AS {name}_size", f"reach AS {name}_reach")
         return ranked.where(condition).selectExpr("scope", "token", *columns)
 
@@ -48,17 +73,10 @@ def similar_sets(members: DataFrame, min_similarity: Fraction, min_shared: int)
         .selectExpr("scope", "small", "large", "small_size + large_size AS both_sizes")
         .distinct()
     )
-    offered = lookup(side("small", "true"), candidates, ["scope", "small"], "inner")
+    offered = lookup(side("small"), candidates, ["scope", "small"], "inner")
     return (
-        lookup(offered, side("large", "true"), ["scope", "large", "token"], "left_semi")
+        lookup(offered, side("large"), ["scope", "large", "token"], "left_semi")
         .groupBy("scope", "small", "large", "both_sizes")
         .agg(*exprs("count(*) AS shared_count"))
         .where(enough("shared_count", "both_sizes"))
-        .selectExpr(
-            "scope",
-            "least(small, large) AS set_a",
-            "greatest(small, large) AS set_b",
-            "shared_count",
-            "shared_count / (both_sizes - shared_count) AS similarity",
-        )
     )

@@ -10,7 +10,6 @@ from airgrid.functions.sql import exprs
 from airgrid.operators import delivery, ott
 from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import ott_services
-from airgrid.plans.context import Guide
 from airgrid.plans.json_export import TRACE_DETAIL, JsonExport, partner_folder, publish_json
 from airgrid.plans.runs import RunStopped
 from airgrid.queries.snapshot import EXPORT_DAYS, MAIN_PARTNER, open_snapshot
@@ -21,10 +20,6 @@ from airgrid.sources.tables import CHANNELS, EXPORT, GENRES, SERVICES, TRACE
 _CHANGES_ONLY = JsonExport(MAIN_PARTNER, EXPORT_DAYS)
 
 
-def _all_services(guide: Guide) -> DataFrame:
-    return ott_services(guide.read(SERVICES)).selectExpr("service_id", "channel_id", f"{EXPORT_DAYS} AS day_count")
-
-
 def publish_json_forced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every service's file; the events in the files, with the wording of fillers left out."""
     guide = open_snapshot(spark, data_dir)
@@ -109,8 +104,9 @@ def ott_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's events as they would be sent."""
     guide = open_snapshot(spark, data_dir)
     window = guide.settings.export_window(EXPORT_DAYS)
+    services = ott_services(guide.read(SERVICES)).selectExpr("service_id", "channel_id", f"{window.days} AS day_count")
     events = ott.ott_events(
-        guide.read(EXPORT), _all_services(guide), guide.read(CHANNELS), guide.read(GENRES), window, guide.settings
+        guide.read(EXPORT), services, guide.read(CHANNELS), guide.read(GENRES), window, guide.settings
     )
     return events.drop("channel_id", "day_count")
 
@@ -119,7 +115,7 @@ def ott_title_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether untitled events would withhold each service's file."""
     guide = open_snapshot(spark, data_dir)
     window = guide.settings.export_window(EXPORT_DAYS)
-    return ott.title_check(guide.read(EXPORT), _all_services(guide), window).drop("day_count")
+    return ott.title_check(guide.read(EXPORT), ott_services(guide.read(SERVICES)), window)
 
 
 def last_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.operators import timeline
 from airgrid.operators.airings import AIR_SECONDS, in_window
+from airgrid.operators.conflicts import resolve_conflicts
 from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import inhouse_channels
 from airgrid.queries.snapshot import EXPORT_DAYS, open_snapshot
@@ -28,7 +29,7 @@ def timeline_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_conflict_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airings make up each channel's one playable timeline."""
-    return timeline.resolve_conflicts(open_snapshot(spark, data_dir).read(EXPORT))
+    return resolve_conflicts(open_snapshot(spark, data_dir).read(EXPORT))
 
 
 def channel_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

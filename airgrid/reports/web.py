@@ -8,16 +8,19 @@ from airgrid.functions.sql import exprs
 from airgrid.operators.airings import in_window, live
 from airgrid.operators.joins import flag_listed, for_each, lookup
 from airgrid.operators.lineup import web_channels
-from airgrid.operators.web import channel_pages, web_sites
+from airgrid.operators.web import web_sites
 from airgrid.settings import GuideWindow
 
 
 def _on_every_site(rows: DataFrame, mappings: DataFrame, pages: DataFrame) -> DataFrame:
     """Repeat ``rows`` per site, with the channel's pages there; ``page_count`` is null without a mapping."""
+    codes = mappings.selectExpr("site_id", "channel_id", "channel_code AS epg_id").distinct()
+    # A page shows one code, so a channel's pages can be counted per code without listing them.
+    shown = pages.groupBy("site_id", "epg_id").agg(*exprs("count(*) AS pages", "max(page_id) AS last_page"))
     mapped = (
-        channel_pages(mappings, pages)
+        lookup(codes, shown, ["site_id", "epg_id"])
         .groupBy("site_id", "channel_id")
-        .agg(*exprs("count(DISTINCT page_id) AS page_count", "max(page_id) AS max_page_id"))
+        .agg(*exprs("coalesce(sum(pages), 0) AS page_count", "max(last_page) AS max_page_id"))
     )
     return lookup(for_each(rows, web_sites(mappings)), mapped, ["site_id", "channel_id"])
 

@@ -112,7 +112,7 @@ class Warehouse:
     def _seed(self, table: Table) -> DataFrame:
         if table.name not in self.seeds:
             nothing = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns))
-            return table.conform(nothing).limit(0)
+            return table.conform(nothing).where("false")
         return table.with_partition(self.spark.read.schema(table.schema).parquet(self.seeds[table.name]))
 
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:

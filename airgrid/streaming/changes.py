@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airgrid.functions.sql import exprs
 from airgrid.functions.times import MINUTE, cut_to
 from airgrid.operators.airings import IS_DELETED, in_window, live
-from airgrid.operators.delivery import last_deliveries
+from airgrid.operators.delivery import changes_since, last_deliveries
 from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import ott_services, satellite_channels
 from airgrid.plans.context import Guide
@@ -85,21 +85,11 @@ def refresh_unsent_changes(guide: Guide, days: int = 7, channels: DataFrame | No
     if channels is not None:
         services = lookup(services, channels, "channel_id", "left_semi")
     changes = in_window(guide.read(EXPORT_CHANGES), guide.settings.export_window(days))
-    deliveries = last_deliveries(services, guide.read(TRACE))
-    unsent = lookup(changes, deliveries, "channel_id", "inner").where("(date_inserted <= last_created) IS NOT TRUE")
-    # Every service and partner gets a row, so that an entry whose changes have been sent is replaced too.
-    entries = unsent.unionByName(deliveries, allowMissingColumns=True).groupBy(*UNSENT_CHANGES.key)
-    totals = exprs(
-        "sum(row_count) AS unsent_count",
-        "sum(deleted_count) AS deleted_count",
-        "min(date_inserted) AS oldest_change",
-        "max(date_inserted) AS newest_change",
-    )
-    guide.warehouse.patch(UNSENT_CHANGES, entries.agg(*totals))
+    guide.warehouse.patch(UNSENT_CHANGES, changes_since(last_deliveries(services, guide.read(TRACE)), changes))
 
 
 def unsent_changes(guide: Guide) -> DataFrame:
-    """The services and partners with unsent changes."""
+    """The services and partners with unsent changes. The table also lists those that are up to date."""
     return guide.read(UNSENT_CHANGES).where("unsent_count > 0")
 
 

@@ -8,6 +8,8 @@ from random import Random
 import pytest
 
 from airgrid.operators import timeline
+from airgrid.operators.conflicts import resolve_conflicts
+from airgrid.operators.ordered import HOT_GROUP_SETTING
 from airgrid.sources.tables import EXPORT
 from tests.rows import SETTINGS, airing, at, epoch, frame, session_settings, values
 
@@ -45,7 +47,8 @@ def test_coverage_is_cut_at_local_midnight(spark):
     ]
 
 
-def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data_plans):
+@pytest.mark.parametrize("hot_group_rows", ["3", "200", "1000"])
+def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data_plans, hot_group_rows):
     dice = Random(5)
     rows = [
         airing(
@@ -65,6 +68,7 @@ def test_conflicts_are_resolved_like_a_walk_along_each_channel(spark, large_data
             chain.append(row)
             expected.append((row["broadcast_id"], len(chain), None))
 
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        resolved = timeline.resolve_conflicts(frame(spark, EXPORT, rows))
+    options = {HOT_GROUP_SETTING: hot_group_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, options):
+        resolved = resolve_conflicts(frame(spark, EXPORT, rows))
         assert values(resolved, "broadcast_id", "position", "blocked_by") == sorted(expected)

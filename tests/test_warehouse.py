@@ -11,7 +11,7 @@ from airgrid.operators.airings import in_window
 from airgrid.sources.scratch import materialize, scratch_scope
 from airgrid.sources.tables import EXPORT, GENRES, Table
 from airgrid.sources.warehouse import Warehouse, seeds_in
-from tests.rows import GENRE_ROWS, NEWS, SETTINGS, airing, at, executed_plan, frame, session_settings, values
+from tests.rows import GENRE_ROWS, NEWS, SETTINGS, airing, at, executed_plan, frame, planned, session_settings, values
 
 NOTES = Table("notes", "topic string, note int", key=("topic",))
 
@@ -33,7 +33,8 @@ def test_an_unwritten_table_is_empty(warehouse):
 
 
 def test_a_join_to_an_unwritten_table_is_planned_away(warehouse, notes):
-    assert "Join" not in executed_plan(notes("('a', 1)").join(warehouse.read(NOTES), "topic", "left_anti"))
+    some, none = notes("('a', 1)"), warehouse.read(NOTES)
+    assert "Join" not in planned(some.join(none, "topic", "left_anti")) + planned(none.join(some, "topic", "left_anti"))
 
 
 @pytest.mark.parametrize("write", [Warehouse.merge, Warehouse.patch])
