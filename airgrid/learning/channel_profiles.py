@@ -32,5 +32,6 @@ def cluster_channels(export: DataFrame, clusters: int = 8, seed: int = 1) -> Dat
         return profiles.selectExpr("* EXCEPT (features)", "0 AS cluster")
 
     points = materialize(profiles).withColumn("features", array_to_vector("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -121,10 +121,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return ranges.selectExpr("* EXCEPT (_range, _seq)", f"_seq + array({by_range})[_range] AS {name}")
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, rank: str
-) -> DataFrame:
-    """The first ``count`` rows of each group along ascending ``order``, numbered from 1 in ``rank``."""
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each group along ascending ``order``, numbered from 1 in ``rank``.
+
+    Up to its threshold Spark applies the limit before the shuffle too; beyond that, hot groups are split.
+    """
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.selectExpr("*", f"row_number() OVER ({_window(group, order)}) AS {rank}")
     else:

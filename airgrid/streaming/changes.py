@@ -82,9 +82,9 @@ def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None
 def refresh_unsent_changes(guide: Guide, days: int = 7, channels: DataFrame | None = None) -> None:
     """Compare the changes of ``channels`` with the trace. Refresh all channels after an export has sent files."""
     services = ott_services(guide.read(SERVICES))
-    if channels is not None:
-        services = lookup(services, channels, "channel_id", "left_semi")
     changes = in_window(guide.read(EXPORT_CHANGES), guide.settings.export_window(days))
+    if channels is not None:
+        services, changes = (lookup(rows, channels, "channel_id", "left_semi") for rows in (services, changes))
     guide.warehouse.patch(UNSENT_CHANGES, changes_since(last_deliveries(services, guide.read(TRACE)), changes))
 
 

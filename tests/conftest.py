@@ -53,7 +53,8 @@ def make_guide(spark, tmp_path_factory):
     def build(**tables: list[dict]) -> Guide:
         folder = tmp_path_factory.mktemp("guide")
         seeds = seeds_in(spark, write_snapshot(folder, tables)) if tables else {}
-        return Guide(Warehouse(spark, str(folder / "tables"), seeds), str(folder / "outbound"), SETTINGS)
+        warehouse = Warehouse(spark, str(folder / "tables"), seeds)
+        return Guide(warehouse, str(folder / "outbound"), SETTINGS, is_shared=False)
 
     return build
 

@@ -100,6 +100,7 @@ def test_equal_profiles_share_a_cluster_even_with_few_channels(spark):
     rows = [airing("a"), airing("b", seconds=60, channel_id=2), airing("c", channel_id=3, genre_id="it's other")]
     clusters = dict(values(cluster_channels(frame(spark, EXPORT, rows)), "channel_id", "cluster"))
     assert clusters[1] == clusters[2] != clusters[3]
+    assert values(cluster_channels(frame(spark, EXPORT, rows[:1])), "cluster") == [0]
     assert cluster_channels(frame(spark, EXPORT, [airing("untimed", seconds=None)])).isEmpty()
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
 from airgrid.operators.airings import in_window
-from airgrid.sources.scratch import materialize, scratch_scope
+from airgrid.sources.scratch import materialize, scratch_scope, shared_folder
 from airgrid.sources.tables import EXPORT, GENRES, Table
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from tests.rows import GENRE_ROWS, NEWS, SETTINGS, airing, at, executed_plan, frame, planned, session_settings, values
@@ -113,3 +114,10 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
             assert scoped.exists()
     assert kept.is_relative_to(tmp_path) and scoped.is_relative_to(tmp_path)
     assert kept.exists() and not scoped.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
