@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int)
 
     command("publish-csv", publish_web_csv, "hand the web tables over as CSV")
-    command("screen", screen_feed, "sort staging into accepted rows and the quarantine")
+    command("screen", screen_feed, "sort staging into valid rows and the quarantine")
     command("history", record_version_history, "rebuild every airing's version history")
     command("rebuild", rebuild_from_feed, "rebuild lost tables from the raw feed")
     command("release", feed.release_due_rows, "queue the held rows that the horizon has reached")

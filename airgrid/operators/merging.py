@@ -88,12 +88,7 @@ def export_rows(linked: DataFrame) -> DataFrame:
     )
 
 
-def mark_imported(staging: DataFrame, batch: DataFrame) -> DataFrame:
-    """``staging`` with every row of the batch's airings marked done and given the repaired channel and genre."""
-    written_back = ("status", "channel_id", "genre_id")
-    repaired = batch.selectExpr("broadcast_id", "struct('1' AS status, channel_id, genre_id) AS repaired")
-    return (
-        lookup(staging, repaired, "broadcast_id")
-        .withColumns({name: F.expr(f"if(repaired IS NULL, {name}, repaired.{name})") for name in written_back})
-        .drop("repaired")
-    )
+def marked_rows(staging: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every staging row of the batch's airings, marked as imported and with the repaired channel and genre."""
+    written_back = batch.selectExpr("broadcast_id", "'1' AS status", "channel_id", "genre_id")
+    return lookup(staging.drop("status", "channel_id", "genre_id"), written_back, "broadcast_id", "inner")

@@ -19,11 +19,11 @@ LACKS_CODE = "(coalesce(program_id, '0') = '0')"
 def resolve_channels(rows: DataFrame, services: DataFrame) -> DataFrame:
     """Fill a missing ``channel_id`` with the lowest among the services named like the row's channel."""
     named = with_name_key(services).groupBy("name_key").agg(*exprs("min(channel_id) AS named_channel"))
-    keyed = rows.selectExpr("*", f"if({LACKS_CHANNEL}, {match_key('channel_name')}, NULL) AS name_key")
+    keyed = rows.selectExpr("*", f"{match_key('channel_name')} AS name_key")
     outcome = {
-        "channel_resolved": F.expr("named_channel IS NOT NULL"),
+        "channel_resolved": F.expr(f"{LACKS_CHANNEL} AND named_channel IS NOT NULL"),
         "channel_unresolved": F.expr(f"{LACKS_CHANNEL} AND named_channel IS NULL"),
-        "channel_id": F.expr("coalesce(named_channel, channel_id)"),
+        "channel_id": F.expr(f"if({LACKS_CHANNEL}, coalesce(named_channel, channel_id), channel_id)"),
     }
     return lookup(keyed, named, "name_key").withColumns(outcome).drop("name_key", "named_channel")
 

@@ -82,7 +82,7 @@ _ANY_FAULT = " OR ".join(
 )
 _NO_FAULT = f"(({_ANY_FAULT}) IS NOT TRUE)"
 
-# For projections. Spark compiles an expression that occurs twice into a method of its own. Inlined, the checks
+# Spark compiles an expression that occurs twice in a projection into a method of its own. Inlined, the checks
 # make the scan's generated loop too large for the JVM to compile, and routing takes four times as long.
 IS_VALID = f"least({_NO_FAULT}, {_NO_FAULT})"
 
@@ -91,8 +91,3 @@ def with_faults(rows: DataFrame) -> DataFrame:
     """Add ``faults``: the column, reason and value length of everything that is wrong with a feed row."""
     faults = ", ".join(_fault(column) for column in WIDTHS)
     return rows.selectExpr("*", f"filter(array({faults}), fault -> fault.reason IS NOT NULL) AS faults")
-
-
-def split_by_validity(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid feed rows, unchanged, and the invalid ones with their faults."""
-    return rows.where(_NO_FAULT), with_faults(rows.where(_ANY_FAULT))

@@ -16,6 +16,7 @@ from airgrid.operators.validation import IS_VALID
 from airgrid.settings import Settings
 
 STAMP = "coalesce(date_updated, date_created)"
+_NEWEST_FIRST = (f"{STAMP} DESC", "file_id DESC")
 
 
 def epoch_columns(settings: Settings) -> list[str]:
@@ -48,18 +49,18 @@ def distinct_versions(rows: DataFrame, *columns: str) -> DataFrame:
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """The last version of each airing, valid or not."""
-    return first_per_group(rows, ["broadcast_id"], [f"{STAMP} DESC", "file_id DESC"])
+    return first_per_group(rows, ["broadcast_id"], _NEWEST_FIRST)
 
 
 def pending_rows(staging: DataFrame) -> DataFrame:
     """The current rows that still wait for an import.
 
     Imported rows, the bulk of staging, matter only because they may be newer than a waiting one. Just
-    their version columns are read and shuffled.
+    their version columns are read and shuffled. A version that is loaded again after its import waits again.
     """
     settled = staging.where("NOT is_waiting").select("broadcast_id", "file_id", "date_created", "date_updated")
     contenders = staging.where("is_waiting").unionByName(settled, allowMissingColumns=True)
-    return current_rows(contenders).where("is_waiting")
+    return first_per_group(contenders, ["broadcast_id"], [*_NEWEST_FIRST, "is_waiting DESC"]).where("is_waiting")
 
 
 def version_history(staging: DataFrame, settings: Settings) -> DataFrame:

@@ -18,7 +18,6 @@ from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
 from airgrid.operators.replay import replayed_imports
 from airgrid.operators.routing import FEEDS, backlog, most_urgent
-from airgrid.operators.validation import with_faults
 from airgrid.operators.versions import current_rows, interpret
 from airgrid.plans.context import Guide
 from airgrid.plans.intake import quarantine
@@ -51,24 +50,27 @@ def run_import(
     """Import the ready rows of ``feeds``, and return their number.
 
     ``limit`` takes only the most urgent rows of each feed, and ``airings`` only the given ``broadcast_id``s.
-    Such a small run patches the tables; a full run rewrites them.
+    Such a small run patches the programme, airing and export tables; a full run rewrites them.
     """
     small = limit is not None or airings is not None
     with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
         staging, version = guide.warehouse.read_with_version(STAGING)
         if airings is not None:
-            staging = materialize(lookup(staging, airings, "broadcast_id", "left_semi"))
-        batch = select_batch(guide, staging, feeds, limit)
+            staging = _rows_of(staging, airings)
+        if limit is not None:
+            ready = backlog(staging, guide.settings, feeds).where("state = 'ready'")
+            staging = _rows_of(staging, materialize(most_urgent(ready, limit).select("broadcast_id")))
+        batch = select_batch(guide, staging, feeds)
 
         if batch.invalid is not None:
             run.step("set invalid rows aside")
-            quarantine(guide, with_faults(batch.invalid))
+            quarantine(guide, batch.invalid)
         if batch.counts:
             _store(guide, run, batch.rows, small)
             run.step("mark staging")
             guide.warehouse.append(IMPORT_LEDGER, batch.rows)
-            mark_staging(guide, staging, version, batch.rows, small)
+            mark_staging(guide, staging, version, batch.rows)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
     return sum(batch.counts.values())
@@ -92,7 +94,7 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
     return imports
 
 
-def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS, limit: int | None = None) -> Batch:
+def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS) -> Batch:
     """Find and repair the ready rows of ``staging``, which is read once."""
     waiting = backlog(staging, guide.settings, feeds).where("state IN ('ready', 'invalid')")
     with_sent = waiting.selectExpr("*", f"{struct_of(_REPAIRED)} AS sent")
@@ -100,12 +102,7 @@ def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS,
     counts = dict(found.groupBy("feed").count().collect())
     any_invalid = counts.pop(None, 0) > 0
     invalid = found.where("state = 'invalid'").drop(*_REPAIRED).select("*", "sent.*") if any_invalid else None
-
-    ready = found.where("state = 'ready'")
-    if limit is not None:
-        ready = materialize(most_urgent(ready, limit))
-        counts = dict(ready.groupBy("feed").count().collect())
-    return Batch(ready, counts, invalid)
+    return Batch(found.where("state = 'ready'"), counts, invalid)
 
 
 def store_programs(guide: Guide, rows: DataFrame, small: bool = False) -> None:
@@ -130,16 +127,16 @@ def store_export(guide: Guide, rows: DataFrame, small: bool = False) -> None:
     _upsert(guide, EXPORT, merging.export_rows(merging.link_programs(rows, guide.read(PROGRAMS))), rows, small)
 
 
-def mark_staging(guide: Guide, staging: DataFrame, version: int, rows: DataFrame, small: bool = False) -> None:
-    """Mark the airings of ``rows`` as imported. For a small run, ``staging`` need hold only their rows.
+def mark_staging(guide: Guide, staging: DataFrame, version: int, rows: DataFrame) -> None:
+    """Mark the airings of ``rows`` as imported. Rows loaded since ``staging`` was read at ``version`` keep waiting.
 
-    Rows that were loaded since ``staging`` was read at ``version`` keep waiting.
+    Staging is mostly history, so only these airings' rows are written. Retention folds them in.
     """
-    if small:
-        touched = lookup(staging, rows, "broadcast_id", "left_semi")
-        guide.warehouse.patch(STAGING, merging.mark_imported(touched, rows), version)
-    else:
-        guide.warehouse.replace(STAGING, merging.mark_imported(staging, rows), version)
+    guide.warehouse.patch(STAGING, merging.marked_rows(staging, rows), version)
+
+
+def _rows_of(staging: DataFrame, airings: DataFrame) -> DataFrame:
+    return materialize(lookup(staging, airings, "broadcast_id", "left_semi"))
 
 
 def _repaired(guide: Guide, rows: DataFrame, imported_at: str) -> DataFrame:

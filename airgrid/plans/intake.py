@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airgrid.operators.joins import lookup
-from airgrid.operators.validation import split_by_validity
+from airgrid.operators.validation import IS_VALID, with_faults
 from airgrid.operators.versions import version_history
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
 from airgrid.sources.flat_files import read_records
-from airgrid.sources.tables import STAGING, Table
+from airgrid.sources.tables import STAGING, Partition, Table
 
 UNPARSED = Table("feed_unparsed", f"source_file string, unparsed string, {STAGING.schema}")
-ACCEPTED = Table("feed_accepted", STAGING.schema)
+SCREENED = Table("feed_screened", STAGING.schema, partition=Partition("is_valid", "boolean", IS_VALID))
 QUARANTINE = Table(
     "feed_quarantine",
     f"{STAGING.schema}, faults array<struct<column_name: string, reason: string, value_length: int>>",
@@ -33,23 +33,28 @@ def load_feed_files(guide: Guide, folder: str, file_format: str) -> DataFrame:
     Loading a folder twice only adds copies, which every later step counts once.
     """
     with logged_run(guide, "load_feed") as run:
-        run.step("set unparsed records aside")
         records = read_records(guide.spark, STAGING, folder, file_format)
-        guide.warehouse.append(UNPARSED, records.where("unparsed IS NOT NULL"))
-        run.step("write staging")
-        loaded = guide.warehouse.append(STAGING, records.where("unparsed IS NULL"))
+        sound, broken = records.where("unparsed IS NULL"), records.where("unparsed IS NOT NULL")
+        loaded, _ = run.together(
+            {
+                "write staging": lambda: guide.warehouse.append(STAGING, sound),
+                "set unparsed records aside": lambda: guide.warehouse.append(UNPARSED, broken),
+            }
+        )
         run.count(loaded.count())
     return loaded
 
 
-def screen_feed(guide: Guide) -> None:
-    """Sort all of staging into the accepted rows, unchanged, and the quarantine."""
+def screen_feed(guide: Guide) -> DataFrame:
+    """Check all of staging in one pass, quarantine the invalid rows, and return the valid ones as stored."""
     with logged_run(guide, "screen_feed") as run:
-        valid, invalid = split_by_validity(guide.read(STAGING))
+        run.step("check rows")
+        screened = guide.warehouse.replace(SCREENED, guide.read(STAGING))
         run.step("set invalid rows aside")
-        quarantine(guide, invalid)
-        run.step("pass valid rows on")
-        run.count(guide.warehouse.replace(ACCEPTED, valid).count())
+        quarantine(guide, screened.where("NOT is_valid"))
+        valid = screened.where("is_valid").drop("is_valid")
+        run.count(valid.count())
+    return valid
 
 
 def quarantine(guide: Guide, invalid: DataFrame) -> None:
@@ -59,7 +64,7 @@ def quarantine(guide: Guide, invalid: DataFrame) -> None:
         invalid = lookup(invalid, known, ["broadcast_id", "file_id"], "left_anti", nulls_match=True)
         if invalid.isEmpty():
             return
-    guide.warehouse.append(QUARANTINE, invalid)
+    guide.warehouse.append(QUARANTINE, with_faults(invalid))
 
 
 def record_version_history(guide: Guide) -> DataFrame:

@@ -11,6 +11,7 @@ from airgrid.operators.airings import IS_DELETED, in_window, live
 from airgrid.operators.delivery import changes_since, last_deliveries
 from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import ott_services, satellite_channels
+from airgrid.operators.ordered import first_per_group
 from airgrid.plans.context import Guide
 from airgrid.plans.xml_export import publish_xml, xml_folder
 from airgrid.sources.tables import EXPORT, SERVICES, TRACE, Table
@@ -60,7 +61,7 @@ def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, da
         noted = guide.read(STALE_CHANNELS).where(f"batch_id = {batch_id}")
         stale = noted.unionByName(shown.selectExpr(f"{batch_id}L AS batch_id", "channel_id")).distinct()
         changed = guide.warehouse.replace(STALE_CHANNELS, stale)
-        guide.warehouse.patch(EXPORT, batch)
+        guide.warehouse.patch(EXPORT, first_per_group(batch, EXPORT.key, ["date_inserted DESC"]))
         publish_xml(guide, days, changed=changed)
 
     return start_job(guide, "keep_xml_current", rows, publish_batch, every)

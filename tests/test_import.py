@@ -87,6 +87,11 @@ def test_an_imported_version_hides_an_older_waiting_one(spark):
     assert backlog(frame(spark, STAGING, rows), SETTINGS).isEmpty()
 
 
+def test_a_version_that_is_loaded_again_after_its_import_waits_again(spark):
+    rows = [feed_row("a", status="1"), feed_row("a"), feed_row("a", status="1")]
+    assert values(backlog(frame(spark, STAGING, rows), SETTINGS), "state") == ["ready"]
+
+
 def test_urgency_follows_the_calendar_across_a_month_end(spark):
     rows = frame(spark, STAGING, [feed_row("february", at("10:00", 4)), feed_row("january", at("10:00"))])
     assert values(most_urgent(backlog(rows, SETTINGS), 1), "broadcast_id") == ["january"]
