@@ -3,8 +3,8 @@
 A text cut into ``k + 1`` segments keeps at least one of them intact under ``k`` edits, at nearly the same
 place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Only texts that meet in the bucket of such a segment
 are compared. Titles share whole words, though, so some buckets are crowded. There the shared segment is cut
-out of both texts, which leaves their distance within ``k``, and the rests are bucketed again. No candidate is
-dropped, and no crowded bucket is ever paired up.
+out of the texts, along with any beginning and ending that all of them share. That leaves their distances within
+``k``, and the rests are bucketed again. No candidate is dropped, and no crowded bucket is ever paired up.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ def _join(texts: DataFrame, others: DataFrame, max_distance: int, growths: range
     while True:
         members = materialize(_in_shared_buckets(_cut_segments(members, max_distance, growths), max_distance, crowd))
         settled.append(members.where("NOT crowded"))
-        members = members.where("crowded")
-        if members.isEmpty():
+        if members.where("crowded").isEmpty():
             break
+        members = materialize(_without_common_ends(members.where("crowded")))
 
     members = reduce(DataFrame.union, settled)
     candidates = lookup(
@@ -109,3 +109,20 @@ def _in_shared_buckets(members: DataFrame, max_distance: int, crowd: int) -> Dat
     )
     crowded = f"smaller_side > {crowd} AND rest_size > {max_distance} AS crowded"
     return lookup(members, buckets.where("smaller_side > 0").selectExpr("bucket", crowded), "bucket", "inner")
+
+
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Trim what all rests of a bucket begin and end with; it is what the least and the greatest of them share."""
+
+    def common_length(text: str) -> str:
+        agreements = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"CAST(array_position(array_append({agreements}, false), false) - 1 AS INT)"
+
+    measures = (f"{common_length('rest')} AS head", f"{common_length('reverse(rest)')} AS tail")
+    ends = (
+        members.groupBy("bucket")
+        .agg(*exprs(*measures, "min(length(rest)) AS shortest"))
+        .selectExpr("bucket", "head", "greatest(least(tail, shortest - head), 0) AS tail")
+    )
+    trimmed = "substring(rest, head + 1, length(rest) - head - tail) AS rest"
+    return lookup(members, ends, "bucket").selectExpr("scope", "text", trimmed, "bucket", "is_other").distinct()
