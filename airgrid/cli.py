@@ -40,10 +40,11 @@ _STREAMS = {
     "ack-timeouts": (deliveries.watch_ack_timeouts, TRACE),
     "runs": (runs.monitor_runs, JOB_LOG),
 }
+_EVERY_HELP = "keep running at this interval, such as '1 minute' (default: catch up and end)"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    options = vars(build_parser().parse_args(argv))
     job, root, seed, outbound = (options.pop(name) for name in ("job", "warehouse", "seed", "outbound"))
     settings = load_settings(options.pop("settings"), options.pop("now"))
 
@@ -77,12 +78,16 @@ def _onboard(guide: Guide) -> None:
     onboard_channels(guide, guide.read(CHANNEL_REQUESTS)).outcomes.groupBy("outcome").count().show()
 
 
+def _watch(guide: Guide, folder: str, file_format: str, every: str | None) -> None:
+    feed.import_arriving_files(guide, folder, file_format, every).awaitTermination()
+
+
 def _stream(guide: Guide, name: str, folder: str, every: str | None, files_per_batch: int | None) -> None:
     job, table = _STREAMS[name]
     job(guide, read_stream(guide.spark, table, folder, files_per_batch), every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airgrid", description="Import, check and publish television schedules.")
     parser.add_argument("--warehouse", required=True, help="folder in which the jobs keep their tables")
     parser.add_argument("--seed", help="folder of <table>.parquet data to start from; it is only read")
@@ -129,10 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--partners", nargs="*", default=())
     option("--days", type=int, default=7)
 
+    option = command("watch", _watch, "load and import the supplier files that arrive in a folder")
+    option("folder")
+    option("--format", dest="file_format", choices=FORMATS, default="csv")
+    option("--every", help=_EVERY_HELP)
+
     option = command("stream", _stream, "run a streaming job on the Parquet files that arrive in a folder")
     option("name", choices=_STREAMS)
     option("folder")
-    option("--every", help="keep running at this interval, such as '1 minute' (default: catch up and end)")
+    option("--every", help=_EVERY_HELP)
     option("--files-per-batch", type=int)
 
     command("publish-csv", publish_web_csv, "hand the web tables over as CSV")

@@ -12,7 +12,7 @@ from airgrid.plans.runs import logged_run
 from airgrid.sources.flat_files import read_records
 from airgrid.sources.tables import STAGING, Partition, Table
 
-UNPARSED = Table("feed_unparsed", f"source_file string, unparsed string, {STAGING.schema}")
+UNPARSED = Table("feed_unparsed", f"source_file string, unparsed string, {STAGING.schema}", key=("source_file",))
 SCREENED = Table("feed_screened", STAGING.schema, partition=Partition("is_valid", "boolean", IS_VALID))
 QUARANTINE = Table(
     "feed_quarantine",
@@ -33,7 +33,7 @@ def load_feed_files(guide: Guide, folder: str, file_format: str) -> DataFrame:
     Loading a folder twice only adds copies, which every later step counts once.
     """
     with logged_run(guide, "load_feed") as run:
-        records = read_records(guide.spark, STAGING, folder, file_format)
+        records = read_records(guide.spark.read, STAGING, folder, file_format)
         sound, broken = records.where("unparsed IS NULL"), records.where("unparsed IS NOT NULL")
         loaded, _ = run.together(
             {

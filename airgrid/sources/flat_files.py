@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from airgrid.sources import folders
 from airgrid.sources.tables import Table
@@ -43,15 +44,15 @@ def read_files(spark: SparkSession, table: Table, folder: str, file_format: str)
     return reader.schema(table.schema).load(folder)
 
 
-def read_records(spark: SparkSession, table: Table, folder: str, file_format: str) -> DataFrame:
+def read_records(reader: DataFrameReader | DataStreamReader, table: Table, folder: str, file_format: str) -> DataFrame:
     """Read files from outside, adding ``source_file`` and, for a malformed record, its text as ``unparsed``.
 
     Spark only notices faults in the columns that a query reads, so keep them all.
     """
-    reader = spark.read.format(_checked(file_format)).options(
+    lenient = reader.format(_checked(file_format)).options(
         **_READ_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed"
     )
-    records = reader.schema(f"{table.schema}, unparsed string").load(folder)
+    records = lenient.schema(f"{table.schema}, unparsed string").load(folder)
     return records.selectExpr("*", "_metadata.file_name AS source_file")
 
 

@@ -1,3 +1,5 @@
+"""The library's tests. Failed comparisons in the shared helpers are explained like those in a test."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.rows")
