@@ -1,8 +1,8 @@
 """Language identification: the language whose character model gives a text the lowest cross-entropy.
 
 Some language always fits best, so the fit itself is judged too. On documents held back from the models, a logistic
-curve is fitted that tells a text's entropy in its own language from its entropy in the best wrong one, which is how a
-text in an unknown language looks. That curve gives the ``score``, and a low score rejects the text.
+curve is fitted that tells a text's entropy in its own language from that of two stand-ins for an unknown language: the
+same text in the best wrong model, and the text read backwards. That curve gives the ``score``; a low one rejects.
 """
 
 from __future__ import annotations
@@ -120,12 +120,13 @@ def _calibrate(held_back: DataFrame, languages: Languages) -> tuple[float, float
 
 
 def _observe(batches: Iterator[pa.RecordBatch], languages: Languages) -> Iterator[pa.RecordBatch]:
-    """For each text, its relative entropy in its own language and in the best of the others."""
+    """For each text, its relative entropy in its own language, in the best of the others, and at best backwards."""
+    entropies = partial(cross_entropies, models=list(languages.models.values()), order=languages.order)
     for batch in batches:
         for span, block in text_blocks(batch["text"]):
-            bits = cross_entropies(block, list(languages.models.values()), languages.order)
+            forwards, backwards = entropies(block), entropies(TextBlock(pc.utf8_reverse(block.texts)))
             is_own = batch["lang"][span].to_numpy(zero_copy_only=False)[:, None] == list(languages.models)
-            for label, allowed in ((1.0, is_own), (0.0, ~is_own)):
+            for label, bits, allowed in ((1.0, forwards, is_own), (0.0, forwards, ~is_own), (0.0, backwards, True)):
                 candidates = np.where(allowed, bits, np.inf)
                 relative = candidates.min(axis=1) / languages.usual_bits[candidates.argmin(axis=1)]
                 relative = np.round(relative[np.isfinite(relative)] * _FIT_STEPS_PER_UNIT) / _FIT_STEPS_PER_UNIT
