@@ -3,35 +3,45 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airgrid.functions.sql import exprs, is_in, literal
+from airgrid.functions.sql import exprs
 from airgrid.operators.airings import AIR_SECONDS, timed
+from airgrid.operators.joins import lookup
+from airgrid.operators.ordered import number_rows
 from airgrid.sources.scratch import materialize
 
-# The most genres that get an axis of their own; should the feed hold more, the rarest share one.
-_MAX_AXES = 255
-
 
 def cluster_channels(export: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Each channel's airtime, main genre and ``cluster``, by the genres' shares of its airtime."""
+    """Each channel's airtime, main genre and ``cluster``, by the genres' shares of its airtime.
+
+    Every genre has an axis of its own, and a profile is a sparse vector.
+    """
     airtime = materialize(timed(export).groupBy("channel_id", "genre_id").agg(*exprs(f"sum({AIR_SECONDS}) AS seconds")))
-    by_size = airtime.groupBy("genre_id").agg(*exprs("-sum(seconds) AS most_first")).orderBy("most_first", "genre_id")
-    genres = [row.genre_id for row in by_size.take(_MAX_AXES)]
-    axes = [f"genre_id = {literal(genre)}" for genre in genres] + [f"NOT {is_in('genre_id', genres)}"]
-    shares = ", ".join(f"sum(if({axis}, seconds, 0)) / sum(seconds)" for axis in axes)
-    profiles = airtime.groupBy("channel_id").agg(
-        *exprs(
-            "sum(seconds) AS air_seconds",
-            "min(struct(-seconds AS most_first, genre_id)).genre_id AS main_genre_id",
-            f"array({shares}) AS features",
+    axes = number_rows(airtime.select("genre_id").distinct(), ["genre_id"], "axis", first=0)
+    profiles = (
+        lookup(airtime, axes, "genre_id", "inner", nulls_match=True)
+        .groupBy("channel_id")
+        .agg(
+            *exprs(
+                "sum(seconds) AS air_seconds",
+                "min(struct(-seconds AS most_first, genre_id)).genre_id AS main_genre_id",
+                "sort_array(collect_list(struct(axis, seconds))) AS features",
+            )
         )
     )
-    if not genres:
+    size = axes.count()
+    if not size:
         return profiles.selectExpr("* EXCEPT (features)", "0 AS cluster")
 
-    points = materialize(profiles).withColumn("features", array_to_vector("features"))
+    # Spark has no function that builds a sparse vector, but reads one from its fields.
+    shares = "transform(features.seconds, seconds -> seconds / air_seconds)"
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', features.axis, 'values', {shares})"
+    vector = F.from_json(F.expr(f"to_json(struct({fields} AS vector))"), StructType().add("vector", VectorUDT())).vector
+    points = materialize(profiles.withColumn("features", vector))
     # The block solver fails when there are fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -1,35 +1,29 @@
-"""Proposing a genre from a programme's texts, credits and length, with multinomial naive Bayes."""
+"""Proposing a genre from a programme's texts, credits and length, with multinomial naive Bayes.
+
+The model is a table of term counts per genre and is applied by a join, so every term counts, however rare.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airgrid.functions.sql import literal
-from airgrid.functions.text import match_key, words
+from airgrid.functions.sql import exprs, literal
+from airgrid.functions.text import match_key
+from airgrid.learning.terms import text_terms
+from airgrid.operators.joins import for_each, lookup
 from airgrid.operators.repair import default_genres
 from airgrid.settings import Settings
 from airgrid.sources.scratch import materialize
 
-# The model holds one weight per genre and term, so the vocabulary size bounds it.
-_VOCABULARY_SIZE = 1 << 16
 _SMOOTHING = 0.2
 
 
 def _terms() -> str:
-    """English words, Vietnamese syllables (whose accents carry meaning), names, and the length in half octaves."""
-    english, vietnamese = (
-        f"concat_ws(' ', title_{x}, coalesce(nullif(trim(summary_{x}), ''), short_summary_{x}))" for x in ("en", "vi")
-    )
+    """The words of all texts, the names, and the length in half octaves."""
     credits = match_key("concat_ws(',', director, cast_list)")
-    return rf"""concat({words(english)},
-                       regexp_extract_all(lower({vietnamese}), r'[\p{{L}}\p{{M}}\d]+', 0),
+    return rf"""concat({text_terms()},
                        regexp_extract_all({credits}, r'[^,\s](?:[^,]*[^,\s])?', 0),
                        array(concat_ws(' ', 'lasts', round(2 * log2(duration)))))"""
 
@@ -37,7 +31,8 @@ def _terms() -> str:
 def propose_genres(programs: DataFrame, genres: DataFrame, learn_before: datetime, settings: Settings) -> DataFrame:
     """Learn from the programmes created before ``learn_before`` that have a real genre, and predict all others.
 
-    ``known_genre_id`` is the real genre of a predicted programme, if it has one, for judging the model.
+    ``known_genre_id`` is the real genre of a predicted programme, if it has one, for judging the model. A term counts
+    once per programme, since the texts repeat each other. Ties go to the lowest genre id.
     """
     known = f"nullif(genre_id, {literal(settings.default_genre)})"
     rows = materialize(
@@ -45,24 +40,32 @@ def propose_genres(programs: DataFrame, genres: DataFrame, learn_before: datetim
             "program_id",
             f"{known} AS known_genre_id",
             f"({known} IS NOT NULL AND date_created < {literal(learn_before)}) IS TRUE AS is_example",
-            f"{_terms()} AS terms",
+            f"array_distinct({_terms()}) AS terms",
         )
     )
-    examples, others = rows.where("is_example"), rows.where("NOT is_example")
-    if examples.isEmpty():
-        unknown = ("CAST(NULL AS STRING) AS predicted_genre_id", "CAST(NULL AS DOUBLE) AS confidence")
-        return others.selectExpr("program_id", "known_genre_id", *unknown)
-
-    stages = [
-        StringIndexer(inputCol="genre_id", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(examples.withColumnRenamed("known_genre_id", "genre_id"))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre_id", labels=model.stages[0].labelsArray[0])
-    return naming.transform(model.transform(others)).select(
+    others = rows.where("NOT is_example")
+    scores = _log_likelihoods(rows.where("is_example").selectExpr("known_genre_id AS genre_id", "terms"), others)
+    best = scores.groupBy("program_id").agg(
+        *exprs("min(struct(-score AS loss, genre_id)) AS best", "collect_list(score) AS scores")
+    )
+    return others.join(best, "program_id", "left").selectExpr(
         "program_id",
         "known_genre_id",
-        "predicted_genre_id",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        "best.genre_id AS predicted_genre_id",
+        "1 / aggregate(scores, 0D, (sum, score) -> sum + exp(score + best.loss)) AS confidence",
     )
+
+
+def _log_likelihoods(examples: DataFrame, others: DataFrame) -> DataFrame:
+    """Each programme's ``score`` in each genre: as if the genre had none of its terms, plus their gains."""
+    counts = materialize(examples.selectExpr("genre_id", "explode(terms) AS term").groupBy("genre_id", "term").count())
+    vocabulary = counts.select("term").distinct()
+    unseen = f"ln({_SMOOTHING}D / (sum(count) + {_SMOOTHING * vocabulary.count()}D)) AS unseen"
+    genres = counts.groupBy("genre_id").agg(*exprs(unseen)).join(examples.groupBy("genre_id").count(), "genre_id")
+
+    terms = others.selectExpr("program_id", "explode(terms) AS term")
+    lengths = lookup(terms, vocabulary.selectExpr("term", "1 AS known"), "term").groupBy("program_id")
+    bases = for_each(lengths.agg(*exprs("count(known) AS length")), genres)
+    gains = lookup(terms, counts, "term", "inner").selectExpr("program_id", "genre_id", f"log1p(count / {_SMOOTHING}D)")
+    parts = bases.selectExpr("program_id", "genre_id", "ln(count) + length * unseen AS score").union(gains)
+    return parts.groupBy("program_id", "genre_id").agg(*exprs("round(sum(score), 9) AS score"))

@@ -1,86 +1,86 @@
 """Upcoming programmes to suggest on each programme's web page.
 
-A programme's profile holds its most telling traits in four facets. A trait weighs the more, the fewer works have
-it. Two programmes score the sum, over the facets, of the heaviest trait that their profiles share.
+A programme's profile is all its traits: its genre, people, channels and every word of its texts in both languages,
+weighted by TF-IDF. Two programmes score the cosine of their whole profiles.
 
-The best suggestions under this score are found exactly, yet without pairing up the holders of a trait. Every
-choice of at most one trait per facet is a shelf, and all programmes on a shelf score at least its weight with each
-other. Ties go to the programme that airs first, so only the first few of each shelf can be anybody's suggestion.
+Which pairs are scored is decided by weighted MinHash signatures of the whole profile. In each of several passes the
+catalogue is sorted by a fresh signature, which brings similar programmes together, and cut into shelves that each hold
+a fixed number of upcoming works. A signature that many share just fills several shelves. The search is approximate
+once there is more than one shelf, and its cost per programme does not grow with the catalogue.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from airgrid.functions.sql import exprs, literal, struct_of
-from airgrid.functions.text import match_key, tidy, words
+from airgrid.functions.shipping import runs_on_executors
+from airgrid.functions.sql import exprs, literal
+from airgrid.functions.text import match_key, tidy
+from airgrid.learning.terms import text_terms
 from airgrid.operators.airings import timed, upcoming
 from airgrid.operators.catalogue import program_credits
 from airgrid.operators.joins import lookup
-from airgrid.operators.ordered import first_per_group, top_per_group
+from airgrid.operators.ordered import first_per_group, position, running, sum_before, top_per_group
 from airgrid.settings import Settings
 from airgrid.sources.scratch import materialize
 
-# The number of traits that a profile holds in each facet.
-PROFILE_SIZES = {"genre": 1, "person": 2, "channel": 2, "keyword": 3}
+_SIGNATURE_LENGTH = 3
+_PROGRAMS_PER_TASK = 2048
 
 
 def program_profiles(programs: DataFrame, export: DataFrame, settings: Settings) -> DataFrame:
-    """One row per programme and ``trait`` of its profile, with the trait's ``facet`` and ``weight``.
-
-    Traits are chosen by TF-IDF. Weights are whole thousandths, so equal scores compare as equal.
-    """
-    text = words("concat_ws(' ', title_en, subtitle_en, short_summary_en, summary_en)")
+    """Each programme's ``work`` and its ``traits``, heaviest first, with ``weights`` that have a length of 1."""
     classified = programs.where(f"genre_id <> {literal(settings.default_genre)}")
     mentions = (
-        classified.selectExpr("program_id", "'genre' AS facet", "genre_id AS trait")
-        .union(program_credits(programs).selectExpr("program_id", "'person'", "person"))
-        .union(timed(export).selectExpr("program_id", "'channel'", "CAST(channel_id AS STRING)"))
-        .union(programs.selectExpr("program_id", "'keyword'", f"explode({text})"))
+        classified.selectExpr("program_id", "concat('genre ', genre_id) AS trait")
+        .union(program_credits(programs).selectExpr("program_id", "concat('person ', person)"))
+        .union(timed(export).selectExpr("program_id", "concat('channel ', channel_id)").distinct())
+        .union(programs.selectExpr("program_id", f"explode({text_terms()})"))
     )
     traits = materialize(lookup(mentions.groupBy(*mentions.columns).count(), _works(programs), "program_id", "inner"))
-    weights = (
-        traits.groupBy("facet", "trait")
-        .agg(*exprs("count(DISTINCT work) AS works"))
-        .where("works > 1")
-        .selectExpr("facet", "trait", f"CAST(1000 * ln(1 + {programs.count()} / works) AS BIGINT) AS weight")
+    rarities = traits.groupBy("trait").agg(*exprs(f"ln(1 + {programs.count()} / count(DISTINCT work)) AS rarity"))
+    listed = "sort_array(collect_list(struct((1 + ln(count)) * rarity AS weight, trait)), false) AS listed"
+    return (
+        lookup(traits, rarities, "trait", "inner")
+        .groupBy("program_id", "work")
+        .agg(*exprs(listed))
+        .selectExpr("*", "sqrt(aggregate(listed.weight, 0D, (sum, weight) -> sum + weight * weight)) AS length")
+        .selectExpr("program_id", "work", "listed.trait AS traits", "transform(listed.weight, w -> w / length) weights")
     )
-    weighed = lookup(traits, weights, ["facet", "trait"], "inner")
-    order, largest = ["-count * weight", "trait"], max(PROFILE_SIZES.values())
-    fits = " OR ".join(f"(facet = '{facet}' AND place <= {size})" for facet, size in PROFILE_SIZES.items())
-    chosen = top_per_group(weighed, ["program_id", "facet"], order, largest, "place").where(fits)
-    return chosen.select("program_id", "work", "facet", "trait", "weight")
 
 
-def related_programs(programs: DataFrame, export: DataFrame, settings: Settings, count: int = 5) -> DataFrame:
+def related_programs(
+    programs: DataFrame, export: DataFrame, settings: Settings, count: int = 5, passes: int = 24, shelf_works: int = 256
+) -> DataFrame:
     """The ``count`` best upcoming works for each programme, with the traits that the two share.
 
-    Catalogue entries with the same title are one work: it is suggested once, and never on its own pages.
+    Catalogue entries with the same title are one work: it is suggested once, and never on its own pages. Ties go to
+    the work that airs first. More ``passes`` or ``shelf_works`` find more of the truly best.
     """
-    shelves = materialize(_shelves(program_profiles(programs, export, settings)))
+    profiles = materialize(program_profiles(programs, export, settings))
     next_starts = upcoming(export, settings).groupBy("program_id").agg(*exprs("min(unix_start_time) AS next_start"))
-    soonest = ["next_start", "program_id"]
-    on_offer = first_per_group(_works(programs).join(next_starts, "program_id"), ["work"], soonest)
-    offered = shelves.join(on_offer.drop("work"), "program_id")
-    # One more than needed, since one of them may be the programme's own work.
-    fronts = top_per_group(offered, ["shelf"], soonest, count + 1, "place").selectExpr(
-        "shelf", "program_id AS related_id", "work AS related_work", "next_start"
-    )
+    on_offer = first_per_group(_works(programs).join(next_starts, "program_id"), ["work"], ["next_start", "program_id"])
+    entries = profiles.join(on_offer.drop("work"), "program_id", "left")
+    entries = materialize(entries.selectExpr("* EXCEPT (traits)", "transform(traits, t -> xxhash64(t)) AS traits"))
+
+    def best_on_shelf(shelf: pa.Table) -> pa.Table:
+        return _best_offers(shelf, count)
+
     scored = (
-        lookup(shelves, fronts, "shelf", "inner")
-        .where("work <> related_work")
+        lookup(_shelved(entries, passes, shelf_works), entries, "program_id", "inner")
+        .groupBy("pass", "shelf", "task")
+        .applyInArrow(best_on_shelf, "program_id long, related_id long, score double, next_start long")
         .groupBy("program_id", "related_id", "next_start")
-        .agg(*exprs("max(struct(weight, shelf)) AS best"))
-    )
-    ranked = top_per_group(scored, ["program_id"], ["-best.weight", "next_start", "related_id"], count, "place")
-    return ranked.selectExpr(
-        "program_id",
-        "place",
-        "related_id",
-        "best.weight / 1000 AS score",
-        "next_start",
-        *(f"best.shelf.{facet} AS shared_{facet}" for facet in PROFILE_SIZES),
+        .agg(*exprs("max(score) AS score"))
     )
+    ranked = top_per_group(scored, ["program_id"], ["-score", "next_start", "related_id"], count, "place")
+    theirs = profiles.selectExpr("program_id AS related_id", "traits AS their_traits")
+    shared = "array_join(array_intersect(traits, their_traits), ', ') AS shared_traits"
+    explained = lookup(ranked.join(profiles, "program_id"), theirs, "related_id", "inner")
+    return explained.selectExpr("program_id", "place", "related_id", "score", "next_start", shared)
 
 
 def _works(programs: DataFrame) -> DataFrame:
@@ -88,15 +88,51 @@ def _works(programs: DataFrame) -> DataFrame:
     return programs.selectExpr("program_id", f"coalesce({title}, concat(' ', program_id)) AS work")
 
 
-def _shelves(profiles: DataFrame) -> DataFrame:
-    """Each programme on every shelf that its profile allows; their number is bounded by the profile sizes."""
-    choices = (
-        f"array_append(collect_list(if(facet = '{facet}', struct(trait, weight), NULL)), NULL) AS {facet}"
-        for facet in PROFILE_SIZES
+def _shelved(entries: DataFrame, passes: int, shelf_works: int) -> DataFrame:
+    """Per pass, each programme in one task of its shelf, and each work ``on_offer`` in all tasks of its shelf."""
+    draw = "(pmod(xxhash64(pass, trait), 1000000) + 0.5D) / 1000000"
+    clocks = f"zip_with(traits, weights, (trait, weight) -> struct(-ln({draw}) / (weight * weight), trait AS trait))"
+    signed = entries.selectExpr("*", f"explode(sequence(1, {passes})) AS pass").selectExpr(
+        "program_id",
+        "pass",
+        "next_start IS NOT NULL AS on_offer",
+        f"slice(sort_array({clocks}).trait, 1, {_SIGNATURE_LENGTH}) AS signature",
+    )
+    order = ["signature", "xxhash64(pass, program_id)"]
+    placed = running(materialize(signed), ["pass"], order, offers=sum_before("int(on_offer)"), place=position())
+    placed = materialize(
+        placed.selectExpr(
+            "program_id", "pass", f"offers DIV {shelf_works} shelf", f"place DIV {_PROGRAMS_PER_TASK} task", "on_offer"
+        )
+    )
+    tasks = placed.select("pass", "shelf", "task").distinct()
+    offers = lookup(tasks, placed.where("on_offer").drop("task"), ["pass", "shelf"], "inner")
+    return offers.unionByName(placed.selectExpr("* EXCEPT (on_offer)", "false AS on_offer"))
+
+
+@runs_on_executors
+def _best_offers(shelf: pa.Table, count: int) -> pa.Table:
+    """The best offers for each programme of one task, from the product of their weights over the traits they share."""
+    soonest = [("next_start", "ascending"), ("program_id", "ascending")]
+    askers, offers = shelf.filter(~pc.field("on_offer")), shelf.filter(pc.field("on_offer")).sort_by(soonest)
+    shared = pa.array(np.intersect1d(*(pc.list_flatten(side["traits"]).to_numpy() for side in (askers, offers))))
+
+    def weights(side: pa.Table) -> np.ndarray:
+        matrix = np.zeros((len(side), len(shared) + 1))
+        columns = pc.fill_null(pc.index_in(pc.list_flatten(side["traits"]), shared), -1).to_numpy()
+        matrix[pc.list_parent_indices(side["traits"]).to_numpy(), columns] = pc.list_flatten(side["weights"]).to_numpy()
+        return matrix[:, :-1]
+
+    is_other_work = askers["work"].to_numpy()[:, None] != offers["work"].to_numpy()
+    scores = np.round(weights(askers) @ weights(offers).T, 9) * is_other_work
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1))
+    columns = best[rows, places]
+    return pa.table(
+        {
+            "program_id": askers["program_id"].take(rows),
+            "related_id": offers["program_id"].take(columns),
+            "score": scores[rows, columns],
+            "next_start": offers["next_start"].take(columns),
+        }
     )
-    rows = profiles.groupBy("program_id", "work").agg(*exprs(*choices))
-    for facet in PROFILE_SIZES:
-        rows = rows.selectExpr(f"* EXCEPT ({facet})", f"explode({facet}) AS {facet}")
-    shelf = struct_of(f"{facet}.trait AS {facet}" for facet in PROFILE_SIZES)
-    weight = " + ".join(f"coalesce({facet}.weight, 0)" for facet in PROFILE_SIZES)
-    return rows.selectExpr("program_id", "work", f"{shelf} AS shelf", f"{weight} AS weight").where("weight > 0")

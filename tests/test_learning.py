@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 
@@ -11,7 +9,7 @@ from airgrid.learning.channel_profiles import cluster_channels
 from airgrid.learning.delivery_risk import delivery_risk
 from airgrid.learning.durations import propose_durations
 from airgrid.learning.genres import propose_genres
-from airgrid.learning.related import PROFILE_SIZES, program_profiles, related_programs
+from airgrid.learning.related import program_profiles, related_programs
 from airgrid.operators.airings import AIR_SECONDS, timed, upcoming
 from airgrid.queries import models
 from airgrid.queries.snapshot import open_snapshot
@@ -40,6 +38,19 @@ def test_blank_programmes_get_a_trained_genre_and_none_without_examples(spark):
     assert values(untrained, *columns) == [(1, NEWS, None, None), (2, None, None, None)]
 
 
+def test_a_rare_term_in_a_short_summary_decides_a_genre_in_a_huge_vocabulary(spark):
+    common, old = " ".join(f"w{number}" for number in range(70_000)), {"date_created": at("10:00", -9)}
+    rows = [
+        program(1, summary_en=common, short_summary_en="ballot", **old),
+        program(2, summary_en=common, short_summary_en="zugzwang", genre_id="chess", **old),
+        program(3, summary_en="w1", short_summary_en="zugzwang"),
+        program(4, summary_en="w1", subtitle_vi="ballot"),
+    ]
+    tables = frame(spark, PROGRAMS, rows), frame(spark, GENRES, [*GENRE_ROWS, {"genre_id": "chess"}])
+    proposed = propose_genres(*tables, NOW, SETTINGS)
+    assert values(proposed, "program_id", "predicted_genre_id") == [(3, "chess"), (4, NEWS)]
+
+
 def test_held_out_durations_beat_the_best_constant_answer(spark, sample):
     predicted = models.missing_duration_predict(spark, sample).toPandas()
     known = predicted.known_seconds
@@ -104,34 +115,57 @@ def test_equal_profiles_share_a_cluster_even_with_few_channels(spark):
     assert cluster_channels(frame(spark, EXPORT, [airing("untimed", seconds=None)])).isEmpty()
 
 
-def test_suggestions_are_the_best_of_all_pairs(spark, awkward_snapshot, sample):
-    for data_dir in (awkward_snapshot, sample):
-        programs, export = map(open_snapshot(spark, data_dir).read, (PROGRAMS, EXPORT))
-        works, profiles = {}, defaultdict(dict)
-        for row in program_profiles(programs, export, SETTINGS).collect():
-            works[row.program_id] = row.work
-            profiles[row.program_id][row.facet, row.trait] = row.weight
-        on_offer = {}
-        for start, number in values(upcoming(export, SETTINGS), "unix_start_time", "program_id"):
-            if number in works:
-                on_offer.setdefault(works[number], (start, number))
-
-        expected = []
-        for number, profile in profiles.items():
-            scored = [
-                (-shared_weight(profile, profiles[other]), start, other)
-                for work, (start, other) in on_offer.items()
-                if work != works[number]
-            ]
-            best = [other for score, _, other in sorted(scored)[:5] if score]
-            expected += [(number, place, other) for place, other in enumerate(best, 1)]
-        found = related_programs(programs, export, SETTINGS)
-        assert values(found, "program_id", "place", "related_id") == sorted(expected)
-
-
-def shared_weight(profile: dict, other: dict) -> int:
-    shared = profile.keys() & other.keys()
-    return sum(max((profile[key] for key in shared if key[0] == facet), default=0) for facet in PROFILE_SIZES)
+def test_disjoint_profiles_separate_among_three_hundred_genres(spark):
+    rows = [airing(f"long {number}", genre_id=f"g{number}") for number in range(296)]
+    rows += [airing(f"short {n}", seconds=60, channel_id=n, genre_id=f"rare{n}") for n in range(2, 6)]
+    assert len(set(values(cluster_channels(frame(spark, EXPORT, rows)), "cluster"))) == 5
+
+
+def best_of_all_pairs(programs, export) -> list[tuple]:
+    rows = program_profiles(programs, export, SETTINGS).collect()
+    works = {row.program_id: row.work for row in rows}
+    profiles = {row.program_id: dict(zip(row.traits, row.weights)) for row in rows}
+    on_offer = {}
+    for start, number in values(upcoming(export, SETTINGS), "unix_start_time", "program_id"):
+        if number in works:
+            on_offer.setdefault(works[number], (start, number))
+
+    expected = []
+    for number, profile in profiles.items():
+        others = ((start, other) for work, (start, other) in on_offer.items() if work != works[number])
+        scored = [(-cosine(profile, profiles[other]), start, other) for start, other in others]
+        best = [other for score, _, other in sorted(scored)[:5] if score]
+        expected += [(number, place, other) for place, other in enumerate(best, 1)]
+    return sorted(expected)
+
+
+def cosine(profile: dict, other: dict) -> float:
+    return round(sum(profile[trait] * other[trait] for trait in profile.keys() & other.keys()), 9)
+
+
+def test_on_one_shelf_suggestions_are_the_best_of_all_pairs(spark, awkward_snapshot):
+    programs, export = map(open_snapshot(spark, awkward_snapshot).read, (PROGRAMS, EXPORT))
+    found = values(related_programs(programs, export, SETTINGS), "program_id", "place", "related_id")
+    assert found == best_of_all_pairs(programs, export)
+
+
+def test_on_many_small_shelves_nine_in_ten_of_the_best_are_found(spark, sample):
+    programs, export = map(open_snapshot(spark, sample).read, (PROGRAMS, EXPORT))
+    found = values(related_programs(programs, export, SETTINGS, shelf_works=20), "program_id", "related_id")
+    best = {(number, other) for number, _, other in best_of_all_pairs(programs, export)}
+    assert len(best.intersection(found)) >= 0.9 * len(best)
+
+
+def test_a_vietnamese_word_and_a_third_cast_member_each_decide_a_suggestion(spark):
+    def entry(number: int, **texts: str) -> dict:
+        return program(number, title_en=f"t{number}", title_vi=f"v{number}", genre_id=SETTINGS.default_genre, **texts)
+
+    rows = [entry(1, subtitle_vi="chợ nổi"), entry(2, summary_vi="chợ quê"), entry(3, cast_list="An, Binh")]
+    rows += [entry(4, cast_list="An, Binh, Chi"), entry(5, cast_list="An, Binh, Chi")]
+    export = frame(spark, EXPORT, [airing(str(number), program_id=number) for number in (2, 3, 4)])
+    found = related_programs(frame(spark, PROGRAMS, rows), export, SETTINGS).where("program_id IN (1, 5)")
+    assert values(found, "program_id", "place", "related_id") == [(1, 1, 2), (5, 1, 4), (5, 2, 3)]
+    assert values(found.where("program_id = 1"), "shared_traits") == ["chợ"]
 
 
 def test_suggestions_find_the_genre_family_without_being_told_it(spark, sample):
