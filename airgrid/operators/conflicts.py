@@ -71,16 +71,28 @@ def _walk(spans: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_keep_free, _SPANS)
 
 
+def _successors(spans: pd.DataFrame) -> np.ndarray:
+    """For sorted spans, the first that opens once each has closed, or else the first of the next channel or day."""
+    lanes = spans[["channel_id", "day"]].to_numpy()
+    lane = np.append(0, np.cumsum((lanes[1:] != lanes[:-1]).any(axis=1)))
+    _, ranks = np.unique(spans[["opens", "closes"]].to_numpy(), return_inverse=True)
+    opens, closes = ranks.reshape(-1, 2).T + lane * ranks.size
+    return np.searchsorted(opens, closes)
+
+
 @runs_on_executors
 def _keep_free(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lane = free_from = None
+    """The kept spans are the chain of successors from the first. Each pass doubles how much of it is known."""
+    carried = []
     for batch in batches:
-        kept = []
-        for index, channel, day, opens, closes, _ in batch.itertuples(name=None):
-            if (channel, day) != lane or opens >= free_from:
-                lane, free_from = (channel, day), closes
-                kept.append(index)
-        yield batch.loc[kept]
+        spans = pd.concat([*carried, batch])
+        leaps, is_kept = np.append(_successors(spans), len(spans)), np.arange(len(spans) + 1) == 0
+        while not is_kept[-1]:
+            is_kept[leaps[is_kept]] = True
+            leaps = leaps[leaps]
+        kept = spans[is_kept[:-1]]
+        yield kept.iloc[len(carried) :]
+        carried = [kept.tail(1)]
 
 
 @runs_on_executors
@@ -90,9 +102,10 @@ def _shortcuts(spans: pd.DataFrame) -> pd.DataFrame:
     A day has at most one span per second. The result has no day, so that a walk follows it through all days.
     """
     spans = spans.sort_values("opens")
-    chain_ends = spans["closes"].to_numpy().copy()
-    successors = np.searchsorted(spans["opens"].to_numpy(), chain_ends)
-    for index in np.flatnonzero(successors < len(spans))[::-1]:
-        chain_ends[index] = chain_ends[successors[index]]
+    successors = _successors(spans)
+    lasts = np.where(successors < len(spans), successors, np.arange(len(spans)))
+    for _ in range(len(spans).bit_length()):
+        lasts = lasts[lasts]
+    chain_ends = spans["closes"].to_numpy()[lasts]
     last_of_run = np.append(chain_ends[:-1] != chain_ends[1:], True)
     return spans.assign(day=0, closes=chain_ends)[last_of_run]
