@@ -74,7 +74,7 @@ def version_history(staging: DataFrame, settings: Settings) -> DataFrame:
         ["stamp", "file_id"],
         hot_groups(staging, ["broadcast_id"]),
         version_no=position(),
-        older=previous("struct(span, title_key)"),
+        older=previous("struct(span, title_key, change_type)"),
         newer=following("struct(stamp)"),
     )
     return linked.selectExpr(
@@ -89,4 +89,6 @@ def version_history(staging: DataFrame, settings: Settings) -> DataFrame:
         "unix_start_time",
         "older IS NOT NULL AND older.span IS DISTINCT FROM span AS retimed",
         "older IS NOT NULL AND older.title_key IS DISTINCT FROM title_key AS retitled",
+        "older IS NOT NULL AND change_type <=> 'D' AND NOT older.change_type <=> 'D' AS withdrawn",
+        "older.span[0] AS previous_start",
     )

@@ -59,12 +59,14 @@ def change_preview(staging: DataFrame, broadcasts: DataFrame, settings: Settings
 def last_minute_changes(history: DataFrame, settings: Settings, notice_hours: int = 48) -> DataFrame:
     """The airings of a version history that were retimed, retitled or withdrawn at short notice.
 
-    Notice runs from a correction's stamp to the start that it states, and is negative after that start.
+    Notice runs from a correction's stamp to a start, and is negative after it. A correction counts if the start that
+    it states, or the one that it replaces, lies within ``notice_hours`` on either side; the earlier gives the notice.
     """
-    notice = f"unix_start_time - {to_epoch('valid_from', settings.utc_offset_seconds)}"
+    stamp = to_epoch("valid_from", settings.utc_offset_seconds)
+    leads = (f"{start} - {stamp}" for start in ("previous_start", "unix_start_time"))
+    notice = f"least({', '.join(f'if(abs({lead}) < {notice_hours * HOUR}, {lead}, NULL)' for lead in leads)})"
     return (
-        history.where("version_no > 1 AND (retimed OR retitled OR change_type = 'D')")
-        .where(f"{notice} < {notice_hours * HOUR}")
+        history.where(f"(retimed OR retitled OR withdrawn) AND {notice} IS NOT NULL")
         .groupBy("broadcast_id")
         .agg(
             *exprs(
@@ -72,7 +74,7 @@ def last_minute_changes(history: DataFrame, settings: Settings, notice_hours: in
                 f"min({notice}) AS least_notice",
                 "bool_or(retimed) AS retimed",
                 "bool_or(retitled) AS retitled",
-                "bool_or(change_type <=> 'D') AS withdrawn",
+                "bool_or(withdrawn) AS withdrawn",
             )
         )
     )
