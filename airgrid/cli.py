@@ -13,17 +13,19 @@ from airgrid.operators.routing import FEEDS
 from airgrid.plans.catalogue import build_title_index, merge_duplicate_programs
 from airgrid.plans.context import Guide
 from airgrid.plans.daily_cycle import run_daily_cycle
+from airgrid.plans.destinations import OUTLETS, serve_destinations
 from airgrid.plans.importing import rebuild_from_feed, run_import
 from airgrid.plans.intake import load_feed_files, record_version_history, screen_feed
-from airgrid.plans.json_export import ANSWERS, JsonExport, publish_json, record_answers
+from airgrid.plans.json_export import JsonExport, publish_json
 from airgrid.plans.onboarding import onboard_channels
 from airgrid.plans.retention import apply_retention
+from airgrid.plans.trace_upkeep import expire_trace, record_answers
 from airgrid.plans.web_export import publish_web, publish_web_csv
 from airgrid.plans.xml_export import publish_xml
 from airgrid.session import build_session
 from airgrid.settings import Settings
 from airgrid.sources.flat_files import FORMATS, read_files
-from airgrid.sources.tables import CHANNEL_REQUESTS, EXPORT, JOB_LOG, STAGING, TRACE
+from airgrid.sources.tables import ANSWERS, CHANNEL_REQUESTS, EXPORT, JOB_LOG, STAGING, TRACE
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from airgrid.streaming import changes, deliveries, feed, runs
 from airgrid.streaming.runner import read_stream
@@ -41,6 +43,8 @@ _STREAMS = {
     "runs": (runs.monitor_runs, JOB_LOG),
 }
 _EVERY_HELP = "keep running at this interval, such as '1 minute' (default: catch up and end)"
+_FOLDER_HELP = "where the files go (default: a subfolder of the outbound folder)"
+_STATUS_HELP = "the files have no status column; give their rows this one, such as 0 for waiting"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -67,19 +71,26 @@ def _publish_json(guide: Guide, **request) -> None:
 
 
 def _record_answers(guide: Guide, folder: str, file_format: str) -> None:
-    record_answers(guide, read_files(guide.spark, ANSWERS, folder, file_format))
+    record_answers(guide, read_files(guide.spark, ANSWERS, folder, file_format, strict=False))
 
 
 def _daily_cycle(guide: Guide, partners: Sequence[str], days: int) -> None:
     run_daily_cycle(guide, [JsonExport(partner, days) for partner in partners], days)
 
 
+def _deliver(guide: Guide, destinations: Path) -> None:
+    listed = tomllib.loads(destinations.read_text(encoding="utf-8"))
+    exports = {name: OUTLETS[terms.pop("outlet")](**terms) for name, terms in listed.items()}
+    if failures := serve_destinations(guide, exports):
+        raise SystemExit(f"could not serve {', '.join(failures)}")
+
+
 def _onboard(guide: Guide) -> None:
     onboard_channels(guide, guide.read(CHANNEL_REQUESTS)).outcomes.groupBy("outcome").count().show()
 
 
-def _watch(guide: Guide, folder: str, file_format: str, every: str | None) -> None:
-    feed.import_arriving_files(guide, folder, file_format, every).awaitTermination()
+def _watch(guide: Guide, folder: str, file_format: str, every: str | None, default_status: str | None) -> None:
+    feed.import_arriving_files(guide, folder, file_format, every, default_status).awaitTermination()
 
 
 def _stream(guide: Guide, name: str, folder: str, every: str | None, files_per_batch: int | None) -> None:
@@ -104,6 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("load", load_feed_files, "append supplier files to staging")
     option("folder")
     option("--format", dest="file_format", choices=FORMATS, default="csv")
+    option("--default-status", help=_STATUS_HELP)
+    option("--only-new", action="store_true", help="add only the versions that staging lacks")
 
     option = command("import", run_import, "import the ready feed rows")
     option("--feeds", nargs="+", choices=FEEDS, default=FEEDS)
@@ -112,11 +125,16 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("publish-web", publish_web, "rebuild the web tables")
     option("--days", type=int)
     option("--source")
+    option("--site", type=int, help="rebuild only this site's rows")
+
+    option = command("publish-csv", publish_web_csv, "hand the web tables over as CSV")
+    option("--folder", help=_FOLDER_HELP)
 
     option = command("publish-xml", publish_xml, "write the set-top boxes' files")
     option("--days", type=int)
     option("--source")
     option("--name")
+    option("--folder", help=_FOLDER_HELP)
 
     option = command("publish-json", _publish_json, "send a streaming partner's files")
     option("partner")
@@ -125,6 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
         option(switch, action="store_true")
     for service_filter in ("--source", "--group", "--name", "--service-type"):
         option(service_filter)
+    option("--folder", help=_FOLDER_HELP)
+
+    option = command("deliver", _deliver, "serve several outlets, each in its own folder")
+    option("destinations", type=Path, help="TOML file with a table per destination: its outlet, folder and terms")
+
+    option = command("expire-trace", expire_trace, "expire old delivery records with their events and answers")
+    option("--keep-days", type=int, default=3)
 
     option = command("answers", _record_answers, "record the partners' answers (trace_id, ack, ack_time)")
     option("folder")
@@ -137,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("watch", _watch, "load and import the supplier files that arrive in a folder")
     option("folder")
     option("--format", dest="file_format", choices=FORMATS, default="csv")
+    option("--default-status", help=_STATUS_HELP)
     option("--every", help=_EVERY_HELP)
 
     option = command("stream", _stream, "run a streaming job on the Parquet files that arrive in a folder")
@@ -145,7 +171,6 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", help=_EVERY_HELP)
     option("--files-per-batch", type=int)
 
-    command("publish-csv", publish_web_csv, "hand the web tables over as CSV")
     command("screen", screen_feed, "sort staging into valid rows and the quarantine")
     command("history", record_version_history, "rebuild every airing's version history")
     command("rebuild", rebuild_from_feed, "rebuild lost tables from the raw feed")

@@ -28,7 +28,8 @@ def lookup(
     names = [on] if isinstance(on, str) else list(on)
     key = f"{struct_of(names)} AS _key"
     if not nulls_match:
-        table = table.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+        has_key = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        rows, table = rows.where(has_key) if how in ("inner", "left_semi") else rows, table.where(has_key)
     keyed = table.selectExpr(key, f"* EXCEPT ({', '.join(names)})")
     return rows.selectExpr("*", key).join(keyed, "_key", how).drop("_key")
 

@@ -10,6 +10,7 @@ from airgrid.functions.text import match_key
 from airgrid.functions.times import from_seconds
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import number_rows
+from airgrid.operators.versions import STAMP
 
 # What a programme takes over from its most recently sent airing.
 _PROGRAM_ATTRIBUTES = (
@@ -88,7 +89,26 @@ def export_rows(linked: DataFrame) -> DataFrame:
     )
 
 
-def marked_rows(staging: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every staging row of the batch's airings, marked as imported and with the repaired channel and genre."""
-    written_back = batch.selectExpr("broadcast_id", "'1' AS status", "channel_id", "genre_id")
-    return lookup(staging.drop("status", "channel_id", "genre_id"), written_back, "broadcast_id", "inner")
+def mark_imported(staging: DataFrame, batch: DataFrame) -> DataFrame:
+    """``staging`` with every row of the batch's airings marked as imported and given the repaired channel and genre."""
+    imported = batch.selectExpr("broadcast_id", "struct(channel_id, genre_id) AS imported")
+    return _marked(lookup(staging, imported, "broadcast_id"), "imported IS NOT NULL")
+
+
+def with_arrivals(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Staged rows, and the arriving versions that are not among them.
+
+    One that comes after a newer version has been imported is marked, as it would have been had it come in time.
+    """
+    version, order = ["broadcast_id", "file_id"], f"struct({STAMP} AS stamp, file_id)"
+    fresh = lookup(arrivals, staged.select(*version).distinct(), version, "left_anti", nulls_match=True)
+    newest = f"max(struct({order} AS order, channel_id, genre_id)) AS imported"
+    imported = staged.where("status = '1'").groupBy("broadcast_id").agg(*exprs(newest))
+    is_overtaken = f"is_waiting AND {order} < imported.order"
+    return staged.unionByName(_marked(lookup(fresh, imported, "broadcast_id"), is_overtaken))
+
+
+def _marked(rows: DataFrame, condition: str) -> DataFrame:
+    marks = {"status": "'1'", "is_waiting": "false"} | {name: f"imported.{name}" for name in ("channel_id", "genre_id")}
+    marked = rows.withColumns({name: F.expr(f"if({condition}, {mark}, {name})") for name, mark in marks.items()})
+    return marked.drop("imported")

@@ -12,13 +12,14 @@ from airgrid.operators.ordered import first_per_group, number_rows
 from airgrid.settings import Settings
 
 
-def accept_requests(requests: DataFrame, services: DataFrame) -> DataFrame:
-    """The first request for each free name, with its place among them (``nth``) and its new ids."""
+def accept_requests(requests: DataFrame, services: DataFrame, channels: DataFrame) -> DataFrame:
+    """The first request for each free name, with its place among them (``nth``) and ids above all that are in use."""
     named = requests.where(f"NOT {is_blank('channel_name')}")
     keyed = named.selectExpr("*", f"{match_key('channel_name')} AS name_key")
     first = first_per_group(keyed, ["name_key"], ["request_id"])
     free = lookup(first, with_name_key(services).select("name_key").distinct(), "name_key", "left_anti")
-    last_channel, last_service = services.selectExpr("max(channel_id)", "max(service_id)").first()
+    ids = services.select("channel_id", "service_id").union(channels.selectExpr("channel_id", "NULL"))
+    last_channel, last_service = ids.selectExpr("max(channel_id)", "max(service_id)").first()
     return number_rows(free, ["request_id"], "nth").selectExpr(
         "*", f"nth + {last_channel or 0} AS channel_id", f"nth + {last_service or 0} AS service_id"
     )

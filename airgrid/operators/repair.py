@@ -19,13 +19,14 @@ LACKS_CODE = "(coalesce(program_id, '0') = '0')"
 def resolve_channels(rows: DataFrame, services: DataFrame) -> DataFrame:
     """Fill a missing ``channel_id`` with the lowest among the services named like the row's channel."""
     named = with_name_key(services).groupBy("name_key").agg(*exprs("min(channel_id) AS named_channel"))
-    keyed = rows.selectExpr("*", f"{match_key('channel_name')} AS name_key")
+    lacking = rows.where(LACKS_CHANNEL).selectExpr("*", f"{match_key('channel_name')} AS name_key")
+    looked_up = rows.where(f"NOT {LACKS_CHANNEL}").unionByName(lookup(lacking, named, "name_key"), True)
     outcome = {
         "channel_resolved": F.expr(f"{LACKS_CHANNEL} AND named_channel IS NOT NULL"),
         "channel_unresolved": F.expr(f"{LACKS_CHANNEL} AND named_channel IS NULL"),
         "channel_id": F.expr(f"if({LACKS_CHANNEL}, coalesce(named_channel, channel_id), channel_id)"),
     }
-    return lookup(keyed, named, "name_key").withColumns(outcome).drop("name_key", "named_channel")
+    return looked_up.withColumns(outcome).drop("name_key", "named_channel")
 
 
 def default_genres(rows: DataFrame, genres: DataFrame, settings: Settings) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airgrid.operators.catalogue import duplicate_codes, point_at_survivors
+from airgrid.operators.joins import lookup
 from airgrid.operators.search import title_postings
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
 from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import BROADCASTS, EXPORT, PROGRAMS, Table
+from airgrid.sources.warehouse import Parts
 
 TITLE_INDEX = Table(
     "title_index", "word string, broadcast_id string, channel_id bigint, program_id bigint, unix_start_time bigint"
@@ -23,15 +25,20 @@ def merge_duplicate_programs(guide: Guide) -> DataFrame:
     """
     with logged_run(guide, "merge_programs") as run:
         run.step("find duplicates")
-        programs = guide.read(PROGRAMS)
-        duplicates = materialize(duplicate_codes(programs))
+        duplicates = materialize(duplicate_codes(guide.read(PROGRAMS)))
         removed = duplicates.count()
+
+        def parts_with_duplicates(table: Table) -> Parts:
+            return guide.warehouse.open(table).holding(lambda rows: lookup(rows, duplicates, "program_id", "left_semi"))
+
         if removed:
             for table in (BROADCASTS, EXPORT):
                 run.step(f"relink {table.name}")
-                guide.warehouse.replace(table, point_at_survivors(guide.read(table), duplicates))
+                airings = parts_with_duplicates(table)
+                airings.replace(point_at_survivors(airings.rows, duplicates))
             run.step("remove duplicates")
-            guide.warehouse.replace(PROGRAMS, programs.join(duplicates, "program_id", "left_anti"))
+            programs = parts_with_duplicates(PROGRAMS)
+            programs.replace(programs.rows.join(duplicates, "program_id", "left_anti"))
         run.count(removed)
     return duplicates
 

@@ -24,6 +24,7 @@ from airgrid.plans.intake import quarantine
 from airgrid.plans.runs import Run, logged_run
 from airgrid.sources.scratch import materialize, scratch_scope
 from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING, Table
+from airgrid.sources.warehouse import Parts
 
 # Which version of an airing each import took. A repeated step may list it twice.
 IMPORT_LEDGER = Table(
@@ -31,6 +32,12 @@ IMPORT_LEDGER = Table(
     "broadcast_id string, file_id string, feed string, program_code string, imported_at timestamp_ntz",
 )
 
+# The streamed versions that have been released for import.
+IMPORT_QUEUE = Table("import_queue", f"{STAGING.schema}, feed string, released_on date")
+
+# The highest programme id that stored airings hold, as noted for streamed imports.
+HIGHEST_AIRED = Table("highest_aired_program", "program_id bigint")
+
 # The columns that repairs change. Invalid rows go to the quarantine as they were sent.
 _REPAIRED = ("channel_id", "genre_id", "program_id", "change_type")
 
@@ -45,32 +52,38 @@ class Batch:
 
 
 def run_import(
-    guide: Guide, feeds: Sequence[str] = FEEDS, limit: int | None = None, airings: DataFrame | None = None
+    guide: Guide, feeds: Sequence[str] = FEEDS, limit: int | None = None, arrivals: DataFrame | None = None
 ) -> int:
-    """Import the ready rows of ``feeds``, and return their number.
+    """Import the ready rows of ``feeds``, and return their number. Only the days that they touch are rewritten.
 
-    ``limit`` takes only the most urgent rows of each feed, and ``airings`` only the given ``broadcast_id``s.
-    Such a small run patches the programme, airing and export tables; a full run rewrites them.
+    ``limit`` takes only the most urgent rows of each feed. ``arrivals`` are feed rows that are not staged yet: only
+    their airings are imported, and they join staging, ready or not, when it is marked.
     """
-    small = limit is not None or airings is not None
     with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
-        staging, version = guide.warehouse.read_with_version(STAGING)
-        if airings is not None:
-            staging = _rows_of(staging, airings)
+        staged = guide.warehouse.open(STAGING)
+        if arrivals is None:
+            staging = candidates = staged.rows
+        else:
+            airings = materialize(arrivals.select("broadcast_id").distinct())
+            staged = staged.with_keys(airings)
+            candidates = materialize(merging.with_arrivals(_rows_of(staged.rows, airings), STAGING.conform(arrivals)))
+            staging = lookup(staged.rows, airings, "broadcast_id", "left_anti").unionByName(candidates)
         if limit is not None:
-            ready = backlog(staging, guide.settings, feeds).where("state = 'ready'")
-            staging = _rows_of(staging, materialize(most_urgent(ready, limit).select("broadcast_id")))
-        batch = select_batch(guide, staging, feeds)
+            ready = backlog(candidates, guide.settings, feeds).where("state = 'ready'")
+            candidates = _rows_of(candidates, materialize(most_urgent(ready, limit).select("broadcast_id")))
+        batch = select_batch(guide, candidates, feeds)
 
         if batch.invalid is not None:
             run.step("set invalid rows aside")
             quarantine(guide, batch.invalid)
         if batch.counts:
-            _store(guide, run, batch.rows, small)
-            run.step("mark staging")
-            guide.warehouse.append(IMPORT_LEDGER, batch.rows)
-            mark_staging(guide, staging, version, batch.rows)
+            _store(guide, run, batch.rows, streamed=arrivals is not None)
+        run.step("mark staging")
+        if arrivals is not None:
+            staged.replace(merging.mark_imported(staging, batch.rows))
+        elif batch.counts:
+            mark_staging(staged, batch.rows)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
     return sum(batch.counts.values())
@@ -89,7 +102,7 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
         end_of_day = "CAST(last_import AS TIMESTAMP_NTZ) + INTERVAL '23:59:59' HOUR TO SECOND"
         imported_at = f"least({end_of_day}, {literal(guide.settings.now)})"
         versions = interpret(current_rows(last_imported), guide.settings).drop("is_valid")
-        _store(guide, run, materialize(_repaired(guide, versions, imported_at)), small=False)
+        _store(guide, run, materialize(_repaired(guide, versions.selectExpr("*", "'replay' AS feed"), imported_at)))
         run.count(imports.count())
     return imports
 
@@ -105,34 +118,41 @@ def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS)
     return Batch(found.where("state = 'ready'"), counts, invalid)
 
 
-def store_programs(guide: Guide, rows: DataFrame, small: bool = False) -> None:
-    """Merge repaired rows into the catalogue.
+def store_programs(guide: Guide, rows: DataFrame, streamed: bool = False) -> DataFrame:
+    """Merge repaired rows into the catalogue, and return them with their ``program_id``.
 
-    New ids start above every id in use, also above those that airings hold and the catalogue has lost.
+    New ids start above every id in use, also above those that airings hold and the catalogue has lost. A ``streamed``
+    import looks through the airings only once, and from then on relies on its note of their highest id.
     """
-    ids = reduce(DataFrame.union, (guide.read(table).select("program_id") for table in (PROGRAMS, BROADCASTS, EXPORT)))
-    highest = ids.selectExpr("greatest(max(program_id), 0)").first()[0]
-    changed = materialize(merging.program_rows(rows, guide.read(PROGRAMS), highest + 1))
-    _upsert(guide, PROGRAMS, changed, changed, small)
+    holders = (PROGRAMS, HIGHEST_AIRED) if streamed else (PROGRAMS, BROADCASTS, EXPORT)
+    if streamed and not guide.warehouse.exists(HIGHEST_AIRED):
+        guide.warehouse.append(HIGHEST_AIRED, highest_program_id(*map(guide.read, (BROADCASTS, EXPORT))))
+    (highest,), catalogue = highest_program_id(*map(guide.read, holders)).first(), guide.warehouse.open(PROGRAMS)
+    changed = materialize(merging.program_rows(rows, catalogue.rows, highest + 1))
+    catalogue.with_keys(changed).merge(changed, changed)
+    return merging.link_programs(rows, changed)
 
 
-def store_broadcasts(guide: Guide, rows: DataFrame, small: bool = False) -> None:
-    """Merge repaired rows, whose programmes are in the catalogue, into the airing table."""
-    linked = merging.link_programs(rows, guide.read(PROGRAMS))
-    _upsert(guide, BROADCASTS, merging.broadcast_rows(linked, guide.read(BROADCASTS)), rows, small)
+def store_broadcasts(guide: Guide, linked: DataFrame, airings: DataFrame) -> None:
+    """Merge the result of :func:`store_programs`, whose ids are those of ``airings``, into the airing table."""
+    touched = guide.warehouse.open(BROADCASTS).with_keys(airings)
+    touched.merge(merging.broadcast_rows(linked, touched.rows), airings)
 
 
-def store_export(guide: Guide, rows: DataFrame, small: bool = False) -> None:
-    """Merge repaired rows, whose programmes are in the catalogue, into the export table."""
-    _upsert(guide, EXPORT, merging.export_rows(merging.link_programs(rows, guide.read(PROGRAMS))), rows, small)
+def store_export(guide: Guide, linked: DataFrame, airings: DataFrame) -> None:
+    """Like :func:`store_broadcasts`, for the export table."""
+    guide.warehouse.open(EXPORT).with_keys(airings).merge(merging.export_rows(linked), airings)
 
 
-def mark_staging(guide: Guide, staging: DataFrame, version: int, rows: DataFrame) -> None:
-    """Mark the airings of ``rows`` as imported. Rows loaded since ``staging`` was read at ``version`` keep waiting.
+def mark_staging(staged: Parts, rows: DataFrame) -> None:
+    """Mark the airings of ``rows`` as imported. Rows loaded since ``staged`` was opened keep waiting."""
+    touched = staged.with_keys(rows)
+    touched.replace(merging.mark_imported(touched.rows, rows))
 
-    Staging is mostly history, so only these airings' rows are written. Retention folds them in.
-    """
-    guide.warehouse.patch(STAGING, merging.marked_rows(staging, rows), version)
+
+def highest_program_id(*tables: DataFrame) -> DataFrame:
+    ids = reduce(DataFrame.union, (table.select("program_id") for table in tables))
+    return ids.selectExpr("greatest(max(program_id), 0) AS program_id")
 
 
 def _rows_of(staging: DataFrame, airings: DataFrame) -> DataFrame:
@@ -144,20 +164,14 @@ def _repaired(guide: Guide, rows: DataFrame, imported_at: str) -> DataFrame:
     return repaired.selectExpr("*", f"{imported_at} AS imported_at")
 
 
-def _store(guide: Guide, run: Run, rows: DataFrame, small: bool) -> None:
+def _store(guide: Guide, run: Run, rows: DataFrame, streamed: bool = False) -> None:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
     run.step("merge programmes")
-    store_programs(guide, rows, small)
+    linked = store_programs(guide, rows, streamed)
     run.together(
         {
-            "merge airings": lambda: store_broadcasts(guide, rows, small),
-            "refresh export": lambda: store_export(guide, rows, small),
+            "merge airings": lambda: store_broadcasts(guide, linked, rows),
+            "refresh export": lambda: store_export(guide, linked, rows),
+            "note versions": lambda: guide.warehouse.append(IMPORT_LEDGER, rows),
         }
     )
-
-
-def _upsert(guide: Guide, table: Table, rows: DataFrame, keys: DataFrame, small: bool) -> None:
-    if small:
-        guide.warehouse.patch(table, rows)
-    else:
-        guide.warehouse.merge(table, rows, keys)

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from airgrid.functions.sql import literal
 from airgrid.operators.joins import lookup
+from airgrid.operators.ordered import first_per_group
 from airgrid.operators.validation import IS_VALID, with_faults
 from airgrid.operators.versions import version_history
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
-from airgrid.sources.flat_files import read_records
-from airgrid.sources.tables import STAGING, Partition, Table
+from airgrid.sources.flat_files import check_headers, read_records
+from airgrid.sources.scratch import scratch_scope
+from airgrid.sources.tables import STAGING, Derived, Table
 
-UNPARSED = Table("feed_unparsed", f"source_file string, unparsed string, {STAGING.schema}", key=("source_file",))
-SCREENED = Table("feed_screened", STAGING.schema, partition=Partition("is_valid", "boolean", IS_VALID))
+_VERSION = ["broadcast_id", "file_id"]
+_WITHOUT_STATUS = Table("feed_file", STAGING.schema.replace(" status string,", ""))
+_ORIGIN = "source_file string, source_path string"
+
+REFUSED_FILES = Table("refused_files", f"{_ORIGIN}, reason string", key=("source_path",))
+UNPARSED = Table("feed_unparsed", f"{_ORIGIN}, unparsed string, {STAGING.schema}", key=("source_path",))
+SCREENED = Table("feed_screened", STAGING.schema, derived=Derived("is_valid", "boolean", IS_VALID), part="is_valid")
 QUARANTINE = Table(
     "feed_quarantine",
     f"{STAGING.schema}, faults array<struct<column_name: string, reason: string, value_length: int>>",
@@ -26,25 +34,48 @@ VERSION_HISTORY = Table(
 )
 
 
-def load_feed_files(guide: Guide, folder: str, file_format: str) -> DataFrame:
-    """Append a folder of supplier files to staging as they are, and return the loaded rows.
+def load_feed_files(
+    guide: Guide, folder: str, file_format: str, default_status: str | None = None, only_new: bool = False
+) -> DataFrame:
+    """Append the supplier files under a folder to staging as they are, and return the loaded rows.
 
-    Records that cannot be parsed are set aside with the name of their file and the fields that could be read.
-    Loading a folder twice only adds copies, which every later step counts once.
+    With ``default_status`` the files have no status column, and their rows get this one. Loading a folder twice adds
+    copies, which every later step counts once; ``only_new`` instead adds just the versions that staging lacks, once.
     """
-    with logged_run(guide, "load_feed") as run:
-        records = read_records(guide.spark.read, STAGING, folder, file_format)
-        sound, broken = records.where("unparsed IS NULL"), records.where("unparsed IS NOT NULL")
-        loaded, _ = run.together(
-            {
-                "write staging": lambda: guide.warehouse.append(STAGING, sound),
-                "set unparsed records aside": lambda: guide.warehouse.append(UNPARSED, broken),
-            }
-        )
+    with logged_run(guide, "load_feed") as run, scratch_scope(guide.spark):
+        run.step("check files")
+        records = read_records(guide.spark.read, file_layout(default_status), folder, file_format)
+        rows = sound_records(guide, records, file_format, default_status)
+
+        run.step("write staging")
+        if only_new:
+            staged = guide.read(STAGING).select(*_VERSION).distinct()
+            unknown = lookup(rows, staged, _VERSION, "left_anti", nulls_match=True)
+            rows = first_per_group(unknown, _VERSION, ["source_path"])
+        loaded = guide.warehouse.append(STAGING, rows)
         run.count(loaded.count())
     return loaded
 
 
+def file_layout(default_status: str | None) -> Table:
+    """The columns of a supplier's file."""
+    return STAGING if default_status is None else _WITHOUT_STATUS
+
+
+def sound_records(guide: Guide, records: DataFrame, file_format: str, default_status: str | None) -> DataFrame:
+    """The feed rows among the records of some files.
+
+    A CSV file whose header is not the declared columns in order is set aside whole, by name and reason. A record that
+    cannot be parsed is set aside with the name of its file and the fields that could be read.
+    """
+    records, refused = check_headers(records, file_layout(default_status), file_format)
+    if default_status is not None:
+        records = records.selectExpr("*", f"{literal(default_status)} AS status")
+    guide.warehouse.merge(REFUSED_FILES, refused)
+    guide.warehouse.merge(UNPARSED, records.where("unparsed IS NOT NULL"))
+    return records.where("unparsed IS NULL")
+
+
 def screen_feed(guide: Guide) -> DataFrame:
     """Check all of staging in one pass, quarantine the invalid rows, and return the valid ones as stored."""
     with logged_run(guide, "screen_feed") as run:
@@ -60,8 +91,8 @@ def screen_feed(guide: Guide) -> DataFrame:
 def quarantine(guide: Guide, invalid: DataFrame) -> None:
     """Store invalid rows, whole and with their faults, unless their version is there already."""
     if guide.warehouse.exists(QUARANTINE):
-        known = guide.read(QUARANTINE).select("broadcast_id", "file_id").distinct()
-        invalid = lookup(invalid, known, ["broadcast_id", "file_id"], "left_anti", nulls_match=True)
+        known = guide.read(QUARANTINE).select(*_VERSION).distinct()
+        invalid = lookup(invalid, known, _VERSION, "left_anti", nulls_match=True)
         if invalid.isEmpty():
             return
     guide.warehouse.append(QUARANTINE, with_faults(invalid))

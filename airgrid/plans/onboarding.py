@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from airgrid.operators.onboarding import accept_requests, new_channels, new_services, request_outcomes
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
-from airgrid.sources.tables import CHANNELS, SERVICES
+from airgrid.sources.tables import CHANNELS, SERVICES, Table
+
+LAST_CHANNEL_IDS = Table("last_onboarded_channels", "channel_id bigint")
 
 
 @dataclass(frozen=True)
@@ -24,18 +26,19 @@ class Onboarded:
 def onboard_channels(guide: Guide, requests: DataFrame) -> Onboarded:
     """Add a channel and a service for each request whose name is free.
 
-    Services decide which names and ids are taken, so they are written last. After a stop between the two writes
-    the same requests get the same ids, and the channel rows that are there already are not added again.
+    Services decide which names are taken, so they are written last. The new channel ids are noted first: after a stop
+    between the two writes they are given out again, and the channel rows that are there already are replaced.
     """
     with logged_run(guide, "onboard_channels") as run:
         run.step("check requests")
         services = guide.read(SERVICES)
-        accepted = accept_requests(requests, services)
+        settled = guide.read(CHANNELS).join(guide.read(LAST_CHANNEL_IDS), "channel_id", "left_anti")
+        accepted = accept_requests(requests, services, settled)
 
         run.step("add channels")
-        wanted = CHANNELS.conform(new_channels(accepted))
-        missing = wanted.join(guide.read(CHANNELS), ["channel_id", "texts"], "left_anti")
-        added_channels = guide.warehouse.append(CHANNELS, missing)
+        store = guide.warehouse.merge if guide.warehouse.exists(LAST_CHANNEL_IDS) else guide.warehouse.append
+        guide.warehouse.replace(LAST_CHANNEL_IDS, accepted)
+        added_channels = store(CHANNELS, new_channels(accepted))
 
         run.step("add services")
         added_services = guide.warehouse.append(SERVICES, new_services(accepted, services, guide.settings))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from airgrid.functions.sql import is_in, literal
+from airgrid.functions.sql import exprs, is_in, literal
 from airgrid.operators.runs import paired_runs, run_outcomes
 from airgrid.plans.context import Guide
 from airgrid.sources.tables import JOB_LOG
@@ -84,10 +85,36 @@ class Run:
         return log.where(f"{is_in('run_id', self._ids.values())} IS NOT TRUE")
 
     def has_rival(self) -> bool:
-        """Whether a run that writes the same tables is open. One that counts as stuck is no longer in the way."""
+        """Whether a run that writes the same tables is open and has lately given a sign of life.
+
+        A line's id is a reading of the real clock, so this holds whatever ``now`` either run was given.
+        """
         jobs = self._ids if _CORE_JOBS.isdisjoint(self._ids) else _CORE_JOBS
         others = self.without_own_lines(self._guide.read(JOB_LOG)).where(is_in("job", jobs))
-        return not run_outcomes(paired_runs(others), self._guide.settings).where("outcome = 'running'").isEmpty()
+        lately = time.time_ns() - self._guide.settings.stuck_after_seconds * 10**9
+        signs = others.groupBy("job", "run_id").agg(*exprs(f"max(log_id) >= {lately} AS is_alive"))
+        runs = run_outcomes(paired_runs(others), self._guide.settings).join(signs, ["job", "run_id"])
+        return not runs.where("outcome = 'running' OR (outcome = 'stuck' AND is_alive)").isEmpty()
+
+    @contextmanager
+    def heartbeat(self) -> Iterator[None]:
+        """Log an 'alive' line three times in each period after which a silent run is taken for dead."""
+        ended = threading.Event()
+
+        def beat() -> None:
+            while not ended.wait(self._guide.settings.stuck_after_seconds / 3):
+                try:
+                    self.log("alive", message=self.current_step)
+                except Exception:
+                    logger.exception("a heartbeat of %s could not be logged", ", ".join(self._ids))
+
+        thread = threading.Thread(target=beat, daemon=True)
+        thread.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            thread.join()
 
 
 @contextmanager
@@ -103,7 +130,8 @@ def logged_run(guide: Guide, *jobs: str, exclusive: bool = False) -> Iterator[Ru
         run.log("skipped", "BUSY", "another run is in progress")
         raise AlreadyRunning(f"{', '.join(jobs)} is already running")
     try:
-        yield run
+        with run.heartbeat():
+            yield run
     except BaseException as error:
         try:
             run.log("error", _error_code(error), f"{run.current_step}: {error}")

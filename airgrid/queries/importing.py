@@ -58,7 +58,7 @@ def import_third_party_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_limited_batch(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
-    """Import only each feed's most urgent rows, patching the tables; the export rows written."""
+    """Import only each feed's most urgent rows; the export rows written."""
     return _import_feeds(spark, data_dir, *FEEDS, limit=limit)
 
 
@@ -111,8 +111,7 @@ def broadcast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     guide = open_snapshot(spark, data_dir)
     stored = guide.read(BROADCASTS).selectExpr("broadcast_id", "true AS was_stored")
     batch = importing.select_batch(guide, guide.read(STAGING)).rows
-    importing.store_programs(guide, batch)
-    importing.store_broadcasts(guide, batch)
+    importing.store_broadcasts(guide, importing.store_programs(guide, batch), batch)
     outcomes = batch.join(stored, "broadcast_id", "left").selectExpr(
         "broadcast_id", "if(was_stored, 'updated', 'inserted') AS outcome"
     )
@@ -132,8 +131,8 @@ def program_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_mark_imported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the ready airings in staging; every staging row afterwards."""
     guide = open_snapshot(spark, data_dir)
-    staging, version = guide.warehouse.read_with_version(STAGING)
-    importing.mark_staging(guide, staging, version, importing.select_batch(guide, staging).rows)
+    staged = guide.warehouse.open(STAGING)
+    importing.mark_staging(staged, importing.select_batch(guide, staged.rows).rows)
     return guide.read(STAGING).select(
         "broadcast_id", "file_id", "status", "channel_id", "genre_id", "program_id", "change_type"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,12 @@ from airgrid.operators.joins import lookup
 from airgrid.operators.lineup import ott_services
 from airgrid.plans.json_export import TRACE_DETAIL, JsonExport, partner_folder, publish_json
 from airgrid.plans.runs import RunStopped
-from airgrid.queries.snapshot import EXPORT_DAYS, MAIN_PARTNER, open_snapshot
+from airgrid.plans.trace_upkeep import expire_trace, record_answers, sent_events
+from airgrid.queries.snapshot import CO_DISTRIBUTOR, EXPORT_DAYS, MAIN_PARTNER, open_snapshot
 from airgrid.reports import delivery as reports
+from airgrid.reports.drift import guide_drift
 from airgrid.sources.json_guides import read_json_guides
-from airgrid.sources.tables import CHANNELS, EXPORT, GENRES, SERVICES, TRACE
+from airgrid.sources.tables import ANSWERS, CHANNELS, EXPORT, GENRES, SENT_EVENTS, SERVICES, TRACE
 
 _CHANGES_ONLY = JsonExport(MAIN_PARTNER, EXPORT_DAYS)
 
@@ -54,9 +57,8 @@ def publish_json_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_json_without_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send one day of a sending group to a co-distributor that takes no deletions; a summary of each file."""
     guide = open_snapshot(spark, data_dir)
-    request = JsonExport("partner_b", force=True, purge=True, remove_deleted=True, group="G1", service_type="SD")
-    publish_json(guide, request)
-    headers, events = read_json_guides(spark, partner_folder(guide, request.partner))
+    publish_json(guide, CO_DISTRIBUTOR)
+    headers, events = read_json_guides(spark, partner_folder(guide, CO_DISTRIBUTOR.partner))
     contents = events.groupBy("trace_id").agg(
         *exprs(
             "count(*) AS event_count",
@@ -108,7 +110,7 @@ def ott_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ott.ott_events(
         guide.read(EXPORT), services, guide.read(CHANNELS), guide.read(GENRES), window, guide.settings
     )
-    return events.drop("channel_id", "day_count")
+    return events.drop("channel_id", "day_count", "broadcast_date")
 
 
 def ott_title_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +141,36 @@ def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each airing took to reach the main partner."""
     guide = open_snapshot(spark, data_dir)
     return reports.publish_lag(*map(guide.read, (EXPORT, SERVICES, TRACE)), MAIN_PARTNER, guide.settings)
+
+
+def partner_guide_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airings of the week that a partner displays otherwise than the guide now has them."""
+    guide = open_snapshot(spark, data_dir)
+    services, window = ott_services(guide.read(SERVICES)), guide.settings.export_window(EXPORT_DAYS)
+    return guide_drift(services, guide.read(TRACE), sent_events(guide), guide.read(EXPORT), window)
+
+
+def record_partner_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all answers into the trace; the trace as written, with what happened to each row."""
+    guide = open_snapshot(spark, data_dir)
+    outcomes = record_answers(guide, guide.read(ANSWERS))
+    return guide.read(TRACE).join(outcomes, "trace_id")
+
+
+def expire_delivery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old delivery records; per partner and service, the files, events and answers kept and deleted."""
+    guide = open_snapshot(spark, data_dir)
+    tables = {"files": TRACE, "events": SENT_EVENTS, "answers": ANSWERS}
+
+    def tallies(is_after: bool) -> list[DataFrame]:
+        counts = ((kind, guide.read(table).groupBy("trace_id").count()) for kind, table in tables.items())
+        return [rows.selectExpr("*", f"'{kind}' AS kind", f"{is_after} AS is_after") for kind, rows in counts]
+
+    files, before = delivery.sent_files(guide.read(TRACE)), tallies(False)
+    expire_trace(guide)
+    totals = ["min(if(kind = 'files' AND is_after, trace_id, NULL)) AS first_kept_id"]
+    for kind in tables:
+        kept, stored = (f"sum(if(kind = '{kind}' AND {when}, count, 0))" for when in ("is_after", "NOT is_after"))
+        totals += [f"{kept} AS {kind}_kept", f"{stored} - {kept} AS {kind}_deleted"]
+    counted = reduce(DataFrame.union, before + tallies(True)).join(files, "trace_id")
+    return counted.groupBy("partner", "name_key").agg(*exprs(*totals))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from airgrid.plans.context import Guide
+from airgrid.plans.json_export import JsonExport
 from airgrid.settings import Settings
 from airgrid.sources.scratch import new_folder
 from airgrid.sources.tables import Table
@@ -17,9 +18,10 @@ from airgrid.sources.warehouse import Warehouse, seeds_in
 TAKEN_AT_SETTING = "spark.airgrid.snapshotTime"
 _TAKEN_AT = "2024-01-28 12:00:00"
 
-# The usual length of an export, and the partner that gets every service.
+# The usual length of an export, the partner that gets every service, and one that takes a day of one sending group.
 EXPORT_DAYS = 7
 MAIN_PARTNER = "partner_a"
+CO_DISTRIBUTOR = JsonExport("partner_b", force=True, purge=True, remove_deleted=True, group="G1", service_type="SD")
 
 
 def open_snapshot(spark: SparkSession, data_dir: str, without: Collection[Table] = ()) -> Guide:

@@ -1,5 +1,6 @@
 -- The channel requests that are granted.
-SELECT *, nth + (SELECT coalesce(max(channel_id), 0) FROM channel_service) AS channel_id,
+SELECT *, nth + (SELECT coalesce(max(channel_id), 0)
+                 FROM (SELECT channel_id FROM channel_service UNION SELECT channel_id FROM channels)) AS channel_id,
        nth + (SELECT coalesce(max(service_id), 0) FROM channel_service) AS service_id
 FROM (
     SELECT *, row_number() OVER (ORDER BY request_id) AS nth FROM channel_requests r

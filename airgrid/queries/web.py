@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.functions.sql import exprs
+from airgrid.operators.joins import lookup
 from airgrid.operators.web import airing_sequence, web_airings
 from airgrid.plans import web_export
+from airgrid.plans.importing import run_import
 from airgrid.plans.web_export import WEB_PROGRAMS, WEB_SCHEDULE
 from airgrid.queries.snapshot import EXPORT_DAYS, open_snapshot
 from airgrid.reports import web as reports
@@ -36,6 +38,27 @@ def publish_web_inhouse(spark: SparkSession, data_dir: str, days: int = 2) -> Da
     )
 
 
+def refresh_web_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all sites, import, then bring only the Vietnamese site up to date; the schedule with programme names."""
+    guide = open_snapshot(spark, data_dir)
+    web_export.publish_web(guide, EXPORT_DAYS)
+    run_import(guide)
+    web_export.publish_web(guide, EXPORT_DAYS, site=guide.settings.vietnamese_site)
+    names = guide.read(WEB_PROGRAMS).select("site_id", "epg_id", "name")
+    return lookup(guide.read(WEB_SCHEDULE), names, ["site_id", "epg_id"]).select(
+        "site_id",
+        "page_id",
+        "service_type",
+        "broadcast_id",
+        "showing_time",
+        "epg_id",
+        "name",
+        "epg_broadcast_id",
+        "created_on",
+        "updated_on",
+    )
+
+
 def publish_web_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand both web tables over as CSV; the programmes in the files, each with its showings there."""
     guide = open_snapshot(spark, data_dir)

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Split hot join keys even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark remove a materialized intermediate result once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state, which has no watermark, on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,11 +13,13 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -34,7 +36,7 @@ _BUFFER_BYTES = 1 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def write_documents(lines: DataFrame, folder: str, footer: str) -> None:
+def write_documents(lines: DataFrame, folder: str, footer: str | None = None) -> None:
     """Write each ``file_name`` into ``folder``: its ``text`` lines by ``position``, then ``footer``.
 
     Positions count from 0 without gaps. Other files in the folder are left alone.
@@ -43,13 +45,13 @@ def write_documents(lines: DataFrame, folder: str, footer: str) -> None:
     piece_lines = int(spark.conf.get(PIECE_SETTING, str(_PIECE_LINES)))
     folders.create(spark, folder)
     target = folders.qualified(spark, folder)
-    with folders.temporary(spark, f"{target.rpartition('/')[0]}/_staging") as staging:
-        places = {"target": target, "staging": staging, "footer": f"{footer}\n".encode()}
+    with folders.temporary(spark, target, prefix="_staging-") as staging:
+        places = {"target": target, "staging": staging, "footer": f"{footer}\n".encode() if footer else b""}
         (
             lines.selectExpr("*", f"position DIV {piece_lines} AS piece")
             .repartition("file_name", "piece")
             .sortWithinPartitions("file_name", "position")
-            .selectExpr("file_name", "piece", r"CAST(concat(text, '\n') AS BINARY)")
+            .selectExpr("file_name", "piece", r"CAST(concat(text, '\n') AS BINARY) AS line")
             .mapInArrow(
                 partial(_write_pieces, piece_lines=piece_lines, **places), "file_name string, piece long, path string"
             )
@@ -60,14 +62,24 @@ def write_documents(lines: DataFrame, folder: str, footer: str) -> None:
         )
 
 
-def _open_location(location: str) -> tuple[FileSystem, str]:
+@runs_on_executors
+def open_location(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a location that Hadoop has qualified."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, pa.Buffer]]:
+    """Each batch's stretches of one file name and piece, with their number of lines and their bytes."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        names, pieces, lines = batch["file_name"], batch["piece"], batch["line"].cast(pa.large_binary())
+        if lines.null_count:
+            raise TypeError("a line of a document is null")
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(pieces[1:], pieces[:-1]))
+        _, offsets, content = lines.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[lines.offset :]
+        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield names[start].as_py(), pieces[start].as_py(), stop - start, content[offsets[start] : offsets[stop]]
 
 
 @runs_on_executors
@@ -75,14 +87,14 @@ def _write_pieces(
     batches: Iterator[pa.RecordBatch], target: str, staging: str, footer: bytes, piece_lines: int
 ) -> Iterator[pa.RecordBatch]:
     """Deliver the documents that fit into one piece, and report where the pieces of the others lie."""
-    files, target_path = _open_location(target)
-    _, staging_path = _open_location(staging)
-    for (file_name, piece), rows in groupby(_rows(batches), key=itemgetter(0, 1)):
+    files, target_path = open_location(target)
+    _, staging_path = open_location(staging)
+    for (file_name, piece), runs in groupby(_runs(batches), key=itemgetter(0, 1)):
         path, line_count = f"{staging_path}/{uuid.uuid4().hex}", 0
         with files.open_output_stream(path, buffer_size=_BUFFER_BYTES) as stream:
-            for _, _, line in rows:
-                stream.write(line)
-                line_count += 1
+            for _, _, lines, content in runs:
+                stream.write(content)
+                line_count += lines
             is_whole = piece == 0 and line_count < piece_lines
             if is_whole:
                 stream.write(footer)
@@ -96,14 +108,15 @@ def _write_pieces(
 def _join_pieces(
     batches: Iterator[pa.RecordBatch], target: str, staging: str, footer: bytes
 ) -> Iterator[pa.RecordBatch]:
-    files, target_path = _open_location(target)
-    _, staging_path = _open_location(staging)
-    for file_name, pieces in groupby(_rows(batches), key=itemgetter(0)):
+    files, target_path = open_location(target)
+    _, staging_path = open_location(staging)
+    listed = (piece for batch in batches for piece in batch.to_pylist())
+    for file_name, pieces in groupby(listed, key=itemgetter("file_name")):
         path = f"{staging_path}/{uuid.uuid4().hex}"
         with files.open_output_stream(path) as stream:
-            for _, _, piece_path in pieces:
-                with files.open_input_stream(piece_path) as piece:
-                    shutil.copyfileobj(piece, stream, _BUFFER_BYTES)
+            for piece in pieces:
+                with files.open_input_stream(piece["path"]) as content:
+                    shutil.copyfileobj(content, stream, _BUFFER_BYTES)
             stream.write(footer)
         files.move(path, f"{target_path}/{file_name}")
         yield pa.record_batch({"file_name": [file_name]})

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from airgrid.functions.sql import exprs, literal, struct_of
+from airgrid.operators.joins import lookup
 from airgrid.sources import folders
+from airgrid.sources.documents import write_documents
+from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import Table
 
 FORMATS = ("csv", "json")
 
+_ROWS_PER_FILE = 250_000
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _RFC_4180 = {
     "header": True,
@@ -34,38 +40,65 @@ def _checked(file_format: str) -> str:
 
 def write_files(rows: DataFrame, table: Table, folder: str, file_format: str) -> None:
     """Write the table's columns of ``rows`` to a new folder of UTF-8 files."""
-    writer = rows.selectExpr(*table.columns).write.format(_checked(file_format))
-    writer.options(**_WRITE_OPTIONS[file_format]).save(folder)
+    file_writer(rows.selectExpr(*table.columns), file_format).save(folder)
 
 
-def read_files(spark: SparkSession, table: Table, folder: str, file_format: str) -> DataFrame:
-    """Read files that are expected to be sound; a malformed record is an error."""
-    reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS[file_format], mode="FAILFAST")
-    return reader.schema(table.schema).load(folder)
+def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.format(_checked(file_format)).options(**_WRITE_OPTIONS[file_format])
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, table: Table, folder: str, file_format: str) -> DataFrame:
-    """Read files from outside, adding ``source_file`` and, for a malformed record, its text as ``unparsed``.
+def replace_csv_files(rows: DataFrame, table: Table, folder: str) -> int:
+    """Make ``folder`` hold exactly ``rows``, as ``part-<n>.csv`` files with headers, and return their number.
 
-    Spark only notices faults in the columns that a query reads, so keep them all.
+    There are never fewer files than last time, so each earlier file is replaced by a new one and none is removed.
     """
-    lenient = reader.format(_checked(file_format)).options(
-        **_READ_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed"
+    spark, count = rows.sparkSession, rows.count()
+    files = max(count // _ROWS_PER_FILE + 1, len(folders.matching(spark, f"{folder}/part-*.csv")))
+    options = ", ".join(literal(str(word)) for option in _WRITE_OPTIONS["csv"].items() for word in option)
+    records = (
+        rows.selectExpr(f"to_csv({struct_of(table.columns)}, map({options})) AS text")
+        .selectExpr(f"pmod(xxhash64(text), {files}) AS id", "text")
+        .selectExpr("id", "row_number() OVER (PARTITION BY id ORDER BY text) AS position", "text")
     )
-    records = lenient.schema(f"{table.schema}, unparsed string").load(folder)
-    return records.selectExpr("*", "_metadata.file_name AS source_file")
+    lines = records.union(spark.range(files).selectExpr("id", "0", literal(",".join(table.columns))))
+    write_documents(lines.selectExpr("format_string('part-%05d.csv', id) AS file_name", "position", "text"), folder)
+    return count
 
 
-def current_edition(spark: SparkSession, folder: str) -> str | None:
-    """The last complete edition that :func:`write_edition` put into ``folder``."""
-    markers = folders.matching(spark, f"{folder}/edition-*/_SUCCESS")
-    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+def read_files(spark: SparkSession, table: Table, folder: str, file_format: str, strict: bool = True) -> DataFrame:
+    """Read files with the table's header. A malformed value is an error if ``strict``, and null otherwise."""
+    checks = {"enforceSchema": False, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS[file_format], **checks)
+    return reader.schema(table.schema).load(folder)
+
 
+def read_records(reader: DataFrameReader | DataStreamReader, table: Table, folder: str, file_format: str) -> DataFrame:
+    """Read files from outside, adding ``source_file``, ``source_path`` and a malformed record's text as ``unparsed``.
 
-def write_edition(rows: DataFrame, table: Table, folder: str) -> str:
-    """Write ``rows`` as the next numbered set of CSV files, which supersedes the earlier ones when complete."""
-    current = current_edition(rows.sparkSession, folder)
-    number = int(current.split("-")[-2]) + 1 if current else 1
-    edition = f"{folder}/edition-{number:09d}-{uuid.uuid4().hex[:8]}"
-    write_files(rows, table, edition, "csv")
-    return edition
+    A CSV header is read as a record too. Pass the result, or each batch of it, through :func:`check_headers`.
+    """
+    lenient = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+    reader = reader.format(_checked(file_format)).options(**_READ_OPTIONS[file_format] | lenient)
+    records = reader.schema(f"{table.schema}, unparsed string").option("recursiveFileLookup", True).load(folder)
+    return records.selectExpr("*", "_metadata.file_name AS source_file", "_metadata.file_path AS source_path")
+
+
+def check_headers(records: DataFrame, table: Table, file_format: str) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that begin with the table's column names, and the other files, each with a ``reason``.
+
+    The files are parsed once. A header shows as an unparsed record, since a name is neither a number nor a time.
+    """
+    records = materialize(records.selectExpr("*", "monotonically_increasing_id() AS record_number"))
+    if file_format != "csv":
+        return records, records.where("false").selectExpr("source_file", "source_path", "'' AS reason")
+
+    names = r"split(regexp_replace(min_by(unparsed, record_number), r'^\uFEFF|\x22|[\r\n]+$', ''), ',')"
+    declared = f"array({', '.join(map(literal, table.columns))})"
+    reason = f"""CASE WHEN {names} = {declared} THEN NULL
+                      WHEN sort_array({names}) = sort_array({declared}) THEN 'columns out of order'
+                      WHEN arrays_overlap({names}, {declared}) THEN 'missing or unknown columns'
+                      ELSE 'no header' END"""
+    verdicts = exprs("min(record_number) AS header_number", f"{reason} AS reason")
+    files = materialize(records.groupBy("source_file", "source_path").agg(*verdicts))
+    accepted = lookup(records, files.where("reason IS NULL"), ["source_file", "source_path"], "inner")
+    return accepted.where("record_number > header_number"), files.where("reason IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that match, without fetching the others from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def create_note(spark: SparkSession, path: str, text: str, work: str) -> bool:
+    """Make ``path`` a folder that holds ``text``, all at once; False if somebody else made it first.
+
+    The note is drafted in the caller's folder ``work``. Unlike a file, a folder is never renamed over another.
+    """
+    draft = f"{work}/_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, f"{draft}/note")
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+    return read_note(spark, path) == text
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, f"{path}/note")
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -38,9 +64,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 @contextmanager
-def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """A new folder inside ``parent``. That folder, and nothing else, is removed afterwards."""
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     try:

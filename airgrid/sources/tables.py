@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from airgrid.functions.times import parse_date
 
 
 @dataclass(frozen=True)
-class Partition:
-    """A derived column by which a table is laid out, so that filters on it skip whole folders."""
+class Derived:
+    """A column that readers get in addition to the stored ones."""
 
     name: str
     data_type: str
@@ -22,29 +22,44 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL form, and the key by which newer rows replace older ones."""
+    """A table's name, its columns in DDL form, and the key by which newer rows replace older ones.
+
+    ``part`` is the expression, mostly a day, by which its rows are laid out in folders. A change rewrites only the
+    folders that it touches. If ``part`` is the derived column, filters on that column skip whole folders.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partition: Partition | None = None
+    derived: Derived | None = None
+    part: str | None = None
 
     @cached_property
     def columns(self) -> dict[str, str]:
         """Type by column name, in declared order."""
         return dict(column.split(maxsplit=1) for column in re.split(r",(?![^<]*>)", self.schema))
 
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """``rows``, which have the declared columns, plus the partition column."""
-        if self.partition is None:
+    def with_derived(self, rows: DataFrame, from_part: bool = False) -> DataFrame:
+        """``rows``, which have the declared columns, plus the derived one; if possible from their folder's name."""
+        if self.derived is None:
             return rows
-        return rows.selectExpr("*", f"{self.partition.expression} AS {self.partition.name}")
+        name, data_type, expression = astuple(self.derived)
+        value = f"try_cast(part AS {data_type})" if from_part and self.part == name else expression
+        return rows.selectExpr("*", f"{value} AS {name}")
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"coalesce(string({self.part or 'NULL'}), 'none') AS part")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as the table holds them: the declared columns and types, then the partition column."""
+        """``rows`` as the table holds them: the declared columns and types, then the derived column."""
         typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
-        return self.with_partition(rows.selectExpr(*typed))
+        return self.with_derived(rows.selectExpr(*typed))
+
 
+GUIDE_DAY = parse_date("broadcast_date")
+
+# The trace and what belongs to it are laid out by ranges of ids, which rise with time.
+TRACE_RANGE = "trace_id DIV 1000000"
 
 # One row per airing as a supplier's file stated it. Status '0' is waiting, '1' is imported.
 STAGING = Table(
@@ -57,7 +72,8 @@ STAGING = Table(
     image_url string, date_created timestamp_ntz, date_updated timestamp_ntz, status string,
     file_id string, from_source string, change_type string""",
     key=("broadcast_id",),
-    partition=Partition("is_waiting", "boolean", "status <=> '0'"),
+    derived=Derived("is_waiting", "boolean", "status <=> '0'"),
+    part=GUIDE_DAY,
 )
 
 # One row per imported airing.
@@ -68,6 +84,7 @@ BROADCASTS = Table(
     image_url string, date_created timestamp_ntz, date_updated timestamp_ntz, user_created string,
     change_type string""",
     key=("broadcast_id",),
+    part=GUIDE_DAY,
 )
 
 # The programme catalogue.
@@ -79,6 +96,7 @@ PROGRAMS = Table(
     parental_rating string, ott_enabled string, user_created string, date_created timestamp_ntz,
     date_updated timestamp_ntz, duration bigint""",
     key=("program_id",),
+    part="program_id DIV 1000000",
 )
 
 # Wide airing rows, the input of all publishing. change_type_ex is the flag after the duration rules.
@@ -94,7 +112,8 @@ EXPORT = Table(
     date_converted timestamp_ntz, change_type_ex string, generate_json_status string,
     date_inserted timestamp_ntz""",
     key=("broadcast_id",),
-    partition=Partition("guide_day", "date", parse_date("broadcast_date")),
+    derived=Derived("guide_day", "date", GUIDE_DAY),
+    part="guide_day",
 )
 
 CHANNELS = Table(
@@ -129,9 +148,19 @@ TRACE = Table(
     """trace_id bigint, channel_name string, partner string, from_date string, day_count int,
     purge_flag string, event_count bigint, created timestamp_ntz, ack string, ack_time timestamp_ntz""",
     key=("trace_id",),
+    part=TRACE_RANGE,
+)
+
+# The events of the files in the trace, as they stood when sent, and all answers that the partners gave.
+SENT_EVENTS = Table(
+    "ott_sent_events",
+    """detail_id bigint, trace_id bigint, broadcast_id string, broadcast_date string, unix_start_time bigint,
+    unix_end_time bigint, title_en string, title_vi string, change_type_ex string""",
+    part=TRACE_RANGE,
 )
+ANSWERS = Table("partner_answers", "trace_id bigint, ack string, ack_time timestamp_ntz", part=TRACE_RANGE)
 
-# A run logs a 'start' line and closes with 'finish', 'error' or 'skipped'.
+# A run logs a 'start' line, 'alive' lines if it takes long, and closes with 'finish', 'error' or 'skipped'.
 JOB_LOG = Table(
     "job_log",
     """log_id bigint, run_id bigint, job string, kind string, row_count bigint, log_code string,
@@ -158,6 +187,8 @@ BASE_TABLES = (
     WEB_MAPPINGS,
     WEB_PAGES,
     TRACE,
+    SENT_EVENTS,
+    ANSWERS,
     JOB_LOG,
     CHANNEL_REQUESTS,
 )

@@ -1,29 +1,30 @@
-"""Parquet tables that a job can change while it reads them.
+"""Tables as folders of plain Parquet, of which a job rewrites only those that it changes.
 
-Every write goes to a new folder, ``<root>/<table>/commit=<version>-<kind>-<suffix>``, which counts once Spark has
-marked it ``_SUCCESS``. A reader therefore sees a write whole or not at all, a failed run spoils nothing, and no
-file is ever overwritten or removed. One job at a time may rewrite a table, while one other appends to it.
+Each write makes new folders, ``<root>/<table>/load=<id>/part=<day>``, and then a new list of the folders that make up
+the table. Nothing is overwritten or removed, so a job may read the table that it writes, and a failed one spoils
+nothing. A write takes only the folders that it read off the list; rows loaded meanwhile stay.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Collection, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgrid.functions.sql import exprs, struct_of
+from airgrid.functions.sql import is_in
+from airgrid.operators.joins import lookup
 from airgrid.sources import folders
+from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import BASE_TABLES, Table
 
-_FULL, _APPEND, _PATCH = "full", "append", "patch"
+_SEED = "seed"
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    suffix: str
+class WriteConflict(RuntimeError):
+    """Another job has replaced rows that this one read. Nothing was changed; run it again."""
 
 
 def seeds_in(spark: SparkSession, folder: str, without: Collection[Table] = ()) -> dict[str, str]:
@@ -36,109 +37,113 @@ def seeds_in(spark: SparkSession, folder: str, without: Collection[Table] = ())
 
 
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``. ``seeds`` maps names to existing Parquet data, which is read in place."""
 
-    ``seeds`` maps table names to existing Parquet data, which is read in place and never changed. A table
-    that has neither a seed nor a commit is empty. After ``max_patches`` patches a table is rewritten whole.
-
-    A write whose rows derive from the table itself names the version that it is ``based_on``. It then takes its
-    place right after that version, and what was appended in the meantime stays.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None, max_patches: int = 16
-    ) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.seeds = dict(seeds or {})
-        self.max_patches = max_patches
+    def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None) -> None:
+        self.spark, self.root, self.seeds = spark, root.rstrip("/"), dict(seeds or {})
 
     def exists(self, table: Table) -> bool:
-        return table.name in self.seeds or bool(self._commits(table))
+        return table.name in self.seeds or self.open(table).list_number > 0
+
+    def open(self, table: Table) -> Parts:
+        """All of the table as it is now. Later writes do not show in the result."""
+        latest = folders.last_matching(self.spark, f"{self.root}/{table.name}/_lists/*")
+        listed = json.loads(folders.read_note(self.spark, latest)) if latest else {"parts": [_SEED], "left_seed": []}
+        number = int(latest.rpartition("/")[2]) if latest else 0
+        return Parts(self, table, frozenset(listed["parts"]), frozenset(listed["left_seed"]), number)
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned DataFrame."""
-        return self.read_with_version(table)[0]
-
-    def read_with_version(self, table: Table) -> tuple[DataFrame, int]:
-        commits = _live(self._commits(table))
-        if not commits:
-            return self._seed(table), 0
-        rows = self._scan(table, commits)
-        if table.name in self.seeds and all(commit.kind != _FULL for commit in commits):
-            rows = rows.unionByName(self._seed(table).selectExpr("*", "'0' AS commit"))
-        if patches := [commit for commit in commits if commit.kind == _PATCH]:
-            rows = _without_patched(rows, self._scan(table, patches), table.key)
-        return rows.drop("commit"), commits[-1].version
-
-    def replace(self, table: Table, rows: DataFrame, based_on: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(table, rows, _FULL, based_on)
+        return self.open(table).rows
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._write(table, rows, _APPEND, None)
-
-    def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, rewriting the table. For large changes.
+        return Parts(self, table).replace(rows)
 
-        ``keys`` may offer the same keys from a source that is cheaper to read than ``rows``.
-        """
-        stored, version = self.read_with_version(table)
-        key = f"{struct_of(table.key)} AS _key"
-        kept = stored.selectExpr("*", key).join((rows if keys is None else keys).selectExpr(key), "_key", "left_anti")
-        self.replace(table, kept.drop("_key").unionByName(table.conform(rows)), version)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put ``rows``, which do not derive from the table, in place of all that it holds; return them as stored."""
+        return self.open(table).replace(rows)
 
-    def patch(self, table: Table, rows: DataFrame, based_on: int | None = None) -> DataFrame:
-        """Like :meth:`merge`, but write only ``rows`` and return them as stored. For small changes."""
-        written = self._write(table, rows, _PATCH, based_on)
-        if sum(commit.kind == _PATCH for commit in _live(self._commits(table))) > self.max_patches:
-            self.replace(table, *self.read_with_version(table))
-        return written
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their keys, and return them."""
+        if not self.exists(table):
+            return self.append(table, rows)
+        rows = materialize(table.conform(rows))
+        self.open(table).with_keys(rows).merge(rows, rows)
+        return rows
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that new readers no longer need, for the storage's clean-up policy to remove."""
-        commits = self._commits(table)
-        return [self._path(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
-
-    def _path(self, table: Table, commit: _Commit) -> str:
-        return f"{self.root}/{table.name}/commit={commit.version:09d}-{commit.kind}-{commit.suffix}"
-
-    def _commits(self, table: Table) -> list[_Commit]:
-        markers = folders.matching(self.spark, f"{self.root}/{table.name}/commit=*/_SUCCESS")
-        names = (marker.split("/")[-2].removeprefix("commit=").split("-") for marker in markers)
-        return [_Commit(int(version), kind, suffix) for version, kind, suffix in names]
-
-    def _seed(self, table: Table) -> DataFrame:
-        if table.name not in self.seeds:
-            nothing = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns))
-            return table.conform(nothing).where("false")
-        return table.with_partition(self.spark.read.schema(table.schema).parquet(self.seeds[table.name]))
-
-    def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
-        partition = f"{table.partition.name} {table.partition.data_type}, " if table.partition else ""
-        reader = self.spark.read.schema(f"{table.schema}, {partition}commit string")
-        paths = [self._path(table, commit) for commit in commits]
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, based_on: int | None) -> DataFrame:
-        if based_on is None:
-            based_on = max((commit.version for commit in self._commits(table)), default=0)
-        commit = _Commit(based_on + 1, kind, uuid.uuid4().hex[:8])
-        writer = table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(table, commit), partitionBy=table.partition and table.partition.name)
-        return self._scan(table, [commit]).drop("commit")
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last full commit and those that it is not based on."""
-    oldest = max((commit.version for commit in commits if commit.kind == _FULL), default=0)
-    return [commit for commit in commits if commit.version >= oldest]
-
-
-def _without_patched(rows: DataFrame, patches: DataFrame, key_columns: tuple[str, ...]) -> DataFrame:
-    """Drop the rows whose key a later patch holds."""
-    key, version = f"{struct_of(key_columns)} AS _key", "CAST(substring_index(commit, '-', 1) AS INT)"
-    latest = patches.groupBy(*key_columns).agg(*exprs(f"max({version}) AS _patch")).selectExpr(key, "_patch")
-    marked = rows.selectExpr("*", key).join(latest, "_key", "left")
-    return marked.where(f"_patch IS NULL OR {version} >= _patch").drop("_key", "_patch")
+        """The folders that the table no longer uses. They can be removed at a time when no job runs."""
+        current, root = self.open(table), f"{self.root}/{table.name}"
+        used = current.names | {f"_lists/{current.list_number:012d}"}
+        return [path for path in folders.matching(self.spark, f"{root}/*/[!_]*") if _name(path) not in used]
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Some parts of a table: written folders, and the seed or some of its days, less those that have ``left_seed``."""
+
+    warehouse: Warehouse
+    table: Table
+    names: frozenset[str] = frozenset()
+    left_seed: frozenset[str] = frozenset()
+    list_number: int = 0
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._scan().drop("_part")
+
+    def holding(self, select: Callable[[DataFrame], DataFrame]) -> Parts:
+        """The parts in which ``select`` finds a row. Only the columns that it looks at are read."""
+        found = select(self._scan()).select("_part").distinct().collect()
+        return replace(self, names=frozenset(name for (name,) in found))
+
+    def with_keys(self, keys: DataFrame) -> Parts:
+        return self.holding(lambda rows: self._by_key(rows, keys, "left_semi"))
+
+    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Rewrite these parts with ``rows`` in place of those that have one of the ``keys``."""
+        self.replace(self._by_key(self.rows, keys, "left_anti").unionByName(self.table.conform(rows)))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of these parts, and return them as stored."""
+        spark, root = self.warehouse.spark, f"{self.warehouse.root}/{self.table.name}"
+        load, placed = f"{root}/load={uuid.uuid4().hex}", self.table.with_part(self.table.conform(rows))
+        placed = placed.select(*self.table.columns, "part")
+        (placed.hint("rebalance", "part") if self.table.part else placed).write.parquet(load, partitionBy="part")
+        written = frozenset(map(_name, folders.matching(spark, f"{load}/part=*")))
+        of_seed = {name for name in self.names if name.startswith(_SEED)}
+        while True:
+            now = self.warehouse.open(self.table)
+            seed_changed = _SEED not in now.names or now.left_seed != self.left_seed
+            if not self.names - of_seed <= now.names or (of_seed and seed_changed):
+                raise WriteConflict(f"{self.table.name} was rewritten by another job")
+            listed = {"parts": sorted(now.names - self.names | written), "left_seed": sorted(now.left_seed | of_seed)}
+            if folders.create_note(spark, f"{root}/_lists/{now.list_number + 1:012d}", json.dumps(listed), load):
+                return replace(self, names=written).rows
+
+    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys.select(*self.table.key), self.table.key, how, nulls_match=True)
+
+    def _scan(self) -> DataFrame:
+        spark, table, root = self.warehouse.spark, self.table, f"{self.warehouse.root}/{self.table.name}"
+        of_seed, scans = {name for name in self.names if name.startswith(_SEED)}, []
+        if of_seed and table.name in self.warehouse.seeds:
+            seed = table.with_derived(spark.read.schema(table.schema).parquet(self.warehouse.seeds[table.name]))
+            chosen = f"NOT {is_in('_part', self.left_seed)}" if _SEED in of_seed else is_in("_part", of_seed)
+            named = table.with_part(seed).selectExpr("* EXCEPT (part)", f"concat('{_SEED}/', part) AS _part")
+            scans.append(named.where(chosen))
+        if self.names - of_seed or not scans:
+            reader = spark.read.schema(f"{table.schema}, load string, part string").option("basePath", root)
+            paths = [f"{root}/{name}" for name in sorted(self.names - of_seed)]
+            stored = table.with_derived(reader.parquet(*paths) if paths else _nothing(spark, table), from_part=True)
+            scans.append(stored.selectExpr("* EXCEPT (load, part)", "concat('load=', load, '/part=', part) AS _part"))
+        return scans[0].union(scans[1]) if len(scans) > 1 else scans[0]
+
+
+def _name(path: str) -> str:
+    return "/".join(path.split("/")[-2:])
+
+
+def _nothing(spark: SparkSession, table: Table) -> DataFrame:
+    columns = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(columns)}, '' AS load, '' AS part WHERE false")

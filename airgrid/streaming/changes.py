@@ -8,39 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 from airgrid.functions.sql import exprs
 from airgrid.functions.times import MINUTE, cut_to
 from airgrid.operators.airings import IS_DELETED, in_window, live
-from airgrid.operators.delivery import changes_since, last_deliveries
-from airgrid.operators.joins import lookup
-from airgrid.operators.lineup import ott_services, satellite_channels
+from airgrid.operators.lineup import satellite_channels
 from airgrid.operators.ordered import first_per_group
 from airgrid.plans.context import Guide
+from airgrid.plans.importing import HIGHEST_AIRED, highest_program_id
+from airgrid.plans.unsent import EXPORT_CHANGES, refresh_unsent_changes
 from airgrid.plans.xml_export import publish_xml, xml_folder
-from airgrid.sources.tables import EXPORT, SERVICES, TRACE, Table
+from airgrid.sources.tables import EXPORT, SERVICES, Table
 from airgrid.sources.xml_guides import channels_on_file
 from airgrid.streaming.runner import start_job
 
 # The channels whose files each batch makes out of date.
 STALE_CHANNELS = Table("stale_channels", "batch_id bigint, channel_id bigint")
 
-# How many rows each import wrote for a channel's guide day.
-EXPORT_CHANGES = Table(
-    "export_changes",
-    "channel_id bigint, guide_day date, date_inserted timestamp_ntz, row_count bigint, deleted_count bigint",
-    key=("channel_id", "guide_day", "date_inserted"),
-)
-UNSENT_CHANGES = Table(
-    "unsent_changes",
-    """service_id bigint, partner string, unsent_count bigint, deleted_count bigint,
-    oldest_change timestamp_ntz, newest_change timestamp_ntz""",
-    key=("service_id", "partner"),
-)
-
 BURSTS = Table(
     "change_bursts",
     """channel_id bigint, first_change timestamp_ntz, last_change timestamp_ntz, row_count bigint,
     first_day date, last_day date""",
     key=("channel_id",),
 )
-BURST_SLICES = Table("change_burst_slices", f"slice timestamp_ntz, {BURSTS.schema}", key=("channel_id", "slice"))
+BURST_SLICES = Table(
+    "change_burst_slices", f"slice timestamp_ntz, {BURSTS.schema}", key=("channel_id", "slice"), part="date(slice)"
+)
 
 
 def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, days: int = 7) -> StreamingQuery:
@@ -56,12 +45,16 @@ def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, da
     def publish_batch(guide: Guide, batch: DataFrame, batch_id: int) -> None:
         # An airing that moves also changes the channel it leaves. That is noted before the export table forgets
         # it, and a repeated batch adds to its earlier note.
-        replaced = guide.read(EXPORT).join(batch, "broadcast_id", "left_semi")
+        touched = guide.warehouse.open(EXPORT).with_keys(batch)
+        replaced = touched.rows.join(batch, "broadcast_id", "left_semi")
         shown = live(in_window(replaced.unionByName(batch), guide.settings.export_window(days)))
         noted = guide.read(STALE_CHANNELS).where(f"batch_id = {batch_id}")
         stale = noted.unionByName(shown.selectExpr(f"{batch_id}L AS batch_id", "channel_id")).distinct()
         changed = guide.warehouse.replace(STALE_CHANNELS, stale)
-        guide.warehouse.patch(EXPORT, first_per_group(batch, EXPORT.key, ["date_inserted DESC"]))
+        if guide.warehouse.exists(HIGHEST_AIRED):
+            highest = guide.warehouse.open(HIGHEST_AIRED)
+            highest.replace(highest_program_id(highest.rows, batch))
+        touched.merge(first_per_group(batch, EXPORT.key, ["date_inserted DESC"]), batch)
         publish_xml(guide, days, changed=changed)
 
     return start_job(guide, "keep_xml_current", rows, publish_batch, every)
@@ -71,7 +64,7 @@ def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None
     """Keep the list of the changes that each partner has not been sent, for the services that a batch touches."""
 
     def update_list(guide: Guide, changes: DataFrame, batch_id: int) -> None:
-        touched = guide.warehouse.patch(EXPORT_CHANGES, changes).select("channel_id").distinct()
+        touched = guide.warehouse.merge(EXPORT_CHANGES, changes).select("channel_id").distinct()
         refresh_unsent_changes(guide, days, touched)
 
     changes = rows.groupBy(*EXPORT_CHANGES.key).agg(
@@ -80,20 +73,6 @@ def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None
     return start_job(guide, "track_unsent_changes", changes, update_list, every)
 
 
-def refresh_unsent_changes(guide: Guide, days: int = 7, channels: DataFrame | None = None) -> None:
-    """Compare the changes of ``channels`` with the trace. Refresh all channels after an export has sent files."""
-    services = ott_services(guide.read(SERVICES))
-    changes = in_window(guide.read(EXPORT_CHANGES), guide.settings.export_window(days))
-    if channels is not None:
-        services, changes = (lookup(rows, channels, "channel_id", "left_semi") for rows in (services, changes))
-    guide.warehouse.patch(UNSENT_CHANGES, changes_since(last_deliveries(services, guide.read(TRACE)), changes))
-
-
-def unsent_changes(guide: Guide) -> DataFrame:
-    """The services and partners with unsent changes. The table also lists those that are up to date."""
-    return guide.read(UNSENT_CHANGES).where("unsent_count > 0")
-
-
 def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_minutes: int = 30) -> StreamingQuery:
     """Keep each channel's bursts: runs of changes that follow each other by at most ``gap_minutes``.
 
@@ -102,9 +81,9 @@ def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_mi
     """
 
     def rebuild_bursts(guide: Guide, slices: DataFrame, batch_id: int) -> None:
-        touched = guide.warehouse.patch(BURST_SLICES, slices).select("channel_id").distinct()
+        touched = guide.warehouse.merge(BURST_SLICES, slices).select("channel_id").distinct()
         known = guide.read(BURST_SLICES).join(touched, "channel_id", "left_semi")
-        guide.warehouse.patch(BURSTS, _bursts(known, gap_minutes))
+        guide.warehouse.merge(BURSTS, _bursts(known, gap_minutes))
 
     slices = (
         rows.where("channel_id <> 0")

@@ -37,7 +37,7 @@ def track_delivery_state(guide: Guide, trace: DataFrame, every: str | None = Non
     """Keep each service's last file and answer per partner."""
 
     def store(guide: Guide, state: DataFrame, batch_id: int) -> None:
-        guide.warehouse.patch(DELIVERY_STATE, state)
+        guide.warehouse.merge(DELIVERY_STATE, state)
 
     return start_job(guide, "track_delivery_state", delivery_state(trace), store, every)
 
@@ -55,7 +55,7 @@ def watch_ack_timeouts(guide: Guide, trace: DataFrame, every: str | None = None)
 
 
 def _rebuild_alerts(guide: Guide, last_files: DataFrame, batch_id: int) -> None:
-    touched = guide.warehouse.patch(HOURLY_FILES, last_files).select(*_SERVICE).distinct()
+    touched = guide.warehouse.merge(HOURLY_FILES, last_files).select(*_SERVICE).distinct()
     # A window holds one row per hour, however many files the service has.
     newest_by_deadline = f"""max(trace_id) OVER (PARTITION BY partner, name_key ORDER BY deadline
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {guide.settings.ack_timeout_hours} HOURS FOLLOWING)"""
@@ -66,7 +66,7 @@ def _rebuild_alerts(guide: Guide, last_files: DataFrame, batch_id: int) -> None:
         .where("ack = 'I' AND trace_id = newest")
     )
     # The bare row of each touched service withdraws its earlier alerts even if it has none left.
-    guide.warehouse.patch(ACK_ALERTS, alerts.unionByName(touched, allowMissingColumns=True))
+    guide.warehouse.merge(ACK_ALERTS, alerts.unionByName(touched, allowMissingColumns=True))
 
 
 def due_alerts(guide: Guide) -> DataFrame:

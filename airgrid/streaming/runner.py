@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch:
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return table.with_partition(reader.parquet(folder))
+    return table.with_derived(reader.parquet(folder))
 
 
 def start_job(guide: Guide, name: str, rows: DataFrame, handle: BatchHandler, every: str | None) -> StreamingQuery:

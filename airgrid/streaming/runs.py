@@ -21,6 +21,6 @@ def monitor_runs(guide: Guide, log: DataFrame, every: str | None = None) -> Stre
     """Keep one row per run, pairing its start with its first closing line in whichever order they arrive."""
 
     def store(guide: Guide, runs: DataFrame, batch_id: int) -> None:
-        guide.warehouse.patch(JOB_RUNS, runs)
+        guide.warehouse.merge(JOB_RUNS, runs)
 
     return start_job(guide, "monitor_runs", paired_runs(log), store, every)

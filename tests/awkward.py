@@ -198,7 +198,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     broadcasts, export = _airings(dice)
     channels, services = _lineup(dice)
     page_codes = ["W1", "w1", "W2", "W3", "", None]
-    return {
+    tables = {
         "epg_record": _feed(dice),
         "broadcasts": broadcasts,
         "epg_export": export,
@@ -243,3 +243,27 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number in range(40)
         ],
     }
+    return tables | _deliveries(dice, tables["ott_trace"], export)
+
+
+def _deliveries(dice: _Dice, trace: list[dict], export: list[dict]) -> dict[str, list[dict]]:
+    """The events of the traced files, most of them long past and some changed since, and the partners' answers."""
+    ids = [file["trace_id"] for file in trace] + [-1]
+    changes = [{}, {}, {"broadcast_id": None}, {"unix_end_time": None}, {"title_en": " x "}, {"change_type_ex": "D"}]
+    events = [
+        dice.choice(export) | dice.choice(changes) | {"detail_id": number, "trace_id": dice.choice(ids)}
+        for number in range(1500)
+    ]
+    past = {"broadcast_date": "26/1/2024"}
+    answers = [
+        {
+            "trace_id": dice.choice(ids),
+            "ack": dice.pick("P", "P", "F", "I", "p", "", None),
+            "ack_time": dice.pick(None, at("10:00", -40), at("10:00", -1), dice.choice(trace).get("ack_time")),
+        }
+        for _ in range(400)
+    ]
+    return {
+        "ott_sent_events": [event | (past if event["trace_id"] % 5 else {}) for event in events],
+        "partner_answers": answers + answers[:40],
+    }

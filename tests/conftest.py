@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from airgrid.plans.context import Guide
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from tests.awkward import awkward_tables
-from tests.rows import LARGE_DATA_PLANS, SETTINGS, session_settings, write_snapshot
+from tests.rows import LARGE_DATA_PLANS, SETTINGS, session_settings, values, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample snapshots."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +61,17 @@ def make_guide(spark, tmp_path_factory):
     return build
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a query on lists of rows, given by table name. Returns the named columns, or all, as sorted tuples."""
+
+    def run(query, *columns: str, **tables: list[dict]) -> list[tuple]:
+        result = query(spark, write_snapshot(tmp_path, tables))
+        return values(result, *columns or result.columns)
+
+    return run
+
+
 @pytest.fixture
 def large_data_plans(spark):
     with session_settings(spark, LARGE_DATA_PLANS):

@@ -99,7 +99,7 @@ def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
-    return table.with_partition(spark.createDataFrame(arrow_table(table, rows), table.schema))
+    return table.with_derived(spark.createDataFrame(arrow_table(table, rows), table.schema))
 
 
 def write_snapshot(folder: Path, tables: Mapping[str, list[dict]]) -> str:

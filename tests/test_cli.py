@@ -10,12 +10,14 @@ import pytest
 from airgrid.cli import build_parser, load_settings
 
 COMMANDS = [
-    "load in --format json",
+    "load in --format json --default-status 0 --only-new",
     "import --feeds national --limit 200",
-    "publish-web --days 7 --source HDVN",
-    "publish-xml --name Cinema",
+    "publish-web --days 7 --source HDVN --site 1",
+    "publish-xml --name Cinema --folder out",
     "publish-json partner_a --force --remove-deleted --service-type SD",
     "answers in",
+    "deliver destinations.toml",
+    "expire-trace --keep-days 5",
     "daily-cycle --partners partner_a partner_b",
     "watch in",
     "stream bursts in --files-per-batch 10",

@@ -21,7 +21,7 @@ def test_documents_of_any_length_come_out_whole_and_in_order(spark, tmp_path):
 
     found = {path.name: path.read_text().splitlines() for path in folder.iterdir()}
     assert found == {name: [*map(str, range(size)), "end"] for name, size in sizes.items()}
-    assert not any((tmp_path / "_staging").iterdir())
+    assert not any(tmp_path.rglob("_staging*"))
 
 
 def test_a_run_that_fails_midway_leaves_the_last_complete_file(spark, tmp_path):

@@ -11,7 +11,7 @@ import pytest
 
 from airgrid.operators.delivery import send_decisions
 from airgrid.operators.lineup import ott_services
-from airgrid.plans.json_export import ANSWERS, TRACE_DETAIL, JsonExport, partner_folder, publish_json, record_answers
+from airgrid.plans.json_export import TRACE_DETAIL, JsonExport, partner_folder, publish_json
 from airgrid.plans.runs import RunStopped
 from airgrid.settings import Settings
 from airgrid.sources.documents import PIECE_SETTING
@@ -84,24 +84,18 @@ def test_a_stopped_forced_run_delivers_and_traces_each_file_once(make_guide, ste
     assert values(guide.read(TRACE_DETAIL), "trace_id", "position") == [(41, position) for position in (1, 2, 3, 4)]
 
 
-def test_another_partners_run_first_finishes_the_stopped_one(make_guide):
+def test_a_stopped_run_keeps_its_trace_ids_and_holds_no_other_partner_up(make_guide):
     guide = make_guide(**TABLES)
     with pytest.raises(RunStopped):
         publish_json(guide.stopping_before("write files"), WEEK)
     publish_json(guide, replace(WEEK, partner="partner_b"))
+    assert values(guide.read(TRACE), "trace_id") == [40, 42]
+    publish_json(guide, WEEK)
 
     assert (list(documents(guide)), list(documents(guide, "partner_b"))) == (["1_41.json"], ["1_42.json"])
     assert values(guide.read(TRACE), "trace_id", "partner")[1:] == [(41, "partner_a"), (42, "partner_b")]
 
 
-def test_only_the_latest_answer_to_a_known_file_is_recorded(spark, make_guide):
-    guide = make_guide(ott_trace=[sent_file(1, at("08:00"), "I"), sent_file(2, at("08:00"), ack_time=at("10:00"))])
-    answers = [(1, "F", "08:30"), (1, "P", "09:00"), (2, "F", "09:00"), (3, "P", "09:00")]
-    rows = [{"trace_id": trace_id, "ack": ack, "ack_time": at(clock)} for trace_id, ack, clock in answers]
-    record_answers(guide, frame(spark, ANSWERS, rows))
-    assert values(guide.read(TRACE), "trace_id", "ack", "ack_time") == [(1, "P", at("09:00")), (2, "P", at("10:00"))]
-
-
 def test_a_failure_is_logged_with_its_step(make_guide):
     guide = make_guide(**TABLES)
     Path(guide.outbound).write_text("a file where the folder should be")

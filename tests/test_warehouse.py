@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ import pytest
 from airgrid.operators.airings import in_window
 from airgrid.sources.scratch import materialize, scratch_scope, shared_folder
 from airgrid.sources.tables import EXPORT, GENRES, Table
-from airgrid.sources.warehouse import Warehouse, seeds_in
+from airgrid.sources.warehouse import Warehouse, WriteConflict, seeds_in
 from tests.rows import GENRE_ROWS, NEWS, SETTINGS, airing, at, executed_plan, frame, planned, session_settings, values
 
 NOTES = Table("notes", "topic string, note int", key=("topic",))
@@ -19,7 +20,7 @@ NOTES = Table("notes", "topic string, note int", key=("topic",))
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "with space"), max_patches=2)
+    return Warehouse(spark, str(tmp_path / "with space"))
 
 
 @pytest.fixture
@@ -38,19 +39,19 @@ def test_a_join_to_an_unwritten_table_is_planned_away(warehouse, notes):
     assert "Join" not in planned(some.join(none, "topic", "left_anti")) + planned(none.join(some, "topic", "left_anti"))
 
 
-@pytest.mark.parametrize("write", [Warehouse.merge, Warehouse.patch])
-def test_new_rows_replace_all_rows_of_their_key(warehouse, notes, write):
+def test_new_rows_replace_all_rows_of_their_key(warehouse, notes):
     warehouse.append(NOTES, notes("('a', 1), ('a', 2), ('b', 3), (NULL, 4)"))
-    write(warehouse, NOTES, notes("('a', 5), (NULL, 6), ('c', 7)"))
+    warehouse.merge(NOTES, notes("('a', 5), (NULL, 6), ('c', 7)"))
     warehouse.append(NOTES, notes("('a', 8)"))
     assert values(warehouse.read(NOTES), "note") == [3, 5, 6, 7, 8]
 
 
-def test_many_patches_are_folded_and_nothing_is_removed(warehouse, notes):
-    for number in range(4):
-        warehouse.patch(NOTES, notes(f"('a', {number}), ('t{number}', 9)"))
-    assert values(warehouse.read(NOTES), "note") == [3, 9, 9, 9, 9]
-    assert [Path(folder).is_dir() for folder in warehouse.superseded(NOTES)] == [True] * 3
+def test_a_merge_leaves_other_folders_alone_and_removes_nothing(warehouse, notes):
+    (untouched,), (touched,) = (warehouse.append(NOTES, notes(row)).inputFiles() for row in ("('a', 1)", "('b', 2)"))
+    warehouse.merge(NOTES, notes("('b', 3)"))
+    assert untouched in warehouse.read(NOTES).inputFiles()
+    (replaced,) = (folder for folder in warehouse.superseded(NOTES) if "/part=" in folder)
+    assert replaced.split("/")[-2] in touched and Path(replaced.removeprefix("file:")).is_dir()
 
 
 def test_a_reader_keeps_the_state_it_opened(warehouse, notes):
@@ -60,16 +61,34 @@ def test_a_reader_keeps_the_state_it_opened(warehouse, notes):
     assert (values(opened, "note"), values(warehouse.read(NOTES), "note")) == ([1], [2])
 
 
-@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.patch])
-def test_rows_appended_during_a_rewrite_stay(warehouse, notes, write):
+def test_rows_appended_during_a_rewrite_stay(warehouse, notes):
     warehouse.append(NOTES, notes("('a', 1)"))
-    opened, version = warehouse.read_with_version(NOTES)
+    opened = warehouse.open(NOTES)
     warehouse.append(NOTES, notes("('a', 2)"))
     warehouse.append(NOTES, notes("('b', 3)"))
-    write(warehouse, NOTES, opened.selectExpr("topic", "note * 10 AS note"), version)
+    opened.replace(opened.rows.selectExpr("topic", "note * 10 AS note"))
     assert values(warehouse.read(NOTES), "note") == [2, 3, 10]
 
 
+def test_appends_at_the_same_moment_all_count(warehouse, notes):
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda number: warehouse.append(NOTES, notes(f"('a', {number})")), range(16)))
+    assert values(warehouse.read(NOTES), "note") == list(range(16))
+
+
+@pytest.mark.parametrize("is_seed", [True, False])
+def test_the_later_of_two_rival_rewrites_fails(make_guide, is_seed):
+    warehouse = make_guide(epg_export=[airing("a"), airing("b", at("10:00", 1))]).warehouse
+    if not is_seed:
+        warehouse.replace(EXPORT, warehouse.read(EXPORT))
+    first = warehouse.open(EXPORT).holding(lambda rows: rows.where("broadcast_id = 'a'"))
+    second = warehouse.open(EXPORT)
+    first.replace(first.rows)
+    with pytest.raises(WriteConflict):
+        second.replace(second.rows)
+    assert values(warehouse.read(EXPORT), "broadcast_id") == ["a", "b"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, notes):
     warehouse.replace(NOTES, notes("('a', 1)"))
     failing = spark.range(9).selectExpr("'b' AS topic", "if(id = 8, raise_error('disk gone'), id) AS note")
@@ -98,7 +117,7 @@ def test_an_export_reads_only_the_folders_of_its_days(spark, warehouse):
     warehouse.replace(EXPORT, frame(spark, EXPORT, rows))
     chosen = in_window(warehouse.read(EXPORT), SETTINGS.export_window(1))
     assert values(chosen, "broadcast_id") == ["B-1", "B0"]
-    assert "PartitionFilters: [guide_day" in executed_plan(chosen)
+    assert "PartitionFilters: [try_cast(part" in executed_plan(chosen)
     assert warehouse.read(EXPORT).count() == len(rows)
 
 

@@ -47,7 +47,7 @@ def test_a_later_run_replaces_tables_and_files(make_guide):
     for table in (WEB_PROGRAMS, WEB_SCHEDULE):
         assert bag(read_web_csv(guide, table)) == bag(guide.read(table))
     descriptions = set()
-    for path in Path(guide.outbound).glob("csv/web_program/*/*.csv"):
+    for path in Path(guide.outbound).glob("csv/web_program/*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             descriptions |= {row["description"] for row in csv.DictReader(lines)}
     assert SUMMARY in descriptions
@@ -56,3 +56,28 @@ def test_a_later_run_replaces_tables_and_files(make_guide):
     publish_web_csv(guide)
     for table in (WEB_PROGRAMS, WEB_SCHEDULE):
         assert guide.read(table).isEmpty() and read_web_csv(guide, table).isEmpty()
+
+
+def test_a_plain_reader_finds_only_the_last_runs_rows_even_if_they_need_fewer_files(spark, make_guide, monkeypatch):
+    guide = make_guide(**TABLES)
+    publish_web(guide, days=7)
+    with monkeypatch.context() as patched:
+        patched.setattr("airgrid.sources.flat_files._ROWS_PER_FILE", 1)
+        publish_web_csv(guide)
+    publish_web_csv(guide)
+    plain = spark.read.csv(f"{guide.outbound}/csv/web_schedule", header=True, recursiveFileLookup=True)
+    assert len(plain.inputFiles()) > 1
+    assert values(plain, "guid") == values(guide.read(WEB_SCHEDULE), "guid")
+
+
+def test_a_run_for_one_site_leaves_the_others_as_they_are(make_guide):
+    guide = make_guide(**TABLES)
+    publish_web(guide, days=7)
+    tables = (WEB_PROGRAMS, WEB_SCHEDULE)
+    whole, others = ([bag(guide.read(table).where(sites)) for table in tables] for sites in ("true", "site_id <> 1"))
+    assert whole != others and any(others)
+
+    publish_web(guide, days=7, source="HDVN", site=1)
+    assert [bag(guide.read(table)) for table in tables] == others
+    publish_web(guide, days=7, site=1)
+    assert [bag(guide.read(table)) for table in tables] == whole
