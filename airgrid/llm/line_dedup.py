@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from airgrid.functions.sql import exprs
 from airgrid.llm.edit_sql import MOST_EDITS
 from airgrid.llm.frames import DOCUMENT, attach, named, stored
-from airgrid.llm.segment_join import segments, with_earlier_neighbour
+from airgrid.llm.segment_join import with_earlier_neighbour, with_probes
 from airgrid.operators.joins import lookup
 from airgrid.sources.scratch import materialize
 
 _LINES = r"split(text, '\n')"
+_HAS_WORD = r"ascii(line) > 32 OR line RLIKE r'\S'"
 _DIGEST = {"digest_a": "xxhash64(line)", "digest_b": "xxhash64(1, line)"}
 
 
@@ -43,29 +44,32 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 @stored
 def _removals(docs: DataFrame, max_edits: int, min_chars: int, crowd: int) -> DataFrame:
     texts = docs.selectExpr(*named(DOCUMENT), "text")
-    lines = texts.selectExpr(*DOCUMENT, f"posexplode({_LINES}) AS (line_number, line)").where(r"line RLIKE r'\S'")
-    digests = materialize(lines.selectExpr("struct(doc_id, text_hash, line_number) AS place", *named(_DIGEST)))
+    lines = texts.selectExpr(*DOCUMENT, f"posexplode({_LINES}) AS (line_number, line)").where(_HAS_WORD)
+    digests = materialize(
+        with_probes(lines, "line", max_edits).selectExpr(
+            "struct(doc_id, text_hash, line_number) AS place",
+            *named(_DIGEST),
+            f"if(chars >= {min_chars}, probes.bucket, NULL) AS buckets",
+        )
+    )
     firsts = digests.groupBy(*_DIGEST).agg(*exprs("min(place) AS first", "count(*) AS uses")).where("uses > 1")
     copies = materialize(lookup(digests, firsts, list(_DIGEST), "inner").where("first < place").select("place"))
 
-    suspects = _suspects(lines.where(f"length(line) >= {min_chars}"), max_edits)
-    wanted = lookup(digests, suspects, "digest_a", "left_semi").select("place").subtract(copies)
+    wanted = lookup(digests, _suspects(digests), "digest_a", "left_semi").select("place").subtract(copies)
     fetched = lookup(texts, _by_document(wanted, "numbers"), list(DOCUMENT), "inner", nulls_match=True)
     picked = "struct(struct(doc_id, text_hash, number AS line_number) AS place, lines[number] AS line)"
     strings = fetched.withColumn("lines", F.expr(_LINES)).selectExpr(f"inline(transform(numbers, number -> {picked}))")
     return _by_document(copies.union(with_earlier_neighbour(strings, max_edits, crowd)), "removed_lines")
 
 
-@stored
-def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that meet a different one in some bucket. Only hashes are shuffled, so most lines' text never is."""
-    entries = materialize(
-        segments(lines.selectExpr(f"{_DIGEST['digest_a']} AS digest_a", "line"), "line", max_edits).select(
-            "bucket", "digest_a"
-        )
-    )
+def _suspects(digests: DataFrame) -> DataFrame:
+    """The lines that meet a different one in some bucket, found from hashes alone.
+
+    The mixed buckets are distinct hashes, evenly spread and far fewer than the entries, which are therefore not sorted.
+    """
+    entries = digests.selectExpr("digest_a", "explode(buckets) AS bucket")
     mixed = entries.groupBy("bucket").agg(*exprs("min(digest_a) < max(digest_a) AS is_mixed")).where("is_mixed")
-    return lookup(entries, mixed, "bucket", "left_semi").select("digest_a").distinct()
+    return materialize(lookup(entries, mixed.hint("shuffle_hash"), "bucket", "left_semi").select("digest_a").distinct())
 
 
 def _by_document(places: DataFrame, name: str) -> DataFrame:

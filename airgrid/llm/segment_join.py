@@ -21,31 +21,35 @@ from airgrid.sources.scratch import materialize
 _LOAD = ("count(*) AS members", "count(*) * double(count_if(indexed)) AS pairs")
 
 
-def segments(rows: DataFrame, text: str, max_edits: int, parent: str = "0") -> DataFrame:
-    """A row for each substring with which ``text`` probes the index: its ``bucket``, ``start`` and ``width``.
+def with_probes(rows: DataFrame, text: str, max_edits: int, parent: str = "0") -> DataFrame:
+    """Add the ``chars`` of ``text`` and its ``probes`` of the index, each with ``bucket``, ``start`` and ``width``.
 
     Those that are ``indexed`` are the text's own segments. The index is by length: a segment's width is its share of
     the length, rounded down to four significant bits, and a text probes its own width and that of texts up to
     ``max_edits`` shorter. The first segments are placed from the start and the others from the end. Some intact one
     has no more edits than segments on its outer side, which bounds the shifts that have to be tried.
     """
-    probes = []
-    for number in range(max_edits + 1):
-        outside = min(number, max_edits - number)
-        place = f"{number} * width" if 2 * number <= max_edits else f"chars - {outside + 1} * width"
-        probes += [f"{number}, {place} + {shift}, {shift == 0}" for shift in range(-outside, outside + 1)]
+
+    def probes(width: str) -> Iterator[str]:
+        for number in range(max_edits + 1):
+            outside = min(number, max_edits - number)
+            place = f"{number} * {width}" if 2 * number <= max_edits else f"chars - {outside + 1} * {width}"
+            for shift in range(-outside, outside + 1):
+                # Spark walks a string to find a character. In plain ASCII the bytes, which hash alike, are quicker.
+                cut = f"{place} + {shift + 1}, {width}"
+                segment = f"if(chars = length(bytes), substr(bytes, {cut}), binary(substr({text}, {cut})))"
+                yield (
+                    f"struct(xxhash64({parent}, {width}, {number}, {segment}) AS bucket, {place} + {shift} AS start,"
+                    f" {width} AS width, {width == 'own' and shift == 0} AS indexed)"
+                )
+
     own, shorter = (_width(f"greatest(chars - {fewer}, 0) DIV {max_edits + 1}") for fewer in (0, max_edits))
+    own_probes, shorter_probes = (f"array({', '.join(probes(width))})" for width in ("own", "shorter"))
+    all_probes = f"concat({own_probes}, if(shorter < own, {shorter_probes}, array()))"
     return (
-        rows.selectExpr("*", f"length({text}) AS chars")
-        .selectExpr("*", f"posexplode(array_distinct(array({own}, {shorter}))) AS (is_shorter, width)")
-        .selectExpr("*", f"stack({len(probes)}, {', '.join(probes)}) AS (number, start, in_place)")
-        .selectExpr(
-            *rows.columns,
-            f"xxhash64({parent}, width, number, substr({text}, start + 1, width)) AS bucket",
-            "start",
-            "width",
-            "in_place AND is_shorter = 0 AS indexed",
-        )
+        rows.selectExpr("*", f"length({text}) AS chars", f"binary({text}) AS bytes")
+        .selectExpr("*", f"{own} AS own", f"{shorter} AS shorter")
+        .selectExpr(*rows.columns, "chars", f"{all_probes} AS probes")
     )
 
 
@@ -85,7 +89,7 @@ def _settled_buckets(strings: DataFrame, max_edits: int, crowd: int) -> Iterator
     """
     level, parents = strings.selectExpr("*", "line AS rest", "0L AS parent"), None
     while True:
-        entries = segments(level, "rest", max_edits, "parent")
+        entries = with_probes(level, "rest", max_edits, "parent").selectExpr(*level.columns, "inline(probes)")
         loads = materialize(entries.groupBy("parent", "bucket").agg(*exprs(*_LOAD)).where("pairs > 1"))
         if parents is not None:
             stuck = materialize(
