@@ -103,6 +103,12 @@ class Ragged(NamedTuple):
         places = self.windows(width)
         return places.holding(hashes[places.values])
 
+    def covered(self, width: int, is_chosen: np.ndarray) -> Ragged:
+        """Whether each value lies in one of the chosen :meth:`windows`."""
+        is_covered = np.zeros(len(self.values), bool)
+        is_covered[self.windows(width).values[is_chosen, None] + np.arange(width)] = True
+        return self.holding(is_covered)
+
     def codes(self) -> np.ndarray:
         """:func:`numbered` for lists of hashes, where equal hashes in different lists count as different."""
         return numbered(self.values ^ np.repeat(scrambled(np.arange(len(self.sizes))), self.sizes))

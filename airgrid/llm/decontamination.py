@@ -24,7 +24,13 @@ from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, named, store
 from airgrid.operators.ordered import running, sum_before
 from airgrid.sources.scratch import materialize
 
-_EVIDENCE = {"score": "double", "passage_start": "long", "question_overlap": "double", "answer_overlap": "double"}
+_EVIDENCE = {
+    "score": "double",
+    "passage_start": "long",
+    "question_overlap": "double",
+    "answer_overlap": "double",
+    "is_quoted": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,9 @@ class LeakSearch:
     retrieves the entries against which it has ``min_score`` of the entry's own BM25 score.
 
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words`` words which the
-    document has too. A leak needs ``min_overlap`` of both, or ``min_question_alone`` of the question. An item with
-    fewer words than a run cannot be told from chance, and never leaks.
+    document has too. A leak needs ``min_overlap`` of both, or ``min_question_alone`` of the question, or that the
+    item ``is_quoted`` for ``quote_words`` words on end. An item with fewer words than a run cannot be told from
+    chance, and never leaks.
 
     One index holds about ``shard_bytes`` of items, which bounds what is collected and sent to the tasks. A larger
     benchmark is searched in several shards, each with its own term statistics and its own pass over the documents.
@@ -45,10 +52,11 @@ class LeakSearch:
 
     passage_words: int = 128
     term_words: int = 2
-    min_score: float = 0.3
+    min_score: float = 0.15
     run_words: int = 3
     min_overlap: float = 0.5
     min_question_alone: float = 0.7
+    quote_words: int = 13
     shard_bytes: int = 8 << 20
 
 
@@ -69,7 +77,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
     Every row is judged by its own text, also where ids are null or repeat; a null or empty text is clean. Of equally
     clear leaks, that with the highest ``item_id`` is shown.
     """
-    clearest = "max(struct(question_overlap, answer_overlap, score, item_id, passage_start)) AS leak"
+    clearest = "max(struct(question_overlap, answer_overlap, score, item_id, passage_start, is_quoted)) AS leak"
     leaks = find_leaks(docs, items, search).groupBy(*DOCUMENT).agg(*exprs("count(*) AS n_items", clearest))
     flagged = attach(docs, leaks.selectExpr(*DOCUMENT, "true AS contaminated", "n_items", "leak.*"), DOCUMENT)
     return flagged.withColumns({"contaminated": F.expr("n_items IS NOT NULL"), "n_items": F.zeroifnull("n_items")})
@@ -84,16 +92,16 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per document and leaked item, from ``items`` with ``item_id``, ``question`` and ``answer``.
 
-    It has the ``score`` of the best passage, that passage's first word as ``passage_start``, ``question_overlap``
-    and ``answer_overlap``. A null or wordless question or answer has a null overlap, and the other part decides
-    alone. Repeated documents and repeated items count once.
+    It has the ``score`` of the best passage, that passage's first word as ``passage_start``, ``question_overlap``,
+    ``answer_overlap`` and ``is_quoted``. A null or wordless question or answer has a null overlap, and the other part
+    decides alone. Repeated documents and repeated items count once.
     """
     texts = docs.selectExpr(*named(DOCUMENT), f"{TEXT} AS text")
     columns = {"doc_id": "long", "text_hash": "long", "item_id": dict(items.dtypes)["item_id"]} | _EVIDENCE
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
     is_leak = (
         f"least(question_overlap, answer_overlap) >= {search.min_overlap}"
-        f" OR question_overlap >= {search.min_question_alone}"
+        f" OR question_overlap >= {search.min_question_alone} OR is_quoted"
     )
     leaks = (
         materialize(texts.mapInArrow(partial(_search_batches, shard=shard), schema).where(is_leak))
@@ -150,19 +158,21 @@ class _Shard:
         best = order[np.unique((rows << 32 | items)[order], return_index=True)[1]]
         return rows[best], items[best], scores[best], (passages - terms.offsets[rows])[best]
 
-    def overlaps(self, words: Ragged, rows: np.ndarray, items: np.ndarray) -> Iterator[pa.Array]:
-        """The overlap of the question, then of the answer, for each pair of a text and an item."""
-        width, texts, item_words = self.search.run_words, np.unique(rows), self.words.take(items)
-        offered, sought = words.take(texts).grams(width), item_words.grams(width)
-        is_found = np.isin(
-            sought.values ^ scrambled(rows)[sought.owners], offered.values ^ scrambled(texts)[offered.owners]
-        )
-        is_covered = np.zeros(len(item_words.values), bool)
-        is_covered[item_words.windows(width).values[is_found, None] + np.arange(width)] = True
+    def verify(self, words: Ragged, rows: np.ndarray, items: np.ndarray) -> Iterator[pa.Array]:
+        """For each pair of a text and an item: the overlap of the question, that of the answer, and if it is quoted."""
+        texts, item_words = np.unique(rows), self.words.take(items)
+
+        def covered_by_runs(width: int) -> Ragged:
+            offered, sought = words.take(texts).grams(width), item_words.grams(width)
+            keys = np.sort(offered.values ^ scrambled(texts)[offered.owners])
+            wanted = sought.values ^ scrambled(rows)[sought.owners]
+            return item_words.covered(width, np.searchsorted(keys, wanted) < np.searchsorted(keys, wanted, "right"))
+
+        in_runs = covered_by_runs(self.search.run_words)
         in_question = Ragged.ranges(0, item_words.sizes).values < self.question_words[items][item_words.owners]
-        for in_part in (in_question, ~in_question):
-            part = item_words.holding(is_covered).where(in_part)
+        for part in (in_runs.where(in_question), in_runs.where(~in_question)):
             yield pa.array(part.sums() / np.maximum(part.sizes, 1), mask=part.sizes == 0)
+        yield pa.array(covered_by_runs(self.search.quote_words).sums() > 0)
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], shard: _Shard) -> Iterator[pa.RecordBatch]:
@@ -171,5 +181,5 @@ def _search_batches(batches: Iterator[pa.RecordBatch], shard: _Shard) -> Iterato
             words = _words(block.texts)
             rows, items, *best = shard.retrieve(words)
             documents = batch[span].select(list(DOCUMENT)).take(rows).columns
-            columns = [*documents, shard.item_ids.take(items), *best, *shard.overlaps(words, rows, items)]
+            columns = [*documents, shard.item_ids.take(items), *best, *shard.verify(words, rows, items)]
             yield pa.record_batch(columns, names=[*DOCUMENT, "item_id", *_EVIDENCE])

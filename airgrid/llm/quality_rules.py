@@ -74,10 +74,7 @@ def n_repeat_words(block: TextBlock) -> np.ndarray:
     """Words in three-word phrases that occur twice or more, the first time included."""
     words = block.words()
     phrases = words.grams(_PHRASE_WORDS).codes()
-    starts = words.windows(_PHRASE_WORDS).values[np.bincount(phrases)[phrases] > 1]
-    is_repeated = np.zeros(len(words.values), bool)
-    is_repeated[starts[:, None] + np.arange(_PHRASE_WORDS)] = True
-    return words.holding(is_repeated).sums()
+    return words.covered(_PHRASE_WORDS, np.bincount(phrases)[phrases] > 1).sums()
 
 
 class Rule(NamedTuple):

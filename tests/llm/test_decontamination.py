@@ -61,6 +61,7 @@ def test_planted_leaks_are_found_and_lookalikes_are_not(spark, shard_bytes):
         2: f"{prose(2, 100)} {reworded} {prose(3, 100)}",
         3: f"{items[3][1]} {prose(4, 900)} {items[3][2]}",
         4: f"{prose(5, 100)} {items[4][1]}",
+        5: f"{prose(9, 100)} {' '.join(whole[5].split()[5:18])}",
         6: f"{prose(6, 77)} {whole[6]}",
         7: f"请问{items[7][1]}{items[7][2]}没错",
         10: f"{prose(7, 100)} {items[5][2]}",
@@ -69,7 +70,7 @@ def test_planted_leaks_are_found_and_lookalikes_are_not(spark, shard_bytes):
     }
     search = LeakSearch(shard_bytes=shard_bytes)
     leaks = find_leaks(documents(spark, texts.items()), table(spark, ITEM_SCHEMA, items), search)
-    expected = [(number, number, number != 4) for number in (0, 1, 2, 3, 4, 6, 7)]
+    expected = [(number, number, number not in (4, 5)) for number in range(8)]
     assert values(leaks, "doc_id", "item_id", "answer_overlap > 0.5") == expected
 
 
