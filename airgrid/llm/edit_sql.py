@@ -5,6 +5,9 @@ from __future__ import annotations
 # The characters whose counts make up a tally: the blank, digits, and the commonest letters of Latin script.
 _TALLIED = " 0123456789etaoinsrhldcumfpgwybv"
 
+# The two-bit Gray codes of 3, 2, 1 and 0.
+_GRAY_CODES = 0b10_11_01_00
+
 # The widest band that fits a signed 64-bit word, with room for a carry.
 MOST_EDITS = 30
 
@@ -12,7 +15,7 @@ MOST_EDITS = 30
 def tally(text: str) -> str:
     """Some characters' counts modulo 4, in Gray code, so that adding or removing a character flips at most one bit."""
     counts = (f"octet_length({text}) - octet_length(replace({text}, '{character}'))" for character in _TALLIED)
-    gray = (f"shiftright(180L, 2 * (({count}) % 4)) & 3" for count in counts)
+    gray = (f"shiftright({_GRAY_CODES}L, 2 * (({count}) % 4)) & 3" for count in counts)
     return " | ".join(f"shiftleft({code}, {2 * place})" for place, code in enumerate(gray))
 
 

@@ -11,20 +11,17 @@ last. Whatever a lost or repeated task leaves behind is therefore never read.
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.functions.sql import exprs, literal
@@ -32,6 +29,7 @@ from airgrid.llm.frames import attach, named
 from airgrid.llm.seekable import SeekableFile, seek_table
 from airgrid.operators.joins import lookup
 from airgrid.sources import folders
+from airgrid.sources.documents import open_location
 from airgrid.sources.scratch import materialize, scratch_scope
 
 INDEX_SCHEMA = "record_id string, bundle string, frame long, offset long, length long"
@@ -173,11 +171,6 @@ def _payload(record: str, head: str) -> str:
     return f"substr({record}, octet_length({head}) + 5, length({record}) - octet_length({head}) - 8)"
 
 
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
-
-
 def _frames(batches: Iterator[pa.RecordBatch], frame_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch["record"])) // frame_bytes, prepend=-1))
@@ -188,7 +181,7 @@ def _write_bundles(
     batches: Iterator[pa.RecordBatch], location: str, frame_bytes: int, bundle_frames: int
 ) -> Iterator[pa.RecordBatch]:
     """Write the records as bundles, and yield their rows of the index."""
-    files, folder = _open_folder(location)
+    files, folder = open_location(location)
     compressor, frames = zstandard.ZstdCompressor(write_checksum=True), _frames(batches, frame_bytes)
     for first in frames:
         draft, content_hash, sizes, places = f"{folder}/_{uuid.uuid4().hex}", hashlib.sha1(), [], []
@@ -211,7 +204,7 @@ def _write_bundles(
 
 
 def _read_frames(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(location)
+    files, folder = open_location(location)
     wanted = (frame for batch in batches for frame in batch.to_pylist())
     for name, frames in groupby(wanted, itemgetter("bundle")):
         with files.open_input_file(f"{folder}/{name}") as file:
