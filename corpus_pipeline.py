@@ -45,9 +45,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per copy that the mix takes: the document, its ``size`` in words and the number of the ``copy``."""
-    mixed = repeat_copies(weighted_mix(docs))
-    return mixed.drop("source_size", "target", "tilt", "cutoff", "rate", "copies")
+    """One row per copy that the mix takes: the document, the mix's columns and the number of the ``copy``."""
+    return repeat_copies(weighted_mix(docs))
 
 
 STAGES = [
