@@ -42,6 +42,7 @@ def create_note(spark: SparkSession, path: str, text: str, work: str) -> bool:
     file_system, location = _locate(spark, f"{draft}/note")
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
+    create(spark, path.rpartition("/")[0])
     rename(spark, draft, path)
     return read_note(spark, path) == text
 
