@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ DOCUMENT = {"doc_id": "CAST(doc_id AS BIGINT)", "text_hash": "xxhash64(text)"}
 # The ``hot`` condition under which ``running`` cuts every group into blocks, whatever its size.
 EVERY_GROUP = "true"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
@@ -60,12 +63,12 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str
 
 
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Write the function's result to the shared folder, then remove the tables that it made on the way."""
+    """Write the function's result to the shared folder, and keep nothing that it made on the way."""
 
     @wraps(compute)
     def compute_and_store(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
-        with scratch_scope(spark):
+        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
             result = compute(rows, *arguments, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
@@ -73,6 +76,17 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return compute_and_store
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Each step ends in a table, so Spark may drop its shuffle files without waiting for a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _spare_name(rows: DataFrame) -> str:
     """A name with which no column of ``rows`` begins."""
     names = (f"_spare{number}" for number in count())
