@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from airgrid.functions.sql import exprs
-from airgrid.llm.arrays import Ragged, TextBlock, map_characters
-from airgrid.llm.frames import DOCUMENT, TEXT, attach, measure_texts, named, stored
+from airgrid.llm.arrays import Ragged, TextBlock, map_characters, text_blocks
+from airgrid.llm.frames import DOCUMENT, TEXT, attach, named, stored
 from airgrid.operators.joins import lookup
 from airgrid.sources.scratch import materialize
 
@@ -52,15 +52,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 500_000
 
 @stored
 def _counts_per_document(docs: DataFrame, definition: str, max_common: int) -> DataFrame:
-    measure = partial(_frequencies, special=_special_pattern(json.loads(definition)))
-    listed = measure_texts(
-        docs.selectExpr(*named(DOCUMENT), "text"), measure, "entries array<struct<pre_token: string, frequency: int>>"
+    special, texts = _special_pattern(json.loads(definition)), docs.selectExpr(*named(DOCUMENT), f"{TEXT} AS text")
+    frequencies = texts.mapInArrow(
+        partial(_frequencies, special=special), "doc_id long, text_hash long, pre_token string, frequency long"
     )
-    frequencies = listed.selectExpr(*DOCUMENT, "posexplode_outer(entries) AS (place, entry)").selectExpr(
-        *DOCUMENT, "coalesce(place, 0) = 0 AS opens_row", "entry.*"
-    )
-
-    distinct = frequencies.where("pre_token IS NOT NULL").groupBy("pre_token").count()
+    tallies = texts.select("text").mapInArrow(partial(_occurrences, special=special), "pre_token string, count long")
+    distinct = tallies.groupBy("pre_token").agg(*exprs("sum(count) AS count"))
     vocabulary = materialize(
         distinct.selectExpr(
             "pre_token", f"if(octet_length(pre_token) <= {_COMMON_BYTES}, int(8 * log2(count)), -1) AS commonness"
@@ -72,7 +69,7 @@ def _counts_per_document(docs: DataFrame, definition: str, max_common: int) -> D
     folded = (
         frequencies.join(F.broadcast(vocabulary.where(is_common).drop("commonness")), "pre_token", "left")
         .groupBy(*DOCUMENT, *exprs("if(pieces IS NULL, pre_token, NULL) AS rare"))
-        .agg(*exprs("sum(frequency * coalesce(pieces, 1)) AS amount", "count_if(opens_row) AS repeats"))
+        .agg(*exprs("sum(frequency * coalesce(pieces, 1)) AS amount", "count_if(frequency IS NULL) AS repeats"))
         .selectExpr("*", "if(rare IS NULL, hash(doc_id, text_hash), 0) AS salt")
     )
     rare = vocabulary.where(f"NOT {is_common}").selectExpr("pre_token AS rare", "0 AS salt", "pieces")
@@ -115,14 +112,25 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterato
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
-def _frequencies(block: TextBlock, special: str) -> list[pa.Array]:
-    tokens = pre_tokens(block, special)
-    encoded = tokens.values.dictionary_encode()
-    keys, frequencies = np.unique(tokens.owners << 32 | encoded.indices.to_numpy(), return_counts=True)
-    entries = pa.StructArray.from_arrays(
-        [encoded.dictionary.take(keys & 0xFFFFFFFF), frequencies.astype(np.int32)], ["pre_token", "frequency"]
-    )
-    return [Ragged.of_sizes(entries, np.bincount(keys >> 32, minlength=len(block))).to_arrow()]
+def _occurrences(batches: Iterator[pa.RecordBatch], special: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tallies = [pc.value_counts(pre_tokens(block, special).values) for _, block in text_blocks(batch["text"])]
+        merged = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", use_threads=False)
+        yield from merged.aggregate([("counts", "sum")]).rename_columns(["pre_token", "count"]).to_batches()
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch], special: str) -> Iterator[pa.RecordBatch]:
+    """A row for each document and pre-token in it, and one without a pre-token for the document itself."""
+    for batch in batches:
+        documents, names = batch.select(list(DOCUMENT)), [*DOCUMENT, "pre_token", "frequency"]
+        nothing = (pa.nulls(len(batch), data_type) for data_type in (pa.string(), pa.int64()))
+        yield pa.record_batch([*documents.columns, *nothing], names=names)
+        for span, block in text_blocks(batch["text"]):
+            tokens = pre_tokens(block, special)
+            encoded = tokens.values.dictionary_encode()
+            keys, counts = np.unique(tokens.owners << 32 | encoded.indices.to_numpy(), return_counts=True)
+            owners = documents[span].take(keys >> 32).columns
+            yield pa.record_batch([*owners, encoded.dictionary.take(keys & 0xFFFFFFFF), counts], names=names)
 
 
 def pre_tokens(block: TextBlock, special: str = "") -> Ragged:
