@@ -27,6 +27,7 @@ DOCUMENT = {"doc_id": "CAST(doc_id AS BIGINT)", "text_hash": "xxhash64(text)"}
 # The ``hot`` condition under which ``running`` cuts every group into blocks, whatever its size.
 EVERY_GROUP = "true"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +35,16 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that from now on hands Python 4 MB at a time, unless it has a limit of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap, and Spark's default batch of texts is 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return rows
+
+
 def measure_texts(
     docs: DataFrame, measure: Callable[[TextBlock], Sequence[np.ndarray | pa.Array]], columns: str
 ) -> DataFrame:
@@ -47,7 +58,7 @@ def measure_texts(
 
     # The mark only keeps Spark from evaluating the function a second time for a filter on its result.
     result, spare = F.arrow_udf(measure_batch, schema).asNondeterministic()(F.expr(TEXT)), _spare_name(docs)
-    return _unpacked(docs.withColumn(spare, result), spare, schema.names)
+    return _unpacked(in_small_batches(docs).withColumn(spare, result), spare, schema.names)
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str = "left") -> DataFrame:
@@ -69,7 +80,7 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def compute_and_store(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
         with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
-            result = compute(rows, *arguments, **options)
+            result = compute(in_small_batches(rows), *arguments, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 

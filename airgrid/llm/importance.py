@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import WITH_PUNCTUATION, Ragged, TextBlock, text_blocks
-from airgrid.llm.frames import DOCUMENT, TEXT, attach, measure_texts, named, stored
+from airgrid.llm.frames import DOCUMENT, TEXT, attach, in_small_batches, measure_texts, named, stored
 from airgrid.llm.sampling import uniform
 from airgrid.operators.ordered import number_rows
 from airgrid.sources.scratch import materialize
@@ -54,7 +54,7 @@ def _draws(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
 
 
 def _bucket_counts(docs: DataFrame, hash_bits: int) -> np.ndarray:
-    per_task = docs.selectExpr(f"{TEXT} AS text").mapInArrow(
+    per_task = in_small_batches(docs).selectExpr(f"{TEXT} AS text").mapInArrow(
         partial(_count_features, hash_bits=hash_bits), "bucket long, count long"
     )
     totals = per_task.groupBy("bucket").agg(*exprs("sum(count) AS count")).toArrow()

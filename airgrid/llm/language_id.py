@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import TextBlock, text_blocks
-from airgrid.llm.frames import TEXT, measure_texts
+from airgrid.llm.frames import TEXT, in_small_batches, measure_texts
 from airgrid.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
 from airgrid.llm.sampling import uniform
 from airgrid.operators.joins import lookup
@@ -51,7 +51,7 @@ def learn_languages(
     task, so while their table of counts has more than ``max_grams`` rows the sample is cut to a quarter; no n-gram of a
     sampled document is ever left out. Repeated rows count again, and equal texts are sampled and held back together.
     """
-    texts = labelled.where("lang IS NOT NULL").selectExpr("lang", f"{TEXT} AS text")
+    texts = in_small_batches(labelled).where("lang IS NOT NULL").selectExpr("lang", f"{TEXT} AS text")
     gram, schema = [f"character_{place}" for place in range(order)], "lang string, held_back boolean, count long"
     with scratch_scope(labelled.sparkSession):
         sizes = materialize(texts.groupBy("lang").count())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import BY_LINE, BY_SPACE, Ragged, TextBlock, map_characters, text_blocks
-from airgrid.llm.frames import TEXT, measure_texts
+from airgrid.llm.frames import TEXT, in_small_batches, measure_texts
 
 # One count for each text of a block. The function's name is the name of its column.
 Measure = Callable[[TextBlock], np.ndarray]
@@ -127,7 +127,7 @@ def plan_cascade(
     Of rules that reject nothing, the cheaper runs first. Measures in ``report`` are taken anyway, and so are free.
     """
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).selectExpr(f"{TEXT} AS text")
-    trials = sample.repartition(sample_rows // _SAMPLE_ROWS_PER_TASK + 1).mapInArrow(
+    trials = in_small_batches(sample).repartition(sample_rows // _SAMPLE_ROWS_PER_TASK + 1).mapInArrow(
         partial(_try_rules, rules=rules, report=report), "rule long, tried long, rejected long, seconds double"
     )
     means = trials.groupBy("rule").agg(*exprs("sum(rejected) / sum(tried)", "sum(seconds) / sum(tried)"))
