@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import ALPHANUMERIC, Ragged, TextBlock, scrambled, text_blocks
 from airgrid.llm.bm25 import Bm25Index
-from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, named, stored
+from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, attach_to_documents, named, stored
 from airgrid.operators.ordered import running, sum_before
 from airgrid.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
     """
     clearest = "max(struct(question_overlap, answer_overlap, score, item_id, passage_start, is_quoted)) AS leak"
     leaks = find_leaks(docs, items, search).groupBy(*DOCUMENT).agg(*exprs("count(*) AS n_items", clearest))
-    flagged = attach(docs, leaks.selectExpr(*DOCUMENT, "true AS contaminated", "n_items", "leak.*"), DOCUMENT)
+    flagged = attach_to_documents(docs, leaks.select(*DOCUMENT, "n_items", "leak.*"))
     return flagged.withColumns({"contaminated": F.expr("n_items IS NOT NULL"), "n_items": F.zeroifnull("n_items")})
 
 

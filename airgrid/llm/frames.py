@@ -73,6 +73,17 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str
     return _unpacked(joined.drop(f"{spare}_key"), spare, added)
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def attach_to_documents(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`attach` by ``DOCUMENT``. Unique ids suffice, so that the texts are read again only if they are wanted."""
+    if ids_repeat(docs):
+        return attach(docs, results, DOCUMENT)
+    return attach(docs, results.drop("text_hash"), {"doc_id": DOCUMENT["doc_id"]})
+
+
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Write the function's result to the shared folder, and keep nothing that it made on the way."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import WITH_PUNCTUATION, Ragged, TextBlock, text_blocks
-from airgrid.llm.frames import DOCUMENT, TEXT, attach, in_small_batches, measure_texts, named, stored
+from airgrid.llm.frames import DOCUMENT, TEXT, attach_to_documents, in_small_batches, measure_texts, named, stored
 from airgrid.llm.sampling import uniform
 from airgrid.operators.ordered import number_rows
 from airgrid.sources.scratch import materialize
@@ -42,7 +42,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, count: int, seed: int = 0)
     A null text, or one without words, has no weight and is drawn last. Rows that agree in id and text are one
     document, drawn once for all of them; a null id is an id like any other. Ties go to the lower id. Reruns agree.
     """
-    return attach(docs, _draws(docs, log_ratios, seed).selectExpr("*", f"draw <= {count} AS kept"), DOCUMENT)
+    return attach_to_documents(docs, _draws(docs, log_ratios, seed).selectExpr("*", f"draw <= {count} AS kept"))
 
 
 @stored

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import Ragged, TextBlock, scrambled, text_blocks
-from airgrid.llm.frames import DOCUMENT, TEXT, attach, measure_texts, named, stored
+from airgrid.llm.frames import DOCUMENT, TEXT, attach, attach_to_documents, ids_repeat, measure_texts, named, stored
 from airgrid.llm.linking import link_in_tiles, smallest_reachable
 from airgrid.llm.sketches import Similarity
 from airgrid.operators.joins import lookup, with_group_totals
@@ -44,19 +44,17 @@ def group_near_duplicates(
     A text that is null or has no word is linked with nothing, and so is a row with a null id; both are kept. Rows that
     share an id are one node, which has the links of all their texts.
     """
-    grouped = attach(docs, _components(docs, similarity, limits), DOCUMENT)
+    grouped = attach_to_documents(docs, _components(docs, similarity, limits))
     return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), limits: TaskLimits = TaskLimits()
 ) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps, unchanged. Of rows that are equal throughout, one stays."""
+    """The rows that :func:`group_near_duplicates` keeps, unchanged. Of rows equal in id and text, one stays."""
     copies = _components(docs, similarity, limits).where("doc_id <> component_id").select(*DOCUMENT)
     kept = attach(docs, copies, DOCUMENT, "left_anti")
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    once, again = (attach(kept, repeated, {"doc_id": "doc_id"}, how) for how in ("left_anti", "left_semi"))
-    return kept if repeated.isEmpty() else once.union(again.distinct())
+    return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat(docs) else kept
 
 
 @stored
