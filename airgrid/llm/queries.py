@@ -18,7 +18,7 @@ from airgrid.llm.near_duplicates import group_near_duplicates
 from airgrid.llm.token_counts import count_tokens
 from airgrid.llm.warc import read_archive, sha1_base32, write_archive
 from airgrid.operators.ordered import number_rows
-from airgrid.sources.scratch import new_folder
+from airgrid.sources.scratch import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -73,15 +73,16 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_mix(docs: DataFrame) -> DataFrame:
-    """Mix by words, with the sources weighing 3, 1, 2, 3, ... in order of name, null last."""
+    """Mix documents that have a ``size``, with the sources weighing 3, 1, 2, 3, ... in order of name, null last."""
     ranked = number_rows(docs.select("source").distinct(), ["source IS NULL", "source"], "rank", first=0)
     weights = ranked.selectExpr("source", f"array{SOURCE_WEIGHTS}[rank % {len(SOURCE_WEIGHTS)}] AS weight")
-    return mix_sources(with_word_sizes(docs), weights, MIX_SHARE, MAX_COPIES)
+    return mix_sources(docs, weights, MIX_SHARE, MAX_COPIES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
-    mixed = weighted_mix(read_table(spark, data_dir, "documents"))
+    sized = with_word_sizes(read_table(spark, data_dir, "documents"))
+    mixed = weighted_mix(materialize(sized.select("doc_id", "source", "size")))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 

@@ -64,7 +64,8 @@ def test_sources_weigh_three_one_two_by_code_point_with_null_last(spark):
     weights = {"B": 3, "a10": 1, "a2": 2, "é": 3, None: 1}
     rows = [(number, prose(number, 10), None, source) for number, source in enumerate([*weights] * 3 + ["B"] * 9)]
     targets = reshared({source: 120 if source == "B" else 30 for source in weights}, weights, 1.5, 2)
-    assert dict(values(weighted_mix(documents(spark, rows)), "source", "target")) == pytest.approx(targets)
+    mixed = weighted_mix(with_word_sizes(documents(spark, rows)))
+    assert dict(values(mixed, "source", "target")) == pytest.approx(targets)
 
 
 def test_odd_rows_and_sources(spark):
@@ -76,4 +77,4 @@ def test_odd_rows_and_sources(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert weighted_mix(documents(spark, [])).collect() == []
+    assert weighted_mix(with_word_sizes(documents(spark, []))).collect() == []
