@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.llm.decontamination import drop_contaminated, split_items
 from airgrid.llm.language_id import identify_languages, learn_languages
 from airgrid.llm.line_dedup import remove_repeated_lines
-from airgrid.llm.mixing import repeat_copies
+from airgrid.llm.mixing import repeat_copies, with_word_sizes
 from airgrid.llm.near_duplicates import drop_near_duplicates
 from airgrid.llm.queries import read_table, weighted_mix
 from airgrid.sources.scratch import materialize
@@ -46,7 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy that the mix takes: the document, the mix's columns and the number of the ``copy``."""
-    return repeat_copies(weighted_mix(docs))
+    return repeat_copies(weighted_mix(with_word_sizes(docs)))
 
 
 STAGES = [
