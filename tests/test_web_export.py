@@ -6,7 +6,8 @@ import csv
 from pathlib import Path
 
 from airgrid.plans.web_export import WEB_PROGRAMS, WEB_SCHEDULE, publish_web, publish_web_csv, read_web_csv
-from tests.rows import GENRE_ROWS, airing, at, bag, program, service, values
+from airgrid.queries.web import refresh_web_site
+from tests.rows import GENRE_ROWS, airing, at, bag, feed_row, program, service, values
 
 SUMMARY = ' "Quoted", with\r\na break \\ '
 TABLES = {
@@ -81,3 +82,20 @@ def test_a_run_for_one_site_leaves_the_others_as_they_are(make_guide):
     assert [bag(guide.read(table)) for table in tables] == others
     publish_web(guide, days=7, site=1)
     assert [bag(guide.read(table)) for table in tables] == whole
+
+
+def test_after_an_import_only_the_refreshed_site_shows_the_changes(ask):
+    sites = [{"site_id": site, "channel_id": 1, "channel_code": "W", "web_enabled": "Y"} for site in (1, 2)]
+    tables = {
+        "epg_record": [feed_row("moved", at("21:00"), title_vi="Mới"), feed_row("gone", change_type="D")],
+        "epg_export": [airing("moved"), airing("gone")],
+        "programs": [program(1)],
+        "channel_service": [service(1)],
+        "web_channel_mapping": sites,
+        "web_document": [{"page_id": site, "site_id": site, "epg_id": "W"} for site in (1, 2)],
+    }
+    assert ask(refresh_web_site, "site_id", "broadcast_id", "showing_time", "name", **tables) == [
+        (1, "moved", at("21:00"), "Mới"),
+        (2, "gone", at("20:00"), "Programme 1"),
+        (2, "moved", at("20:00"), "Programme 1"),
+    ]
