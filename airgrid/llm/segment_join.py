@@ -8,7 +8,6 @@ and are verified there by a banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +59,17 @@ def with_earlier_neighbour(strings: DataFrame, max_edits: int, crowd: int = 1000
     Buckets of more than ``crowd`` strings are partitioned again, or else spread over tasks; the result is the same.
     """
     keyed = materialize(strings.selectExpr("place", "line", "length(line) AS size", f"{tally('line')} AS tally"))
-    entries = reduce(DataFrame.union, _settled_buckets(keyed, max_edits, crowd))
-    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = keyed.select("place").limit(0)
+    for entries in _settled_buckets(keyed, max_edits, crowd):
+        unmatched = entries.join(found, "place", "left_anti")
+        found = found.union(materialize(_matched(unmatched, entries, max_edits, crowd)))
+    return found
+
+
+def _matched(seeking: DataFrame, entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = f"least(ceil(members / {crowd}), {tasks})"
-    later = entries.selectExpr("*", f"pmod(xxhash64(place), {parts}) AS part").alias("later")
+    later = seeking.selectExpr("*", f"pmod(xxhash64(place), {parts}) AS part").alias("later")
     earlier = entries.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").alias("earlier")
     is_candidate = (
         "later.bucket = earlier.bucket AND later.part = earlier.part"
