@@ -94,12 +94,13 @@ def _special_pattern(definition: dict) -> str:
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         definition["normalizer"]
+        or definition["model"]["type"] != "BPE"
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
-        raise ValueError("need a byte-level tokenizer with the standard split, no normalizer and plain added tokens")
+        raise ValueError("need byte-level BPE with the standard split, no normalizer and plain added tokens")
     return "|".join(map(re.escape, sorted((token["content"] for token in added), key=len, reverse=True)))
 
 
@@ -107,6 +108,8 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterato
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # No pre-token comes twice, and the model's cache would outlive the task in a worker that Spark reuses.
+    tokenizer.model._resize_cache(0)
     for batch in batches:
         pieces = [len(tokenizer.encode(text, add_special_tokens=False)) for text in batch["pre_token"].to_pylist()]
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
