@@ -7,7 +7,7 @@ import re
 import pytest
 
 from airgrid.queries import boxes, catalogue, feed, importing, operations, partners, schedule, web
-from tests.rows import planned
+from tests.rows import planned, session_settings
 
 READ_ONLY = [
     feed.feed_route,
@@ -50,3 +50,9 @@ def test_a_timeline_report_reads_four_columns_of_live_rows(spark, awkward_snapsh
     plan = planned(schedule.channel_day_coverage(spark, awkward_snapshot))
     assert "EqualTo(change_type_ex,C)" in plan
     assert [len(schema.split(",")) for schema in re.findall("ReadSchema: struct<(.*)>", plan)] == [4]
+
+
+def test_the_code_generated_for_routing_is_small_enough_for_the_jvm_to_compile(spark, awkward_snapshot):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        generated = planned(feed.feed_route(spark, awkward_snapshot), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
