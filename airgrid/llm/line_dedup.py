@@ -52,25 +52,40 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, crowd: int) -> Da
             f"if(chars >= {min_chars}, probes.bucket, NULL) AS buckets",
         )
     )
-    firsts = digests.groupBy(*_DIGEST).agg(*exprs("min(place) AS first", "count(*) AS uses")).where("uses > 1")
-    copies = materialize(lookup(digests, firsts, list(_DIGEST), "inner").where("first < place").select("place"))
-
-    wanted = lookup(digests, _suspects(digests), "digest_a", "left_semi").select("place").subtract(copies)
-    fetched = lookup(texts, _by_document(wanted, "numbers"), list(DOCUMENT), "inner", nulls_match=True)
-    picked = "struct(struct(doc_id, text_hash, number AS line_number) AS place, lines[number] AS line)"
-    strings = fetched.withColumn("lines", F.expr(_LINES)).selectExpr(f"inline(transform(numbers, number -> {picked}))")
-    return _by_document(copies.union(with_earlier_neighbour(strings, max_edits, crowd)), "removed_lines")
+    in_doubt = materialize(_join_by_hash(digests.drop("buckets"), _doubtful_digests(digests), "digest_a", "inner"))
+    firsts = materialize(in_doubt.groupBy(*_DIGEST, "is_suspect").agg(*exprs("min(place) AS place")).drop(*_DIGEST))
+    near_copies = with_earlier_neighbour(_lines_at(texts, firsts.where("is_suspect")), max_edits, crowd)
 
+    # A line in doubt goes unless it is the first of its copies and has no earlier neighbour.
+    staying = firsts.join(near_copies, "place", "left_anti")
+    marks = in_doubt.selectExpr("place.*", "false AS stays").union(staying.selectExpr("place.*", "true"))
+    removed = "array_except(collect_set(line_number), collect_set(line_number) FILTER (WHERE stays))"
+    removals = marks.groupBy(*DOCUMENT).agg(*exprs(f"sort_array({removed}) AS removed_lines"))
+    return removals.where("size(removed_lines) > 0")
 
-def _suspects(digests: DataFrame) -> DataFrame:
-    """The lines that meet a different one in some bucket, found from hashes alone.
 
-    The mixed buckets are distinct hashes, evenly spread and far fewer than the entries, which are therefore not sorted.
-    """
+def _doubtful_digests(digests: DataFrame) -> DataFrame:
+    """The lines that occur twice or meet a different one in some bucket (``is_suspect``), found from hashes alone."""
     entries = digests.selectExpr("digest_a", "explode(buckets) AS bucket")
     mixed = entries.groupBy("bucket").agg(*exprs("min(digest_a) < max(digest_a) AS is_mixed")).where("is_mixed")
-    return materialize(lookup(entries, mixed.hint("shuffle_hash"), "bucket", "left_semi").select("digest_a").distinct())
+    suspects = _join_by_hash(entries, mixed, "bucket", "left_semi").selectExpr("digest_a", "true AS is_suspect")
+    repeated = digests.groupBy("digest_a").count().where("count > 1").selectExpr("digest_a", "false")
+    return materialize(suspects.union(repeated).groupBy("digest_a").agg(*exprs("bool_or(is_suspect) AS is_suspect")))
+
 
+def _join_by_hash(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
+    """:func:`lookup` in a ``table`` of distinct hashes, evenly spread and far fewer than ``rows``, which go unsorted.
 
-def _by_document(places: DataFrame, name: str) -> DataFrame:
-    return places.select("place.*").groupBy(*DOCUMENT).agg(*exprs(f"sort_array(collect_set(line_number)) AS {name}"))
+    The key is the hash's complement: no other step shares it, so a hot one can be split, and it is a plain number.
+    """
+    keyed = table.selectExpr(f"~{on} AS key", f"* EXCEPT ({on})").hint("shuffle_hash")
+    joined = rows.selectExpr(f"~{on} AS key", f"* EXCEPT ({on})").join(keyed, "key", how)
+    return joined.selectExpr(f"~key AS {on}", "* EXCEPT (key)")
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``place`` with its ``line``."""
+    wanted = places.select("place.*").groupBy(*DOCUMENT).agg(*exprs("collect_set(line_number) AS numbers"))
+    fetched = lookup(texts, wanted, list(DOCUMENT), "inner", nulls_match=True).withColumn("lines", F.expr(_LINES))
+    picked = "struct(struct(doc_id, text_hash, number AS line_number) AS place, lines[number] AS line)"
+    return fetched.selectExpr(f"inline(transform(numbers, number -> {picked}))")

@@ -95,7 +95,8 @@ def _settled_buckets(strings: DataFrame, max_edits: int, crowd: int) -> Iterator
     """
     level, parents = strings.selectExpr("*", "line AS rest", "0L AS parent"), None
     while True:
-        entries = with_probes(level, "rest", max_edits, "parent").selectExpr(*level.columns, "inline(probes)")
+        # Every string has probes. For a plain inline, Spark would test that in a filter too large to compile.
+        entries = with_probes(level, "rest", max_edits, "parent").selectExpr(*level.columns, "inline_outer(probes)")
         loads = materialize(entries.groupBy("parent", "bucket").agg(*exprs(*_LOAD)).where("pairs > 1"))
         if parents is not None:
             stuck = materialize(
