@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import ALPHANUMERIC, Ragged, TextBlock, scrambled, text_blocks
 from airgrid.llm.bm25 import Bm25Index
-from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, attach_to_documents, named, stored
+from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, attach_to_documents, measure_texts, named, stored
 from airgrid.operators.ordered import running, sum_before
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize, scratch_scope
 
 _EVIDENCE = {
     "score": "double",
@@ -84,8 +85,18 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows that :func:`flag_contaminated` finds clean, unchanged."""
-    return attach(docs, find_leaks(docs, items, search).select(*DOCUMENT), DOCUMENT, "left_anti")
+    """The rows that :func:`flag_contaminated` finds clean, unchanged.
+
+    If the items fit one shard, this is a filter: the documents are read once and never shuffled. Otherwise the leaks of
+    all shards are gathered first and joined back.
+    """
+    with scratch_scope(docs.sparkSession):
+        shards = list(islice(_shards(items, search), 2))
+    if len(shards) != 1:
+        return attach(docs, find_leaks(docs, items, search).select(*DOCUMENT), DOCUMENT, "left_anti")
+    packed = docs.selectExpr("text", "struct(*) AS document")
+    judged = measure_texts(packed, partial(_count_leaks, shard=shards[0]), "n_items long")
+    return judged.where("n_items = 0").select("document.*")
 
 
 @stored
@@ -99,14 +110,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     texts = docs.selectExpr(*named(DOCUMENT), f"{TEXT} AS text")
     columns = {"doc_id": "long", "text_hash": "long", "item_id": dict(items.dtypes)["item_id"]} | _EVIDENCE
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    is_leak = (
-        f"least(question_overlap, answer_overlap) >= {search.min_overlap}"
-        f" OR question_overlap >= {search.min_question_alone} OR is_quoted"
-    )
-    leaks = (
-        materialize(texts.mapInArrow(partial(_search_batches, shard=shard), schema).where(is_leak))
-        for shard in _shards(items, search)
-    )
+    shards = _shards(items, search)
+    leaks = (materialize(texts.mapInArrow(partial(_search_batches, shard=shard), schema)) for shard in shards)
     return reduce(DataFrame.union, leaks, docs.sparkSession.createDataFrame([], schema).limit(0)).distinct()
 
 
@@ -141,6 +146,16 @@ class _Shard:
         starts = terms.offsets[item] + entries.values * terms.sizes[item] // entries.sizes[item]
         self.index = Bm25Index(Ragged(terms.values, np.append(starts, len(terms.values))))
 
+    def leaks(self, block: TextBlock) -> pa.RecordBatch:
+        """The ``row`` of the block, the ``item_id`` and the evidence of each retrieved item that is verified."""
+        words = _words(block.texts)
+        rows, items, *best = self.retrieve(words)
+        columns = [rows, self.item_ids.take(items), *best, *self.verify(words, rows, items)]
+        found = pa.record_batch(columns, names=["row", "item_id", *_EVIDENCE])
+        question, answer, is_quoted = (column.to_numpy(zero_copy_only=False) for column in columns[-3:])
+        has_both = np.fmin(question, answer) >= self.search.min_overlap
+        return found.filter(has_both | (question >= self.search.min_question_alone) | is_quoted)
+
     def retrieve(self, words: Ragged) -> tuple[np.ndarray, ...]:
         """Each text and item that some passage connects, with the best passage's score and first word."""
         terms, stride = words.grams(self.search.term_words), self.search.passage_words // 2
@@ -178,8 +193,10 @@ class _Shard:
 def _search_batches(batches: Iterator[pa.RecordBatch], shard: _Shard) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span, block in text_blocks(batch["text"]):
-            words = _words(block.texts)
-            rows, items, *best = shard.retrieve(words)
-            documents = batch[span].select(list(DOCUMENT)).take(rows).columns
-            columns = [*documents, shard.item_ids.take(items), *best, *shard.verify(words, rows, items)]
-            yield pa.record_batch(columns, names=[*DOCUMENT, "item_id", *_EVIDENCE])
+            leaks = shard.leaks(block)
+            documents = batch[span].select(list(DOCUMENT)).take(leaks["row"])
+            yield pa.record_batch([*documents.columns, *leaks.columns[1:]], names=[*DOCUMENT, "item_id", *_EVIDENCE])
+
+
+def _count_leaks(block: TextBlock, shard: _Shard) -> list[np.ndarray]:
+    return [np.bincount(shard.leaks(block)["row"].to_numpy(), minlength=len(block))]

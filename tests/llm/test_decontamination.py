@@ -69,9 +69,17 @@ def test_planted_leaks_are_found_and_lookalikes_are_not(spark, shard_bytes):
         12: prose(8, 5000),
     }
     search = LeakSearch(shard_bytes=shard_bytes)
-    leaks = find_leaks(documents(spark, texts.items()), table(spark, ITEM_SCHEMA, items), search)
+    docs, benchmark = documents(spark, texts.items()), table(spark, ITEM_SCHEMA, items)
+    leaks = find_leaks(docs, benchmark, search)
     expected = [(number, number, number not in (4, 5)) for number in range(8)]
     assert values(leaks, "doc_id", "item_id", "answer_overlap > 0.5") == expected
+    assert values(drop_contaminated(docs, benchmark, search), "doc_id") == [10, 11, 12]
+
+
+def test_items_that_fit_one_shard_are_dropped_without_a_join_or_shuffle(spark, capsys):
+    drop_contaminated(documents(spark, [(1, prose(1, 50))]), table(spark, ITEM_SCHEMA, ITEMS)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), "Join" in plan, "Exchange" in plan) == (1, False, False)
 
 
 def test_an_item_scores_fully_wherever_it_lies_among_the_passages(spark):
@@ -99,6 +107,7 @@ def test_empty_tables_and_wordless_items(spark):
     assert flag_contaminated(docs.limit(0), table(spark, ITEM_SCHEMA, ITEMS)).collect() == []
     for items in ([], [(1, "?", None)]):
         assert values(flag_contaminated(docs, table(spark, ITEM_SCHEMA, items)), "contaminated") == [False]
+        assert values(drop_contaminated(docs, table(spark, ITEM_SCHEMA, items)), "doc_id") == [1]
 
 
 def test_items_are_split_after_the_question_mark_or_before_the_last_quarter(spark):
