@@ -26,6 +26,13 @@ QUARANTINE = Table(
     "feed_quarantine",
     f"{STAGING.schema}, faults array<struct<column_name: string, reason: string, value_length: int>>",
 )
+# The versions that the arrivals monitor has counted. Copies share their stamp, and are looked for in its day alone.
+COUNTED_VERSIONS = Table(
+    "feed_counted",
+    "broadcast_id string, file_id string, stamp_hour timestamp_ntz, batch_id bigint, counted_on date",
+    derived=Derived("stamp_day", "date", "date(stamp_hour)"),
+    part="stamp_day",
+)
 VERSION_HISTORY = Table(
     "broadcast_versions",
     """broadcast_id string, version_no int, file_id string, valid_from timestamp_ntz,
