@@ -17,10 +17,12 @@ from airgrid.sources.tables import STAGING, Derived, Table
 
 _VERSION = ["broadcast_id", "file_id"]
 _WITHOUT_STATUS = Table("feed_file", STAGING.schema.replace(" status string,", ""))
-_ORIGIN = "source_file string, source_path string"
+_ORIGIN = "source_file string, source_path string, loaded_on date"
 
-REFUSED_FILES = Table("refused_files", f"{_ORIGIN}, reason string", key=("source_path",))
-UNPARSED = Table("feed_unparsed", f"{_ORIGIN}, unparsed string, {STAGING.schema}", key=("source_path",))
+REFUSED_FILES = Table("refused_files", f"{_ORIGIN}, reason string", key=("source_path",), part="loaded_on")
+UNPARSED = Table(
+    "feed_unparsed", f"{_ORIGIN}, unparsed string, {STAGING.schema}", key=("source_path",), part="loaded_on"
+)
 SCREENED = Table("feed_screened", STAGING.schema, derived=Derived("is_valid", "boolean", IS_VALID), part="is_valid")
 QUARANTINE = Table(
     "feed_quarantine",
@@ -33,6 +35,10 @@ COUNTED_VERSIONS = Table(
     derived=Derived("stamp_day", "date", "date(stamp_hour)"),
     part="stamp_day",
 )
+# The newest version seen of every airing. Those that wait and start beyond the horizon are the held rows.
+LATEST_VERSIONS = Table(
+    "feed_latest", f"{STAGING.schema}, feed string, start_day date", key=STAGING.key, part="start_day"
+)
 VERSION_HISTORY = Table(
     "broadcast_versions",
     """broadcast_id string, version_no int, file_id string, valid_from timestamp_ntz,
@@ -78,8 +84,9 @@ def sound_records(guide: Guide, records: DataFrame, file_format: str, default_st
     records, refused = check_headers(records, file_layout(default_status), file_format)
     if default_status is not None:
         records = records.selectExpr("*", f"{literal(default_status)} AS status")
-    guide.warehouse.merge(REFUSED_FILES, refused)
-    guide.warehouse.merge(UNPARSED, records.where("unparsed IS NOT NULL"))
+    loaded_on = f"{literal(guide.settings.today)} AS loaded_on"
+    guide.warehouse.merge(REFUSED_FILES, refused.selectExpr("*", loaded_on))
+    guide.warehouse.merge(UNPARSED, records.where("unparsed IS NOT NULL").selectExpr("*", loaded_on))
     return records.where("unparsed IS NULL")
 
 
