@@ -9,9 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+from airgrid.functions.text import match_key
 from airgrid.operators.routing import FEEDS
+from airgrid.plans.archive import archive_airings
 from airgrid.plans.catalogue import build_title_index, merge_duplicate_programs
 from airgrid.plans.context import Guide
+from airgrid.plans.corrections import reassign_airings, recall_files, repair_tables
 from airgrid.plans.daily_cycle import run_daily_cycle
 from airgrid.plans.destinations import OUTLETS, serve_destinations
 from airgrid.plans.importing import rebuild_from_feed, run_import
@@ -19,13 +22,14 @@ from airgrid.plans.intake import load_feed_files, record_version_history, screen
 from airgrid.plans.json_export import JsonExport, publish_json
 from airgrid.plans.onboarding import onboard_channels
 from airgrid.plans.retention import apply_retention
+from airgrid.plans.store import gather_small_files, migrate, reindex
 from airgrid.plans.trace_upkeep import expire_trace, record_answers
 from airgrid.plans.web_export import publish_web, publish_web_csv
 from airgrid.plans.xml_export import publish_xml
 from airgrid.session import build_session
 from airgrid.settings import Settings
 from airgrid.sources.flat_files import FORMATS, read_files
-from airgrid.sources.tables import ANSWERS, CHANNEL_REQUESTS, EXPORT, JOB_LOG, STAGING, TRACE
+from airgrid.sources.tables import ANSWERS, CHANNEL_REQUESTS, EXPORT, JOB_LOG, STAGING, TRACE, Table
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from airgrid.streaming import changes, deliveries, feed, runs
 from airgrid.streaming.runner import read_stream
@@ -42,6 +46,7 @@ _STREAMS = {
     "ack-timeouts": (deliveries.watch_ack_timeouts, TRACE),
     "runs": (runs.monitor_runs, JOB_LOG),
 }
+_ACCEPTED_NAMES = Table("accepted_names", "channel_name string, channel_id bigint")
 _EVERY_HELP = "keep running at this interval, such as '1 minute' (default: catch up and end)"
 _FOLDER_HELP = "where the files go (default: a subfolder of the outbound folder)"
 _STATUS_HELP = "the files have no status column; give their rows this one, such as 0 for waiting"
@@ -89,6 +94,25 @@ def _onboard(guide: Guide) -> None:
     onboard_channels(guide, guide.read(CHANNEL_REQUESTS)).outcomes.groupBy("outcome").count().show()
 
 
+def _repair(guide: Guide) -> None:
+    repair_tables(guide).groupBy("problems", "repaired").count().show(truncate=False)
+
+
+def _recall(guide: Guide, file_ids: Sequence[str]) -> None:
+    files = guide.spark.createDataFrame([(file_id,) for file_id in file_ids], "file_id string")
+    recall_files(guide, files).groupBy("outcome").count().show()
+
+
+def _reassign(guide: Guide, names: str) -> None:
+    accepted = read_files(guide.spark, _ACCEPTED_NAMES, names, "csv")
+    keyed = accepted.selectExpr(f"{match_key('channel_name')} AS name_key", "channel_id")
+    reassign_airings(guide, keyed).groupBy("moved").count().show()
+
+
+def _archive(guide: Guide, folder: str, keep_days: int) -> None:
+    archive_airings(guide, Warehouse(guide.spark, folder), keep_days)
+
+
 def _watch(guide: Guide, folder: str, file_format: str, every: str | None, default_status: str | None) -> None:
     feed.import_arriving_files(guide, folder, file_format, every, default_status).awaitTermination()
 
@@ -101,7 +125,7 @@ def _stream(guide: Guide, name: str, folder: str, every: str | None, files_per_b
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airgrid", description="Import, check and publish television schedules.")
     parser.add_argument("--warehouse", required=True, help="folder in which the jobs keep their tables")
-    parser.add_argument("--seed", help="folder of <table>.parquet data to start from; it is only read")
+    parser.add_argument("--seed", help="folder of <table>.parquet data to start from, until migrated; it is only read")
     parser.add_argument("--outbound", help="folder for published files (default: outbound in the warehouse)")
     parser.add_argument("--settings", type=Path, help="TOML file with business rules and export switches")
     parser.add_argument("--now", type=datetime.fromisoformat, help="local time of the run (default: the present)")
@@ -171,6 +195,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", help=_EVERY_HELP)
     option("--files-per-batch", type=int)
 
+    option = command("recall", _recall, "take supplier files back out of the guide")
+    option("file_ids", nargs="+")
+
+    option = command("reassign", _reassign, "put the airings of misspelt channel names on their channels")
+    option("names", help="CSV file with the header channel_name,channel_id")
+
+    option = command("archive", _archive, "move long-past airings and disused programmes to an archive")
+    option("folder")
+    option("--keep-days", type=int, default=30)
+
+    command("migrate", migrate, "copy the seed's tables into the warehouse and check them")
+    command("reindex", reindex, "rebuild the lookup tables after rows were added by other means")
+    command("gather-files", gather_small_files, "rewrite many small files as few")
+    command("repair", _repair, "import the airings again about which the tables disagree")
     command("screen", screen_feed, "sort staging into valid rows and the quarantine")
     command("history", record_version_history, "rebuild every airing's version history")
     command("rebuild", rebuild_from_feed, "rebuild lost tables from the raw feed")

@@ -40,3 +40,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 def struct_of(expressions: Iterable[str]) -> str:
     return f"struct({', '.join(expressions)})"
+
+
+def row_hash(columns: Iterable[str]) -> str:
+    """A hash of the row's values, nulls in their places, that can be summed to a checksum which ignores row order."""
+    return f"CAST(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)}) AS DECIMAL(20))"

@@ -52,7 +52,7 @@ def with_expiry(trace: DataFrame, events: DataFrame, keep_from: date, shown_from
     A service's needed files are its last, its last processed one, those made from ``keep_from`` on, and those with an
     event on a guide day from ``shown_from`` on. Later files stay too, as one of them may have purged or corrected it.
     """
-    showing = events.where(f"{GUIDE_DAY} >= {literal(shown_from)}").select("trace_id").distinct()
+    showing = events.where(f"{GUIDE_DAY.expression} >= {literal(shown_from)}").select("trace_id").distinct()
     first_needed = f"""least(max(trace_id),
                              max(if({IS_PROCESSED}, trace_id, NULL)),
                              min(if(is_shown OR date(created) >= {literal(keep_from)}, trace_id, NULL)))"""

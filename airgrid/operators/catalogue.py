@@ -10,13 +10,12 @@ from airgrid.functions.text import is_blank, match_key, tidy
 from airgrid.operators.components import connected_components
 from airgrid.operators.edit_distance import close_pairs
 from airgrid.operators.joins import lookup, with_group_totals
-from airgrid.operators.merging import with_code_key
 from airgrid.sources.scratch import materialize
 
 
 def duplicate_codes(programs: DataFrame) -> DataFrame:
     """The programmes whose code is also stored under a lower id, with the lowest as ``survivor_id``."""
-    codes = with_code_key(programs.select("program_id", "program_code"))
+    codes = programs.select("program_id", "program_code", "code_key")
     grouped = with_group_totals(codes, ["code_key"], "min(program_id) AS survivor_id")
     return grouped.where("program_id <> survivor_id").drop("code_key")
 

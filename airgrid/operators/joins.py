@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airgrid.functions.sql import exprs, struct_of
+from airgrid.functions.sql import exprs, is_in, struct_of
+
+# The most keys that are fetched and written into a filter, so that a scan can skip what holds none of them.
+LISTED_KEYS = 1000
 
 
 def lookup(
@@ -40,6 +43,12 @@ def flag_listed(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFr
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def pushed_filter(keys: DataFrame, column: str) -> str:
+    """A condition that Parquet's statistics can decide and that all of ``keys`` meet; 'true' if they are many."""
+    few = keys.select(column).distinct().take(LISTED_KEYS + 1)
+    return is_in(column, (key for (key,) in few if key is not None)) if len(few) <= LISTED_KEYS else "true"
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: str) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*group).agg(*exprs(*totals)), group, "inner", nulls_match=True)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs, struct_of
-from airgrid.functions.text import match_key
 from airgrid.functions.times import from_seconds
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import number_rows
@@ -33,22 +32,24 @@ _PROGRAM_ATTRIBUTES = (
 )
 
 
-def with_code_key(programs: DataFrame) -> DataFrame:
-    return programs.selectExpr("*", f"{match_key('program_code')} AS code_key")
+def program_ids(batch: DataFrame, programs: DataFrame, first_new_id: int) -> DataFrame:
+    """Each ``program_id`` that is stored under a ``code_key`` of the batch, and a new one for each unknown code.
 
+    New ids run from ``first_new_id`` in order of code, and have no ``stored_origin``. The result is materialized.
+    """
+    origin = "struct(program_code, user_created, date_created) AS stored_origin"
+    stored = programs.selectExpr("code_key", "program_id AS stored_id", origin)
+    codes = lookup(batch.select("code_key").distinct(), stored, "code_key")
+    numbered = number_rows(codes, ["stored_id", "code_key"], "new_id", first_new_id)
+    return numbered.selectExpr("code_key", "coalesce(stored_id, new_id) AS program_id", "stored_origin")
 
-def program_rows(batch: DataFrame, programs: DataFrame, first_new_id: int) -> DataFrame:
-    """The catalogue rows that the batch adds or refreshes.
 
-    A code's last airing gives the attributes, nulls included, to every stored row with that code. An unknown
-    code gets one new row, created as of its first airing, with an id from ``first_new_id`` on.
-    """
-    stored = with_code_key(programs).selectExpr(
-        "code_key", "program_id", "struct(program_code, user_created, date_created) AS stored_origin"
-    )
-    unknown = batch.select("code_key").distinct().join(stored.select("code_key").distinct(), "code_key", "left_anti")
-    added = number_rows(unknown, ["code_key"], "program_id", first_new_id)
+def program_rows(batch: DataFrame, ids: DataFrame) -> DataFrame:
+    """The catalogue rows that the batch adds or refreshes, for its :func:`program_ids`.
 
+    A code's last airing gives the attributes, nulls included, to every row with that code. A new row is created as of
+    the code's first airing.
+    """
     sent_order = "struct(stamp, broadcast_id)"
     sent = batch.groupBy("code_key").agg(
         *exprs(
@@ -57,16 +58,15 @@ def program_rows(batch: DataFrame, programs: DataFrame, first_new_id: int) -> Da
         )
     )
     return (
-        lookup(stored.unionByName(added, allowMissingColumns=True), sent, "code_key", "inner")
+        lookup(ids, sent, "code_key", "inner")
         .selectExpr("program_id", "coalesce(stored_origin, origin) AS origin", "attributes")
         .select("program_id", "origin.*", "attributes.*")
     )
 
 
-def link_programs(batch: DataFrame, programs: DataFrame) -> DataFrame:
-    """Add ``program_id``: the lowest id that the catalogue holds under the row's code."""
-    ids = with_code_key(programs).groupBy("code_key").agg(*exprs("min(program_id) AS program_id"))
-    return lookup(batch, ids, "code_key")
+def link_programs(batch: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``program_id``: the lowest of the ``ids`` of the row's code."""
+    return lookup(batch, ids.groupBy("code_key").agg(*exprs("min(program_id) AS program_id")), "code_key")
 
 
 def broadcast_rows(linked: DataFrame, broadcasts: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from airgrid.operators.joins import lookup
 from airgrid.operators.search import title_postings
 from airgrid.plans.context import Guide
 from airgrid.plans.runs import logged_run
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize_with_totals
 from airgrid.sources.tables import BROADCASTS, EXPORT, PROGRAMS, Table
-from airgrid.sources.warehouse import Parts
+from airgrid.sources.warehouse import Files
 
 TITLE_INDEX = Table(
     "title_index", "word string, broadcast_id string, channel_id bigint, program_id bigint, unix_start_time bigint"
@@ -25,21 +25,20 @@ def merge_duplicate_programs(guide: Guide) -> DataFrame:
     """
     with logged_run(guide, "merge_programs") as run:
         run.step("find duplicates")
-        duplicates = materialize(duplicate_codes(guide.read(PROGRAMS)))
-        removed = duplicates.count()
+        duplicates, totals = materialize_with_totals(duplicate_codes(guide.read(PROGRAMS)), removed="count(*)")
 
-        def parts_with_duplicates(table: Table) -> Parts:
+        def files_with_duplicates(table: Table) -> Files:
             return guide.warehouse.open(table).holding(lambda rows: lookup(rows, duplicates, "program_id", "left_semi"))
 
-        if removed:
+        if totals["removed"]:
             for table in (BROADCASTS, EXPORT):
                 run.step(f"relink {table.name}")
-                airings = parts_with_duplicates(table)
+                airings = files_with_duplicates(table)
                 airings.replace(point_at_survivors(airings.rows, duplicates))
             run.step("remove duplicates")
-            programs = parts_with_duplicates(PROGRAMS)
+            programs = files_with_duplicates(PROGRAMS)
             programs.replace(programs.rows.join(duplicates, "program_id", "left_anti"))
-        run.count(removed)
+        run.count(totals["removed"])
     return duplicates
 
 
@@ -50,5 +49,5 @@ def build_title_index(guide: Guide) -> DataFrame:
         order = ("word", "unix_start_time", "broadcast_id")
         postings = title_postings(guide.read(EXPORT), guide.settings)
         index = guide.warehouse.replace(TITLE_INDEX, postings.repartitionByRange(*order).sortWithinPartitions(*order))
-        run.count(index.count())
-    return index
+        run.count(index.count)
+    return index.rows

@@ -33,8 +33,8 @@ class Guide:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def read(self, table: Table) -> DataFrame:
-        return self.warehouse.read(table)
+    def read(self, table: Table, where: str | None = None) -> DataFrame:
+        return self.warehouse.read(table, where)
 
     def wall_clock(self) -> datetime:
         """``settings.now`` plus the time that has passed since. Business rules use the fixed ``now``."""

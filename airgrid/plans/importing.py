@@ -1,14 +1,15 @@
 """The import: from waiting feed rows to the programme, airing and export tables.
 
-Each table is written in one step, and every step gives the same table when it is repeated. Staging is
-marked last. A run that stops anywhere therefore leaves its rows waiting, and the next run picks them up.
+The tables' new files are written side by side and then put in place one table at a time, and every such step gives the
+same table when it is repeated. Staging is marked last. A run that stops anywhere therefore leaves its rows waiting, and
+the next run picks them up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,24 +20,24 @@ from airgrid.operators.repair import repair
 from airgrid.operators.replay import replayed_imports
 from airgrid.operators.routing import FEEDS, backlog, most_urgent
 from airgrid.operators.versions import current_rows, interpret
+from airgrid.plans import lookups
 from airgrid.plans.context import Guide
-from airgrid.plans.intake import quarantine
+from airgrid.plans.intake import draft_quarantine
+from airgrid.plans.lookups import Airings, locate
 from airgrid.plans.runs import Run, logged_run
-from airgrid.sources.scratch import materialize, scratch_scope
-from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING, Table
-from airgrid.sources.warehouse import Parts
+from airgrid.sources.scratch import materialize, materialize_with_totals, scratch_scope
+from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING, Derived, Table
+from airgrid.sources.warehouse import Draft, Files
 
 # Which version of an airing each import took. A repeated step may list it twice.
 IMPORT_LEDGER = Table(
     "import_ledger",
     "broadcast_id string, file_id string, feed string, program_code string, imported_at timestamp_ntz",
+    part=Derived("imported_on", "date", "date(imported_at)"),
 )
 
 # The streamed versions that have been released for import.
-IMPORT_QUEUE = Table("import_queue", f"{STAGING.schema}, feed string, released_on date")
-
-# The highest programme id that stored airings hold, as noted for streamed imports.
-HIGHEST_AIRED = Table("highest_aired_program", "program_id bigint")
+IMPORT_QUEUE = Table("import_queue", f"{STAGING.schema}, feed string, released_on date", part="released_on")
 
 # The columns that repairs change. Invalid rows go to the quarantine as they were sent.
 _REPAIRED = ("channel_id", "genre_id", "program_id", "change_type")
@@ -51,39 +52,55 @@ class Batch:
     invalid: DataFrame | None
 
 
+class Catalogued:
+    """Repaired rows whose codes have been looked up, once, in the catalogue. ``linked`` has their ``program_id``."""
+
+    def __init__(self, guide: Guide, rows: DataFrame) -> None:
+        self._warehouse, self._rows = guide.warehouse, rows
+        self._buckets, known = lookups.find_in_buckets(guide.warehouse, PROGRAMS, rows)
+        self._ids = merging.program_ids(rows, known, lookups.highest_program_id(guide.warehouse) + 1)
+        self.linked = merging.link_programs(rows, self._ids)
+
+    def draft_programs(self, refresh: bool = True) -> Draft:
+        """Add the unknown codes to the catalogue and, with ``refresh``, bring the known ones up to date."""
+        if self._warehouse.exists(lookups.HIGHEST_PROGRAM):
+            lookups.note_program_ids(self._warehouse, self._ids)
+        ids = self._ids if refresh else self._ids.where("stored_origin IS NULL")
+        touched = self._buckets.with_keys(ids)
+        return touched.draft(touched.merged(merging.program_rows(self._rows, ids), ids))
+
+
 def run_import(
     guide: Guide, feeds: Sequence[str] = FEEDS, limit: int | None = None, arrivals: DataFrame | None = None
 ) -> int:
     """Import the ready rows of ``feeds``, and return their number. Only the days that they touch are rewritten.
 
     ``limit`` takes only the most urgent rows of each feed. ``arrivals`` are feed rows that are not staged yet: only
-    their airings are imported, and they join staging, ready or not, when it is marked.
+    their airings are read and imported, and they join staging, ready or not, when it is marked.
     """
+    warehouse = guide.warehouse
     with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
-        staged = guide.warehouse.open(STAGING)
         if arrivals is None:
-            staging = candidates = staged.rows
+            airings, staged = None, warehouse.open(STAGING)
+            versions = staged.rows
         else:
-            airings = materialize(arrivals.select("broadcast_id").distinct())
-            staged = staged.with_keys(airings)
-            candidates = materialize(merging.with_arrivals(_rows_of(staged.rows, airings), STAGING.conform(arrivals)))
-            staging = lookup(staged.rows, airings, "broadcast_id", "left_anti").unionByName(candidates)
-        if limit is not None:
-            ready = backlog(candidates, guide.settings, feeds).where("state = 'ready'")
-            candidates = _rows_of(candidates, materialize(most_urgent(ready, limit).select("broadcast_id")))
-        batch = select_batch(guide, candidates, feeds)
+            lookups.ensure_lookups(warehouse)
+            airings = locate(warehouse, arrivals)
+            staged = airings.files(STAGING)
+            versions = materialize(merging.with_arrivals(airings.among(staged.rows), STAGING.conform(arrivals)))
+        batch = select_batch(guide, versions, feeds, limit)
 
+        first, last = {}, {}
         if batch.invalid is not None:
-            run.step("set invalid rows aside")
-            quarantine(guide, batch.invalid)
-        if batch.counts:
-            _store(guide, run, batch.rows, streamed=arrivals is not None)
-        run.step("mark staging")
-        if arrivals is not None:
-            staged.replace(merging.mark_imported(staging, batch.rows))
+            first["set invalid rows aside"] = run.start(draft_quarantine, guide, batch.invalid)
+        if airings is not None:
+            marked = merging.mark_imported(staged.merged(versions, airings.ids), batch.rows)
+            last["mark staging"] = run.start(staged.draft, marked)
         elif batch.counts:
-            mark_staging(staged, batch.rows)
+            last["mark staging"] = run.start(draft_marked_staging, staged, batch.rows)
+        merged = _start_merging(guide, run, batch.rows, airings) if batch.counts else {}
+        run.publish_in_turn(first | merged | last)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
     return sum(batch.counts.values())
@@ -97,81 +114,64 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
     with logged_run(guide, "import_replay") as run:
         run.step("select rows")
         staging = guide.read(STAGING)
-        imports = materialize(replayed_imports(staging, guide.settings))
+        imports, totals = materialize_with_totals(replayed_imports(staging, guide.settings), airings="count(*)")
         last_imported = lookup(staging, imports, ["broadcast_id", "file_id"], "inner", nulls_match=True)
         end_of_day = "CAST(last_import AS TIMESTAMP_NTZ) + INTERVAL '23:59:59' HOUR TO SECOND"
         imported_at = f"least({end_of_day}, {literal(guide.settings.now)})"
         versions = interpret(current_rows(last_imported), guide.settings).drop("is_valid")
-        _store(guide, run, materialize(_repaired(guide, versions.selectExpr("*", "'replay' AS feed"), imported_at)))
-        run.count(imports.count())
+        rows = materialize(repaired(guide, versions.selectExpr("*", "'replay' AS feed"), imported_at))
+        run.publish_in_turn(_start_merging(guide, run, rows))
+        run.count(totals["airings"])
     return imports
 
 
-def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS) -> Batch:
-    """Find and repair the ready rows of ``staging``, which is read once."""
+def select_batch(guide: Guide, staging: DataFrame, feeds: Sequence[str] = FEEDS, limit: int | None = None) -> Batch:
+    """Find and repair the ready rows of ``staging``, which is read once unless there is a ``limit``."""
+    if limit is not None:
+        ready = backlog(staging, guide.settings, feeds).where("state = 'ready'")
+        urgent = materialize(most_urgent(ready, limit).select("broadcast_id"))
+        staging = materialize(lookup(staging, urgent, "broadcast_id", "left_semi"))
     waiting = backlog(staging, guide.settings, feeds).where("state IN ('ready', 'invalid')")
-    with_sent = waiting.selectExpr("*", f"{struct_of(_REPAIRED)} AS sent")
-    found = materialize(_repaired(guide, with_sent, literal(guide.settings.now)))
-    counts = dict(found.groupBy("feed").count().collect())
-    any_invalid = counts.pop(None, 0) > 0
+    found, counts = materialize_with_totals(
+        repaired(guide, waiting.selectExpr("*", f"{struct_of(_REPAIRED)} AS sent")),
+        invalid="count_if(state = 'invalid')",
+        **{feed: f"count_if(feed = '{feed}')" for feed in feeds},
+    )
+    any_invalid = counts.pop("invalid") > 0
     invalid = found.where("state = 'invalid'").drop(*_REPAIRED).select("*", "sent.*") if any_invalid else None
-    return Batch(found.where("state = 'ready'"), counts, invalid)
+    return Batch(found.where("state = 'ready'"), {feed: rows for feed, rows in counts.items() if rows}, invalid)
 
 
-def store_programs(guide: Guide, rows: DataFrame, streamed: bool = False) -> DataFrame:
-    """Merge repaired rows into the catalogue, and return them with their ``program_id``.
-
-    New ids start above every id in use, also above those that airings hold and the catalogue has lost. A ``streamed``
-    import looks through the airings only once, and from then on relies on its note of their highest id.
-    """
-    holders = (PROGRAMS, HIGHEST_AIRED) if streamed else (PROGRAMS, BROADCASTS, EXPORT)
-    if streamed and not guide.warehouse.exists(HIGHEST_AIRED):
-        guide.warehouse.append(HIGHEST_AIRED, highest_program_id(*map(guide.read, (BROADCASTS, EXPORT))))
-    (highest,), catalogue = highest_program_id(*map(guide.read, holders)).first(), guide.warehouse.open(PROGRAMS)
-    changed = materialize(merging.program_rows(rows, catalogue.rows, highest + 1))
-    catalogue.with_keys(changed).merge(changed, changed)
-    return merging.link_programs(rows, changed)
+def repaired(guide: Guide, rows: DataFrame, imported_at: str | None = None) -> DataFrame:
+    """Interpreted feed rows as they are imported, by default now."""
+    rows = repair(rows, guide.read(SERVICES), guide.read(CHANNELS), guide.read(GENRES), guide.settings)
+    return rows.selectExpr("*", f"{imported_at or literal(guide.settings.now)} AS imported_at")
 
 
-def store_broadcasts(guide: Guide, linked: DataFrame, airings: DataFrame) -> None:
-    """Merge the result of :func:`store_programs`, whose ids are those of ``airings``, into the airing table."""
-    touched = guide.warehouse.open(BROADCASTS).with_keys(airings)
-    touched.merge(merging.broadcast_rows(linked, touched.rows), airings)
+def draft_broadcasts(airings: Airings, rows: DataFrame, linked: DataFrame) -> Draft:
+    stored = airings.files(BROADCASTS)
+    return stored.draft(stored.merged(merging.broadcast_rows(linked, stored.rows), rows))
 
 
-def store_export(guide: Guide, linked: DataFrame, airings: DataFrame) -> None:
-    """Like :func:`store_broadcasts`, for the export table."""
-    guide.warehouse.open(EXPORT).with_keys(airings).merge(merging.export_rows(linked), airings)
+def draft_export(airings: Airings, rows: DataFrame, linked: DataFrame) -> Draft:
+    stored = airings.files(EXPORT)
+    return stored.draft(stored.merged(merging.export_rows(linked), rows))
 
 
-def mark_staging(staged: Parts, rows: DataFrame) -> None:
+def draft_marked_staging(staged: Files, rows: DataFrame) -> Draft:
     """Mark the airings of ``rows`` as imported. Rows loaded since ``staged`` was opened keep waiting."""
     touched = staged.with_keys(rows)
-    touched.replace(merging.mark_imported(touched.rows, rows))
+    return touched.draft(merging.mark_imported(touched.rows, rows))
 
 
-def highest_program_id(*tables: DataFrame) -> DataFrame:
-    ids = reduce(DataFrame.union, (table.select("program_id") for table in tables))
-    return ids.selectExpr("greatest(max(program_id), 0) AS program_id")
-
-
-def _rows_of(staging: DataFrame, airings: DataFrame) -> DataFrame:
-    return materialize(lookup(staging, airings, "broadcast_id", "left_semi"))
-
-
-def _repaired(guide: Guide, rows: DataFrame, imported_at: str) -> DataFrame:
-    repaired = repair(rows, guide.read(SERVICES), guide.read(CHANNELS), guide.read(GENRES), guide.settings)
-    return repaired.selectExpr("*", f"{imported_at} AS imported_at")
-
-
-def _store(guide: Guide, run: Run, rows: DataFrame, streamed: bool = False) -> None:
+def _start_merging(guide: Guide, run: Run, rows: DataFrame, airings: Airings | None = None) -> dict[str, Future[Draft]]:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
-    run.step("merge programmes")
-    linked = store_programs(guide, rows, streamed)
-    run.together(
-        {
-            "merge airings": lambda: store_broadcasts(guide, linked, rows),
-            "refresh export": lambda: store_export(guide, linked, rows),
-            "note versions": lambda: guide.warehouse.append(IMPORT_LEDGER, rows),
-        }
-    )
+    noted = run.start(guide.warehouse.no_files(IMPORT_LEDGER).draft, rows)
+    run.step("link programmes")
+    airings, catalogued = airings or locate(guide.warehouse, rows), Catalogued(guide, rows)
+    return {
+        "merge programmes": run.start(catalogued.draft_programs),
+        "merge airings": run.start(draft_broadcasts, airings, rows, catalogued.linked),
+        "refresh export": run.start(draft_export, airings, rows, catalogued.linked),
+        "note versions": noted,
+    }

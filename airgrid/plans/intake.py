@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import literal
@@ -10,16 +13,26 @@ from airgrid.operators.ordered import first_per_group
 from airgrid.operators.validation import IS_VALID, with_faults
 from airgrid.operators.versions import version_history
 from airgrid.plans.context import Guide
+from airgrid.plans.lookups import locate
 from airgrid.plans.runs import logged_run
-from airgrid.sources.flat_files import check_headers, read_records
+from airgrid.sources.inbox import InboxFile, list_inbox, read_inbox
 from airgrid.sources.scratch import scratch_scope
-from airgrid.sources.tables import STAGING, Derived, Table
+from airgrid.sources.tables import GUIDE_DAY, STAGING, Derived, Table
+from airgrid.sources.warehouse import Draft
+
+Result = TypeVar("Result")
 
 _VERSION = ["broadcast_id", "file_id"]
 _WITHOUT_STATUS = Table("feed_file", STAGING.schema.replace(" status string,", ""))
 _ORIGIN = "source_file string, source_path string, loaded_on date"
 
-REFUSED_FILES = Table("refused_files", f"{_ORIGIN}, reason string", key=("source_path",), part="loaded_on")
+# Every file that a load has met: the rows that it gave, or else the reason for which it was refused.
+INBOX_FILES = Table(
+    "inbox_files",
+    f"{_ORIGIN}, size bigint, reason string, row_count bigint, unparsed_count bigint",
+    key=("source_path",),
+    part="loaded_on",
+)
 UNPARSED = Table(
     "feed_unparsed", f"{_ORIGIN}, unparsed string, {STAGING.schema}", key=("source_path",), part="loaded_on"
 )
@@ -27,6 +40,8 @@ SCREENED = Table("feed_screened", STAGING.schema, derived=Derived("is_valid", "b
 QUARANTINE = Table(
     "feed_quarantine",
     f"{STAGING.schema}, faults array<struct<column_name: string, reason: string, value_length: int>>",
+    part=GUIDE_DAY,
+    order=("broadcast_id",),
 )
 # The versions that the arrivals monitor has counted. Copies share their stamp, and are looked for in its day alone.
 COUNTED_VERSIONS = Table(
@@ -56,60 +71,67 @@ def load_feed_files(
     copies, which every later step counts once; ``only_new`` instead adds just the versions that staging lacks, once.
     """
     with logged_run(guide, "load_feed") as run, scratch_scope(guide.spark):
-        run.step("check files")
-        records = read_records(guide.spark.read, file_layout(default_status), folder, file_format)
-        rows = sound_records(guide, records, file_format, default_status)
 
-        run.step("write staging")
-        if only_new:
-            staged = guide.read(STAGING).select(*_VERSION).distinct()
-            unknown = lookup(rows, staged, _VERSION, "left_anti", nulls_match=True)
-            rows = first_per_group(unknown, _VERSION, ["source_path"])
-        loaded = guide.warehouse.append(STAGING, rows)
-        run.count(loaded.count())
-    return loaded
+        def store(rows: DataFrame) -> Draft:
+            run.step("write staging")
+            airings = locate(guide.warehouse, rows)
+            if only_new:
+                staged = guide.warehouse.open(STAGING, airings.days).rows.select(*_VERSION).distinct()
+                unknown = lookup(rows, staged, _VERSION, "left_anti", nulls_match=True)
+                rows = first_per_group(unknown, _VERSION, ["source_path"])
+            return guide.warehouse.append(STAGING, rows)
 
-
-def file_layout(default_status: str | None) -> Table:
-    """The columns of a supplier's file."""
-    return STAGING if default_status is None else _WITHOUT_STATUS
+        run.step("check files")
+        loaded = take_in(guide, list_inbox(guide.spark, folder), file_format, default_status, store)
+        run.count(loaded.count)
+    return loaded.rows
 
 
-def sound_records(guide: Guide, records: DataFrame, file_format: str, default_status: str | None) -> DataFrame:
-    """The feed rows among the records of some files.
+def take_in(
+    guide: Guide,
+    files: Sequence[InboxFile],
+    file_format: str,
+    default_status: str | None,
+    store: Callable[[DataFrame], Result],
+) -> Result:
+    """Pass the feed rows of ``files`` to ``store``, and then enter each file in ``inbox_files`` as loaded or refused.
 
-    A CSV file whose header is not the declared columns in order is set aside whole, by name and reason. A record that
-    cannot be parsed is set aside with the name of its file and the fields that could be read.
+    A record that cannot be parsed is set aside with the name of its file and the fields that could be read.
     """
-    records, refused = check_headers(records, file_layout(default_status), file_format)
+    layout = STAGING if default_status is None else _WITHOUT_STATUS
+    records, verdicts = read_inbox(guide.spark, layout, files, file_format)
     if default_status is not None:
         records = records.selectExpr("*", f"{literal(default_status)} AS status")
     loaded_on = f"{literal(guide.settings.today)} AS loaded_on"
-    guide.warehouse.merge(REFUSED_FILES, refused.selectExpr("*", loaded_on))
     guide.warehouse.merge(UNPARSED, records.where("unparsed IS NOT NULL").selectExpr("*", loaded_on))
-    return records.where("unparsed IS NULL")
+    stored = store(records.where("unparsed IS NULL"))
+    guide.warehouse.merge(INBOX_FILES, verdicts.selectExpr("*", loaded_on))
+    return stored
+
+
+def refused_files(guide: Guide) -> DataFrame:
+    """The files that were set aside whole when they were last met."""
+    return guide.read(INBOX_FILES, "reason IS NOT NULL")
 
 
 def screen_feed(guide: Guide) -> DataFrame:
     """Check all of staging in one pass, quarantine the invalid rows, and return the valid ones as stored."""
     with logged_run(guide, "screen_feed") as run:
         run.step("check rows")
-        screened = guide.warehouse.replace(SCREENED, guide.read(STAGING))
+        screened = guide.warehouse.replace(SCREENED, guide.read(STAGING), counted="is_valid")
         run.step("set invalid rows aside")
-        quarantine(guide, screened.where("NOT is_valid"))
-        valid = screened.where("is_valid").drop("is_valid")
-        run.count(valid.count())
-    return valid
+        draft_quarantine(guide, screened.rows.where("NOT is_valid")).publish()
+        run.count(screened.count)
+    return screened.rows.where("is_valid").drop("is_valid")
 
 
-def quarantine(guide: Guide, invalid: DataFrame) -> None:
-    """Store invalid rows, whole and with their faults, unless their version is there already."""
+def draft_quarantine(guide: Guide, invalid: DataFrame) -> Draft:
+    """Invalid rows, whole and with their faults, but for the versions that are there already, under the same day."""
     if guide.warehouse.exists(QUARANTINE):
-        known = guide.read(QUARANTINE).select(*_VERSION).distinct()
+        days = [day for (day,) in invalid.selectExpr(f"string({GUIDE_DAY.expression})").distinct().collect()]
+        known = guide.warehouse.open(QUARANTINE, days).rows.select(*_VERSION).distinct()
         invalid = lookup(invalid, known, _VERSION, "left_anti", nulls_match=True)
-        if invalid.isEmpty():
-            return
-    guide.warehouse.append(QUARANTINE, with_faults(invalid))
+    return guide.warehouse.no_files(QUARANTINE).draft(with_faults(invalid))
 
 
 def record_version_history(guide: Guide) -> DataFrame:
@@ -117,5 +139,5 @@ def record_version_history(guide: Guide) -> DataFrame:
     with logged_run(guide, "version_history") as run:
         run.step("write history")
         history = guide.warehouse.replace(VERSION_HISTORY, version_history(guide.read(STAGING), guide.settings))
-        run.count(history.count())
-    return history
+        run.count(history.count)
+    return history.rows

@@ -35,12 +35,15 @@ def onboard_channels(guide: Guide, requests: DataFrame) -> Onboarded:
         settled = guide.read(CHANNELS).join(guide.read(LAST_CHANNEL_IDS), "channel_id", "left_anti")
         accepted = accept_requests(requests, services, settled)
 
-        run.step("add channels")
-        store = guide.warehouse.merge if guide.warehouse.exists(LAST_CHANNEL_IDS) else guide.warehouse.append
-        guide.warehouse.replace(LAST_CHANNEL_IDS, accepted)
-        added_channels = store(CHANNELS, new_channels(accepted))
-
-        run.step("add services")
-        added_services = guide.warehouse.append(SERVICES, new_services(accepted, services, guide.settings))
-        run.count(added_services.count())
-    return Onboarded(request_outcomes(requests, accepted), added_channels, added_services)
+        channels = guide.warehouse.open(CHANNELS).with_keys(accepted)
+        added = run.start(guide.warehouse.no_files(SERVICES).draft, new_services(accepted, services, guide.settings))
+        run.publish_in_turn(
+            {
+                "note channel ids": run.start(guide.warehouse.open(LAST_CHANNEL_IDS).draft, accepted),
+                "add channels": run.start(channels.draft, channels.merged(new_channels(accepted))),
+                "add services": added,
+            }
+        )
+        run.count(added.result().count)
+    written = (guide.read(table).join(accepted, list(table.key), "left_semi") for table in (CHANNELS, SERVICES))
+    return Onboarded(request_outcomes(requests, accepted), *written)

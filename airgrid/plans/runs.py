@@ -6,19 +6,19 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, is_in, literal
-from airgrid.operators.runs import paired_runs, run_outcomes
 from airgrid.plans.context import Guide
 from airgrid.sources.tables import JOB_LOG
+from airgrid.sources.warehouse import Draft
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +26,12 @@ Result = TypeVar("Result")
 
 # These jobs rewrite the same tables, so none of them may run beside another.
 _CORE_JOBS = frozenset(
-    {"import_inhouse", "import_national", "import_third_party", "import_replay", "retention", "merge_programs"}
+    """import_inhouse import_national import_third_party import_replay retention merge_programs repair_tables
+    recall_files reassign_airings archive_airings migrate reindex gather_files""".split()
 )
 
+_MOST_THREADS = 8
+
 
 class RunStopped(RuntimeError):
     """The run was asked to stop before one of its steps."""
@@ -45,6 +48,7 @@ class Run:
         self._guide = guide
         self._ids = {job: run_id for run_id, job in enumerate(jobs, start=time.time_ns())}
         self._row_counts = dict.fromkeys(jobs, 0)
+        self.threads = ThreadPoolExecutor(_MOST_THREADS)
         self.current_step = "start"
 
     def step(self, name: str) -> None:
@@ -54,17 +58,32 @@ class Run:
             raise RunStopped("stopped on request")
         logger.info("%s: %s", ", ".join(self._ids), name)
 
+    def start(self, work: Callable[..., Result], *arguments, **options) -> Future[Result]:
+        """Begin ``work`` beside the caller, so that the last tasks of one job do not leave the cluster idle."""
+        in_session = inheritable_thread_target(self._guide.spark)(work)
+        return self.threads.submit(copy_context().run, in_session, *arguments, **options)
+
     def together(self, steps: Mapping[str, Callable[[], Result]]) -> list[Result]:
-        """Run independent steps side by side, so that the last tasks of one do not leave the cluster idle."""
-        started, results = {}, []
-        with ThreadPoolExecutor(len(steps)) as pool:
-            for name, work in steps.items():
-                self.step(name)
-                started[name] = pool.submit(copy_context().run, inheritable_thread_target(self._guide.spark)(work))
+        """Run independent steps side by side."""
+        started = {}
+        for name, work in steps.items():
+            self.step(name)
+            started[name] = self.start(work)
+        return self._results(started)
+
+    def publish_in_turn(self, drafts: Mapping[str, Future[Draft]]) -> None:
+        """Once all drafts are written, put each into its table as a step. If one fails, no table changes."""
+        for name, draft in zip(drafts, self._results(drafts)):
+            self.step(name)
+            draft.publish()
+
+    def _results(self, started: Mapping[str, Future[Result]]) -> list[Result]:
+        wait(started.values())
         for name, outcome in started.items():
-            self.current_step = name
-            results.append(outcome.result())
-        return results
+            if outcome.exception():
+                self.current_step = name
+                raise outcome.exception()
+        return [outcome.result() for outcome in started.values()]
 
     def count(self, rows: int, job: str | None = None) -> None:
         """Add ``rows`` to the count of ``job``, by default the run's first."""
@@ -77,24 +96,22 @@ class Run:
             (log_id, run_id, job, kind, -1 if kind == "error" else self._row_counts[job], code, message, created)
             for log_id, (job, run_id) in enumerate(self._ids.items(), start=time.time_ns())
         ]
-        values = ", ".join(f"({', '.join(map(literal, line))})" for line in lines)
-        rows = self._guide.spark.sql(f"VALUES {values} AS lines({', '.join(JOB_LOG.columns)})")
-        self._guide.warehouse.append(JOB_LOG, rows.coalesce(1))
-
-    def without_own_lines(self, log: DataFrame) -> DataFrame:
-        return log.where(f"{is_in('run_id', self._ids.values())} IS NOT TRUE")
+        self._guide.warehouse.append_records(JOB_LOG, created.date(), lines)
 
     def has_rival(self) -> bool:
         """Whether a run that writes the same tables is open and has lately given a sign of life.
 
-        A line's id is a reading of the real clock, so this holds whatever ``now`` either run was given.
+        Only the log files of that period are read. A line's id is a reading of the real clock, so this holds whatever
+        ``now`` either run was given.
         """
-        jobs = self._ids if _CORE_JOBS.isdisjoint(self._ids) else _CORE_JOBS
-        others = self.without_own_lines(self._guide.read(JOB_LOG)).where(is_in("job", jobs))
-        lately = time.time_ns() - self._guide.settings.stuck_after_seconds * 10**9
-        signs = others.groupBy("job", "run_id").agg(*exprs(f"max(log_id) >= {lately} AS is_alive"))
-        runs = run_outcomes(paired_runs(others), self._guide.settings).join(signs, ["job", "run_id"])
-        return not runs.where("outcome = 'running' OR (outcome = 'stuck' AND is_alive)").isEmpty()
+        settings, jobs = self._guide.settings, self._ids if _CORE_JOBS.isdisjoint(self._ids) else _CORE_JOBS
+        lately = time.time() - settings.stuck_after_seconds
+        stuck_before = literal(settings.now - timedelta(seconds=settings.stuck_after_seconds))
+        is_alive = f"log_id >= {int(lately * 10**9)} OR (kind = 'start' AND created >= {stuck_before})"
+        is_open = f"any({is_alive}) AND every(kind IN ('start', 'alive')) AS is_open"
+        lines = self._guide.warehouse.read_recent(JOB_LOG, lately)
+        others = lines.where(f"{is_in('job', jobs)} AND NOT {is_in('run_id', self._ids.values())}")
+        return not others.groupBy("job", "run_id").agg(*exprs(is_open)).where("is_open").isEmpty()
 
     @contextmanager
     def heartbeat(self) -> Iterator[None]:
@@ -130,7 +147,7 @@ def logged_run(guide: Guide, *jobs: str, exclusive: bool = False) -> Iterator[Ru
         run.log("skipped", "BUSY", "another run is in progress")
         raise AlreadyRunning(f"{', '.join(jobs)} is already running")
     try:
-        with run.heartbeat():
+        with run.heartbeat(), run.threads:
             yield run
     except BaseException as error:
         try:

@@ -11,7 +11,7 @@ from airgrid.operators.joins import lookup
 from airgrid.plans.context import Guide
 from airgrid.plans.json_export import OUTBOX, TRACE_DETAIL
 from airgrid.plans.runs import logged_run
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize, materialize_with_totals
 from airgrid.sources.tables import ANSWERS, SENT_EVENTS, TRACE, Table
 
 UNUSABLE_ANSWERS = Table(
@@ -39,9 +39,11 @@ def record_answers(guide: Guide, answers: DataFrame) -> DataFrame:
 
         run.step("update trace")
         answered = with_latest_answers(trace.rows, checked.where("size(reasons) = 0"))
-        changed = materialize(answered.where("changed"))
-        trace.with_keys(changed).merge(changed, changed)
-        run.count(changed.count())
+        answered, totals = materialize_with_totals(answered, files="count_if(changed)")
+        if totals["files"]:
+            touched = trace.with_keys(answered.where("changed"))
+            touched.replace(touched.merged(answered.where("changed")))
+        run.count(totals["files"])
     return answered.select("trace_id", "previous_ack", "changed", "answer_count")
 
 
@@ -54,7 +56,7 @@ def expire_trace(guide: Guide, keep_days: int = 3) -> None:
     with logged_run(guide, "expire_trace") as run:
         run.step("find expired files")
         files = with_expiry(guide.read(TRACE), sent_events(guide), settings.days_ago(keep_days), settings.days_ago(1))
-        expired = materialize(files.where("expired").select("trace_id"))
+        expired, totals = materialize_with_totals(files.where("expired").select("trace_id"), files="count(*)")
 
         def drop_expired(table: Table) -> None:
             overdue = guide.warehouse.open(table).holding(lambda rows: lookup(rows, expired, "trace_id", "left_semi"))
@@ -66,4 +68,4 @@ def expire_trace(guide: Guide, keep_days: int = 3) -> None:
             run.together(steps)
         run.step(f"expire {TRACE.name}")
         drop_expired(TRACE)
-        run.count(expired.count())
+        run.count(totals["files"])

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.functions.sql import exprs
 from airgrid.operators.joins import lookup
-from airgrid.operators.merging import with_code_key
 from airgrid.operators.repair import repair
 from airgrid.operators.routing import FEEDS, backlog, most_urgent
 from airgrid.operators.versions import current_rows
 from airgrid.plans import importing
+from airgrid.plans.lookups import locate
 from airgrid.plans.runs import RunStopped
 from airgrid.queries.snapshot import open_snapshot
 from airgrid.reports.consistency import import_problems
@@ -77,8 +77,8 @@ def import_restart_after_stop(spark: SparkSession, data_dir: str, stop_before: s
         importing.run_import(guide.stopping_before(stop_before))
     importing.run_import(guide)
 
-    airings = with_code_key(guide.read(importing.IMPORT_LEDGER)).select("broadcast_id", "code_key").distinct()
-    programs = with_code_key(guide.read(PROGRAMS))
+    ledger, programs = PROGRAMS.with_derived(guide.read(importing.IMPORT_LEDGER)), guide.read(PROGRAMS)
+    airings = ledger.select("broadcast_id", "code_key").distinct()
     added = programs.join(stored_ids, "program_id", "left_anti").groupBy("code_key").agg(*exprs("count(*) AS added"))
     stored = guide.read(BROADCASTS).groupBy("broadcast_id").agg(
         *exprs("count(*) AS broadcast_rows", "max(struct(program_id, user_created)) AS stored")
@@ -111,11 +111,13 @@ def broadcast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     guide = open_snapshot(spark, data_dir)
     stored = guide.read(BROADCASTS).selectExpr("broadcast_id", "true AS was_stored")
     batch = importing.select_batch(guide, guide.read(STAGING)).rows
-    importing.store_broadcasts(guide, importing.store_programs(guide, batch), batch)
+    catalogued = importing.Catalogued(guide, batch)
+    catalogued.draft_programs().publish()
+    importing.draft_broadcasts(locate(guide.warehouse, batch), batch, catalogued.linked).publish()
     outcomes = batch.join(stored, "broadcast_id", "left").selectExpr(
         "broadcast_id", "if(was_stored, 'updated', 'inserted') AS outcome"
     )
-    merged = guide.read(BROADCASTS).join(outcomes, "broadcast_id", "left")
+    merged = guide.read(BROADCASTS).selectExpr(*BROADCASTS.columns).join(outcomes, "broadcast_id", "left")
     return merged.selectExpr("broadcast_id", "coalesce(outcome, 'kept') AS outcome", "* EXCEPT (broadcast_id, outcome)")
 
 
@@ -123,8 +125,8 @@ def program_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ready rows into the catalogue; that table, with ``stored_id`` null for the new programmes."""
     guide = open_snapshot(spark, data_dir)
     stored = guide.read(PROGRAMS).selectExpr("program_id", "program_id AS stored_id")
-    importing.store_programs(guide, importing.select_batch(guide, guide.read(STAGING)).rows)
-    merged = guide.read(PROGRAMS).join(stored, "program_id", "left")
+    importing.Catalogued(guide, importing.select_batch(guide, guide.read(STAGING)).rows).draft_programs().publish()
+    merged = guide.read(PROGRAMS).selectExpr(*PROGRAMS.columns).join(stored, "program_id", "left")
     return merged.selectExpr("stored_id", "program_code", "* EXCEPT (stored_id, program_code)")
 
 
@@ -132,7 +134,7 @@ def staging_mark_imported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the ready airings in staging; every staging row afterwards."""
     guide = open_snapshot(spark, data_dir)
     staged = guide.warehouse.open(STAGING)
-    importing.mark_staging(staged, importing.select_batch(guide, staged.rows).rows)
+    importing.draft_marked_staging(staged, importing.select_batch(guide, staged.rows).rows).publish()
     return guide.read(STAGING).select(
         "broadcast_id", "file_id", "status", "channel_id", "genre_id", "program_id", "change_type"
     )

@@ -11,7 +11,7 @@ from airgrid.plans.context import Guide
 from airgrid.plans.json_export import JsonExport
 from airgrid.settings import Settings
 from airgrid.sources.scratch import new_folder
-from airgrid.sources.tables import Table
+from airgrid.sources.tables import JOB_LOG, Table
 from airgrid.sources.warehouse import Warehouse, seeds_in
 
 # The session setting that says when the snapshot was taken, in local time, and its default.
@@ -24,9 +24,12 @@ MAIN_PARTNER = "partner_a"
 CO_DISTRIBUTOR = JsonExport("partner_b", force=True, purge=True, remove_deleted=True, group="G1", service_type="SD")
 
 
-def open_snapshot(spark: SparkSession, data_dir: str, without: Collection[Table] = ()) -> Guide:
-    """A guide that starts from the tables in ``data_dir``, except those ``without``, and writes elsewhere."""
+def open_snapshot(spark: SparkSession, data_dir: str, without: Collection[Table] = (), with_log: bool = False) -> Guide:
+    """A guide that starts from the tables in ``data_dir``, except those ``without``, and writes elsewhere.
+
+    Its jobs begin a log of their own, unless ``with_log`` asks for the snapshot's.
+    """
     root = new_folder(spark)
     settings = Settings(now=datetime.fromisoformat(spark.conf.get(TAKEN_AT_SETTING, _TAKEN_AT)))
-    warehouse = Warehouse(spark, f"{root}/tables", seeds_in(spark, data_dir, without))
-    return Guide(warehouse, f"{root}/outbound", settings, is_shared=False)
+    seeds = seeds_in(spark, data_dir, without if with_log else [*without, JOB_LOG])
+    return Guide(Warehouse(spark, f"{root}/tables", seeds), f"{root}/outbound", settings, is_shared=False)

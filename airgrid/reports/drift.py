@@ -38,7 +38,7 @@ def guide_drift(
         fields = (f"{column} AS {prefix}_{name}" for name, column in _FIELDS.items())
         return visible.selectExpr(*key, *more, *fields, f"true AS in_{prefix}")
 
-    shown = side(held.selectExpr("*", f"{GUIDE_DAY} AS guide_day"), _SENT_TO, "shown", "trace_id")
+    shown = side(GUIDE_DAY.added_to(held), _SENT_TO, "shown", "trace_id")
     same_titles = " AND ".join(f"{tidy(f'shown_title_{x}')} <=> {tidy(f'guide_title_{x}')}" for x in ("en", "vi"))
     drift = f"""CASE WHEN in_shown IS NULL THEN 'missing'
                      WHEN in_guide IS NULL THEN 'obsolete'

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+FOR_LARGE_TEXTS = {
+    # A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Each step ends in a table, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+RECOMMENDED = FOR_LARGE_TEXTS | {
     # Split hot join keys even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state, which has no watermark, on disk and not on the heap.
@@ -20,3 +27,16 @@ RECOMMENDED = {
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The master, the sizes and ``spark.checkpoint.dir`` are left to ``spark-submit`` or ``overrides``."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED | dict(overrides or {})).getOrCreate()
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[bool]:
+    """Within the block, give a session those of ``settings`` that it has not set. Yields whether there were any."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield bool(unset)
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.functions.shipping import runs_on_executors
 from airgrid.sources import folders
@@ -62,6 +62,16 @@ def write_documents(lines: DataFrame, folder: str, footer: str | None = None) ->
         )
 
 
+def write_small_document(spark: SparkSession, folder: str, file_name: str, content: bytes) -> None:
+    """Like :func:`write_documents`, for one file whose few bytes are at hand."""
+    target = folders.qualified(spark, folder)
+    with folders.temporary(spark, target, prefix="_staging-") as staging:
+        files, path = open_location(f"{staging}/{file_name}")
+        with files.open_output_stream(path) as stream:
+            stream.write(content)
+        files.move(path, open_location(f"{target}/{file_name}")[1])
+
+
 @runs_on_executors
 def open_location(location: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path of a location that Hadoop has qualified."""

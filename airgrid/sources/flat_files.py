@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from airgrid.functions.sql import exprs, literal, struct_of
-from airgrid.operators.joins import lookup
+from airgrid.functions.sql import literal, struct_of
 from airgrid.sources import folders
-from airgrid.sources.documents import write_documents
-from airgrid.sources.scratch import materialize
+from airgrid.sources.documents import write_documents, write_small_document
 from airgrid.sources.tables import Table
 
 FORMATS = ("csv", "json")
 
 _ROWS_PER_FILE = 250_000
+_STATUS_FILE = "_status.json"
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _RFC_4180 = {
@@ -72,33 +71,23 @@ def read_files(spark: SparkSession, table: Table, folder: str, file_format: str,
     return reader.schema(table.schema).load(folder)
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, table: Table, folder: str, file_format: str) -> DataFrame:
-    """Read files from outside, adding ``source_file``, ``source_path`` and a malformed record's text as ``unparsed``.
+def read_records(spark: SparkSession, table: Table, paths: list[str], file_format: str) -> DataFrame:
+    """Read files from outside, adding the URI that a record is ``read_from`` and a malformed one's text as ``unparsed``.
 
-    A CSV header is read as a record too. Pass the result, or each batch of it, through :func:`check_headers`.
+    A CSV header is read as a record too.
     """
     lenient = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    reader = reader.format(_checked(file_format)).options(**_READ_OPTIONS[file_format] | lenient)
-    records = reader.schema(f"{table.schema}, unparsed string").option("recursiveFileLookup", True).load(folder)
-    return records.selectExpr("*", "_metadata.file_name AS source_file", "_metadata.file_path AS source_path")
+    reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS[file_format] | lenient)
+    records = reader.schema(f"{table.schema}, unparsed string").load(paths)
+    return records.selectExpr("*", "_metadata.file_path AS read_from")
 
 
-def check_headers(records: DataFrame, table: Table, file_format: str) -> tuple[DataFrame, DataFrame]:
-    """The records of the files that begin with the table's column names, and the other files, each with a ``reason``.
+def write_status(spark: SparkSession, folder: str, status: dict) -> None:
+    """Tell the readers of ``folder`` what state it is in. Spark and most other tools do not take the file for data."""
+    write_small_document(spark, folder, _STATUS_FILE, json.dumps(status, indent=2).encode())
 
-    The files are parsed once. A header shows as an unparsed record, since a name is neither a number nor a time.
-    """
-    records = materialize(records.selectExpr("*", "monotonically_increasing_id() AS record_number"))
-    if file_format != "csv":
-        return records, records.where("false").selectExpr("source_file", "source_path", "'' AS reason")
-
-    names = r"split(regexp_replace(min_by(unparsed, record_number), r'^\uFEFF|\x22|[\r\n]+$', ''), ',')"
-    declared = f"array({', '.join(map(literal, table.columns))})"
-    reason = f"""CASE WHEN {names} = {declared} THEN NULL
-                      WHEN sort_array({names}) = sort_array({declared}) THEN 'columns out of order'
-                      WHEN arrays_overlap({names}, {declared}) THEN 'missing or unknown columns'
-                      ELSE 'no header' END"""
-    verdicts = exprs("min(record_number) AS header_number", f"{reason} AS reason")
-    files = materialize(records.groupBy("source_file", "source_path").agg(*verdicts))
-    accepted = lookup(records, files.where("reason IS NULL"), ["source_file", "source_path"], "inner")
-    return accepted.where("record_number > header_number"), files.where("reason IS NOT NULL")
+
+def read_status(spark: SparkSession, folder: str) -> dict:
+    """What :func:`write_status` wrote last; empty if it never did."""
+    path = f"{folder}/{_STATUS_FILE}"
+    return json.loads(folders.read_file(spark, path)) if folders.exists(spark, path) else {}

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager, suppress
+from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+def _path(spark: SparkSession, path: str):
+    return _hadoop(spark.sparkContext)[0](path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _path(spark, path)
+    return location.getFileSystem(_hadoop(spark.sparkContext)[1]), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -20,37 +33,56 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def escaped(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the paths that match, without fetching the others from the JVM."""
+def matching(spark: SparkSession, pattern: str, changed_since: float | None = None) -> list[str]:
+    """The paths that match a glob pattern, in order. A folder changes when a file enters or leaves it."""
     file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+    found = file_system.globStatus(location) or ()
+    recent = (each for each in found if changed_since is None or each.getModificationTime() >= 1000 * changed_since)
+    return sorted(status.getPath().toString() for status in recent)
 
 
-def create_note(spark: SparkSession, path: str, text: str, work: str) -> bool:
-    """Make ``path`` a folder that holds ``text``, all at once; False if somebody else made it first.
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at or below ``path``, also of those that Spark's readers pass over."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        found = status.getPath().toString()
+        yield from files_under(spark, found) if status.isDirectory() else [(found, status.getLen())]
 
-    The note is drafted in the caller's folder ``work``. Unlike a file, a folder is never renamed over another.
-    """
-    draft = f"{work}/_{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, f"{draft}/note")
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make the new file ``path``, which appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
-    create(spark, path.rpartition("/")[0])
+        stream.write(content)
     rename(spark, draft, path)
-    return read_note(spark, path) == text
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, f"{path}/note")
+def read_file(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return stream.readAllBytes()
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    configuration = _hadoop(spark.sparkContext)[1]
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, path), *_locate(spark, new_path), False, configuration)
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -60,10 +92,35 @@ def create(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    if not file_system.rename(location, _path(spark, new_path)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def rename_if_free(spark: SparkSession, folder: str, new_path: str) -> bool:
+    """Rename a folder, unless somebody else takes ``new_path`` first; Hadoop then puts it inside theirs."""
+    if exists(spark, new_path):
+        return False
+    rename(spark, folder, new_path)
+    inside = f"{new_path}/{folder.rpartition('/')[2]}"
+    if is_second := exists(spark, inside):
+        rename(spark, inside, folder)
+    return not is_second
+
+
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the given relative paths from one folder to another. Those that have been moved already are skipped."""
+    file_system, _ = _locate(spark, source)
+    for name in names:
+        location, new_location = _path(spark, f"{source}/{name}"), _path(spark, f"{target}/{name}")
+        if file_system.exists(location):
+            file_system.mkdirs(new_location.getParent())
+            with suppress(Py4JJavaError):
+                if file_system.rename(location, new_location):
+                    continue
+            if file_system.exists(location):
+                raise OSError(f"could not move {name} from {source} to {target}")
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """A new folder inside ``parent``. That folder, and nothing else, is removed afterwards."""

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from airgrid.functions.sql import exprs
 from airgrid.sources import folders
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -55,3 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and some aggregates of all ``rows``, which are observed on the way and take no job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *exprs(*(f"{total} AS {name}" for name, total in totals.items()))))
+    return stored, observation.get

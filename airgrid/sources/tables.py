@@ -3,63 +3,87 @@
 from __future__ import annotations
 
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from airgrid.functions.text import match_key
 from airgrid.functions.times import parse_date
 
 
 @dataclass(frozen=True)
 class Derived:
-    """A column that readers get in addition to the stored ones."""
+    """A column that follows from the declared ones. If it ``is_stored``, it is computed on writing, else on reading."""
 
     name: str
     data_type: str
     expression: str
+    is_stored: bool = True
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.expression} AS {self.name}")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL form, and the key by which newer rows replace older ones.
+    """A table's name, its columns in DDL form, the key by which newer rows replace older ones, and its layout.
 
-    ``part`` is the expression, mostly a day, by which its rows are laid out in folders. A change rewrites only the
-    folders that it touches. If ``part`` is the derived column, filters on that column skip whole folders.
+    Readers get the ``derived`` column after the declared ones. ``part`` is the partition column, mostly a day: the name
+    of one of those, or a column that only serves the layout. With an ``order``, the rows of a partition are brought
+    together and sorted, which keeps its files few and lets a filter on the first of these columns skip most pages.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     derived: Derived | None = None
-    part: str | None = None
+    part: str | Derived | None = None
+    order: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> dict[str, str]:
         """Type by column name, in declared order."""
         return dict(column.split(maxsplit=1) for column in re.split(r",(?![^<]*>)", self.schema))
 
-    def with_derived(self, rows: DataFrame, from_part: bool = False) -> DataFrame:
-        """``rows``, which have the declared columns, plus the derived one; if possible from their folder's name."""
-        if self.derived is None:
-            return rows
-        name, data_type, expression = astuple(self.derived)
-        value = f"try_cast(part AS {data_type})" if from_part and self.part == name else expression
-        return rows.selectExpr("*", f"{value} AS {name}")
+    @cached_property
+    def partition(self) -> Derived | None:
+        if not isinstance(self.part, str):
+            return self.part
+        return Derived(self.part, self.columns[self.part], self.part) if self.part in self.columns else self.derived
+
+    @cached_property
+    def written(self) -> dict[str, str]:
+        """Type by name of all the columns in the table's folder."""
+        added = (column for column in (self.derived, self.partition) if column and column.is_stored)
+        return self.columns | {column.name: column.data_type for column in added}
 
-    def with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"coalesce(string({self.part or 'NULL'}), 'none') AS part")
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        return self.derived.added_to(rows) if self.derived else rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as the table holds them: the declared columns and types, then the derived column."""
+        """``rows`` as readers get them: the declared columns and types, then the derived column."""
         typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
         return self.with_derived(rows.selectExpr(*typed))
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Conformed ``rows`` with their partition column."""
+        return self.part.added_to(rows) if isinstance(self.part, Derived) else rows
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """The inverse of :meth:`placed`."""
+        return rows.selectExpr(*self.columns, *([self.derived.name] if self.derived else []))
+
+
+def hash_bucket(name: str, column: str, buckets: int) -> Derived:
+    return Derived(name, "bigint", f"pmod(xxhash64({column}), {buckets})")
+
 
-GUIDE_DAY = parse_date("broadcast_date")
+GUIDE_DAY = Derived("guide_day", "date", parse_date("broadcast_date"))
+START_DAY = Derived("start_day", "date", parse_date("start_date"))
 
 # The trace and what belongs to it are laid out by ranges of ids, which rise with time.
-TRACE_RANGE = "trace_id DIV 1000000"
+TRACE_RANGE = Derived("trace_range", "bigint", "trace_id DIV 1000000")
 
 # One row per airing as a supplier's file stated it. Status '0' is waiting, '1' is imported.
 STAGING = Table(
@@ -72,8 +96,9 @@ STAGING = Table(
     image_url string, date_created timestamp_ntz, date_updated timestamp_ntz, status string,
     file_id string, from_source string, change_type string""",
     key=("broadcast_id",),
-    derived=Derived("is_waiting", "boolean", "status <=> '0'"),
+    derived=Derived("is_waiting", "boolean", "status <=> '0'", is_stored=False),
     part=GUIDE_DAY,
+    order=("status", "broadcast_id"),
 )
 
 # One row per imported airing.
@@ -84,10 +109,12 @@ BROADCASTS = Table(
     image_url string, date_created timestamp_ntz, date_updated timestamp_ntz, user_created string,
     change_type string""",
     key=("broadcast_id",),
+    derived=START_DAY,
     part=GUIDE_DAY,
+    order=("broadcast_id",),
 )
 
-# The programme catalogue.
+# The programme catalogue. Codes are looked up by their match key, which is stored so that no import folds them again.
 PROGRAMS = Table(
     "programs",
     """program_id bigint, program_code string, genre_id string, title_en string, title_vi string,
@@ -96,7 +123,9 @@ PROGRAMS = Table(
     parental_rating string, ott_enabled string, user_created string, date_created timestamp_ntz,
     date_updated timestamp_ntz, duration bigint""",
     key=("program_id",),
-    part="program_id DIV 1000000",
+    derived=Derived("code_key", "string", match_key("program_code")),
+    part=hash_bucket("code_bucket", "code_key", 16),
+    order=("code_key",),
 )
 
 # Wide airing rows, the input of all publishing. change_type_ex is the flag after the duration rules.
@@ -112,8 +141,9 @@ EXPORT = Table(
     date_converted timestamp_ntz, change_type_ex string, generate_json_status string,
     date_inserted timestamp_ntz""",
     key=("broadcast_id",),
-    derived=Derived("guide_day", "date", GUIDE_DAY),
+    derived=GUIDE_DAY,
     part="guide_day",
+    order=("channel_id", "unix_start_time"),
 )
 
 CHANNELS = Table(
@@ -166,6 +196,8 @@ JOB_LOG = Table(
     """log_id bigint, run_id bigint, job string, kind string, row_count bigint, log_code string,
     message string, created timestamp_ntz""",
     key=("log_id",),
+    part=Derived("log_day", "date", "date(created)"),
+    order=("created",),
 )
 
 CHANNEL_REQUESTS = Table(

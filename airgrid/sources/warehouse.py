@@ -1,26 +1,37 @@
-"""Tables as folders of plain Parquet, of which a job rewrites only those that it changes.
+"""Tables as plain partitioned Parquet: ``spark.read.parquet("<root>/<table>")`` gives exactly the current rows.
 
-Each write makes new folders, ``<root>/<table>/load=<id>/part=<day>``, and then a new list of the folders that make up
-the table. Nothing is overwritten or removed, so a job may read the table that it writes, and a failed one spoils
-nothing. A write takes only the folders that it read off the list; rows loaded meanwhile stay.
+Spark cannot write to a folder that it is reading, so a job writes its rows to a folder of its own under ``_incoming``.
+These files then change places with the ones that they replace, which end up under ``_retired`` and are never deleted.
+Only files that the job has read leave a table, so rows that were loaded meanwhile stay.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from airgrid.functions.sql import is_in
+from airgrid.functions.sql import exprs
 from airgrid.operators.joins import lookup
 from airgrid.sources import folders
 from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import BASE_TABLES, Table
 
-_SEED = "seed"
+# Spark's name for the partition of null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+_moving = threading.RLock()
 
 
 class WriteConflict(RuntimeError):
@@ -37,113 +48,225 @@ def seeds_in(spark: SparkSession, folder: str, without: Collection[Table] = ())
 
 
 class Warehouse:
-    """The tables under ``root``. ``seeds`` maps names to existing Parquet data, which is read in place."""
+    """The tables under ``root``.
+
+    ``seeds`` maps names to existing Parquet data. A seed is only read, and stands in for its table until the first
+    change, which writes the whole table to its folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None) -> None:
         self.spark, self.root, self.seeds = spark, root.rstrip("/"), dict(seeds or {})
 
-    def exists(self, table: Table) -> bool:
-        return table.name in self.seeds or self.open(table).list_number > 0
-
-    def open(self, table: Table) -> Parts:
-        """All of the table as it is now. Later writes do not show in the result."""
-        latest = folders.last_matching(self.spark, f"{self.root}/{table.name}/_lists/*")
-        listed = json.loads(folders.read_note(self.spark, latest)) if latest else {"parts": [_SEED], "left_seed": []}
-        number = int(latest.rpartition("/")[2]) if latest else 0
-        return Parts(self, table, frozenset(listed["parts"]), frozenset(listed["left_seed"]), number)
+    @property
+    def location(self) -> str:
+        """``root`` with its scheme and host."""
+        return folders.qualified(self.spark, self.root)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.open(table).rows
+    def folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        return Parts(self, table).replace(rows)
+    def is_stored(self, table: Table) -> bool:
+        """Whether the table has its folder. If a job died while it moved the table's files, the rest are moved now."""
+        with _moving:
+            for moves in folders.matching(self.spark, f"{self.root}/_incoming/{table.name}/*/_moves"):
+                _exchange_files(self, table, moves.rpartition("/")[0])
+            return folders.exists(self.spark, self.folder(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put ``rows``, which do not derive from the table, in place of all that it holds; return them as stored."""
-        return self.open(table).replace(rows)
+    def exists(self, table: Table) -> bool:
+        return table.name in self.seeds or self.is_stored(table)
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's files."""
+        is_seed = table.name in self.seeds and not self.is_stored(table)
+        return folders.size(self.spark, self.seeds[table.name] if is_seed else self.folder(table))
+
+    def open(self, table: Table, parts: Collection[object] | None = None) -> Files:
+        """The table's present files, or those of the partitions with the values ``parts``; no others are listed.
+
+        A seed has no partitions, and is always opened whole.
+        """
+        if not self.is_stored(table):
+            seed = self.seeds.get(table.name)
+            return Files(self, table, _scan_seed(self, table, seed), is_seed=True) if seed else self.no_files(table)
+        if parts is None:
+            return Files(self, table, _scan(self, table, [self.folder(table)]))
+        paths = sorted({self._part_folder(table, value) for value in parts})
+        return Files(self, table, _scan(self, table, [path for path in paths if folders.exists(self.spark, path)]))
+
+    def no_files(self, table: Table) -> Files:
+        """What an append replaces."""
+        return Files(self, table, None)
+
+    def read(self, table: Table, where: str | None = None) -> DataFrame:
+        """The table's rows, until its next change. ``where`` may also use the partition column."""
+        files = self.open(table)
+        return files.rows if where is None else table.visible(files.stored.where(where))
+
+    def read_recent(self, table: Table, since: float) -> DataFrame:
+        """The rows in the files of a partitioned table that were written after the epoch ``since``."""
+        changed = folders.matching(self.spark, f"{self.folder(table)}/*=*", since)
+        after = f"{datetime.fromtimestamp(since, UTC):%Y-%m-%dT%H:%M:%S}"
+        return table.visible(_scan(self, table, changed, modifiedAfter=after, timeZone="UTC"))
+
+    def append(self, table: Table, rows: DataFrame) -> Draft:
+        return self.no_files(table).replace(rows)
+
+    def append_records(self, table: Table, part: object, records: Sequence[tuple]) -> None:
+        """Add a few rows to one partition. This takes no Spark job, so it works when all executors are busy or lost."""
+        self.store_seed(table)
+        schema, content = to_arrow_schema(StructType.fromDDL(table.schema)), pa.BufferOutputStream()
+        pq.write_table(pa.table(list(zip(*records)), schema=schema), content)
+        path = f"{self._part_folder(table, part)}/part-{uuid.uuid4().hex}.parquet"
+        folders.write_file(self.spark, path, content.getvalue().to_pybytes())
+
+    def replace(self, table: Table, rows: DataFrame, counted: str = "true") -> Draft:
+        return self.open(table).replace(rows, counted)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of the stored rows with their keys, and return them."""
         if not self.exists(table):
-            return self.append(table, rows)
+            return self.append(table, rows).rows
         rows = materialize(table.conform(rows))
-        self.open(table).with_keys(rows).merge(rows, rows)
+        touched = self.open(table).with_keys(rows)
+        touched.replace(touched.merged(rows))
         return rows
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that the table no longer uses. They can be removed at a time when no job runs."""
-        current, root = self.open(table), f"{self.root}/{table.name}"
-        used = current.names | {f"_lists/{current.list_number:012d}"}
-        return [path for path in folders.matching(self.spark, f"{root}/*/[!_]*") if _name(path) not in used]
+    def store_seed(self, table: Table) -> None:
+        """Copy the table from its seed, if that has not been done, so that rows can be added to it."""
+        if table.name in self.seeds and not self.is_stored(table):
+            seed = Files(self, table, _scan_seed(self, table, self.seeds[table.name]), is_seed=True)
+            copy = seed.draft(seed.rows)
+            with _moving:
+                folders.rename_if_free(self.spark, copy.folder, self.folder(table))
+
+    def _part_folder(self, table: Table, value: object) -> str:
+        return f"{self.folder(table)}/{table.partition.name}={_NULL_PART if value is None else value}"
 
 
 @dataclass(frozen=True)
-class Parts:
-    """Some parts of a table: written folders, and the seed or some of its days, less those that have ``left_seed``."""
+class Files:
+    """Some of a table's files, which a job reads and may then replace."""
 
     warehouse: Warehouse
     table: Table
-    names: frozenset[str] = frozenset()
-    left_seed: frozenset[str] = frozenset()
-    list_number: int = 0
-
-    @property
-    def rows(self) -> DataFrame:
-        return self._scan().drop("_part")
+    scan: DataFrame | None
+    is_seed: bool = False
 
-    def holding(self, select: Callable[[DataFrame], DataFrame]) -> Parts:
-        """The parts in which ``select`` finds a row. Only the columns that it looks at are read."""
-        found = select(self._scan()).select("_part").distinct().collect()
-        return replace(self, names=frozenset(name for (name,) in found))
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The rows with their partition column."""
+        return _scan(self.warehouse, self.table, []) if self.scan is None else self.scan
 
-    def with_keys(self, keys: DataFrame) -> Parts:
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.table.visible(self.stored)
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The paths from the table's folder."""
+        listed = [] if self.is_seed or self.scan is None else self.scan.inputFiles()
+        return sorted(_relative(self.table, unquote(path)) for path in listed)
+
+    def count_by_file(self, select: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """How many rows ``select`` finds in each file that has any. Only the columns that it looks at are read."""
+        if not self.names and not self.is_seed:
+            return {}
+        found = select(self.stored.selectExpr("*", "_metadata.file_path AS _file")).groupBy("_file").count()
+        return {_relative(self.table, unquote(path)): count for path, count in found.collect()}
+
+    def only(self, names: Collection[str]) -> Files:
+        """Just the named files. A seed is replaced as a whole, and so stays whole."""
+        paths = [f"{self.warehouse.folder(self.table)}/{name}" for name in names]
+        is_all = self.is_seed or set(names) == set(self.names)
+        return self if is_all else replace(self, scan=_scan(self.warehouse, self.table, paths))
+
+    def holding(self, select: Callable[[DataFrame], DataFrame]) -> Files:
+        """The files in which ``select`` finds a row."""
+        return self if self.is_seed else self.only(self.count_by_file(select))
+
+    def with_keys(self, keys: DataFrame) -> Files:
         return self.holding(lambda rows: self._by_key(rows, keys, "left_semi"))
 
-    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Rewrite these parts with ``rows`` in place of those that have one of the ``keys``."""
-        self.replace(self._by_key(self.rows, keys, "left_anti").unionByName(self.table.conform(rows)))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of these parts, and return them as stored."""
-        spark, root = self.warehouse.spark, f"{self.warehouse.root}/{self.table.name}"
-        load, placed = f"{root}/load={uuid.uuid4().hex}", self.table.with_part(self.table.conform(rows))
-        placed = placed.select(*self.table.columns, "part")
-        (placed.hint("rebalance", "part") if self.table.part else placed).write.parquet(load, partitionBy="part")
-        written = frozenset(map(_name, folders.matching(spark, f"{load}/part=*")))
-        of_seed = {name for name in self.names if name.startswith(_SEED)}
-        while True:
-            now = self.warehouse.open(self.table)
-            seed_changed = _SEED not in now.names or now.left_seed != self.left_seed
-            if not self.names - of_seed <= now.names or (of_seed and seed_changed):
-                raise WriteConflict(f"{self.table.name} was rewritten by another job")
-            listed = {"parts": sorted(now.names - self.names | written), "left_seed": sorted(now.left_seed | of_seed)}
-            if folders.create_note(spark, f"{root}/_lists/{now.list_number + 1:012d}", json.dumps(listed), load):
-                return replace(self, names=written).rows
+    def merged(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """These files' rows, with ``rows`` in place of those that have their keys, or one of ``keys``."""
+        kept = self._by_key(self.rows, rows if keys is None else keys, "left_anti")
+        return kept.unionByName(self.table.conform(rows))
+
+    def draft(self, rows: DataFrame, counted: str = "true") -> Draft:
+        """Write the ``rows`` that are to replace these files, observing how many meet ``counted``. The table waits."""
+        table, tally = self.table, Observation()
+        folder = f"{self.warehouse.root}/_incoming/{table.name}/run-{uuid.uuid4().hex}"
+        part = [table.partition.name] if table.partition else []
+        placed = table.placed(table.conform(rows)).select(*table.written)
+        if table.order:
+            placed = placed.hint("rebalance", *part)
+        counted = placed.observe(tally, *exprs(f"count_if({counted}) AS rows"))
+        in_order = counted.sortWithinPartitions(*part, *table.order) if table.order else counted
+        in_order.write.parquet(folder, partitionBy=part)
+        return Draft(self, folder, [folder], tally.get["rows"])
+
+    def replace(self, rows: DataFrame, counted: str = "true") -> Draft:
+        return self.draft(rows, counted).publish()
 
     def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return lookup(rows, keys.select(*self.table.key), self.table.key, how, nulls_match=True)
 
-    def _scan(self) -> DataFrame:
-        spark, table, root = self.warehouse.spark, self.table, f"{self.warehouse.root}/{self.table.name}"
-        of_seed, scans = {name for name in self.names if name.startswith(_SEED)}, []
-        if of_seed and table.name in self.warehouse.seeds:
-            seed = table.with_derived(spark.read.schema(table.schema).parquet(self.warehouse.seeds[table.name]))
-            chosen = f"NOT {is_in('_part', self.left_seed)}" if _SEED in of_seed else is_in("_part", of_seed)
-            named = table.with_part(seed).selectExpr("* EXCEPT (part)", f"concat('{_SEED}/', part) AS _part")
-            scans.append(named.where(chosen))
-        if self.names - of_seed or not scans:
-            reader = spark.read.schema(f"{table.schema}, load string, part string").option("basePath", root)
-            paths = [f"{root}/{name}" for name in sorted(self.names - of_seed)]
-            stored = table.with_derived(reader.parquet(*paths) if paths else _nothing(spark, table), from_part=True)
-            scans.append(stored.selectExpr("* EXCEPT (load, part)", "concat('load=', load, '/part=', part) AS _part"))
-        return scans[0].union(scans[1]) if len(scans) > 1 else scans[0]
-
-
-def _name(path: str) -> str:
-    return "/".join(path.split("/")[-2:])
-
-
-def _nothing(spark: SparkSession, table: Table) -> DataFrame:
-    columns = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.columns.items())
-    return spark.sql(f"SELECT {', '.join(columns)}, '' AS load, '' AS part WHERE false")
+
+@dataclass(frozen=True)
+class Draft:
+    """``count`` rows, at ``paths`` in ``folder``, that take the place of the ``replaced`` files."""
+
+    replaced: Files
+    folder: str
+    paths: Sequence[str]
+    count: int
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        warehouse, table = self.replaced.warehouse, self.replaced.table
+        return table.visible(_scan(warehouse, table, self.paths, basePath=self.folder))
+
+    def publish(self) -> Draft:
+        """Put the rows into the table. The result tells where they lie until the table's next change."""
+        warehouse, table, outgoing = self.replaced.warehouse, self.replaced.table, self.replaced.names
+        spark, target = warehouse.spark, warehouse.folder(table)
+        if not self.replaced.is_seed:
+            warehouse.store_seed(table)
+        with _moving:
+            if folders.rename_if_free(spark, self.folder, target):
+                return replace(self, folder=target, paths=[target])
+            if self.replaced.is_seed or not all(folders.exists(spark, f"{target}/{name}") for name in outgoing):
+                raise WriteConflict(f"{table.name} was rewritten by another job")
+            written = folders.matching(spark, f"{self.folder}/{'*/' if table.partition else ''}*.parquet")
+            incoming = [_relative(table, path) for path in written]
+            folders.write_file(spark, f"{self.folder}/_moves", json.dumps([outgoing, incoming]).encode())
+            _exchange_files(warehouse, table, self.folder)
+        return replace(self, folder=target, paths=[f"{target}/{name}" for name in incoming])
+
+
+def _exchange_files(warehouse: Warehouse, table: Table, draft: str) -> None:
+    """Make the moves that a draft lists, of which some may have been made already."""
+    spark, (drafts, _, name) = warehouse.spark, draft.rpartition("/")
+    outgoing, incoming = json.loads(folders.read_file(spark, f"{draft}/_moves"))
+    folders.move(spark, outgoing, warehouse.folder(table), draft)
+    folders.move(spark, incoming, draft, warehouse.folder(table))
+    folders.move(spark, [name], drafts, f"{warehouse.root}/_retired/{table.name}")
+
+
+def _relative(table: Table, path: str) -> str:
+    return "/".join(path.split("/")[-2 if table.partition else -1 :])
+
+
+def _scan_seed(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
+    return table.placed(table.with_derived(warehouse.spark.read.schema(table.schema).parquet(path)))
+
+
+def _scan(warehouse: Warehouse, table: Table, paths: Sequence[str], **options: str) -> DataFrame:
+    if paths:
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in table.written.items())
+        reader = warehouse.spark.read.schema(schema).option("basePath", warehouse.folder(table))
+        rows = reader.load(list(paths), "parquet", **options)
+    else:
+        columns = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.written.items())
+        rows = warehouse.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    return rows if table.derived is None or table.derived.name in table.written else table.with_derived(rows)

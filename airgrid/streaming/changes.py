@@ -1,4 +1,4 @@
-"""Streaming jobs on arriving export rows."""
+"""Streaming jobs on arriving export rows. None keeps streaming state: each batch's sums are stored under its id."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from airgrid.functions.times import MINUTE, cut_to
 from airgrid.operators.airings import IS_DELETED, in_window, live
 from airgrid.operators.lineup import satellite_channels
 from airgrid.operators.ordered import first_per_group
+from airgrid.plans import lookups
 from airgrid.plans.context import Guide
-from airgrid.plans.importing import HIGHEST_AIRED, highest_program_id
 from airgrid.plans.unsent import EXPORT_CHANGES, refresh_unsent_changes
 from airgrid.plans.xml_export import publish_xml, xml_folder
 from airgrid.sources.tables import EXPORT, SERVICES, Table
@@ -28,7 +28,17 @@ BURSTS = Table(
     key=("channel_id",),
 )
 BURST_SLICES = Table(
-    "change_burst_slices", f"slice timestamp_ntz, {BURSTS.schema}", key=("channel_id", "slice"), part="date(slice)"
+    "change_burst_slices",
+    f"batch_id bigint, slice timestamp_ntz, {BURSTS.schema}",
+    key=("batch_id", "channel_id", "slice"),
+    order=("channel_id",),
+)
+_SPAN = (
+    "min(first_change) AS first_change",
+    "max(last_change) AS last_change",
+    "sum(row_count) AS row_count",
+    "min(first_day) AS first_day",
+    "max(last_day) AS last_day",
 )
 
 
@@ -45,16 +55,15 @@ def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, da
     def publish_batch(guide: Guide, batch: DataFrame, batch_id: int) -> None:
         # An airing that moves also changes the channel it leaves. That is noted before the export table forgets
         # it, and a repeated batch adds to its earlier note.
-        touched = guide.warehouse.open(EXPORT).with_keys(batch)
-        replaced = touched.rows.join(batch, "broadcast_id", "left_semi")
-        shown = live(in_window(replaced.unionByName(batch), guide.settings.export_window(days)))
+        lookups.ensure_lookups(guide.warehouse)
+        airings = lookups.locate(guide.warehouse, batch)
+        touched = airings.files(EXPORT)
+        shown = live(in_window(airings.among(touched.rows).unionByName(batch), guide.settings.export_window(days)))
         noted = guide.read(STALE_CHANNELS).where(f"batch_id = {batch_id}")
         stale = noted.unionByName(shown.selectExpr(f"{batch_id}L AS batch_id", "channel_id")).distinct()
-        changed = guide.warehouse.replace(STALE_CHANNELS, stale)
-        if guide.warehouse.exists(HIGHEST_AIRED):
-            highest = guide.warehouse.open(HIGHEST_AIRED)
-            highest.replace(highest_program_id(highest.rows, batch))
-        touched.merge(first_per_group(batch, EXPORT.key, ["date_inserted DESC"]), batch)
+        changed = guide.warehouse.replace(STALE_CHANNELS, stale).rows
+        lookups.note_program_ids(guide.warehouse, batch)
+        touched.replace(touched.merged(first_per_group(batch, EXPORT.key, ["date_inserted DESC"]), airings.ids))
         publish_xml(guide, days, changed=changed)
 
     return start_job(guide, "keep_xml_current", rows, publish_batch, every)
@@ -63,42 +72,37 @@ def keep_xml_current(guide: Guide, rows: DataFrame, every: str | None = None, da
 def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None, days: int = 7) -> StreamingQuery:
     """Keep the list of the changes that each partner has not been sent, for the services that a batch touches."""
 
-    def update_list(guide: Guide, changes: DataFrame, batch_id: int) -> None:
+    def update_list(guide: Guide, batch: DataFrame, batch_id: int) -> None:
+        counts = exprs("count(*) AS row_count", f"count_if({IS_DELETED}) AS deleted_count")
+        changes = batch.selectExpr("*", f"{batch_id} AS batch_id").groupBy(*EXPORT_CHANGES.key).agg(*counts)
         touched = guide.warehouse.merge(EXPORT_CHANGES, changes).select("channel_id").distinct()
         refresh_unsent_changes(guide, days, touched)
 
-    changes = rows.groupBy(*EXPORT_CHANGES.key).agg(
-        *exprs("count(*) AS row_count", f"count_if({IS_DELETED}) AS deleted_count")
-    )
-    return start_job(guide, "track_unsent_changes", changes, update_list, every)
+    return start_job(guide, "track_unsent_changes", rows, update_list, every)
 
 
 def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_minutes: int = 30) -> StreamingQuery:
     """Keep each channel's bursts: runs of changes that follow each other by at most ``gap_minutes``.
 
-    Changes within one slice of that length always share a burst, so the stream only aggregates slices. A channel's
+    Changes within one slice of that length always share a burst, so each batch is only summed up by slice. A channel's
     bursts are then rebuilt from its slices, which lets a late row join two bursts at any time.
     """
 
-    def rebuild_bursts(guide: Guide, slices: DataFrame, batch_id: int) -> None:
+    def rebuild_bursts(guide: Guide, batch: DataFrame, batch_id: int) -> None:
+        changes = batch.where("channel_id <> 0").selectExpr(
+            f"{batch_id} AS batch_id",
+            "channel_id",
+            f"{cut_to('date_inserted', gap_minutes * MINUTE)} AS slice",
+            "1 AS row_count",
+            *(f"date_inserted AS {end}_change" for end in ("first", "last")),
+            *(f"guide_day AS {end}_day" for end in ("first", "last")),
+        )
+        slices = changes.groupBy(*BURST_SLICES.key).agg(*exprs(*_SPAN))
         touched = guide.warehouse.merge(BURST_SLICES, slices).select("channel_id").distinct()
         known = guide.read(BURST_SLICES).join(touched, "channel_id", "left_semi")
         guide.warehouse.merge(BURSTS, _bursts(known, gap_minutes))
 
-    slices = (
-        rows.where("channel_id <> 0")
-        .groupBy("channel_id", *exprs(f"{cut_to('date_inserted', gap_minutes * MINUTE)} AS slice"))
-        .agg(
-            *exprs(
-                "min(date_inserted) AS first_change",
-                "max(date_inserted) AS last_change",
-                "count(*) AS row_count",
-                "min(guide_day) AS first_day",
-                "max(guide_day) AS last_day",
-            )
-        )
-    )
-    return start_job(guide, "track_bursts", slices, rebuild_bursts, every)
+    return start_job(guide, "track_bursts", rows, rebuild_bursts, every)
 
 
 def _bursts(slices: DataFrame, gap_minutes: int) -> DataFrame:
@@ -106,16 +110,10 @@ def _bursts(slices: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = "OVER (PARTITION BY channel_id ORDER BY slice)"
     after_pause = f"first_change > lag(last_change) {in_order} + INTERVAL {gap_minutes} MINUTES"
     return (
-        slices.selectExpr("*", f"{after_pause} AS after_pause")
+        slices.groupBy("channel_id", "slice")
+        .agg(*exprs(*_SPAN))
+        .selectExpr("*", f"{after_pause} AS after_pause")
         .selectExpr("*", f"count_if(after_pause) {in_order} AS burst")
         .groupBy("channel_id", "burst")
-        .agg(
-            *exprs(
-                "min(first_change) AS first_change",
-                "max(last_change) AS last_change",
-                "sum(row_count) AS row_count",
-                "min(first_day) AS first_day",
-                "max(last_day) AS last_day",
-            )
-        )
+        .agg(*exprs(*_SPAN))
     )

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airgrid.plans.context import Guide
+from airgrid.plans.store import migrate
+from airgrid.sources.tables import JOB_LOG
 from airgrid.sources.warehouse import Warehouse, seeds_in
 from tests.awkward import awkward_tables
-from tests.rows import LARGE_DATA_PLANS, SETTINGS, session_settings, values, write_snapshot
+from tests.rows import IMPORTED_TABLES, LARGE_DATA_PLANS, SETTINGS, session_settings, values, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -50,13 +52,16 @@ def awkward_snapshot(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def make_guide(spark, tmp_path_factory):
-    """Build a guide from lists of rows, given by table name."""
+    """Build a guide from lists of rows, given by table name. They are its seeds, or are ``migrated`` to its store."""
 
-    def build(**tables: list[dict]) -> Guide:
+    def build(migrated: bool = False, **tables: list[dict]) -> Guide:
         folder = tmp_path_factory.mktemp("guide")
         seeds = seeds_in(spark, write_snapshot(folder, tables)) if tables else {}
         warehouse = Warehouse(spark, str(folder / "tables"), seeds)
-        return Guide(warehouse, str(folder / "outbound"), SETTINGS, is_shared=False)
+        guide = Guide(warehouse, str(folder / "outbound"), SETTINGS, is_shared=False)
+        if migrated:
+            migrate(guide, (*IMPORTED_TABLES, JOB_LOG))
+        return guide
 
     return build
 

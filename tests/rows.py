@@ -17,19 +17,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airgrid.operators.ordered import HOT_GROUP_SETTING
+from airgrid.plans.context import Guide
+from airgrid.plans.web_export import WHOLE_JOIN_SETTING
 from airgrid.settings import Settings
 from airgrid.sources.documents import PIECE_SETTING
-from airgrid.sources.tables import BASE_TABLES, Table
+from airgrid.sources.tables import BASE_TABLES, BROADCASTS, EXPORT, PROGRAMS, STAGING, Table
+from airgrid.sources.warehouse import Warehouse
 
 NOW = datetime(2024, 1, 28, 12)
 SETTINGS = Settings(NOW)
 NEWS = "0x3_0x0_0"
 GENRE_ROWS = [{"genre_id": NEWS, "label_en": "News", "label_vi": "Tin tức"}]
+IMPORTED_TABLES = (PROGRAMS, BROADCASTS, EXPORT, STAGING)
 
-# With these, small inputs take the paths of large ones: split groups, files in pieces, and no broadcasts.
+# With these, small inputs take the paths of large ones: split groups, files in pieces, filters, no broadcasts.
 LARGE_DATA_PLANS = {
     HOT_GROUP_SETTING: "3",
     PIECE_SETTING: "4",
+    WHOLE_JOIN_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -125,6 +130,28 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*columns))
 
 
+def table_files(warehouse: Warehouse, *tables: Table) -> set[Path]:
+    return {path for table in tables for path in Path(warehouse.folder(table)).rglob("*.parquet")}
+
+
+def plain_rows(warehouse: Warehouse, table: Table, *columns: str) -> list:
+    """Like :func:`values`, from every Parquet file under the table's folder and without Spark."""
+    rows = (row for path in table_files(warehouse, table) for row in pq.ParquetFile(path).read().to_pylist())
+    found = (tuple(row[name] for name in columns or table.columns) for row in rows)
+    ordered = sorted(found, key=lambda row: [(part is not None, part) for part in row])
+    return [value for (value,) in ordered] if len(columns) == 1 else ordered
+
+
+def stored_contents(guide: Guide) -> dict[str, list]:
+    return {table.name: plain_rows(guide.warehouse, table) for table in IMPORTED_TABLES}
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the one scan under ``rows`` decodes, after it has skipped what it can."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL in this process over a snapshot's tables."""
     with duckdb.connect() as database:

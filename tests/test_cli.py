@@ -20,6 +20,10 @@ COMMANDS = [
     "expire-trace --keep-days 5",
     "daily-cycle --partners partner_a partner_b",
     "watch in",
+    "recall f1 f2",
+    "reassign names.csv",
+    "archive past --keep-days 60",
+    *"migrate reindex gather-files repair".split(),
     "stream bursts in --files-per-batch 10",
     *"publish-csv screen history rebuild release expire onboard merge-programs index-titles".split(),
 ]

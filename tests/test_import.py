@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
 from airgrid.operators.repair import repair
 from airgrid.operators.routing import backlog, most_urgent, route
-from airgrid.plans.importing import run_import
+from airgrid.plans.importing import IMPORT_LEDGER, run_import
 from airgrid.plans.intake import QUARANTINE
 from airgrid.plans.runs import RunStopped
 from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, JOB_LOG, PROGRAMS, SERVICES, STAGING
-from tests.rows import GENRE_ROWS, NOW, SETTINGS, airing, at, bag, feed_row, frame, program, service, values
+from tests.rows import (
+    GENRE_ROWS,
+    IMPORTED_TABLES,
+    NOW,
+    SETTINGS,
+    airing,
+    at,
+    bag,
+    feed_row,
+    frame,
+    program,
+    service,
+    table_files,
+    values,
+)
 
-IMPORTED_TABLES = (PROGRAMS, BROADCASTS, EXPORT, STAGING)
 INHOUSE = 5
 LINEUP = {
     "genres": GENRE_ROWS,
@@ -146,9 +158,10 @@ def test_each_feed_logs_its_row_count(imported):
 def test_a_second_run_writes_nothing_but_the_log(make_guide):
     guide = make_guide(**TABLES)
     assert run_import(guide) == 3
-    written = set(Path(guide.warehouse.root).glob("*/*"))
+    tables = (*IMPORTED_TABLES, IMPORT_LEDGER, QUARANTINE)
+    written = table_files(guide.warehouse, *tables)
     assert run_import(guide) == 0
-    assert {folder.parent.name for folder in set(Path(guide.warehouse.root).glob("*/*")) - written} == {"job_log"}
+    assert table_files(guide.warehouse, *tables) == written
 
 
 @pytest.mark.parametrize("step", ["merge airings", "refresh export", "mark staging"])

@@ -10,10 +10,24 @@ from urllib.parse import urlparse
 import pytest
 
 from airgrid.operators.airings import in_window
+from airgrid.sources import folders
 from airgrid.sources.scratch import materialize, scratch_scope, shared_folder
 from airgrid.sources.tables import EXPORT, GENRES, Table
 from airgrid.sources.warehouse import Warehouse, WriteConflict, seeds_in
-from tests.rows import GENRE_ROWS, NEWS, SETTINGS, airing, at, executed_plan, frame, planned, session_settings, values
+from tests.rows import (
+    GENRE_ROWS,
+    NEWS,
+    SETTINGS,
+    airing,
+    at,
+    executed_plan,
+    frame,
+    plain_rows,
+    planned,
+    session_settings,
+    table_files,
+    values,
+)
 
 NOTES = Table("notes", "topic string, note int", key=("topic",))
 
@@ -43,22 +57,40 @@ def test_new_rows_replace_all_rows_of_their_key(warehouse, notes):
     warehouse.append(NOTES, notes("('a', 1), ('a', 2), ('b', 3), (NULL, 4)"))
     warehouse.merge(NOTES, notes("('a', 5), (NULL, 6), ('c', 7)"))
     warehouse.append(NOTES, notes("('a', 8)"))
-    assert values(warehouse.read(NOTES), "note") == [3, 5, 6, 7, 8]
+    assert values(warehouse.read(NOTES), "note") == plain_rows(warehouse, NOTES, "note") == [3, 5, 6, 7, 8]
 
 
-def test_a_merge_leaves_other_folders_alone_and_removes_nothing(warehouse, notes):
-    (untouched,), (touched,) = (warehouse.append(NOTES, notes(row)).inputFiles() for row in ("('a', 1)", "('b', 2)"))
+def test_a_merge_leaves_other_files_alone_and_deletes_nothing(warehouse, notes):
+    warehouse.append(NOTES, notes("('a', 1)"))
+    (untouched,) = table_files(warehouse, NOTES)
+    warehouse.append(NOTES, notes("('b', 2)"))
+    (touched,) = table_files(warehouse, NOTES) - {untouched}
     warehouse.merge(NOTES, notes("('b', 3)"))
-    assert untouched in warehouse.read(NOTES).inputFiles()
-    (replaced,) = (folder for folder in warehouse.superseded(NOTES) if "/part=" in folder)
-    assert replaced.split("/")[-2] in touched and Path(replaced.removeprefix("file:")).is_dir()
+    assert untouched.exists() and not touched.exists()
+    assert [path.name for path in Path(warehouse.root).glob("_retired/**/*.parquet")] == [touched.name]
 
 
-def test_a_reader_keeps_the_state_it_opened(warehouse, notes):
+def test_a_table_can_be_rewritten_from_itself_and_a_draft_shows_only_once_published(warehouse, notes):
     warehouse.replace(NOTES, notes("('a', 1)"))
-    opened = warehouse.read(NOTES)
-    warehouse.replace(NOTES, opened.selectExpr("topic", "note + 1 AS note"))
-    assert (values(opened, "note"), values(warehouse.read(NOTES), "note")) == ([1], [2])
+    draft = warehouse.open(NOTES).draft(warehouse.read(NOTES).selectExpr("topic", "note + 1 AS note"))
+    assert (draft.count, plain_rows(warehouse, NOTES, "note")) == (1, [1])
+    assert values(draft.publish().rows, "note") == plain_rows(warehouse, NOTES, "note") == [2]
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_the_next_job_finishes_the_moves_of_one_that_died(warehouse, notes, monkeypatch, moves_made):
+    warehouse.replace(NOTES, notes("('a', 1), ('b', 2)"))
+    move, calls = folders.move, iter(range(moves_made))
+
+    def move_or_die(*arguments) -> None:
+        if next(calls, None) is None:
+            raise SystemExit
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(folders, "move", move_or_die)
+        warehouse.replace(NOTES, notes("('a', 3), ('b', 4)"))
+    assert values(warehouse.read(NOTES), "note") == plain_rows(warehouse, NOTES, "note") == [3, 4]
 
 
 def test_rows_appended_during_a_rewrite_stay(warehouse, notes):
@@ -82,10 +114,10 @@ def test_the_later_of_two_rival_rewrites_fails(make_guide, is_seed):
     if not is_seed:
         warehouse.replace(EXPORT, warehouse.read(EXPORT))
     first = warehouse.open(EXPORT).holding(lambda rows: rows.where("broadcast_id = 'a'"))
-    second = warehouse.open(EXPORT)
+    second = warehouse.open(EXPORT).draft(warehouse.read(EXPORT))
     first.replace(first.rows)
     with pytest.raises(WriteConflict):
-        second.replace(second.rows)
+        second.publish()
     assert values(warehouse.read(EXPORT), "broadcast_id") == ["a", "b"]
 
 
@@ -117,7 +149,7 @@ def test_an_export_reads_only_the_folders_of_its_days(spark, warehouse):
     warehouse.replace(EXPORT, frame(spark, EXPORT, rows))
     chosen = in_window(warehouse.read(EXPORT), SETTINGS.export_window(1))
     assert values(chosen, "broadcast_id") == ["B-1", "B0"]
-    assert "PartitionFilters: [try_cast(part" in executed_plan(chosen)
+    assert "PartitionFilters: [guide_day" in executed_plan(chosen)
     assert warehouse.read(EXPORT).count() == len(rows)
 
 

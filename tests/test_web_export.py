@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 import csv
+import json
 from pathlib import Path
 
-from airgrid.plans.web_export import WEB_PROGRAMS, WEB_SCHEDULE, publish_web, publish_web_csv, read_web_csv
+import pytest
+
+from airgrid.plans.runs import RunStopped
+from airgrid.plans.web_export import (
+    WEB_PROGRAMS,
+    WEB_SCHEDULE,
+    IncompleteExport,
+    publish_web,
+    publish_web_csv,
+    read_web_csv,
+)
 from airgrid.queries.web import refresh_web_site
 from tests.rows import GENRE_ROWS, airing, at, bag, feed_row, program, service, values
 
@@ -59,6 +70,22 @@ def test_a_later_run_replaces_tables_and_files(make_guide):
         assert guide.read(table).isEmpty() and read_web_csv(guide, table).isEmpty()
 
 
+def test_a_reader_can_tell_a_half_replaced_folder_from_a_whole_one(make_guide):
+    guide = make_guide(**TABLES)
+    status = Path(guide.outbound, "csv", "_status.json")
+    publish_web(guide, days=7)
+    publish_web_csv(guide)
+    whole = json.loads(status.read_text())
+    assert (whole["complete"], whole["rows"]) == (True, {"web_program": 4, "web_schedule": 4})
+
+    with pytest.raises(RunStopped):
+        publish_web_csv(guide.stopping_before("write web_schedule files"))
+    half = json.loads(status.read_text())
+    assert not half["complete"] and half["run"] != whole["run"]
+    with pytest.raises(IncompleteExport):
+        read_web_csv(guide, WEB_PROGRAMS)
+
+
 def test_a_plain_reader_finds_only_the_last_runs_rows_even_if_they_need_fewer_files(spark, make_guide, monkeypatch):
     guide = make_guide(**TABLES)
     publish_web(guide, days=7)
