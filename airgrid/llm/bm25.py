@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,45 +17,63 @@ _K1, _B = 1.2, 0.75
 _FULL_SCORE = 1 << 30
 
 
+class Collection(NamedTuple):
+    """The statistics of all entries: their number and mean length, and how many hold each of the sorted ``terms``."""
+
+    entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class Bm25Index:
-    """An index of entries, each a list of term hashes.
+    """An index of entries, each a list of term hashes, which are all or part of a ``collection``.
 
-    A query scores against an entry as a share of what the entry scores against itself, so that one threshold suits
-    short and long entries. A posting is stored as ``term * stride + entry``; one sorted array thus holds all lists,
-    and a binary search moves any number of cursors. Each list ends with a posting for an entry beyond the last.
+    Each entry has its own threshold: the lowest score of a query that matches ``min_matches`` of its terms, repeats
+    included. However common its terms are, no such query is missed. Impacts are shares of that threshold.
+
+    A posting is stored as ``term * stride + entry``; one sorted array thus holds all lists, and a binary search moves
+    any number of cursors. Each list ends with a posting for an entry beyond the last.
     """
 
-    def __init__(self, entries: Ragged, block_size: int = 16) -> None:
+    def __init__(self, entries: Ragged, min_matches: np.ndarray, collection: Collection, block_size: int = 16) -> None:
         self.terms, term_numbers = np.unique(entries.values, return_inverse=True)
         self.end, self.stride = len(entries.sizes), len(entries.sizes) + 1
-        postings, frequencies = np.unique(term_numbers * self.stride + entries.owners, return_counts=True)
+        keys = term_numbers * self.stride + entries.owners
+        postings, posting_of, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
         terms, owners = np.divmod(postings, self.stride)
 
-        holders = np.bincount(terms)
-        rarity = np.log1p((self.end - holders + 0.5) / (holders + 0.5))
-        relative_length = entries.sizes[owners] * self.end / len(entries.values)
+        everywhere = collection.holders[np.searchsorted(collection.terms, self.terms)]
+        rarity = np.log1p((collection.entries - everywhere + 0.5) / (everywhere + 0.5))
+        relative_length = entries.sizes[owners] / collection.mean_length
         weights = rarity[terms] * frequencies * (_K1 + 1) / (frequencies + _K1 * (1 - _B + _B * relative_length))
-        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(owners, weights)[owners]).astype(np.int64)
 
+        per_match = (weights / frequencies)[posting_of]
+        cheapest_first = entries.holding(per_match[np.lexsort((per_match, entries.owners))])
+        thresholds = cheapest_first.where(Ragged.ranges(0, entries.sizes).values < min_matches[entries.owners]).sums()
+        impacts = np.minimum(np.floor(_FULL_SCORE * weights / thresholds[owners]) + 1, _FULL_SCORE)
+        shares = np.ceil(_FULL_SCORE * weights / np.bincount(owners, weights)[owners])
+
+        holders = np.bincount(terms)
         self.postings = np.insert(postings, np.cumsum(holders), np.arange(len(holders)) * self.stride + self.end)
-        self.impacts = np.insert(impacts, np.cumsum(holders), 0)
+        self.payloads = np.insert(np.int64([impacts, shares, frequencies]), np.cumsum(holders), 0, axis=1)
         ranks = Ragged.ranges(0, holders + 1)
         block_starts = np.flatnonzero(ranks.values % block_size == 0)
-        self.term_max = np.maximum.reduceat(self.impacts, ranks.offsets[:-1])
-        self.block_max = np.maximum.reduceat(self.impacts, block_starts)
+        self.term_max = np.maximum.reduceat(self.payloads[0], ranks.offsets[:-1])
+        self.block_max = np.maximum.reduceat(self.payloads[0], block_starts)
         self.block_last = np.maximum.reduceat(self.postings, block_starts)
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term in the index, or -1."""
         return pc.fill_null(pc.index_in(pa.array(hashes), pa.array(self.terms)), -1).to_numpy()
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-        """The query, entry and score of every pair that reaches ``threshold``.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every pair that reaches the threshold: query, entry, share of the entry's own score, and terms matched.
 
         Query ``queries[i]`` has the term numbered ``terms[i]``. There is a cursor for each query and distinct term,
         and in each pass every unfinished query takes one step of WAND.
         """
-        needed, found = max(int(threshold * _FULL_SCORE), 1), [np.empty((3, 0), np.int64)]
+        needed, found = _FULL_SCORE, [np.empty((5, 0), np.int64)]
         query, term = np.divmod(np.unique(queries * len(self.terms) + terms), len(self.terms))
         entry = self.postings[self._seek(term, 0)] % self.stride
         while len(query):
@@ -72,18 +92,18 @@ class Bm25Index:
             starts, member = _groups(query)
             is_behind, block = entry <= pivot, np.searchsorted(self.block_last, term * self.stride + pivot)
             may_reach = (np.add.reduceat(self.block_max[block] * is_behind, starts) >= needed)[member]
-            impacts, scoring = np.zeros(len(query), np.int64), np.flatnonzero(may_reach & is_behind)
+            payloads, scoring = np.zeros((3, len(query)), np.int64), np.flatnonzero(may_reach & is_behind)
             places = self._seek(term[scoring], pivot[scoring])
-            impacts[scoring] = self.impacts[places] * (self.postings[places] % self.stride == pivot[scoring])
-            scores = np.add.reduceat(impacts, starts)
-            found.append(np.stack([query[starts], pivot[starts], scores])[:, scores >= needed])
+            payloads[:, scoring] = self.payloads[:, places] * (self.postings[places] % self.stride == pivot[scoring])
+            totals = np.add.reduceat(payloads, starts, axis=1)
+            found.append(np.stack([query[starts], pivot[starts], *totals])[:, totals[0] >= needed])
 
             # Otherwise nothing can reach the threshold before one of those blocks ends or another cursor joins in.
             change = np.where(is_behind, np.minimum(self.block_last[block] % self.stride + 1, self.end), entry)
             target = np.where(may_reach, pivot + 1, np.minimum.reduceat(change, starts)[member])
             entry[is_behind] = self.postings[self._seek(term[is_behind], target[is_behind])] % self.stride
-        query, entry, scores = np.concatenate(found, axis=1)
-        return query, entry, np.minimum(scores / _FULL_SCORE, 1)
+        query, entry, _, shares, matches = np.concatenate(found, axis=1)
+        return query, entry, np.minimum(shares / _FULL_SCORE, 1), matches
 
     def _seek(self, terms: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         """The place of each term's first posting at or after the given entry."""

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import ALPHANUMERIC, Ragged, TextBlock, scrambled, text_blocks
-from airgrid.llm.bm25 import Bm25Index
+from airgrid.llm.bm25 import Bm25Index, Collection
 from airgrid.llm.frames import DOCUMENT, EVERY_GROUP, TEXT, attach, attach_to_documents, measure_texts, named, stored
 from airgrid.operators.ordered import running, sum_before
-from airgrid.sources.scratch import materialize, scratch_scope
+from airgrid.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
 _EVIDENCE = {
     "score": "double",
@@ -33,33 +33,41 @@ _EVIDENCE = {
     "is_quoted": "boolean",
 }
 
+# Retrieved items are verified in portions of about so many words.
+_VERIFIED_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What is retrieved, and what then counts as a leak.
 
-    Passages have ``passage_words`` words and overlap by half. An item is indexed in entries of at most half a
-    passage, so a copy of any entry lies wholly in one passage. A term is ``term_words`` consecutive words. A passage
-    retrieves the entries against which it has ``min_score`` of the entry's own BM25 score.
+    The overlap of a question or answer is the share of its words that lie in *runs* of ``run_words`` words which the
+    document has too. A leak needs that the item ``is_quoted`` for ``quote_words`` words on end, or ``min_overlap`` of
+    both parts. A part that is as long as a quote also counts alone: a question with ``min_question_alone``, or either
+    with ``min_overlap`` if the other has no word. A shorter one cannot be told from a stock phrase.
 
-    The overlap of a question or answer is the share of its words that lie in runs of ``run_words`` words which the
-    document has too. A leak needs ``min_overlap`` of both, or ``min_question_alone`` of the question, or that the
-    item ``is_quoted`` for ``quote_words`` words on end. An item with fewer words than a run cannot be told from
-    chance, and never leaks.
+    Runs that are scattered over a long document are chance, so one passage must hold ``anchor_runs`` of the item's
+    runs, or half the fewest that could give it such an overlap if that is less. Passages have ``passage_words`` runs
+    and overlap by half. Runs are also the index's terms, and an item's threshold is the least that such a passage can
+    score. Retrieval therefore misses nothing that verification would accept.
 
     One index holds about ``shard_bytes`` of items, which bounds what is collected and sent to the tasks. A larger
-    benchmark is searched in several shards, each with its own term statistics and its own pass over the documents.
+    benchmark takes a pass over the documents for each shard. Term statistics are those of all items, so neither
+    verdicts nor scores depend on the shards.
     """
 
     passage_words: int = 128
-    term_words: int = 2
-    min_score: float = 0.15
     run_words: int = 3
+    anchor_runs: int = 5
     min_overlap: float = 0.5
     min_question_alone: float = 0.7
     quote_words: int = 13
     shard_bytes: int = 8 << 20
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.anchor_runs <= self.quote_words - self.run_words + 1 <= self.passage_words // 2:
+            raise ValueError("a quote must hold anchor_runs runs, and fit into half a passage")
+
 
 def split_items(items: DataFrame) -> DataFrame:
     """Give items that are one ``text`` a ``question`` and an ``answer``.
@@ -121,8 +129,26 @@ def _shards(items: DataFrame, search: LeakSearch) -> Iterator[_Shard]:
     before = sum_before("octet_length(question) + octet_length(answer) + 8")
     placed = running(distinct, ["benchmark"], ["xxhash64(item_id, question, answer)"], EVERY_GROUP, before=before)
     placed = materialize(placed.withColumn("shard", F.expr(f"before DIV {search.shard_bytes}")))
-    for (number,) in sorted(placed.select("shard").distinct().collect()):
-        yield _Shard(placed.where(f"shard = {number}").toArrow(), search)
+    terms = placed.selectExpr("shard", "concat(question, ' ', answer) AS text")
+    terms, whole = materialize_with_totals(
+        measure_texts(terms, partial(_distinct_terms, width=search.run_words), "length long, terms array<long>"),
+        items="count(*)",
+        length="avg(length)",
+        shards="collect_set(shard)",
+    )
+    holders = terms.selectExpr("shard", "explode(terms) AS term").groupBy("term")
+    holders = materialize(holders.agg(*exprs("count(*) AS holders", "collect_set(shard) AS shards")))
+    for number in sorted(whole["shards"]):
+        own = holders.where(f"array_contains(shards, {number})").select("term", "holders").toArrow()
+        hashes, order = np.unique(own["term"].to_numpy().view(np.uint64), return_index=True)
+        collection = Collection(whole["items"], whole["length"], hashes, own["holders"].to_numpy()[order])
+        yield _Shard(placed.where(f"shard = {number}").toArrow(), collection, search)
+
+
+def _distinct_terms(block: TextBlock, width: int) -> list[np.ndarray | pa.Array]:
+    terms = _words(block.texts).grams(width)
+    distinct = terms.distinct()
+    return [terms.sizes, distinct.holding(distinct.values.view(np.int64)).to_arrow()]
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -134,31 +160,35 @@ def _words(texts: pa.Array) -> Ragged:
 class _Shard:
     """Some items, indexed for retrieval and kept word by word for verification."""
 
-    def __init__(self, items: pa.Table, search: LeakSearch) -> None:
+    def __init__(self, items: pa.Table, collection: Collection, search: LeakSearch) -> None:
         questions, answers = (items[part].cast(pa.string()).combine_chunks() for part in ("question", "answer"))
         self.search, self.item_ids = search, items["item_id"].combine_chunks()
         self.words = _words(pc.binary_join_element_wise(questions, answers, " "))
         self.question_words = _words(questions).sizes
 
-        terms = self.words.grams(search.term_words)
-        entries = Ragged.ranges(0, -(-terms.sizes // (search.passage_words // 2)))
-        self.entry_items = item = entries.owners
-        starts = terms.offsets[item] + entries.values * terms.sizes[item] // entries.sizes[item]
-        self.index = Bm25Index(Ragged(terms.values, np.append(starts, len(terms.values))))
+        # The overlap with which each item's question, and its answer, counts alone; infinite if it never does.
+        sizes = np.stack([self.question_words, self.words.sizes - self.question_words])
+        alone = np.where(sizes[::-1] == 0, search.min_overlap, [[search.min_question_alone], [np.inf]])
+        self.enough_alone = np.where(sizes >= search.quote_words, alone, np.inf)
+        fewest = np.minimum(search.min_overlap * self.words.sizes, (self.enough_alone * sizes.clip(1)).min(axis=0))
+        self.anchor_runs = np.ceil(fewest / search.run_words / 2).clip(1, search.anchor_runs)
+        self.index = Bm25Index(self.words.grams(search.run_words), self.anchor_runs, collection)
 
-    def leaks(self, block: TextBlock) -> pa.RecordBatch:
+    def leaks(self, block: TextBlock) -> Iterator[pa.RecordBatch]:
         """The ``row`` of the block, the ``item_id`` and the evidence of each retrieved item that is verified."""
         words = _words(block.texts)
-        rows, items, *best = self.retrieve(words)
-        columns = [rows, self.item_ids.take(items), *best, *self.verify(words, rows, items)]
-        found = pa.record_batch(columns, names=["row", "item_id", *_EVIDENCE])
-        question, answer, is_quoted = (column.to_numpy(zero_copy_only=False) for column in columns[-3:])
-        has_both = np.fmin(question, answer) >= self.search.min_overlap
-        return found.filter(has_both | (question >= self.search.min_question_alone) | is_quoted)
+        retrieved = self.retrieve(words)
+        portions = np.flatnonzero(np.diff(np.cumsum(self.words.sizes[retrieved[1]]) // _VERIFIED_WORDS)) + 1
+        for rows, items, *best in zip(*(np.split(column, portions) for column in retrieved)):
+            columns = [rows, self.item_ids.take(items), *best, *self.verify(words, rows, items)]
+            *overlaps, is_quoted = (column.to_numpy(zero_copy_only=False) for column in columns[-3:])
+            has_both = (np.stack(overlaps) >= self.search.min_overlap).all(axis=0)
+            has_one = (np.stack(overlaps) >= self.enough_alone[:, items]).any(axis=0)
+            yield pa.record_batch(columns, names=["row", "item_id", *_EVIDENCE]).filter(has_both | has_one | is_quoted)
 
     def retrieve(self, words: Ragged) -> tuple[np.ndarray, ...]:
         """Each text and item that some passage connects, with the best passage's score and first word."""
-        terms, stride = words.grams(self.search.term_words), self.search.passage_words // 2
+        terms, stride = words.grams(self.search.run_words), self.search.passage_words // 2
         numbers = self.index.term_numbers(terms.values)
         places = np.flatnonzero(numbers >= 0)
         ranks = places - terms.offsets[np.searchsorted(terms.offsets, places, "right") - 1]
@@ -166,9 +196,10 @@ class _Shard:
         # A passage is named by the place of its first term. Each term lies in two, except at the start of a text.
         own = places - ranks % stride
         passages = np.concatenate([own, np.where(ranks >= stride, own - stride, own)])
-        passages, entries, scores = self.index.search(passages, np.tile(numbers[places], 2), self.search.min_score)
+        *found, matches = self.index.search(passages, np.tile(numbers[places], 2))
+        passages, items, scores = (column[matches >= self.anchor_runs[found[1]]] for column in found)
 
-        rows, items = np.searchsorted(terms.offsets, passages, "right") - 1, self.entry_items[entries]
+        rows = np.searchsorted(terms.offsets, passages, "right") - 1
         order = np.lexsort((passages, -scores))
         best = order[np.unique((rows << 32 | items)[order], return_index=True)[1]]
         return rows[best], items[best], scores[best], (passages - terms.offsets[rows])[best]
@@ -193,10 +224,10 @@ class _Shard:
 def _search_batches(batches: Iterator[pa.RecordBatch], shard: _Shard) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span, block in text_blocks(batch["text"]):
-            leaks = shard.leaks(block)
-            documents = batch[span].select(list(DOCUMENT)).take(leaks["row"])
-            yield pa.record_batch([*documents.columns, *leaks.columns[1:]], names=[*DOCUMENT, "item_id", *_EVIDENCE])
+            for leaks in shard.leaks(block):
+                columns = [*batch[span].select(list(DOCUMENT)).take(leaks["row"]).columns, *leaks.columns[1:]]
+                yield pa.record_batch(columns, names=[*DOCUMENT, "item_id", *_EVIDENCE])
 
 
 def _count_leaks(block: TextBlock, shard: _Shard) -> list[np.ndarray]:
-    return [np.bincount(shard.leaks(block)["row"].to_numpy(), minlength=len(block))]
+    return [sum(np.bincount(leaks["row"].to_numpy(), minlength=len(block)) for leaks in shard.leaks(block))]

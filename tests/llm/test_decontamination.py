@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from airgrid.llm.arrays import Ragged
-from airgrid.llm.bm25 import Bm25Index
+from airgrid.llm.bm25 import Bm25Index, Collection
 from airgrid.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated, split_items
 from airgrid.llm.queries import benchmark_leaks, read_table
 from tests.llm.corpus import documents, odd_rows, ordered, prose, table, with_clashing_columns
@@ -19,35 +20,85 @@ ITEM_SCHEMA = "item_id long, question string, answer string"
 ITEMS = [(number, prose(100 + number, 30), prose(200 + number, 10)) for number in range(6)]
 
 
-def exhaustive_scores(entries: list[list[int]], query: set[int]) -> list[float]:
+def term_weights(entries: list[list[int]]) -> list[dict[int, float]]:
     holders, mean_length = Counter(term for entry in entries for term in set(entry)), np.mean(list(map(len, entries)))
 
-    def score(entry: list[int], terms: set[int]) -> float:
-        damping = 1.2 * (0.25 + 0.75 * len(entry) / mean_length)
-        rarity = {term: math.log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms}
-        return sum(rarity[term] * entry.count(term) * 2.2 / (entry.count(term) + damping) for term in terms)
+    def weight(entry: list[int], term: int) -> float:
+        rarity = math.log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * entry.count(term) * 2.2 / (entry.count(term) + 1.2 * (0.25 + 0.75 * len(entry) / mean_length))
 
-    return [score(entry, query) / score(entry, set(entry)) for entry in entries]
+    return [{term: weight(entry, term) for term in entry} for entry in entries]
 
 
-@pytest.mark.parametrize(("block_size", "threshold"), [(1, 0.31), (4, 0.11), (4, 0.61), (64, 0.41)])
-def test_the_search_finds_exactly_what_exhaustive_scoring_finds(block_size, threshold):
+@pytest.mark.parametrize(("block_size", "min_matches"), [(1, 3), (4, 1), (4, 6), (64, 4)])
+def test_the_search_finds_exactly_what_exhaustive_scoring_finds(block_size, min_matches):
     rng = np.random.default_rng(block_size)
     entries = [(rng.zipf(1.3, rng.integers(1, 15)) % 200).tolist() for _ in range(150)]
     queries = [set((rng.zipf(1.3, rng.integers(0, 40)) % 250).tolist()) for _ in range(60)]
-    index = Bm25Index(Ragged.of_sizes(np.concatenate(entries).astype(np.uint64), list(map(len, entries))), block_size)
+    lists = Ragged.of_sizes(np.concatenate(entries).astype(np.uint64), list(map(len, entries)))
+    collection = Collection(150, lists.sizes.mean(), *np.unique(lists.distinct().values, return_counts=True))
+    index = Bm25Index(lists, np.full(150, min_matches), collection, block_size)
 
     owners, hashes = np.array([(number, term) for number, query in enumerate(queries) for term in query]).T
     terms = index.term_numbers(hashes.astype(np.uint64))
-    hits = zip(*index.search(owners[terms >= 0], terms[terms >= 0], threshold))
+    hits = list(zip(*index.search(owners[terms >= 0], terms[terms >= 0])))
     expected = {
-        (number, entry): score
+        (number, entry): score / sum(weights.values())
+        for entry, (held, weights) in enumerate(zip(entries, term_weights(entries)))
         for number, query in enumerate(queries)
-        for entry, score in enumerate(exhaustive_scores(entries, query))
-        if score >= threshold
+        if (score := sum(weights.get(term, 0) for term in query)) + 1e-9
+        >= sum(sorted(weights[term] / held.count(term) for term in held)[:min_matches])
     }
-    assert len(expected) > 50
-    assert {(query, entry): score for query, entry, score in hits} == pytest.approx(expected)
+    assert 50 < len(expected) < 150 * 60
+    assert {(query, entry): score for query, entry, score, _ in hits} == pytest.approx(expected)
+    assert all(matches == sum(term in queries[query] for term in entries[entry]) for query, entry, _, matches in hits)
+
+
+def is_leak(text: str, question: str, answer: str) -> bool:
+    """The rule of ``LeakSearch`` with its defaults, for plain words."""
+    words, item, cut = text.split(), f"{question} {answer}".split(), len(question.split())
+
+    def runs(some: list[str], width: int = 3) -> list[tuple]:
+        return list(zip(*(some[shift:] for shift in range(width))))
+
+    offered = runs(words)
+    covered = {start + shift for start, run in enumerate(runs(item)) if run in offered for shift in range(3)}
+    parts = [part for part in (range(cut), range(cut, len(item))) if part]
+    ways = [[(part, 0.5) for part in parts]] if len(parts) == 2 or len(item) >= 13 else []
+    ways += [[(range(cut), 0.7)]] if cut >= 13 else []
+    if not any(all(len(covered.intersection(part)) / len(part) >= share for part, share in way) for way in ways):
+        return not set(runs(item, 13)).isdisjoint(runs(words, 13))
+    anchor = min(5, math.ceil(min(sum(share * len(part) for part, share in way) for way in ways) / 6))
+    passages = (offered[start : start + 128] for start in range(0, len(offered), 64))
+    return any(sum(run in passage for run in runs(item)) >= anchor for passage in passages)
+
+
+def test_every_document_against_every_item_at_three_shard_sizes(spark):
+    rng, shared = random.Random(1), prose(50, 26)
+    items = [(n, f"{shared if n % 2 else ''} {prose(300 + n, 30)}", prose(400 + n, 10)) for n in range(40)]
+    items += [(n, prose(300 + n, rng.randrange(16)), prose(400 + n, rng.randrange(16))) for n in range(40, 79)]
+    items.append((79, "what is it", "a red balloon on a string"))
+
+    def excerpts() -> str:
+        words = " ".join(rng.choice(items)[1:]).split() or [""]
+        pieces = (" ".join(words[rng.randrange(len(words)) :][: rng.randrange(3, 15)]) for _ in range(rng.randrange(9)))
+        return f" {prose(rng.random(), rng.choice([1, 20, 140]))} ".join(pieces)
+
+    texts = [f"{prose(1, 70)} {shared}", "so what is it then", *(excerpts() for _ in range(120))]
+    expected = [(n, item_id) for n, text in enumerate(texts) for item_id, *item in items if is_leak(text, *item)]
+    leaks_of = Counter(doc_id for doc_id, _ in expected)
+    assert (leaks_of[0], leaks_of[1]) == (20, 0) and 30 < len(leaks_of) < 100
+
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, ITEM_SCHEMA, items)
+    whole, *sharded = (find_leaks(docs, benchmark, LeakSearch(shard_bytes=size)) for size in (1 << 20, 10_000, 4000))
+    assert values(whole, "doc_id", "item_id") == expected
+    assert all(values(leaks, *whole.columns) == values(whole, *whole.columns) for leaks in sharded)
+
+
+def test_of_equally_clear_leaks_the_highest_item_is_shown(spark):
+    twins = table(spark, ITEM_SCHEMA, [(item_id, *ITEMS[0][1:]) for item_id in (4, 9, 2)])
+    flagged = flag_contaminated(documents(spark, [(1, " ".join(ITEMS[0][1:]))]), twins)
+    assert values(flagged, "n_items", "item_id") == [(3, 9)]
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 1200])
