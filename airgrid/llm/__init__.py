@@ -3,6 +3,9 @@
 The operators take a DataFrame of documents with ``doc_id`` (an integer) and ``text``, and return it with columns
 added: one row out for each row in. Other columns pass through, and one that has the name of an added column is
 replaced. Each operator's docstring says what becomes of nulls, ties and repeated rows; no rows give no rows.
+
+A text is never cut. Tasks work on about a megabyte of texts at a time, or on one longer text, and the arrays derived
+from them take up to some fifty times their size. No operator changes a setting of the session.
 """
 
 import sys

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import wraps
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, wraps
 from itertools import count
 
 import numpy as np
@@ -16,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from airgrid.functions.sql import struct_of
 from airgrid.llm.arrays import TextBlock, text_blocks
-from airgrid.sources.scratch import new_folder, scratch_scope
+from airgrid.operators.bloom import BloomFilter
+from airgrid.session import FOR_LARGE_TEXTS, lent_settings
+from airgrid.sources.scratch import materialize, new_folder, scratch_scope
 
 # A document's text as every operator reads it: null is empty, and a byte that is not UTF-8 is U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -27,24 +28,11 @@ DOCUMENT = {"doc_id": "CAST(doc_id AS BIGINT)", "text_hash": "xxhash64(text)"}
 # The ``hot`` condition under which ``running`` cuts every group into blocks, whatever its size.
 EVERY_GROUP = "true"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, in a session that from now on hands Python 4 MB at a time, unless it has a limit of its own.
-
-    Each task holds several copies of a batch outside the JVM's heap, and Spark's default batch of texts is 64 MB.
-    """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
-    return rows
-
-
 def measure_texts(
     docs: DataFrame, measure: Callable[[TextBlock], Sequence[np.ndarray | pa.Array]], columns: str
 ) -> DataFrame:
@@ -57,8 +45,8 @@ def measure_texts(
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # The mark only keeps Spark from evaluating the function a second time for a filter on its result.
-    result, spare = F.arrow_udf(measure_batch, schema).asNondeterministic()(F.expr(TEXT)), _spare_name(docs)
-    return _unpacked(in_small_batches(docs).withColumn(spare, result), spare, schema.names)
+    result, spare = F.arrow_udf(measure_batch, schema).asNondeterministic()(F.expr(TEXT)), spare_name(docs)
+    return _unpacked(docs.withColumn(spare, result), spare, schema.names)
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str = "left") -> DataFrame:
@@ -67,12 +55,23 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str
     ``key`` gives each key column of ``results`` as an expression over ``rows``; nulls match. As both sides are
     joined on a struct that no other step shares, adaptive execution can split a hot key.
     """
-    spare, added = _spare_name(rows), [name for name in results.columns if name not in key]
+    spare, added = spare_name(rows), [name for name in results.columns if name not in key]
     packed = results.selectExpr(f"{struct_of(key)} AS {spare}_key", f"{struct_of(added)} AS {spare}")
     joined = rows.selectExpr("*", f"{struct_of(named(key))} AS {spare}_key").join(packed, f"{spare}_key", how)
     return _unpacked(joined.drop(f"{spare}_key"), spare, added)
 
 
+def attach_to_few(rows: DataFrame, results: DataFrame, key: Mapping[str, str], how: str = "left") -> DataFrame:
+    """A left or anti :func:`attach` in which the rows that have no result, as a Bloom filter shows, are not shuffled.
+
+    The filter is on the first column of ``key``. Both ``rows`` and ``results`` are read twice.
+    """
+    name, expression = next(iter(key.items()))
+    may_match = BloomFilter(results.select(name)).admits(expression)
+    joined = attach(rows.where(may_match), results, key, how)
+    return joined.union(attach(rows.where(~may_match), results.limit(0), key, how))
+
+
 def ids_repeat(docs: DataFrame) -> bool:
     return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
 
@@ -90,26 +89,33 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(compute)
     def compute_and_store(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
-        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
-            result = compute(in_small_batches(rows), *arguments, **options)
+        with scratch_scope(spark):
+            result = compute(rows, *arguments, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 
     return compute_and_store
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Each step ends in a table, so Spark may drop its shuffle files without waiting for a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def text_job(job: Callable[..., DataFrame], ends_in_python: bool = False) -> Callable[..., DataFrame]:
+    """For entry points, whose first argument is a session that ``build_session`` may not have made.
+
+    It is lent the settings for large texts while the job runs. A result with Python work left to do is stored first.
+    """
+
+    @wraps(job)
+    def run_job(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with lent_settings(spark, FOR_LARGE_TEXTS) as were_lent:
+            result = job(spark, *arguments, **options)
+            return materialize(result) if were_lent and ends_in_python else result
+
+    return run_job
+
+
+python_text_job = partial(text_job, ends_in_python=True)
 
 
-def _spare_name(rows: DataFrame) -> str:
+def spare_name(rows: DataFrame) -> str:
     """A name with which no column of ``rows`` begins."""
     names = (f"_spare{number}" for number in count())
     return next(name for name in names if not any(column.lower().startswith(name) for column in rows.columns))

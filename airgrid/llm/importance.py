@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import WITH_PUNCTUATION, Ragged, TextBlock, text_blocks
-from airgrid.llm.frames import DOCUMENT, TEXT, attach_to_documents, in_small_batches, measure_texts, named, stored
+from airgrid.llm.frames import DOCUMENT, TEXT, attach_to_documents, measure_texts, named, stored
 from airgrid.llm.sampling import uniform
 from airgrid.operators.ordered import number_rows
 from airgrid.sources.scratch import materialize
@@ -41,6 +41,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, count: int, seed: int = 0)
 
     A null text, or one without words, has no weight and is drawn last. Rows that agree in id and text are one
     document, drawn once for all of them; a null id is an id like any other. Ties go to the lower id. Reruns agree.
+
+    A log weight is a sum over the whole text, so of two texts that resemble the target alike the longer comes first.
     """
     return attach_to_documents(docs, _draws(docs, log_ratios, seed).selectExpr("*", f"draw <= {count} AS kept"))
 
@@ -54,7 +56,7 @@ def _draws(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
 
 
 def _bucket_counts(docs: DataFrame, hash_bits: int) -> np.ndarray:
-    per_task = in_small_batches(docs).selectExpr(f"{TEXT} AS text").mapInArrow(
+    per_task = docs.selectExpr(f"{TEXT} AS text").mapInArrow(
         partial(_count_features, hash_bits=hash_bits), "bucket long, count long"
     )
     totals = per_task.groupBy("bucket").agg(*exprs("sum(count) AS count")).toArrow()

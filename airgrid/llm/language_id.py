@@ -7,7 +7,7 @@ same text in the best wrong model, and the text read backwards. That curve gives
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airgrid.functions.sql import exprs
-from airgrid.llm.arrays import TextBlock, text_blocks
-from airgrid.llm.frames import TEXT, in_small_batches, measure_texts
+from airgrid.functions.sql import exprs, is_in, literal
+from airgrid.llm.arrays import Ragged, TextBlock, text_blocks
+from airgrid.llm.frames import TEXT, measure_texts, spare_name
 from airgrid.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
 from airgrid.llm.sampling import uniform
 from airgrid.operators.joins import lookup
@@ -27,49 +28,62 @@ from airgrid.sources.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 
 _CALIBRATION_SHARE = 0.1
-_FIT_STEPS_PER_UNIT = 100
+_HISTOGRAM_DIGITS = 2
 
 # What is assumed before any document is seen: (entropy as a multiple of the usual, in that language?, weight).
 _PRIOR = ((1.0, 1.0, 2.0), (3.0, 0.0, 2.0))
 
 
+class Language(NamedTuple):
+    """A model, and the entropy that it gives its own texts."""
+
+    name: str
+    model: CharacterModel
+    usual_bits: float
+
+
 class Languages(NamedTuple):
-    """The models by language in order of name, each one's usual entropy, and the intercept and slope of the curve."""
+    """The languages in order of name, in shards that a task can hold, and the intercept and slope of the curve."""
 
     order: int
-    models: dict[str, CharacterModel]
-    usual_bits: np.ndarray
+    shards: list[list[Language]]
     curve: tuple[float, float] = (0.0, 0.0)
 
+    @property
+    def names(self) -> list[str]:
+        return [language.name for shard in self.shards for language in shard]
+
 
 def learn_languages(
-    labelled: DataFrame, order: int = 4, max_documents: int = 200_000, max_grams: int = 2_000_000
+    labelled: DataFrame, order: int = 4, max_documents: int = 200_000, shard_grams: int = 2_000_000
 ) -> Languages:
     """Fit a model for each ``lang`` on the whole ``text`` of its rows. Rows with a null lang or no letter are ignored.
 
-    A language with more than ``max_documents`` rows is learned from a sample of about that many. The models go to every
-    task, so while their table of counts has more than ``max_grams`` rows the sample is cut to a quarter; no n-gram of a
-    sampled document is ever left out. Repeated rows count again, and equal texts are sampled and held back together.
+    A language with more than ``max_documents`` rows is learned from a sample of about that many, and no n-gram of a
+    sampled document is left out. Repeated rows count again, and equal texts are sampled and held back together.
+
+    Models with more than ``shard_grams`` n-grams between them are not sent to the tasks together: each shard of
+    languages takes its own pass over the texts. That changes no result.
     """
-    texts = in_small_batches(labelled).where("lang IS NOT NULL").selectExpr("lang", f"{TEXT} AS text")
+    texts = labelled.selectExpr("lang", f"{TEXT} AS text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     gram, schema = [f"character_{place}" for place in range(order)], "lang string, held_back boolean, count long"
     with scratch_scope(labelled.sparkSession):
-        sizes = materialize(texts.groupBy("lang").count())
-        (limit,) = sizes.selectExpr(f"least(max(count), {max_documents})").first()
-        while True:
-            sample = lookup(texts, sizes, "lang", "inner").where(f"{uniform(0, 'text')} * count <= {limit}")
-            sample = sample.selectExpr("lang", f"{uniform(1, 'text')} < {_CALIBRATION_SHARE} AS held_back", "text")
-            counts = materialize(
-                sample.mapInArrow(partial(_count_grams, columns=gram), f"{schema}, {' int, '.join(gram)} int")
-                .groupBy("lang", "held_back", *gram)
-                .agg(*exprs("sum(count) AS count"))
-            )
-            if counts.count() <= max_grams:
-                break
-            limit //= 4
-        table = counts.toArrow()
-        curve = _calibrate(sample.where("held_back"), _estimate(table.filter(~pc.field("held_back")), gram))
-    return _estimate(table, gram)._replace(curve=curve)
+        # A language's first text in the order of drawing is always taken, even if all its rows are copies of it.
+        draw = uniform(0, "text")
+        sizes = materialize(texts.groupBy("lang").agg(*exprs("count(*) AS count", f"min({draw}) AS first_draw")))
+        sample = lookup(texts, sizes, "lang", "inner").where(f"{draw} <= greatest({max_documents} / count, first_draw)")
+        sample = sample.selectExpr("lang", f"{uniform(1, 'text')} < {_CALIBRATION_SHARE} AS held_back", "text")
+        counts = materialize(
+            sample.mapInArrow(partial(_count_grams, columns=gram), f"{schema}, {' int, '.join(gram)} int")
+            .groupBy("lang", "held_back", *gram)
+            .agg(*exprs("sum(count) AS count"))
+        )
+        trial, final = [], []
+        for names in _in_shards(sorted(counts.groupBy("lang").count().collect()), shard_grams):
+            table = counts.where(is_in("lang", names)).toArrow()
+            trial.append(_estimate(table.filter(~pc.field("held_back")), gram))
+            final.append(_estimate(table, gram))
+        return Languages(order, final, _calibrate(sample.where("held_back"), Languages(order, trial)))
 
 
 def identify_languages(docs: DataFrame, languages: Languages, min_score: float = 0.05) -> DataFrame:
@@ -79,8 +93,26 @@ def identify_languages(docs: DataFrame, languages: Languages, min_score: float =
     language by name. A text is rejected (``kept`` is false) if its score is below ``min_score``, but still names its
     best language. A text that is null or has no letter is ``und`` with score 0, as is any if no language was learned.
     """
-    predict = partial(_predict, languages=languages, min_score=min_score)
-    return measure_texts(docs, predict, "lang_pred string, cross_entropy double, score double, kept boolean")
+    bits, (intercept, slope) = spare_name(docs), languages.curve
+    score = f"(1 + tanh(({intercept!r}D + {slope!r}D * {_relative(bits, languages)}) / 2)) / 2"
+    verdict = {
+        "lang_pred": f"coalesce({_at_lowest(bits, map(literal, languages.names))}, '{UNDETERMINED}')",
+        "cross_entropy": f"array_min({bits})",
+        "score": f"coalesce({score}, 0)",
+        "kept": f"({score} >= {min_score!r}D) IS TRUE",
+    }
+    return _with_entropies(docs, languages, bits).withColumns(dict(zip(verdict, exprs(*verdict.values())))).drop(bits)
+
+
+def _in_shards(sizes: Sequence[tuple[str, int]], shard_grams: int) -> list[list[str]]:
+    shards, room = [], -1
+    for name, grams in sizes:
+        if grams > room:
+            shards.append([])
+            room = shard_grams
+        shards[-1].append(name)
+        room -= grams
+    return shards
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
@@ -94,20 +126,53 @@ def _count_grams(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Itera
                 yield pa.record_batch(labels | {"count": np.bincount(texts.values)} | characters)
 
 
-def _estimate(table: pa.Table, columns: list[str]) -> Languages:
-    models, usual_bits = {}, []
+def _estimate(table: pa.Table, columns: list[str]) -> list[Language]:
+    languages = []
     for name in sorted(table["lang"].unique().to_pylist()):
         rows = table.filter(pc.field("lang") == name).sort_by([(column, "ascending") for column in [*columns, "count"]])
         grams = np.stack([rows[column].to_numpy().view(np.uint32) for column in columns], axis=1)
-        models[name] = CharacterModel(grams, rows["count"].to_numpy())
-        usual_bits.append(-np.average(models[name].log_probabilities(grams), weights=rows["count"].to_numpy()))
-    return Languages(len(columns), models, np.array(usual_bits))
+        model = CharacterModel(grams, counts := rows["count"].to_numpy())
+        languages.append(Language(name, model, -float(np.average(model.log_probabilities(grams), weights=counts))))
+    return languages
+
+
+def _with_entropies(docs: DataFrame, languages: Languages, column: str) -> DataFrame:
+    """Add ``column``, the array of a text's cross-entropy in each language; nulls if the text has no letter."""
+    docs = docs.withColumn(column, F.array().cast("array<double>"))
+    for number, shard in enumerate(languages.shards):
+        measure = partial(_entropies, models=[language.model for language in shard], order=languages.order)
+        docs = measure_texts(materialize(docs) if number else docs, measure, f"{column}_more array<double>")
+        docs = docs.withColumn(column, F.concat(column, f"{column}_more")).drop(f"{column}_more")
+    return docs
+
+
+def _entropies(block: TextBlock, models: list[CharacterModel], order: int) -> list[pa.Array]:
+    bits = pa.array(cross_entropies(block, models, order).ravel(), from_pandas=True)
+    return [Ragged(bits, np.arange(len(block) + 1) * len(models)).to_arrow()]
+
+
+def _at_lowest(bits: str, per_language: Iterable[str]) -> str:
+    return f"get(array({', '.join(per_language)}), int(array_position({bits}, array_min({bits})) - 1))"
+
+
+def _relative(bits: str, languages: Languages) -> str:
+    """The lowest entropy as a multiple of what is usual in its language."""
+    usual = (f"{language.usual_bits!r}D" for shard in languages.shards for language in shard)
+    return f"try_divide(array_min({bits}), {_at_lowest(bits, usual)})"
 
 
 def _calibrate(held_back: DataFrame, languages: Languages) -> tuple[float, float]:
     """Platt scaling on a histogram of relative entropies, whose few rows are all that is collected."""
-    observed = held_back.mapInArrow(partial(_observe, languages=languages), "relative double, is_own double")
-    histogram = observed.groupBy("relative", "is_own").count().collect() if languages.models else []
+    texts = held_back.selectExpr("lang", "stack(2, false, text, true, reverse(text)) AS (is_reversed, text)")
+    names = f"array({', '.join(map(literal, languages.names))})"
+    allowed = f"zip_with(bits, {names}, (value, name) -> if(is_reversed OR (name = lang) = is_own, value, NULL))"
+    observed = (
+        _with_entropies(texts, languages, "bits")
+        .selectExpr("*", "explode(if(is_reversed, array(false), array(false, true))) AS is_own")
+        .selectExpr(f"{allowed} AS bits", "double(is_own) AS is_own")
+        .selectExpr(f"round({_relative('bits', languages)}, {_HISTOGRAM_DIGITS}) AS relative", "is_own")
+    )
+    histogram = [row for row in observed.groupBy("relative", "is_own").count().collect() if row.relative is not None]
     relative, is_own, weights = np.array([*_PRIOR, *sorted(histogram)]).T
     own, other = weights @ is_own, weights @ (1 - is_own)
     targets = np.where(is_own, (own + 1) / (own + 2), 1 / (other + 2))
@@ -119,31 +184,5 @@ def _calibrate(held_back: DataFrame, languages: Languages) -> tuple[float, float
     return tuple(curve.tolist())
 
 
-def _observe(batches: Iterator[pa.RecordBatch], languages: Languages) -> Iterator[pa.RecordBatch]:
-    """For each text, its relative entropy in its own language, in the best of the others, and at best backwards."""
-    entropies = partial(cross_entropies, models=list(languages.models.values()), order=languages.order)
-    for batch in batches:
-        for span, block in text_blocks(batch["text"]):
-            forwards, backwards = entropies(block), entropies(TextBlock(pc.utf8_reverse(block.texts)))
-            is_own = batch["lang"][span].to_numpy(zero_copy_only=False)[:, None] == list(languages.models)
-            for label, bits, allowed in ((1.0, forwards, is_own), (0.0, forwards, ~is_own), (0.0, backwards, True)):
-                candidates = np.where(allowed, bits, np.inf)
-                relative = candidates.min(axis=1) / languages.usual_bits[candidates.argmin(axis=1)]
-                relative = np.round(relative[np.isfinite(relative)] * _FIT_STEPS_PER_UNIT) / _FIT_STEPS_PER_UNIT
-                yield pa.record_batch({"relative": relative, "is_own": np.full(len(relative), label)})
-
-
-def _predict(block: TextBlock, languages: Languages, min_score: float) -> list[np.ndarray | pa.Array]:
-    names, lowest, scores = np.full(len(block), UNDETERMINED, object), np.full(len(block), np.nan), np.zeros(len(block))
-    if languages.models:
-        bits = cross_entropies(block, list(languages.models.values()), languages.order)
-        rows = np.flatnonzero(~np.isnan(bits[:, 0]))
-        best = bits[rows].argmin(axis=1)
-        intercept, slope = languages.curve
-        names[rows], lowest[rows] = np.array(list(languages.models), object)[best], bits[rows, best]
-        scores[rows] = _logistic(intercept + slope * lowest[rows] / languages.usual_bits[best])
-    return [names, pa.array(lowest, from_pandas=True), scores, ~np.isnan(lowest) & (scores >= min_score)]
-
-
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.edit_sql import MOST_EDITS
-from airgrid.llm.frames import DOCUMENT, attach, named, stored
+from airgrid.llm.frames import DOCUMENT, attach_to_few, named, stored
 from airgrid.llm.segment_join import with_earlier_neighbour, with_probes
+from airgrid.operators.bloom import BloomFilter
 from airgrid.operators.joins import lookup
 from airgrid.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MOST_EDITS}")
-    marked = attach(docs, _removals(docs, max_edits, min_chars, crowd), DOCUMENT)
+    marked = attach_to_few(docs, _removals(docs, max_edits, min_chars, crowd), DOCUMENT)
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
     rebuilt = rf"transform(array({_LINES}), lines -> array_join({staying}, '\n'))[0]"
     return marked.withColumns(
@@ -74,17 +75,18 @@ def _doubtful_digests(digests: DataFrame) -> DataFrame:
 
 
 def _join_by_hash(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
-    """:func:`lookup` in a ``table`` of distinct hashes, evenly spread and far fewer than ``rows``, which go unsorted.
+    """:func:`lookup` in a ``table`` of distinct hashes.
 
     The key is the hash's complement: no other step shares it, so a hot one can be split, and it is a plain number.
     """
-    keyed = table.selectExpr(f"~{on} AS key", f"* EXCEPT ({on})").hint("shuffle_hash")
+    keyed = table.selectExpr(f"~{on} AS key", f"* EXCEPT ({on})")
     joined = rows.selectExpr(f"~{on} AS key", f"* EXCEPT ({on})").join(keyed, "key", how)
     return joined.selectExpr(f"~key AS {on}", "* EXCEPT (key)")
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each ``place`` with its ``line``."""
+    """Each ``place`` with its ``line``. Only the texts that have such a place reach the join."""
+    texts = texts.where(BloomFilter(places.select("place.doc_id")).admits("doc_id"))
     wanted = places.select("place.*").groupBy(*DOCUMENT).agg(*exprs("collect_set(line_number) AS numbers"))
     fetched = lookup(texts, wanted, list(DOCUMENT), "inner", nulls_match=True).withColumn("lines", F.expr(_LINES))
     picked = "struct(struct(doc_id, text_hash, number AS line_number) AS place, lines[number] AS line)"

@@ -20,9 +20,19 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import Ragged, TextBlock, scrambled, text_blocks
-from airgrid.llm.frames import DOCUMENT, TEXT, attach, attach_to_documents, ids_repeat, measure_texts, named, stored
+from airgrid.llm.frames import (
+    DOCUMENT,
+    TEXT,
+    attach_to_documents,
+    attach_to_few,
+    ids_repeat,
+    measure_texts,
+    named,
+    stored,
+)
 from airgrid.llm.linking import link_in_tiles, smallest_reachable
 from airgrid.llm.sketches import Similarity
+from airgrid.operators.bloom import BloomFilter
 from airgrid.operators.joins import lookup, with_group_totals
 from airgrid.sources.scratch import materialize
 
@@ -32,6 +42,7 @@ class TaskLimits:
     """The most that one task takes on at once. What is larger is split; the groups come out the same."""
 
     documents: int = 4096
+    first_deal_documents: int = 128
     text_bytes: int = 6 << 20
     links: int = 1_000_000
 
@@ -49,14 +60,41 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), limits: TaskLimits = TaskLimits()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    limits: TaskLimits = TaskLimits(),
+    unabridged: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps, unchanged. Of rows equal in id and text, one stays."""
+    """The rows that :func:`group_near_duplicates` keeps, unchanged. Of rows equal in id and text, one stays.
+
+    Removing repeated lines strips a near copy of just what it shares. If ``docs`` have been through that, pass the
+    documents as they were before as ``unabridged``: of each of their groups, too, only the smallest id in ``docs``
+    stays. A row stands for the unabridged document with its id if it has no line which that lacks.
+    """
     copies = _components(docs, similarity, limits).where("doc_id <> component_id").select(*DOCUMENT)
-    kept = attach(docs, copies, DOCUMENT, "left_anti")
+    if unabridged is not None:
+        copies = copies.union(_abridged_copies(docs, unabridged, similarity, limits))
+    kept = attach_to_few(docs, copies, DOCUMENT, "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat(docs) else kept
 
 
+@stored
+def _abridged_copies(docs: DataFrame, unabridged: DataFrame, similarity: Similarity, limits: TaskLimits) -> DataFrame:
+    components = _components(unabridged, similarity, limits)
+    shared = components.where("doc_id <> component_id").select("component_id").distinct()
+    members = materialize(lookup(components, shared, "component_id", "left_semi"))
+    may_be_member = BloomFilter(members.select("doc_id")).admits(DOCUMENT["doc_id"])
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        lines = r"transform(split(text, '\n'), line -> xxhash64(line)) AS lines"
+        return rows.where(may_be_member).selectExpr(*named(DOCUMENT), lines).distinct()
+
+    former = lookup(lines_of(unabridged), members, list(DOCUMENT), "inner")
+    paired = lookup(lines_of(docs), former.selectExpr("doc_id", "component_id", "lines AS former"), "doc_id", "inner")
+    left = materialize(paired.where("size(array_except(lines, former)) = 0").select(*DOCUMENT, "component_id"))
+    return with_group_totals(left, ["component_id"], "min(doc_id) AS kept").where("doc_id <> kept").select(*DOCUMENT)
+
+
 @stored
 def _components(docs: DataFrame, similarity: Similarity, limits: TaskLimits) -> DataFrame:
     signatures = materialize(
@@ -116,23 +154,24 @@ def _rare_shingle_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirmed_links(members: DataFrame, similarity: Similarity, limits: TaskLimits) -> DataFrame:
     """Links that connect exactly the near duplicates within each family.
 
-    A family beyond one tile is dealt into tiles twice, independently, which knits nearly all of a large group of
+    A large family is dealt into small tiles twice, independently, which knits nearly all of a large group of
     copies together. Only the strays outside its largest component then meet the whole family, tile by tile.
     """
     by_sets = partial(_by_sets, similarity=similarity)
     weight = f"least(greatest(octet_length(text) / {limits.text_bytes}, 1 / {limits.documents}), 0.5D)"
     weighed = members.selectExpr("*", f"{weight} AS weight")
-    large = materialize(weighed.groupBy("family").agg(*exprs("ceil(sum(weight)) AS parts")).where("parts > 1"))
+    sizes = ("ceil(sum(weight)) AS parts", f"ceil(sum(greatest(weight, 1 / {limits.first_deal_documents}))) AS hands")
+    large = materialize(weighed.groupBy("family").agg(*exprs(*sizes)).where("hands > 1"))
     weighed = lookup(weighed, large, "family")
 
-    deals = (f"xxhash64(family, {deal}, pmod(xxhash64({deal}, doc_id, text), parts))" for deal in (1, 2))
+    deals = (f"xxhash64(family, {deal}, pmod(xxhash64({deal}, doc_id, text), hands))" for deal in (1, 2))
     tiles = f"explode(if(parts IS NULL, array(xxhash64(family)), array({', '.join(deals)}))) AS tile"
     links = link_in_tiles(weighed.selectExpr(tiles, "doc_id", "doc_id AS known", "text"), by_sets)
     if large.isEmpty():
         return links
 
     links = materialize(links)
-    placed = lookup(weighed.where("parts > 1"), smallest_reachable(links, "known", limits.links), "doc_id")
+    placed = lookup(weighed.where("hands > 1"), smallest_reachable(links, "known", limits.links), "doc_id")
     placed = materialize(placed.withColumn("known", F.coalesce("known", "doc_id")))
     cores = (
         placed.groupBy("family", "known")

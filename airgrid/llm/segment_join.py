@@ -8,6 +8,7 @@ and are verified there by a banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,29 +57,70 @@ def with_earlier_neighbour(strings: DataFrame, max_edits: int, crowd: int = 1000
     """The ``place`` of each ``line`` that is within ``max_edits`` of one with a lower place.
 
     It is a semi-join, which stops at a string's first match, so no pairs are made however many strings are alike.
-    Buckets of more than ``crowd`` strings are partitioned again, or else spread over tasks; the result is the same.
+    The result does not depend on ``crowd``, which bounds the comparisons per string and bucket as follows.
+
+    The strings of a larger bucket first meet a sample of it, which settles nearly all of a family such as numbered
+    lines. If few are left, they meet the whole bucket. Otherwise it is partitioned again: strings that meet in it
+    differ only in the ``rest`` outside its segment, less the ends that all of them share. That takes a template or a
+    common passage apart. A bucket stays whole, spread over tasks, if its parts would only repeat its crowd.
     """
     keyed = materialize(strings.selectExpr("place", "line", "length(line) AS size", f"{tally('line')} AS tally"))
-    found = keyed.select("place").limit(0)
-    for entries in _settled_buckets(keyed, max_edits, crowd):
-        unmatched = entries.join(found, "place", "left_anti")
-        found = found.union(materialize(_matched(unmatched, entries, max_edits, crowd)))
-    return found
-
-
-def _matched(seeking: DataFrame, entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = f"least(ceil(members / {crowd}), {tasks})"
-    later = seeking.selectExpr("*", f"pmod(xxhash64(place), {parts}) AS part").alias("later")
-    earlier = entries.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").alias("earlier")
-    is_candidate = (
-        "later.bucket = earlier.bucket AND later.part = earlier.part"
-        f" AND abs(later.size - earlier.size) <= {max_edits}"
-        f" AND bit_count(later.tally ^ earlier.tally) + abs(later.size - earlier.size) <= {2 * max_edits}"
-        " AND if(earlier.size <= later.size, earlier.indexed, later.indexed) AND earlier.place < later.place"
-    )
-    is_neighbour = F.expr(f"{is_candidate} AND {within_edits('later.line', 'earlier.line', max_edits)}")
-    return later.join(earlier, is_neighbour, "left_semi").select("place").distinct()
+    search = _Search(keyed.select("place").limit(0), max_edits, crowd)
+    level, parents = keyed.selectExpr("*", "line AS rest", "0L AS parent"), None
+    while True:
+        entries, stuck = _partitioned(level, parents, max_edits, crowd)
+        settled, crowded = entries.where(f"members <= {crowd}"), entries.where(f"members > {crowd}")
+        if stuck is not None:
+            settled = settled.unionByName(stuck.select(settled.columns))
+        search.compare(settled, settled, are_trimmed=parents is not None)
+        if crowded.isEmpty():
+            return search.found
+
+        crowded = _trimmed_rests(crowded)
+        search.compare(crowded, crowded.where(f"pmod(xxhash64(bucket, place), members) < {crowd}"), deal="later")
+        seekers = materialize(search.unmatched(crowded).groupBy("bucket").count())
+        # Partitioning again would put every string into as many buckets as it has probes.
+        are_few = f"count <= {(2 * max_edits + 1) * crowd}"
+        nearly_done = lookup(crowded, seekers.where(are_few), "bucket", "left_semi")
+        search.compare(nearly_done, nearly_done)
+        if seekers.where(f"NOT {are_few}").isEmpty():
+            return search.found
+        parents = lookup(crowded, seekers.where(f"NOT {are_few}"), "bucket", "left_semi")
+        level = parents.selectExpr(*keyed.columns, "rest", "bucket AS parent")
+
+
+@dataclass
+class _Search:
+    """The places ``found`` so far, which are not looked for again."""
+
+    found: DataFrame
+    max_edits: int
+    crowd: int
+
+    def unmatched(self, entries: DataFrame) -> DataFrame:
+        return entries.join(self.found, "place", "left_anti")
+
+    def compare(self, later: DataFrame, earlier: DataFrame, deal: str = "earlier", are_trimmed: bool = True) -> None:
+        """Match within buckets. Of a crowded one, the side ``deal`` is dealt over tasks and the other goes to each."""
+        tasks = int(later.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts, edits = f"least(ceil(members / {self.crowd}), {tasks})", self.max_edits
+        one, every = f"pmod(xxhash64(place), {parts})", f"explode(sequence(0, {parts} - 1))"
+        later, earlier = (
+            rows.selectExpr("*", f"{one if name == deal else every} AS part").alias(name)
+            for name, rows in (("later", self.unmatched(later)), ("earlier", earlier))
+        )
+        conditions = [
+            "later.bucket = earlier.bucket AND later.part = earlier.part",
+            f"abs(later.size - earlier.size) <= {edits}",
+            f"bit_count(later.tally ^ earlier.tally) + abs(later.size - earlier.size) <= {2 * edits}",
+            "if(earlier.size <= later.size, earlier.indexed, later.indexed) AND earlier.place < later.place",
+        ]
+        if are_trimmed:
+            # Short rests, such as numbers, pass the tally easily. They must be as close as the strings have to be.
+            conditions.append(f"(octet_length(later.rest) > 32 OR levenshtein(later.rest, earlier.rest) <= {edits})")
+        is_neighbour = F.expr(" AND ".join([*conditions, within_edits("later.line", "earlier.line", edits)]))
+        matched = later.join(earlier, is_neighbour, "left_semi").select("place").distinct()
+        self.found = self.found.union(materialize(matched))
 
 
 def _width(share: str) -> str:
@@ -86,35 +128,25 @@ def _width(share: str) -> str:
     return f"int(shiftleft(shiftright({share}, {spare_bits}), {spare_bits}))"
 
 
-def _settled_buckets(strings: DataFrame, max_edits: int, crowd: int) -> Iterator[DataFrame]:
-    """The entries of the buckets in which strings are finally compared, level by level.
-
-    Strings that meet in a bucket differ only in the ``rest`` outside its segment. A crowded bucket's rests, without
-    the ends that all of them share, are therefore partitioned in turn. That takes a template or a common passage
-    apart. A bucket stays whole if its parts would only repeat its crowd.
-    """
-    level, parents = strings.selectExpr("*", "line AS rest", "0L AS parent"), None
-    while True:
-        # Every string has probes. For a plain inline, Spark would test that in a filter too large to compile.
-        entries = with_probes(level, "rest", max_edits, "parent").selectExpr(*level.columns, "inline_outer(probes)")
-        loads = materialize(entries.groupBy("parent", "bucket").agg(*exprs(*_LOAD)).where("pairs > 1"))
-        if parents is not None:
-            stuck = materialize(
-                loads.where(f"members > {crowd}")
-                .groupBy(*exprs("parent AS bucket"))
-                .agg(*exprs("sum(pairs) AS pairs_in_parts"))
-                .join(parents.select("bucket", "pairs").distinct(), "bucket")
-                .where("pairs_in_parts > pairs")
-                .select("bucket")
-            )
-            yield lookup(parents, stuck, "bucket", "left_semi").select(*strings.columns, "bucket", "indexed", "members")
-            loads = loads.join(stuck.selectExpr("bucket AS parent"), "parent", "left_anti")
-        entries = materialize(lookup(entries, loads.drop("parent"), "bucket", "inner"))
-        yield entries.where(f"members <= {crowd}").select(*strings.columns, "bucket", "indexed", "members")
-        parents = entries.where(f"members > {crowd}")
-        if parents.isEmpty():
-            return
-        level = _trimmed_rests(parents).selectExpr(*strings.columns, "rest", "bucket AS parent")
+def _partitioned(
+    level: DataFrame, parents: DataFrame | None, max_edits: int, crowd: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the buckets that the rests of a ``level`` share, and those of the ``parents`` that stay whole."""
+    # Every string has probes. For a plain inline, Spark would test that in a filter too large to compile.
+    entries = with_probes(level, "rest", max_edits, "parent").selectExpr(*level.columns, "inline_outer(probes)")
+    loads, stuck = materialize(entries.groupBy("parent", "bucket").agg(*exprs(*_LOAD)).where("pairs > 1")), None
+    if parents is not None:
+        whole = materialize(
+            loads.where(f"members > {crowd}")
+            .groupBy(*exprs("parent AS bucket"))
+            .agg(*exprs("sum(pairs) AS pairs_in_parts"))
+            .join(parents.select("bucket", "pairs").distinct(), "bucket")
+            .where("pairs_in_parts > pairs")
+            .select("bucket")
+        )
+        stuck = lookup(parents, whole, "bucket", "left_semi")
+        loads = loads.join(whole.selectExpr("bucket AS parent"), "parent", "left_anti")
+    return materialize(lookup(entries, loads.drop("parent"), "bucket", "inner")), stuck
 
 
 def _trimmed_rests(entries: DataFrame) -> DataFrame:

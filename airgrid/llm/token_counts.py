@@ -7,6 +7,7 @@ The tokenizer therefore sees each distinct pre-token of the corpus once, and the
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -105,14 +106,16 @@ def _special_pattern(definition: dict) -> str:
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # No pre-token comes twice, and the model's cache would outlive the task in a worker that Spark reuses.
     tokenizer.model._resize_cache(0)
     for batch in batches:
-        pieces = [len(tokenizer.encode(text, add_special_tokens=False)) for text in batch["pre_token"].to_pylist()]
-        yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
+        encodings = tokenizer.encode_batch_fast(batch["pre_token"].to_pylist(), add_special_tokens=False)
+        yield batch.append_column("pieces", pa.array(map(len, encodings), pa.int64()))
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], special: str) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.functions.sql import exprs, literal
-from airgrid.llm.frames import attach, in_small_batches, named
+from airgrid.llm.frames import attach_to_few, named
 from airgrid.llm.seekable import SeekableFile, seek_table
 from airgrid.operators.joins import lookup
 from airgrid.sources import folders
@@ -78,9 +78,9 @@ def write_archive(
     )
     with scratch_scope(spark):
         revisits = _revisits(payloads.where(f"size >= {min_revisit_bytes}"))
-        marked = attach(payloads, revisits, {"page_id": "page_id", "digest": "digest"})
+        marked = attach_to_few(payloads, revisits, {"page_id": "page_id", "digest": "digest"})
         records = marked.selectExpr(f"{_record_id('page_id', 'url')} AS record_id", f"{_record(captured_at)} AS record")
-        in_small_batches(records).mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+        records.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
 
 def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None = None) -> DataFrame:

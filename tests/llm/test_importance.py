@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -11,7 +12,8 @@ import pytest
 
 from airgrid.llm.importance import fit_log_ratios, resample
 from airgrid.llm.queries import importance_sample, read_table
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from airgrid.llm.sampling import uniform
+from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.rows import values
 
 
@@ -20,18 +22,40 @@ def features(text: str) -> list:
     return [*words, *zip(words, words[1:])]
 
 
-def test_log_weights_are_likelihood_ratios_of_the_two_models(spark):
-    texts = ["The cat sat, the cat ran.", "the dog sat", "BUY now!!! buy now!!!", "now the cat"]
-    docs, buckets = documents(spark, enumerate(texts)), 1 << 16
-    raw, target = (Counter(feature for text in some for feature in features(text)) for some in (texts, texts[:2]))
+def log_weights(texts: list[str], target_texts: list[str], buckets: int = 1 << 16) -> dict[int, float]:
+    raw, target = (Counter(feature for text in some for feature in features(text)) for some in (texts, target_texts))
 
     def log_ratio(feature) -> float:
         in_raw = (raw[feature] + 1) / (raw.total() + buckets)
         return math.log((target[feature] + buckets * in_raw) / (target.total() + buckets) / in_raw)
 
+    return {number: sum(map(log_ratio, features(text))) for number, text in enumerate(texts)}
+
+
+def test_log_weights_are_likelihood_ratios_of_the_two_models(spark):
+    texts = ["The cat sat, the cat ran.", "the dog sat", "BUY now!!! buy now!!!", "now the cat"]
+    docs = documents(spark, enumerate(texts))
     weighted = resample(docs, fit_log_ratios(docs, docs.where("doc_id < 2")), 2)
-    expected = {number: sum(map(log_ratio, features(text))) for number, text in enumerate(texts)}
-    assert dict(values(weighted, "doc_id", "log_weight")) == pytest.approx(expected)
+    assert dict(values(weighted, "doc_id", "log_weight")) == pytest.approx(log_weights(texts, texts[:2]))
+
+
+@pytest.mark.parametrize("labels", [[(0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0)], [(0, None, 0)], []])
+def test_the_query_is_a_gumbel_top_k_by_those_ratios(spark, tmp_path, labels):
+    texts = [" ".join(random.Random(n).choices(["the", "cat", "sat", "buy", "!"], k=n + 1)) for n in range(40)]
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+
+    target, count = (texts[:2], 30) if len(labels) > 1 else ([], 40)
+    weights, draws = log_weights(texts, target), dict(values(docs, "doc_id", uniform(0, "doc_id", "xxhash64(text)")))
+    in_order = sorted(weights, key=lambda n: math.log(-math.log(draws[n])) - weights[n])
+    expected = [(place, doc_id, place <= count) for place, doc_id in enumerate(in_order, 1)]
+    assert values(importance_sample(spark, str(tmp_path)), "draw", "doc_id", "kept") == expected
+
+
+def test_ties_go_to_the_lower_id(spark):
+    drawn = resample(documents(spark, [(7, ""), (None, None), (3, " ")]), np.zeros(16), 1)
+    assert values(drawn, "doc_id", "draw") == [(None, 1), (3, 2), (7, 3)]
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights_and_reruns_agree(spark):

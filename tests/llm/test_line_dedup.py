@@ -54,7 +54,7 @@ def test_the_bit_parallel_distance_and_the_tally_agree_with_the_textbook(spark,
     assert judged.where(f"close AND {flipped} > {2 * max_edits}").isEmpty()
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars", "crowd"), [(1, 16, 1000), (2, 16, 1000), (3, 1, 1000), (2, 16, 25)])
+@pytest.mark.parametrize(("max_edits", "min_chars", "crowd"), [(1, 16, 1000), (2, 16, 1000), (3, 1, 1000), (2, 16, 5)])
 def test_removals_equal_a_comparison_with_every_earlier_line(spark, max_edits, min_chars, crowd):
     rng = random.Random(max_edits)
     originals = [prose(size, 60)[:size] for size in [*range(1, 60), 95, 96, 97, 191, 192, 193]]
@@ -70,6 +70,12 @@ def test_removals_equal_a_comparison_with_every_earlier_line(spark, max_edits, m
     assert values(cleaned, "doc_id", "text") == line_by_line(rows, max_edits, min_chars)
 
 
+def test_numbered_template_lines_equal_the_comparison(spark):
+    numbers = random.Random(1).sample(range(30_000), 800)
+    rows = [(doc_id, f"Posted on day {number} in the made-up forum") for doc_id, number in enumerate(numbers)]
+    assert values(remove_repeated_lines(documents(spark, rows), crowd=100), "doc_id", "text") == line_by_line(rows)
+
+
 def test_odd_rows(spark):
     long = prose(4, 300_000)
     added = [(9100, f"Yes.\n\nYes.\nYes!\n\n{prose(1, 60)}\r\n"), (9101, f"{long[:99]}{long[100:]}\nend")]

@@ -9,7 +9,8 @@ from collections import defaultdict
 import pytest
 
 from airgrid.llm.mixing import mix_sources, repeat_copies, with_word_sizes
-from airgrid.llm.queries import weighted_mix
+from airgrid.llm.queries import source_mix, weighted_mix
+from airgrid.llm.sampling import uniform
 from tests.llm.corpus import documents, odd_rows, ordered, prose, table, with_clashing_columns, words_of
 from tests.rows import values
 
@@ -68,6 +69,31 @@ def test_sources_weigh_three_one_two_by_code_point_with_null_last(spark):
     assert dict(values(mixed, "source", "target")) == pytest.approx(targets)
 
 
+def test_the_query_equals_tilting_by_bisection_and_rounding_one_by_one(spark, tmp_path):
+    rng, weights = random.Random(2), {"a": 3, "b": 1, None: 2}
+    rows = [(n, prose(n, rng.randrange(1, 90)), None, rng.choice(list(weights))) for n in range(200)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sized = table(spark, "doc_id long, size long", [(n, len(words_of(text))) for n, text, *_ in rows])
+    sizes, draws = (dict(values(sized, "doc_id", column)) for column in ("size", uniform(0, "doc_id", "size")))
+    members, taken = {source: [n for n, *_, stated in rows if stated == source] for source in weights}, {}
+    totals = {source: sum(map(sizes.get, ids)) for source, ids in members.items()}
+
+    for source, target in reshared(totals, weights, 1.5, 2).items():
+        low, high = -1.0, 1.0
+        for _ in range(60):
+            rates = {n: min(2, math.exp((low + high) / 2 * sizes[n])) for n in members[source]}
+            is_short = sum(sizes[n] * rate for n, rate in rates.items()) <= target
+            low, high = ((low + high) / 2, high) if is_short else (low, (low + high) / 2)
+        words = {n: sizes[n] * math.floor(rate) for n, rate in rates.items()}
+        odds = {n: draws[n] / (1 - draws[n]) * (1 - rate % 1) / (rate % 1) for n, rate in rates.items() if rate % 1}
+        for n in sorted(odds, key=odds.get):
+            if sum(words.values()) + sizes[n] / 2 > target:
+                break
+            words[n] += sizes[n]
+        taken |= words
+    assert dict(values(source_mix(spark, str(tmp_path)), "doc_id", "taken")) == taken
+
+
 def test_odd_rows_and_sources(spark):
     rows = [*odd_rows(), (1, "one two", None, "unlisted"), (2, None, None, "wordless")]
     sized = with_word_sizes(with_clashing_columns(documents(spark, rows)))
