@@ -8,15 +8,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrid.functions.sql import exprs
 from airgrid.llm import quality_rules as rules
+from airgrid.llm.collocations import best_collocations, score_collocations
 from airgrid.llm.decontamination import flag_contaminated, split_items
+from airgrid.llm.frames import python_text_job, text_job
 from airgrid.llm.importance import fit_log_ratios, resample
-from airgrid.llm.language_id import identify_languages, learn_languages
+from airgrid.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from airgrid.llm.line_dedup import remove_repeated_lines
 from airgrid.llm.mixing import mix_sources, with_word_sizes
 from airgrid.llm.near_duplicates import group_near_duplicates
+from airgrid.llm.sharding import assign_shards
+from airgrid.llm.suffix_trees import count_phrases
 from airgrid.llm.token_counts import count_tokens
 from airgrid.llm.warc import read_archive, sha1_base32, write_archive
+from airgrid.llm.whitening import fit_whitening, identity_error, whiten
 from airgrid.operators.ordered import number_rows
 from airgrid.sources.scratch import materialize, new_folder
 
@@ -27,8 +33,12 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
-# The most labelled documents from which the target of importance resampling is learned.
-MAX_TARGET_DOCUMENTS = 100_000
+# Embeddings are whitened in fixed point: so many steps to the unit, counted from an origin far from zero.
+FIXED_POINT_STEPS = 1024
+FIXED_POINT_ORIGIN = 100_000
+
+# What a record takes in a shard besides its text.
+RECORD_HEADER_BYTES = 8
 
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
@@ -37,6 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@text_job
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context. ``TOKENIZER_DIR`` is the default folder."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -44,6 +55,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
+@python_text_job
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     report = (rules.n_words, rules.word_chars, rules.n_symbols, rules.n_dup_lines, rules.n_repeat_words)
@@ -52,6 +64,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *(measure.__name__ for measure in report), base_failed, "kept")
 
 
+@text_job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, with the evidence for the clearest."""
     items = split_items(read_table(spark, data_dir, "benchmark"))
@@ -59,6 +72,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "score", "question_overlap", "answer_overlap")
 
 
+@python_text_job
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and describe each record as read back. A response's digest is taken anew from its payload."""
     folder = new_folder(spark)
@@ -79,6 +93,7 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, weights, MIX_SHARE, MAX_COPIES)
 
 
+@text_job
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     sized = with_word_sizes(read_table(spark, data_dir, "documents"))
@@ -86,30 +101,100 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 
+@text_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, named by its smallest id, and whether it is the one to keep."""
     grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw documents like those labelled good and not toxic, and keep as large a share as is labelled good."""
+@text_job
+def importance_sample(spark: SparkSession, data_dir: str, max_target_documents: int = 100_000) -> DataFrame:
+    """Draw documents like those labelled good and not toxic, and keep as large a share as is labelled good.
+
+    The target is learned from at most ``max_target_documents`` of them. A null quality is no label, and a null toxic is
+    not toxic. Without any label every document is kept.
+    """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    target_ids = good.orderBy(F.xxhash64("doc_id")).limit(MAX_TARGET_DOCUMENTS)
+    target_ids = good.orderBy(F.xxhash64("doc_id")).limit(max_target_documents)
     log_ratios = fit_log_ratios(docs, docs.join(F.broadcast(target_ids), "doc_id", "left_semi"))
     (good_share,) = labels.selectExpr("coalesce(avg(quality), 1)").first()
     return resample(docs, log_ratios, round(good_share * docs.count())).select("doc_id", "kept", "log_weight", "draw")
 
 
+@text_job
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line within two edits."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.selectExpr("doc_id", "text", "n_lines", "size(removed_lines) AS n_removed")
 
 
+@python_text_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned without the quarter of the documents that is held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr(IS_HELD_OUT))
     identified = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "kept", "cross_entropy")
+
+
+@text_job
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Each usable embedding's coordinate along the main directions, with each one's share of the variance.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of their number ``n``; null if that
+    exceeds 64 bits. ``identity_error`` is measured on the whitened rows. An entry too large for fixed point is null.
+    """
+    scaled = f"{FIXED_POINT_STEPS} * double(entry)"
+    fixed = f"transform(embedding, entry -> if(abs({scaled}) < {1 << 62}, floor({scaled}) + {FIXED_POINT_ORIGIN}, NULL))"
+    vectors = materialize(read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{fixed} AS embedding"))
+    fit = fit_whitening(vectors, components=components)
+    whitened = materialize(whiten(vectors, fit).where("whitened IS NOT NULL"))
+
+    entries = whitened.selectExpr("posexplode(embedding) AS (place, entry)")
+    sums = entries.groupBy("place").agg(*exprs("try_sum(entry)")).collect()
+    gaps = f"zip_with(embedding, sums, (entry, sum) -> try_subtract(try_multiply({fit.count}L, entry), sum))"
+    constants = {
+        "sums": F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
+        "shares": F.lit((fit.variances / fit.total_variance).tolist()).cast("array<double>"),
+        "identity_error": F.lit(identity_error(whitened, len(fit.variances))),
+    }
+    return (
+        whitened.withColumns(constants)
+        .selectExpr("*", f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation")
+        .selectExpr("*", "posexplode(whitened) AS (place, coordinate)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{fit.count}L AS n",
+            "deviation",
+            "coordinate AS whitened",
+            "shares[place] AS explained",
+            "identity_error",
+        )
+    )
+
+
+@text_job
+def phrase_collocations(spark: SparkSession, data_dir: str, min_count: int = 100, per_lang: int = 2000) -> DataFrame:
+    """Each language's strongest collocations of two to five words: count ``a``, parts ``l`` and ``r``, ``n`` words."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_phrases(docs, f"coalesce(lang, '{UNDETERMINED}')", max_words=5, min_count=min_count)
+    return best_collocations(score_collocations(counts), per_lang).selectExpr(
+        "corpus AS lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+@text_job
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Each document's shard and slot, with equal texts together and near equal bytes. A null text has no bytes."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.expr("crc32(coalesce(text, ''))"))
+    assigned = assign_shards(docs, shards, size=f"coalesce(octet_length(text), 0) + {RECORD_HEADER_BYTES}L")
+    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from airgrid.llm.queries import read_table
+from airgrid.session import FOR_LARGE_TEXTS
 from airgrid.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.rows import values
@@ -45,6 +47,30 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, data_dir):
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert values(mixed.where("source = 's0'"), "count(*)", "max(copy)") == [(60, 2)]
+    assert values(mixed.where("doc_id = 2 AND copy = 1"), "size", "rate", "tile") == [(100, 2.0, "mine")]
+    assert not FOR_LARGE_TEXTS.keys() & spark.conf.getAll.keys()
+
+
+def test_a_near_copy_goes_although_it_has_lost_the_lines_that_it_shared(spark, tmp_path):
+    lines = [prose(number, 60) for number in range(12)]
+
+    def edited(mark: str, numbers: range) -> str:
+        return "\n".join(f"{line} {mark}" if number in numbers else line for number, line in enumerate(lines))
+
+    rows = [(n, edited(mark, range(n, 12, 4))) for n, mark in enumerate(["dropped", "original", "copy", "replaced"])]
+    documents(spark, [*rows, (4, prose(20, 60))]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_table(spark, str(tmp_path), "documents").where("doc_id NOT IN (0, 3)")
+    abridged = materialize(corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)))
+    assert values(abridged, r"size(split(text, '\n'))") == [1, 6, 12]
+
+    unrelated = documents(spark, [(3, prose(21, 60))])
+    kept = corpus_pipeline.dedup_documents(spark, abridged.union(unrelated), str(tmp_path))
+    assert values(kept, "doc_id") == [1, 3, 4]
+
+
+def test_a_corpus_without_any_stated_language_is_not_emptied_silently(spark, data_dir):
+    with pytest.raises(ValueError, match="no language"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "some words"), (2, "42", "aa")]), data_dir)
 
 
 def test_an_empty_corpus_runs_through(spark, data_dir):
