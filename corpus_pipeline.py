@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.llm.decontamination import drop_contaminated, split_items
+from airgrid.llm.frames import python_text_job, text_job
 from airgrid.llm.language_id import identify_languages, learn_languages
 from airgrid.llm.line_dedup import remove_repeated_lines
 from airgrid.llm.mixing import repeat_copies, with_word_sizes
@@ -18,12 +19,20 @@ from airgrid.llm.queries import read_table, weighted_mix
 from airgrid.sources.scratch import materialize
 
 
+@python_text_job
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that state one; drop the texts that fit none, are null or have no letter."""
-    judged = identify_languages(docs.selectExpr("text", "struct(*) AS document"), learn_languages(docs))
+    """Learn the languages from the rows that state one; drop the texts that fit none, are null or have no letter.
+
+    If there are texts to judge but none of them states its language, it raises ``ValueError`` instead of dropping all.
+    """
+    languages = learn_languages(docs)
+    if not languages.names and not docs.where(r"text RLIKE r'\p{L}'").isEmpty():
+        raise ValueError("no document with a letter has a lang, so no language can be learned")
+    judged = identify_languages(docs.selectExpr("text", "struct(*) AS document"), languages)
     return judged.where("kept").select("document.*")
 
 
+@text_job
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and bring ``n_chars`` up to date. A document that loses all its words goes."""
     cleaned = remove_repeated_lines(docs.selectExpr("doc_id", "text", "struct(*) AS document"))
@@ -34,19 +43,29 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned.select(updated.alias("document")).select("document.*")
 
 
+@text_job
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and a repeated row once."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates, and a repeated row once.
 
+    The stage before has removed the lines that near copies share, so the groups of the table ``documents`` count too.
+    """
+    return drop_near_duplicates(docs, unabridged=read_table(spark, sf_dir, "documents"))
 
+
+@python_text_job
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
     return drop_contaminated(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
+@text_job
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per copy that the mix takes: the document, the mix's columns and the number of the ``copy``."""
-    return repeat_copies(weighted_mix(with_word_sizes(docs)))
+    """One row per copy that the mix takes: the document, the mix's columns and the number of the ``copy``.
+
+    The mix's are ``size``, ``source_size``, ``target``, ``tilt``, ``cutoff``, ``rate`` and ``copies``. They and
+    ``copy`` replace columns of the same names.
+    """
+    return repeat_copies(weighted_mix(materialize(with_word_sizes(docs))))
 
 
 STAGES = [
@@ -58,6 +77,7 @@ STAGES = [
 ]
 
 
+@text_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
