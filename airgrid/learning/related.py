@@ -5,12 +5,16 @@ weighted by TF-IDF. Two programmes score the cosine of their whole profiles.
 
 Which pairs are scored is decided by weighted MinHash signatures of the whole profile. In each of several passes the
 catalogue is sorted by a fresh signature, which brings similar programmes together, and cut into shelves that each hold
-a fixed number of upcoming works. A signature that many share just fills several shelves. The search is approximate
-once there is more than one shelf, and its cost per programme does not grow with the catalogue.
+a fixed number of upcoming works. A signature that many share just fills several shelves.
+
+That is approximate once there is more than one shelf, and more so the larger the catalogue. A sample of programmes is
+therefore scored against all works, and passes are added until the search finds enough of their true best.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,10 +29,13 @@ from airgrid.operators.catalogue import program_credits
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import first_per_group, position, running, sum_before, top_per_group
 from airgrid.settings import Settings
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize, materialize_with_totals
+
+logger = logging.getLogger(__name__)
 
 _SIGNATURE_LENGTH = 3
 _PROGRAMS_PER_TASK = 2048
+_BEST_FIRST = ("-score", "next_start", "related_id")
 
 
 def program_profiles(programs: DataFrame, export: DataFrame, settings: Settings) -> DataFrame:
@@ -53,30 +60,51 @@ def program_profiles(programs: DataFrame, export: DataFrame, settings: Settings)
 
 
 def related_programs(
-    programs: DataFrame, export: DataFrame, settings: Settings, count: int = 5, passes: int = 24, shelf_works: int = 256
+    programs: DataFrame,
+    export: DataFrame,
+    settings: Settings,
+    count: int = 5,
+    passes: int = 24,
+    shelf_works: int = 256,
+    min_recall: float = 0.93,
+    probes: int = 1000,
 ) -> DataFrame:
     """The ``count`` best upcoming works for each programme, with the traits that the two share.
 
     Catalogue entries with the same title are one work: it is suggested once, and never on its own pages. Ties go to
-    the work that airs first. More ``passes`` or ``shelf_works`` find more of the truly best.
+    the work that airs first. The search makes ``passes`` at a time until it has found ``min_recall`` of the true best
+    of ``probes`` programmes. It turns exhaustive if it has by then spent as much as that takes.
     """
     profiles = materialize(program_profiles(programs, export, settings))
     next_starts = upcoming(export, settings).groupBy("program_id").agg(*exprs("min(unix_start_time) AS next_start"))
     on_offer = first_per_group(_works(programs).join(next_starts, "program_id"), ["work"], ["next_start", "program_id"])
     entries = profiles.join(on_offer.drop("work"), "program_id", "left")
-    entries = materialize(entries.selectExpr("* EXCEPT (traits)", "transform(traits, t -> xxhash64(t)) AS traits"))
+    entries = entries.selectExpr("* EXCEPT (traits)", "transform(traits, t -> xxhash64(t)) AS traits")
+    entries, sizes = materialize_with_totals(entries, programs="count(*)", works="count(next_start)")
+    shelves = sizes["works"] // shelf_works + 1
 
     def best_on_shelf(shelf: pa.Table) -> pa.Table:
         return _best_offers(shelf, count)
 
-    scored = (
-        lookup(_shelved(entries, passes, shelf_works), entries, "program_id", "inner")
-        .groupBy("pass", "shelf", "task")
-        .applyInArrow(best_on_shelf, "program_id long, related_id long, score double, next_start long")
-        .groupBy("program_id", "related_id", "next_start")
-        .agg(*exprs("max(score) AS score"))
-    )
-    ranked = top_per_group(scored, ["program_id"], ["-score", "next_start", "related_id"], count, "place")
+    def best(placed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        tasks = lookup(placed, entries, "program_id", "inner").groupBy("pass", "shelf", "task")
+        found = tasks.applyInArrow(best_on_shelf, "program_id long, related_id long, score double, next_start long")
+        found = found if earlier is None else found.unionByName(earlier.drop("place"))
+        scored = found.groupBy("program_id", "related_id", "next_start").agg(*exprs("max(score) AS score"))
+        return materialize(top_per_group(scored, ["program_id"], _BEST_FIRST, count, "place"))
+
+    sample = entries.select("program_id").orderBy(*exprs("xxhash64(1, program_id)")).limit(probes)
+    truth, ranked, made = best(_against_all(sample, entries, shelves, probes // _PROGRAMS_PER_TASK + 1)), None, 0
+    while made < shelves:
+        ranked, made = best(_shelved(entries, range(made + 1, made + passes + 1), shelf_works), ranked), made + passes
+        hits = truth.select("program_id", "related_id").join(ranked, ["program_id", "related_id"], "left")
+        (recall,) = hits.selectExpr("coalesce(avg(int(place IS NOT NULL)), 1)").first()
+        logger.info("related programmes: recall %.3f after %d passes", recall, made)
+        if recall >= min_recall:
+            break
+    else:
+        ranked = best(_against_all(entries, entries, shelves, sizes["programs"] // _PROGRAMS_PER_TASK + 1))
+
     theirs = profiles.selectExpr("program_id AS related_id", "traits AS their_traits")
     shared = "array_join(array_intersect(traits, their_traits), ', ') AS shared_traits"
     explained = lookup(ranked.join(profiles, "program_id"), theirs, "related_id", "inner")
@@ -88,11 +116,11 @@ def _works(programs: DataFrame) -> DataFrame:
     return programs.selectExpr("program_id", f"coalesce({title}, concat(' ', program_id)) AS work")
 
 
-def _shelved(entries: DataFrame, passes: int, shelf_works: int) -> DataFrame:
+def _shelved(entries: DataFrame, passes: range, shelf_works: int) -> DataFrame:
     """Per pass, each programme in one task of its shelf, and each work ``on_offer`` in all tasks of its shelf."""
     draw = "(pmod(xxhash64(pass, trait), 1000000) + 0.5D) / 1000000"
     clocks = f"zip_with(traits, weights, (trait, weight) -> struct(-ln({draw}) / (weight * weight), trait AS trait))"
-    signed = entries.selectExpr("*", f"explode(sequence(1, {passes})) AS pass").selectExpr(
+    signed = entries.selectExpr("*", f"explode(sequence({passes[0]}, {passes[-1]})) AS pass").selectExpr(
         "program_id",
         "pass",
         "next_start IS NOT NULL AS on_offer",
@@ -110,6 +138,17 @@ def _shelved(entries: DataFrame, passes: int, shelf_works: int) -> DataFrame:
     return offers.unionByName(placed.selectExpr("* EXCEPT (on_offer)", "false AS on_offer"))
 
 
+def _against_all(askers: DataFrame, entries: DataFrame, shelves: int, tasks: int) -> DataFrame:
+    """Like :func:`_shelved`, so that each of ``askers`` meets every shelf."""
+
+    def dealt(rows: DataFrame, shelf: str, task: str, on_offer: bool) -> DataFrame:
+        places = (f"{shelf.format(shelves)} AS shelf", f"{task.format(tasks)} AS task")
+        return rows.selectExpr("program_id", "0 AS pass", *places, f"{on_offer} AS on_offer")
+
+    one, every = "pmod(xxhash64(program_id), {})", "explode(sequence(0, {} - 1))"
+    return dealt(askers, every, one, False).union(dealt(entries.where("next_start IS NOT NULL"), one, every, True))
+
+
 @runs_on_executors
 def _best_offers(shelf: pa.Table, count: int) -> pa.Table:
     """The best offers for each programme of one task, from the product of their weights over the traits they share."""

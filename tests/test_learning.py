@@ -149,9 +149,10 @@ def test_on_one_shelf_suggestions_are_the_best_of_all_pairs(spark, awkward_snaps
     assert found == best_of_all_pairs(programs, export)
 
 
-def test_on_many_small_shelves_nine_in_ten_of_the_best_are_found(spark, sample):
+@pytest.mark.parametrize("shelf_works", [20, 3])
+def test_however_many_shelves_there_are_nine_in_ten_of_the_best_are_found(spark, sample, shelf_works):
     programs, export = map(open_snapshot(spark, sample).read, (PROGRAMS, EXPORT))
-    found = values(related_programs(programs, export, SETTINGS, shelf_works=20), "program_id", "related_id")
+    found = values(related_programs(programs, export, SETTINGS, shelf_works=shelf_works), "program_id", "related_id")
     best = {(number, other) for number, _, other in best_of_all_pairs(programs, export)}
     assert len(best.intersection(found)) >= 0.9 * len(best)
 
