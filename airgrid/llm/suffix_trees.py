@@ -1,13 +1,12 @@
 """Counting every frequent phrase of a corpus in a suffix tree over words, cut at a depth and built in parts.
 
 This is the vertical partitioning of ERA (Mansour, Allam, Skiadopoulos and Kalnis, VLDB 2011). Suffixes are divided by
-their first word. A prefix whose suffixes exceed the memory budget is lengthened by a word until they fit, and is
-never gathered in one task before that. The others are packed into groups that fill the budget, and each group's
-subtrees are built on their own.
+their first word into *cells*, each of which has all suffixes of its prefixes. Where a cell exceeds the memory budget,
+its prefixes are lengthened by a word and it is divided again, by as many tasks as its size asks for. The cells that fit
+are packed into groups that fill the budget, and each group's subtrees are built on their own.
 
-Suffixes travel in *branches*: the ``count`` suffixes of one slice of text that share ``corpus`` and ``prefix``, with
-the words that follow as ``tails``. Every suffix has as many as the depth leaves, empty ones after its piece has ended,
-and all are joined by spaces. Words are always spelled out, so no count rests on a hash.
+Suffixes travel in compressed *parcels*: those of one cell from one slice of text, with equal ones merged into a leaf
+that has their total. A hash only chooses the cell. Words are always spelled out, so all counts are exact.
 """
 
 from __future__ import annotations
@@ -15,14 +14,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs
-from airgrid.llm.arrays import Ragged, TextBlock, text_blocks
+from airgrid.llm.arrays import Ragged, TextBlock, scrambled, text_blocks
 from airgrid.llm.frames import TEXT, stored
 from airgrid.operators.joins import lookup
 from airgrid.sources.scratch import materialize, materialize_with_totals
@@ -34,13 +35,15 @@ _BLANKS = b" \t"
 _BLANK, _IN_WORD, _PIECE_END = range(3)
 _CLASSES = bytes(_BLANK if byte in _BLANKS else _PIECE_END if byte in _PIECE_ENDS else _IN_WORD for byte in range(256))
 
-_ROOT = ["corpus", "prefix"]
-_BRANCHES = "corpus string, prefix string, count long, tails string"
-_PHRASES = "corpus string, phrase string, count long"
+_PARCELS = "cell long, leaves long, load long, content binary"
+_NODES = "path string, count long"
 _SLICE_WORDS = 1 << 19
 
-# What a word of a suffix takes, besides its letters, while a subtree is built; and how often its letters are held.
-_WORD_BYTES, _TEXT_COPIES = 32, 3
+# The most cells into which one is divided. With more, a slice's parcels would be too small to compress.
+_FAN_OUT = 512
+
+# What a word of a leaf takes, besides its letters, while a subtree is built; and how often its letters are held.
+_WORD_BYTES, _TEXT_COPIES = 24, 3
 
 
 @stored
@@ -51,149 +54,165 @@ def count_phrases(
 
     ``corpus`` is an expression, such as the language; null is the empty name. Texts are read with A to Z in lower case
     and are cut into pieces at ``.,;:!?`` and line breaks. A phrase is words that follow each other in one piece, joined
-    by spaces. Overlapping occurrences and repeated rows all count, and a null text has no words. Reading one text takes
-    about ten times its size in memory. ``budget_bytes`` changes no result.
+    by spaces. Overlapping occurrences and repeated rows all count, and a null text has no words. ``budget_bytes``
+    changes no result.
 
     The root of each tree is listed too, whatever its count: the empty phrase, which counts the corpus's words.
     """
     if max_words < 1:
         raise ValueError("max_words must be at least 1")
-    texts = docs.selectExpr(f"coalesce(string({corpus}), '') AS corpus", f"concat({TEXT}, '.') AS text")
-    branches, found = texts.mapInArrow(partial(_first_branches, depth=max_words), _BRANCHES), []
     least_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for width in reversed(range(max_words)):
-        load = f"count * {width * _WORD_BYTES} + {_TEXT_COPIES}L * octet_length(tails) AS load"
-        branches = materialize(branches.selectExpr("*", load))
-        totals = branches.groupBy(*_ROOT).agg(*exprs("sum(count) AS count", "sum(load) AS load"))
-        prefixes, sizes = materialize_with_totals(
-            totals.where(f"count >= {min_count}"),
-            fitting=f"sum(if(load <= {budget_bytes}, load, 0))",
-            oversized=f"count_if(load > {budget_bytes})",
+    build = partial(_build, depth=max_words, min_count=min_count, budget_bytes=budget_bytes)
+
+    def in_lots(parcels: DataFrame, load: int) -> DataFrame:
+        """A cell that fits is one lot. A larger one is dealt into lots of about the budget."""
+        lots = parcels.selectExpr("*", f"cell + {_FAN_OUT} * pmod(xxhash64(content), budgets) AS lot")
+        return lots.repartition(max(least_tasks, load // (4 * budget_bytes)), "lot").sortWithinPartitions("lot")
+
+    # The corpus, in a form that has no blank and is never empty, goes before the first word of every suffix.
+    root = f"concat('#', hex(coalesce(string({corpus}), ''))) AS root"
+    texts, nodes = docs.selectExpr(root, f"concat({TEXT}, '.') AS text"), []
+    parcels = texts.mapInArrow(partial(_divide_texts, depth=max_words), _PARCELS)
+    for length in range(1, max_words + 1):
+        parcels = materialize(parcels)
+        cells, loads = materialize_with_totals(
+            parcels.groupBy("cell").agg(*exprs("sum(load) AS total", f"ceil(sum(load) / {budget_bytes}) AS budgets")),
+            fitting="coalesce(sum(if(budgets = 1, total, 0)), 0)",
+            oversized="sum(if(budgets > 1, total, 0))",
         )
-        found.append(prefixes.selectExpr("corpus", "prefix AS phrase", "count"))
-        if len(found) == 1:
-            found.append(branches.groupBy("corpus").agg(*exprs("'' AS phrase", "sum(count)")))
-
-        if sizes["fitting"]:
-            fitting = lookup(branches, prefixes.where(f"load <= {budget_bytes}"), _ROOT, "left_semi")
-            tasks = max(least_tasks, sizes["fitting"] // budget_bytes)
-            build = partial(_build_groups, width=width, min_count=min_count, budget_bytes=budget_bytes)
-            in_order = fitting.repartition(tasks, *_ROOT).sortWithinPartitions("prefix", "corpus")
-            found.append(materialize(in_order.mapInArrow(build, _PHRASES)))
-        if not sizes["oversized"]:
+        fitting, oversized = (lookup(parcels, cells.where(f"budgets {test} 1"), "cell", "inner") for test in "=>")
+        nodes.append(materialize(in_lots(fitting, loads["fitting"]).mapInArrow(partial(build, length=length), _NODES)))
+        if not loads["oversized"]:
             break
-        oversized = lookup(branches, prefixes.where(f"load > {budget_bytes}"), _ROOT, "left_semi")
-        branches = oversized.mapInArrow(partial(_lengthen, width=width), _BRANCHES)
-    return reduce(DataFrame.union, found)
-
-
-def _first_branches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+        oversized = in_lots(oversized, loads["oversized"])
+        divide = partial(_divide_cells, length=length + 1, depth=max_words, budget_bytes=budget_bytes)
+        parcels = oversized.mapInArrow(divide, _PARCELS)
+    else:
+        nodes.append(oversized.mapInArrow(partial(build, length=max_words + 1), _NODES))
+
+    counts = reduce(DataFrame.union, nodes).groupBy("path").agg(*exprs("sum(count) AS count"))
+    return (
+        counts.selectExpr("split(substr(path, 2), ' ', 2) AS parts", "count")
+        .where(f"count >= {min_count} OR size(parts) = 1")
+        .selectExpr("string(unhex(parts[0])) AS corpus", "coalesce(get(parts, 1), '') AS phrase", "count")
+    )
+
+
+class _Leaves(NamedTuple):
+    """Suffixes as rows of numbers of ``words``, filled up with the empty word, and how often each occurs."""
+
+    words: pa.Array
+    paths: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def unpacked(cls, parcels: pa.RecordBatch, depth: int) -> _Leaves:
+        contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["content"].to_pylist()))
+        cuts = (8 * parcels["leaves"].to_numpy()).tolist()
+        spelled = pa.array([content[cut:] for content, cut in zip(contents, cuts)], pa.binary()).view(pa.string())
+        totals = np.frombuffer(b"".join(content[:cut] for content, cut in zip(contents, cuts)), np.int64)
+        words = pc.split_pattern(spelled, " ").flatten().dictionary_encode()
+        return cls(words.dictionary, words.indices.to_numpy().reshape(-1, depth + 1), totals)
+
+    def as_tree(self) -> tuple[_Leaves, np.ndarray, np.ndarray]:
+        """A tree as ERA keeps it: the distinct leaves in order, and the depth at which each parts from the one before.
+
+        The last result is a row of ``self`` for each leaf.
+        """
+        bits = len(self.words).bit_length()
+        spans = pairwise([*range(0, self.paths.shape[1], 63 // bits), None])
+        keys = [reduce(lambda key, word: key << bits | word, self.paths.T[a:b], np.int64(0)) for a, b in spans]
+        order = np.lexsort(keys[::-1])
+        paths, parting = self.paths[order], np.full(len(order), -1, np.int16)
+        for depth in reversed(range(paths.shape[1])):
+            parting[np.diff(paths[:, depth], prepend=-1) != 0] = depth
+        firsts = np.flatnonzero(parting >= 0)
+        leaves = _Leaves(self.words, paths[firsts], np.add.reduceat(self.totals[order], firsts))
+        return leaves, parting[firsts], order[firsts]
+
+    def prefix_hashes(self, length: int) -> np.ndarray:
+        """A hash of each leaf's root and first ``length`` words, which is the same in every task."""
+        hashes = TextBlock(self.words).words(bytes([1] * 256)).sums()
+        return reduce(lambda before, word: scrambled(before ^ hashes[word]), self.paths.T[: length + 1], np.uint64(0))
+
+    def packed(self, cells: np.ndarray) -> pa.RecordBatch:
+        order, width = np.argsort(cells, kind="stable"), self.paths.shape[1]
+        bounds = np.append(np.flatnonzero(np.diff(cells[order], prepend=-1)), len(order))
+        spelled = pc.binary_join(Ragged(self.words.take(self.paths[order].ravel()), bounds * width).to_arrow(), " ")
+        parts = zip(np.split(self.totals[order], bounds[1:-1]), spelled.view(pa.binary()).to_pylist())
+        compress, leaves = zstandard.ZstdCompressor().compress, np.diff(bounds)
+        contents = pa.array([compress(totals.tobytes() + text) for totals, text in parts], pa.binary())
+        loads = leaves * width * _WORD_BYTES + np.int64(_TEXT_COPIES) * pc.binary_length(spelled).to_numpy()
+        columns = [cells[order[bounds[:-1]]], leaves, loads, contents]
+        return pa.record_batch(columns, names=["cell", "leaves", "load", "content"])
+
+
+def _divide_texts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for corpus in batch["corpus"].unique():
-            root = pa.record_batch({"corpus": [corpus.as_py()], "prefix": [""]})
-            texts = batch["text"].filter(pc.equal(batch["corpus"], corpus))
-            words = pa.concat_arrays([_words(block) for _, block in text_blocks(texts)]).dictionary_encode()
-            end = words.dictionary.index("").as_py()
-            padded = np.append(words.indices.to_numpy(), np.full(depth - 1, end, np.int32))
-            windows = np.lib.stride_tricks.sliding_window_view(padded, depth)
-            for start in range(0, len(windows), _SLICE_WORDS):
-                suffixes = windows[start : start + _SLICE_WORDS]
-                suffixes = suffixes[suffixes[:, 0] != end]
-                for place in range(2, depth):
-                    suffixes[suffixes[:, place - 1] == end, place] = end
-                yield _branch(root, np.zeros(len(suffixes), np.int64), suffixes, words.dictionary)
-
-
-def _words(block: TextBlock) -> pa.Array:
-    """The block's words in lower case, with an empty one wherever a piece ends."""
+        blocks = [_words(block) for _, block in text_blocks(batch["text"])]
+        words = pa.concat_arrays([*(block.values for block in blocks), batch["root"]]).dictionary_encode()
+        (numbers, roots), end = np.split(words.indices.to_numpy(), [-len(batch)]), words.dictionary.index("").as_py()
+        roots = np.repeat(roots, np.concatenate([block.sizes for block in blocks]))
+        starts = np.flatnonzero(numbers != end)
+        for first in range(0, len(starts), _SLICE_WORDS):
+            places = starts[first : first + _SLICE_WORDS]
+            columns = [roots[places]]
+            for _ in range(depth):
+                columns.append(numbers[places])
+                places = places + (columns[-1] != end)
+            leaves, *_ = _Leaves(words.dictionary, np.column_stack(columns), np.ones(len(places), np.int64)).as_tree()
+            yield leaves.packed(np.int64(leaves.prefix_hashes(1) % _FAN_OUT))
+
+
+def _words(block: TextBlock) -> Ragged:
+    """Each text's words in lower case, with an empty one wherever a piece ends."""
     starts, lengths = block.spans(_CLASSES)
     classes = block.classes(_CLASSES).values
     letters = Ragged.of_sizes(block.bytes.values[classes == _IN_WORD], lengths * (classes[starts.values] == _IN_WORD))
     buffers = map(pa.py_buffer, (letters.offsets.astype(np.int32), letters.values))
-    return pc.ascii_lower(pa.StringArray.from_buffers(len(lengths), *buffers))
-
-
-def _lengthen(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        roots, owners, suffixes, words = _unpack(batch.sort_by([(name, "ascending") for name in _ROOT]), width)
-        goes_on = suffixes[:, 0] != words.index("").as_py()
-        yield _branch(roots, owners[goes_on], suffixes[goes_on], words)
-
-
-def _branch(roots: pa.RecordBatch, owners: np.ndarray, suffixes: np.ndarray, words: pa.Array) -> pa.RecordBatch:
-    """Divide the suffixes under each root by their next word. They are rows of numbers of ``words``."""
-    keys = owners * len(words) + suffixes[:, 0]
-    order = np.argsort(keys)
-    bounds = np.append(np.flatnonzero(np.diff(keys[order], prepend=-1)), len(order))
-    firsts, tails = order[bounds[:-1]], suffixes[order, 1:]
-    spelled = Ragged(words.take(tails.ravel()), bounds * tails.shape[1]).to_arrow()
-    paths = _paths(roots, owners[firsts], suffixes[firsts, :1], words)
-    return pa.record_batch([*paths, np.diff(bounds), pc.binary_join(spelled, " ")], names=[*_ROOT, "count", "tails"])
+    return starts.holding(pc.ascii_lower(pa.StringArray.from_buffers(len(lengths), *buffers)))
 
 
-def _unpack(branches: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]:
-    """The arguments of :func:`_branch`, from branches in which those of one root follow each other."""
-    opens, words = _opens_root(branches), pc.split_pattern(branches["tails"], " ").flatten().dictionary_encode()
-    owners = np.repeat(np.cumsum(opens) - 1, branches["count"].to_numpy())
-    return branches.select(_ROOT).filter(opens), owners, words.indices.to_numpy().reshape(-1, width), words.dictionary
-
-
-def _opens_root(branches: pa.RecordBatch) -> np.ndarray:
-    changes = pc.or_(*(pc.not_equal(branches[name][1:], branches[name][:-1]) for name in _ROOT))
-    return np.append(True, changes.to_numpy(zero_copy_only=False))
-
-
-def _paths(roots: pa.RecordBatch, owners: np.ndarray, steps: np.ndarray, words: pa.Array) -> list[pa.Array]:
-    """The corpus and the phrase of the nodes that lie ``steps`` below their roots."""
-    parts = (roots["prefix"].take(owners), *(words.take(column) for column in steps.T))
-    return [roots["corpus"].take(owners), pc.ascii_ltrim(pc.binary_join_element_wise(*parts, " "), " ")]
-
-
-def _prefix_groups(batches: Iterator[pa.RecordBatch], budget_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Pack sorted branches into groups: as many whole prefixes as the budget holds, of which none exceeds it alone."""
-    held, load = [], 0
+def _divide_cells(
+    batches: Iterator[pa.RecordBatch], length: int, depth: int, budget_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Divide each cell by prefixes of ``length`` words into cells of a quarter of the budget, if the fan-out allows."""
+    for group in _groups(batches, budget_bytes):
+        leaves, _, rows = _Leaves.unpacked(group, depth).as_tree()
+        parcels = np.repeat(np.arange(len(group)), group["leaves"].to_numpy())[rows]
+        parts = np.minimum(4 * group["budgets"].to_numpy(), _FAN_OUT).view(np.uint64)[parcels]
+        first_cells = (scrambled(group["cell"].to_numpy()) >> np.uint64(2))[parcels]
+        yield leaves.packed(np.int64(first_cells + leaves.prefix_hashes(length) % parts))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], budget_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pack parcels that are sorted by lot into groups: as many whole lots as the budget holds, and at least one."""
+    held = []
     for batch in batches:
-        held.append(batch)
-        load += pc.sum(batch["load"]).as_py()
-        while load > budget_bytes:
-            branches = pa.concat_batches(held)
-            before = np.append(0, np.cumsum(branches["load"].to_numpy()[:-1]))
-            cut = np.flatnonzero(_opens_root(branches) & (before <= budget_bytes))[-1]
-            held, load = [branches[cut:]], load - before[cut]
-            yield branches[:cut]
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _build_groups(
-    batches: Iterator[pa.RecordBatch], width: int, min_count: int, budget_bytes: int
+        parcels = pa.concat_batches([*held, batch])
+        while (loads := np.cumsum(parcels["load"].to_numpy()))[-1] > budget_bytes:
+            ends = np.flatnonzero(np.diff(parcels["lot"].to_numpy()))
+            if not len(ends):
+                break
+            cut = ends[max(np.searchsorted(loads[ends], budget_bytes, "right") - 1, 0)] + 1
+            yield parcels[:cut]
+            parcels = parcels[cut:]
+        held = [parcels]
+    yield from held
+
+
+def _build(
+    batches: Iterator[pa.RecordBatch], length: int, depth: int, min_count: int, budget_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Build each group's subtrees, and report the nodes under which enough suffixes end.
+    """The nodes of each group's subtrees: runs of leaves that do not part above them, with the sum of their totals.
 
-    As in ERA, the trees are their leaves in order and the depth at which each branches off from the one before. A node
-    is a run of leaves that do not branch above it, and its count is the sum of their totals.
+    A node above the prefixes of ``length`` words has leaves in other groups too, and is reported whatever its count.
     """
-    for group in _prefix_groups(batches, budget_bytes):
-        roots, owners, suffixes, words = _unpack(group, width)
-        order = np.lexsort(_sort_keys([owners, *suffixes.T]))
-        owners, suffixes = owners[order], suffixes[order]
-        branching = np.full(len(owners), width + 1)
-        for depth, column in reversed(list(enumerate([owners, *suffixes.T]))):
-            branching[np.diff(column, prepend=-1) != 0] = depth
-        leaves = np.flatnonzero(branching <= width)
-        totals, branching = np.diff(leaves, append=len(owners)), branching[leaves]
-
-        for depth in range(1, width + 1):
-            nodes = np.flatnonzero(branching <= depth)
-            counts, examples = np.add.reduceat(totals, nodes), leaves[nodes]
-            is_phrase = (counts >= min_count) & (suffixes[examples, depth - 1] != words.index("").as_py())
-            counts, examples = counts[is_phrase], examples[is_phrase]
-            paths = _paths(roots, owners[examples], suffixes[examples, :depth], words)
-            yield pa.record_batch([*paths, counts], names=["corpus", "phrase", "count"])
-
-
-def _sort_keys(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """The columns packed into as few 63-bit keys as hold them, last first."""
-    bits = max(1, *(int(column.max()).bit_length() for column in columns))
-    spans = pairwise([*range(0, len(columns), 63 // bits), len(columns)])
-    return [reduce(lambda key, column: key << bits | column, columns[a:b], np.int64(0)) for a, b in spans][::-1]
+    for group in _groups(batches, budget_bytes):
+        (words, paths, totals), parting, _ = _Leaves.unpacked(group, depth).as_tree()
+        for level in range(depth + 1):
+            firsts = np.flatnonzero(parting <= level)
+            counts = np.add.reduceat(totals, firsts)
+            is_wanted = ((counts >= min_count) | (level < length)) & (paths[firsts, level] != words.index("").as_py())
+            steps = (words.take(column) for column in paths[firsts[is_wanted], : level + 1].T)
+            yield pa.record_batch({"path": pc.binary_join_element_wise(*steps, " "), "count": counts[is_wanted]})

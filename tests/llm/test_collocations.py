@@ -13,7 +13,7 @@ import pytest
 from airgrid.llm.collocations import score_collocations
 from airgrid.llm.plain_sql import PHRASE_COLLOCATIONS_SQL
 from airgrid.llm.queries import phrase_collocations
-from airgrid.llm.suffix_trees import _prefix_groups, count_phrases
+from airgrid.llm.suffix_trees import _groups, count_phrases
 from tests.llm.corpus import documents, odd_rows, table, with_clashing_columns
 from tests.rows import bag, values
 
@@ -54,10 +54,10 @@ def test_a_text_longer_than_a_slice_loses_no_phrase_at_the_seams(spark):
     }
 
 
-def test_groups_fill_the_budget_with_whole_prefixes():
-    branches = pa.table({"corpus": [""] * 8, "prefix": list("aabcccde"), "load": [3, 3, 4, 4, 4, 2, 9, 1]})
-    groups = _prefix_groups(branches.to_batches(max_chunksize=2), budget_bytes=10)
-    assert ["".join(group["prefix"].to_pylist()) for group in groups] == ["aab", "ccc", "de"]
+def test_groups_fill_the_budget_with_whole_lots():
+    parcels = pa.table({"lot": [1, 1, 2, 3, 3, 3, 4, 5, 6, 6, 7], "load": [3, 3, 4, 4, 4, 2, 9, 1, 8, 8, 1]})
+    groups = _groups(parcels.to_batches(max_chunksize=2), budget_bytes=10)
+    assert [group["lot"].to_pylist() for group in groups] == [[1, 1, 2], [3, 3, 3], [4, 5], [6, 6], [7]]
 
 
 def test_the_query_equals_scoring_every_cut_of_every_phrase(spark, tmp_path):
