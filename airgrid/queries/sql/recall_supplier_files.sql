@@ -12,10 +12,10 @@ WITH stated AS MATERIALIZED {versions}, flagged AS (
     FROM flagged SEMI JOIN affected USING (broadcast_id) WHERE NOT is_recalled
 ), sources AS {originals:remaining}, judged AS (
     SELECT broadcast_id, rows_removed, t, b, x, t.broadcast_id IS NOT NULL AS restored,
-           NOT restored AND broadcast_id IN (FROM affected) AS withdrawn,
+           NOT restored AND affected.broadcast_id IS NOT NULL AS withdrawn,
            restored AND (x.broadcast_id IS NOT NULL OR t.guide_day >= {today} - 3) AS exported,
            withdrawn AND x.broadcast_id IS NOT NULL AS hidden
-    FROM losing LEFT JOIN {batch:FROM sources} t USING (broadcast_id)
+    FROM losing LEFT JOIN affected USING (broadcast_id) LEFT JOIN {batch:FROM sources} t USING (broadcast_id)
     LEFT JOIN broadcasts b USING (broadcast_id) LEFT JOIN epg_export x USING (broadcast_id)
 )
 SELECT broadcast_id, rows_removed,

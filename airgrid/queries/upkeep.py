@@ -10,11 +10,10 @@ from airgrid.functions.sql import exprs, literal
 from airgrid.functions.times import parse_local
 from airgrid.operators.joins import flag_listed, lookup
 from airgrid.operators.versions import STAMP
-from airgrid.plans import corrections
+from airgrid.plans import corrections, retention
 from airgrid.plans.archive import archive_airings
 from airgrid.plans.context import Guide
 from airgrid.plans.importing import run_import
-from airgrid.plans.retention import apply_retention
 from airgrid.plans.store import migrate, record_tables
 from airgrid.queries.snapshot import open_snapshot
 from airgrid.reports.feed import channel_suggestions
@@ -30,7 +29,7 @@ def migrate_guide_store(spark: SparkSession, data_dir: str) -> DataFrame:
     guide, tables = open_snapshot(spark, data_dir, with_log=True), (STAGING, BROADCASTS, PROGRAMS, EXPORT, JOB_LOG)
     migrate(guide, tables)
     run_import(guide)
-    apply_retention(guide)
+    retention.apply_retention(guide)
     folders = record_tables(guide, tables)
 
     def plain(table: Table, columns: str) -> DataFrame:

@@ -31,6 +31,9 @@ from airgrid.sources.tables import BASE_TABLES, Table
 # Spark's name for the partition of null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
+# How the names of the files begin that were copied from a seed unchanged.
+_SEED_COPY = "seed"
+
 _moving = threading.RLock()
 
 
@@ -136,6 +139,9 @@ class Warehouse:
         if table.name in self.seeds and not self.is_stored(table):
             seed = Files(self, table, _scan_seed(self, table, self.seeds[table.name]), is_seed=True)
             copy = seed.draft(seed.rows)
+            for name in _files_in(self, table, copy.folder):
+                marked = f"{_SEED_COPY}-".join(name.rsplit("part-", 1))
+                folders.rename(self.spark, f"{copy.folder}/{name}", f"{copy.folder}/{marked}")
             with _moving:
                 folders.rename_if_free(self.spark, copy.folder, self.folder(table))
 
@@ -235,10 +241,15 @@ class Draft:
         with _moving:
             if folders.rename_if_free(spark, self.folder, target):
                 return replace(self, folder=target, paths=[target])
-            if self.replaced.is_seed or not all(folders.exists(spark, f"{target}/{name}") for name in outgoing):
+            is_unchanged = all(folders.exists(spark, f"{target}/{name}") for name in outgoing)
+            if self.replaced.is_seed:
+                # Rows have been added since the seed was read, beside a copy of it.
+                retired = f"{warehouse.root}/_retired/{table.name}/*"
+                outgoing, gone = (_files_in(warehouse, table, folder, _SEED_COPY) for folder in (target, retired))
+                is_unchanged = outgoing and not gone
+            if not is_unchanged:
                 raise WriteConflict(f"{table.name} was rewritten by another job")
-            written = folders.matching(spark, f"{self.folder}/{'*/' if table.partition else ''}*.parquet")
-            incoming = [_relative(table, path) for path in written]
+            incoming = _files_in(warehouse, table, self.folder)
             folders.write_file(spark, f"{self.folder}/_moves", json.dumps([outgoing, incoming]).encode())
             _exchange_files(warehouse, table, self.folder)
         return replace(self, folder=target, paths=[f"{target}/{name}" for name in incoming])
@@ -253,6 +264,11 @@ def _exchange_files(warehouse: Warehouse, table: Table, draft: str) -> None:
     folders.move(spark, [name], drafts, f"{warehouse.root}/_retired/{table.name}")
 
 
+def _files_in(warehouse: Warehouse, table: Table, folder: str, prefix: str = "") -> list[str]:
+    found = folders.matching(warehouse.spark, f"{folder}/{'*/' if table.partition else ''}{prefix}*.parquet")
+    return [_relative(table, path) for path in found]
+
+
 def _relative(table: Table, path: str) -> str:
     return "/".join(path.split("/")[-2 if table.partition else -1 :])
 
