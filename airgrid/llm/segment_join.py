@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs
 from airgrid.llm.edit_sql import common_length, tally, within_edits
-from airgrid.operators.joins import lookup
+from airgrid.operators.joins import lookup, with_group_totals
 from airgrid.sources.scratch import materialize
 
 _LOAD = ("count(*) AS members", "count(*) * double(count_if(indexed)) AS pairs")
@@ -59,10 +59,10 @@ def with_earlier_neighbour(strings: DataFrame, max_edits: int, crowd: int = 1000
     It is a semi-join, which stops at a string's first match, so no pairs are made however many strings are alike.
     The result does not depend on ``crowd``, which bounds the comparisons per string and bucket as follows.
 
-    The strings of a larger bucket first meet a sample of it, which settles nearly all of a family such as numbered
-    lines. If few are left, they meet the whole bucket. Otherwise it is partitioned again: strings that meet in it
-    differ only in the ``rest`` outside its segment, less the ends that all of them share. That takes a template or a
-    common passage apart. A bucket stays whole, spread over tasks, if its parts would only repeat its crowd.
+    The strings of a larger bucket differ only in the ``rest`` outside its segment, less the ends that all of them
+    share. Each first meets the one string that is likeliest to match, which settles nearly all of a family such as
+    numbered lines. If few are left, they meet the whole bucket. Otherwise the rests are partitioned in turn, which
+    takes a common passage apart. A bucket stays whole, spread over tasks, if its parts would only repeat its crowd.
     """
     keyed = materialize(strings.selectExpr("place", "line", "length(line) AS size", f"{tally('line')} AS tally"))
     search = _Search(keyed.select("place").limit(0), max_edits, crowd)
@@ -72,17 +72,17 @@ def with_earlier_neighbour(strings: DataFrame, max_edits: int, crowd: int = 1000
         settled, crowded = entries.where(f"members <= {crowd}"), entries.where(f"members > {crowd}")
         if stuck is not None:
             settled = settled.unionByName(stuck.select(settled.columns))
-        search.compare(settled, settled, are_trimmed=parents is not None)
+        search.compare(settled, are_trimmed=parents is not None)
         if crowded.isEmpty():
             return search.found
 
         crowded = _trimmed_rests(crowded)
-        search.compare(crowded, crowded.where(f"pmod(xxhash64(bucket, place), members) < {crowd}"), deal="later")
+        search.compare_with_likeliest(crowded)
         seekers = materialize(search.unmatched(crowded).groupBy("bucket").count())
         # Partitioning again would put every string into as many buckets as it has probes.
         are_few = f"count <= {(2 * max_edits + 1) * crowd}"
         nearly_done = lookup(crowded, seekers.where(are_few), "bucket", "left_semi")
-        search.compare(nearly_done, nearly_done)
+        search.compare(nearly_done)
         if seekers.where(f"NOT {are_few}").isEmpty():
             return search.found
         parents = lookup(crowded, seekers.where(f"NOT {are_few}"), "bucket", "left_semi")
@@ -100,15 +100,28 @@ class _Search:
     def unmatched(self, entries: DataFrame) -> DataFrame:
         return entries.join(self.found, "place", "left_anti")
 
-    def compare(self, later: DataFrame, earlier: DataFrame, deal: str = "earlier", are_trimmed: bool = True) -> None:
-        """Match within buckets. Of a crowded one, the side ``deal`` is dealt over tasks and the other goes to each."""
-        tasks = int(later.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts, edits = f"least(ceil(members / {self.crowd}), {tasks})", self.max_edits
-        one, every = f"pmod(xxhash64(place), {parts})", f"explode(sequence(0, {parts} - 1))"
-        later, earlier = (
-            rows.selectExpr("*", f"{one if name == deal else every} AS part").alias(name)
-            for name, rows in (("later", self.unmatched(later)), ("earlier", earlier))
-        )
+    @property
+    def tasks(self) -> int:
+        """Comparing costs far more than reading, so Spark is not left to size these stages by their bytes."""
+        return int(self.found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare_with_likeliest(self, entries: DataFrame) -> None:
+        """Verify each string against the earliest whose rest differs only in its first, or last, few characters."""
+        stems = (f"left(rest, length(rest) - {self.max_edits})", f"substr(rest, {self.max_edits + 1})")
+        keys = ", ".join(f"xxhash64(bucket, size, {end}, {stem})" for end, stem in enumerate(stems))
+        stemmed = entries.selectExpr("place", "line", f"explode(array({keys})) AS stem")
+        kin = with_group_totals(stemmed, ["stem"], "min(struct(place, line)) AS eldest").where("eldest.place < place")
+        pairs = kin.repartition(self.tasks, "place").groupBy("place", "line").agg(*exprs("min(eldest).line AS other"))
+        self._note(pairs.where(within_edits("line", "other", self.max_edits)))
+
+    def compare(self, entries: DataFrame, are_trimmed: bool = True) -> None:
+        """Match within buckets. A crowded one is dealt over tasks, and its unmatched strings go to each."""
+        parts, edits = f"least(ceil(members / {self.crowd}), {self.tasks})", self.max_edits
+        sides = {
+            "later": self.unmatched(entries).selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part"),
+            "earlier": entries.selectExpr("*", f"pmod(xxhash64(place), {parts}) AS part"),
+        }
+        later, earlier = (rows.repartition(self.tasks, "bucket", "part").alias(name) for name, rows in sides.items())
         conditions = [
             "later.bucket = earlier.bucket AND later.part = earlier.part",
             f"abs(later.size - earlier.size) <= {edits}",
@@ -119,8 +132,10 @@ class _Search:
             # Short rests, such as numbers, pass the tally easily. They must be as close as the strings have to be.
             conditions.append(f"(octet_length(later.rest) > 32 OR levenshtein(later.rest, earlier.rest) <= {edits})")
         is_neighbour = F.expr(" AND ".join([*conditions, within_edits("later.line", "earlier.line", edits)]))
-        matched = later.join(earlier, is_neighbour, "left_semi").select("place").distinct()
-        self.found = self.found.union(materialize(matched))
+        self._note(later.join(earlier, is_neighbour, "left_semi").select("place").distinct())
+
+    def _note(self, matched: DataFrame) -> None:
+        self.found = self.found.union(materialize(matched.select("place")))
 
 
 def _width(share: str) -> str:
