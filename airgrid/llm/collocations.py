@@ -15,9 +15,9 @@ _PHRASE = ["corpus", "phrase"]
 def score_collocations(counts: DataFrame, absorbing_percent: int = 100) -> DataFrame:
     """Score the phrases of two or more words among the result of ``suffix_trees.count_phrases``.
 
-    A cut leaves two parts, with ``left_count`` and ``right_count`` occurrences among the corpus's ``n_words``. It scores
-    a thousand times the phrase's ``count`` over the count that independent parts would give, rounded down, in exact
-    arithmetic. A phrase has the ``score`` of its lowest cut; of equal ones the first is shown.
+    A cut leaves two parts, with ``left_count`` and ``right_count`` occurrences among the corpus's ``n_words``. It
+    scores a thousand times the phrase's ``count`` over the count that independent parts would give, rounded down, in
+    exact arithmetic. A phrase has the ``score`` of its lowest cut; of equal ones the first is shown.
 
     A phrase is left out if a longer one that contains it has ``absorbing_percent`` of its count. Phrases that are one
     word longer decide that, as any still longer one contains one of them and is no more frequent.

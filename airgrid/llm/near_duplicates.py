@@ -156,6 +156,7 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, limits: TaskLim
 
     A large family is dealt into small tiles twice, independently, which knits nearly all of a large group of
     copies together. Only the strays outside its largest component then meet the whole family, tile by tile.
+    They go to every tile, so the tiles are small again only if the strays are few.
     """
     by_sets = partial(_by_sets, similarity=similarity)
     weight = f"least(greatest(octet_length(text) / {limits.text_bytes}, 1 / {limits.documents}), 0.5D)"
@@ -175,11 +176,18 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, limits: TaskLim
     placed = materialize(placed.withColumn("known", F.coalesce("known", "doc_id")))
     cores = (
         placed.groupBy("family", "known")
-        .agg(*exprs("sum(weight) AS weight"))
+        .agg(*exprs("sum(weight) AS weight", "count(*) AS members"))
         .groupBy("family")
-        .agg(*exprs("max_by(known, weight) AS core", "ceil(sum(weight) - max(weight)) AS stray_parts"))
+        .agg(
+            *exprs(
+                "max_by(known, weight) AS core",
+                "ceil(sum(weight) - max(weight)) AS stray_parts",
+                f"sum(members) - max_by(members, weight) <= {limits.first_deal_documents} AS has_few_strays",
+            )
+        )
     )
     placed = lookup(placed, materialize(cores.where("stray_parts > 0")), "family", "inner")
+    placed = placed.withColumn("parts", F.expr("if(has_few_strays, hands, parts)"))
     as_stray = "transform(sequence(0, parts - 1), n -> xxhash64(family, pmod(xxhash64(doc_id, text), stray_parts), n))"
     as_member = "transform(sequence(0, stray_parts - 1), n -> xxhash64(family, n, pmod(xxhash64(text, doc_id), parts)))"
     tiles = f"explode(if(known = core, {as_member}, array_union({as_member}, {as_stray}))) AS tile"

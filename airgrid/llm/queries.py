@@ -146,8 +146,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8)
     exceeds 64 bits. ``identity_error`` is measured on the whitened rows. An entry too large for fixed point is null.
     """
     scaled = f"{FIXED_POINT_STEPS} * double(entry)"
-    fixed = f"transform(embedding, entry -> if(abs({scaled}) < {1 << 62}, floor({scaled}) + {FIXED_POINT_ORIGIN}, NULL))"
-    vectors = materialize(read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{fixed} AS embedding"))
+    fixed = f"if(abs({scaled}) < {1 << 62}, floor({scaled}) + {FIXED_POINT_ORIGIN}, NULL)"
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = materialize(embeddings.selectExpr("vec_id", f"transform(embedding, entry -> {fixed}) AS embedding"))
     fit = fit_whitening(vectors, components=components)
     whitened = materialize(whiten(vectors, fit).where("whitened IS NOT NULL"))
 
