@@ -72,7 +72,7 @@ def read_files(spark: SparkSession, table: Table, folder: str, file_format: str,
 
 
 def read_records(spark: SparkSession, table: Table, paths: list[str], file_format: str) -> DataFrame:
-    """Read files from outside, adding the URI that a record is ``read_from`` and a malformed one's text as ``unparsed``.
+    """Read files from outside, adding the URI they are ``read_from`` and a malformed record's text as ``unparsed``.
 
     A CSV header is read as a record too.
     """

@@ -81,8 +81,8 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 
 def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
-    configuration = _hadoop(spark.sparkContext)[1]
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, path), *_locate(spark, new_path), False, configuration)
+    ends = (*_locate(spark, path), *_locate(spark, new_path))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, _hadoop(spark.sparkContext)[1])
 
 
 def create(spark: SparkSession, path: str) -> None:
