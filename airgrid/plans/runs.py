@@ -27,7 +27,7 @@ Result = TypeVar("Result")
 # These jobs rewrite the same tables, so none of them may run beside another.
 _CORE_JOBS = frozenset(
     """import_inhouse import_national import_third_party import_replay retention merge_programs repair_tables
-    recall_files reassign_airings archive_airings migrate reindex gather_files""".split()
+    recall_files reassign_airings archive_airings reindex gather_files""".split()
 )
 
 _MOST_THREADS = 8
