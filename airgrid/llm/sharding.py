@@ -113,7 +113,7 @@ def _fill(ranks: Sequence[int], offsets: Sequence[int], shards: int, capacity: i
             doubtful.add((ranks[stretch], ranks[stretch + 1]))
         if offsets[stretch] <= reached:
             # A group that exceeds the capacity is a shard of its own.
-            stretch = bisect_right(offsets, offsets[stretch + 1]) - 1
+            stretch += 1
             reached = offsets[stretch]
         else:
             reached = offsets[stretch] if is_one_group else reached + capacity

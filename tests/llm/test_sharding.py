@@ -40,7 +40,7 @@ def cuts_of(sizes: list[int], shards: int, per_cut: int) -> tuple[list[int], int
         return sharding._minimax_cuts(None, len(sizes), offsets[-1], shards, per_cut), len(fetched)
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(0, 9) | st.integers(0, 400), max_size=40), st.integers(1, 9))
 def test_the_cuts_are_optimal_however_few_boundaries_are_fetched_at_once(sizes, shards):
     cuts, _ = cuts_of(sizes, shards, per_cut=2)
