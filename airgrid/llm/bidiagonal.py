@@ -5,13 +5,16 @@ Nothing here forms the matrix's product with itself, so small singular values ke
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 
 EPSILON = float(np.finfo(np.float64).eps)
 
-_INVERSE_ITERATIONS = 3
+# A shift that lies so far beside a cluster of values, relatively, favours none of them.
+_BESIDE_CLUSTER = 64 * EPSILON
+_GOOD_RESIDUAL = 1024 * EPSILON
 
 
 def bidiagonalise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,26 +57,25 @@ def right_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray)
     """Orthonormal right singular vectors, as columns, for some positive ``squares`` of singular values.
 
     One twisted factorisation (Parlett and Dhillon, 1997) gives the vector of an isolated value. Values that agree to
-    working precision would all get the same one; there it drives inverse iteration away from the vectors found.
+    working precision would all get the same one, so for them other twists are tried. A vector is judged by its residual
+    over the part of it that is new.
     """
-    found, starts = np.zeros((len(diagonal), 0)), np.random.default_rng(0)
-
-    def unit_rest(vector: np.ndarray) -> tuple[np.ndarray, float]:
-        vector = vector / np.linalg.norm(vector)
-        for _ in range(2):
-            vector = vector - found @ (found.T @ vector)
-        length = np.linalg.norm(vector)
-        return vector / (length or 1), length
-
+    found = np.zeros((len(diagonal), 0))
     for square in squares.tolist():
-        solve, twist = _twisted(diagonal, upper, square)
-        vector, novelty = unit_rest(solve(np.eye(1, len(diagonal), twist)[0]))
-        if novelty < 0.5:
-            solve, _ = _twisted(diagonal, upper, square * (1 + 256 * EPSILON))
-            vector = starts.standard_normal(len(diagonal))
-            for _ in range(_INVERSE_ITERATIONS):
-                vector, _ = unit_rest(solve(vector))
-        found = np.column_stack([found, vector])
+        isolated = islice(_twisted_vectors(diagonal, upper, square, np.zeros(len(diagonal))), 1)
+        beside = square * (1 + _BESIDE_CLUSTER)
+        gaps = squares[: found.shape[1]] - beside
+        explained = found**2 @ np.divide(1, gaps, out=np.zeros_like(gaps), where=gaps != 0)
+        best, least_error = None, np.inf
+        for vector, residual in chain(isolated, _twisted_vectors(diagonal, upper, beside, explained)):
+            for _ in range(2):
+                vector = vector - found @ (found.T @ vector)
+            novelty = np.linalg.norm(vector)
+            if novelty and (error := (residual / square + _BESIDE_CLUSTER) / novelty) < least_error:
+                best, least_error = vector / novelty, error
+            if least_error <= _GOOD_RESIDUAL:
+                break
+        found = np.column_stack([found, best])
     return found
 
 
@@ -98,8 +100,14 @@ def _sweep(q: list[float], e: list[float], shift: float) -> tuple[list[float], l
     return ([*new_q, pivot], new_e) if pivot >= 0 else None
 
 
-def _twisted(diagonal: np.ndarray, upper: np.ndarray, shift: float) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
-    """A solver for ``B.T @ B - shift * I``, factored from both ends towards the ``twist`` where the pivot is least."""
+def _twisted_vectors(
+    diagonal: np.ndarray, upper: np.ndarray, shift: float, explained: np.ndarray
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Factor ``B.T @ B - shift * I`` from both ends; for each row as the twist, a unit vector and its residual.
+
+    The reciprocal of a twist's pivot is that row's diagonal entry of the inverse. Rows come in order of how much of it
+    is not ``explained`` by vectors that are known already.
+    """
     q, e, last, tiny = diagonal**2, upper**2, len(diagonal) - 1, EPSILON**2 * shift
     from_top, from_bottom = np.full(last + 1, -shift), np.full(last + 1, q[last] - shift)
     top_pivots, bottom_pivots = np.empty(last), np.empty(last)
@@ -108,23 +116,14 @@ def _twisted(diagonal: np.ndarray, upper: np.ndarray, shift: float) -> tuple[Cal
         from_top[row + 1] = from_top[row] * e[row] / top_pivots[row] - shift
     for row in reversed(range(last)):
         bottom_pivots[row] = e[row] + from_bottom[row + 1] or tiny
-        from_bottom[row] = from_bottom[row + 1] * q[row] / bottom_pivots[row] - shift
+        from_bottom[row] = q[row] * (from_bottom[row + 1] / bottom_pivots[row] if e[row] else 1) - shift
+    # Beside a zero pivot both terms are huge, and their sum may be small by cancellation alone.
     twist_pivots = from_top + from_bottom + shift
-    twist = int(np.abs(twist_pivots).argmin())
-    pivots = np.concatenate([top_pivots[:twist], [twist_pivots[twist] or tiny], bottom_pivots[twist:]])
-
-    # Each other row hangs on its neighbour towards the twist.
-    inwards = [*((row, row + 1) for row in range(twist)), *((row, row - 1) for row in range(last, twist, -1))]
-    coupling = diagonal[:-1] * upper
-    steps = [(row, inner, coupling[min(row, inner)] / pivots[row]) for row, inner in inwards]
-
-    def solve(values: np.ndarray) -> np.ndarray:
-        values = values.copy()
-        for row, inner, factor in steps:
-            values[inner] -= factor * values[row]
-        values /= pivots
-        for row, inner, factor in reversed(steps):
-            values[row] -= factor * values[inner]
-        return values
-
-    return solve, twist
+    twist_pivots += np.copysign(EPSILON * (np.abs(from_top) + np.abs(from_bottom)) + tiny, twist_pivots)
+
+    coupling = -diagonal[:-1] * upper
+    for twist in np.argsort(-np.abs(1 / twist_pivots - explained), kind="stable"):
+        above = np.cumprod((coupling / top_pivots)[:twist][::-1])[::-1]
+        vector = np.concatenate([above, [1.0], np.cumprod((coupling / bottom_pivots)[twist:])])
+        length = np.linalg.norm(vector)
+        yield vector / length, abs(twist_pivots[twist]) / length

@@ -47,6 +47,18 @@ def test_values_and_vectors_are_those_of_the_matrix(name, is_rotated):
     assert matrix.T @ (matrix @ vectors) == pytest.approx(vectors * squares, abs=1e-11)
 
 
+def test_sparse_matrices_of_small_integers_whose_pivots_vanish_exactly():
+    rng = np.random.default_rng(0)
+    for size in rng.integers(2, 9, 2000):
+        matrix = np.diag(rng.choice([1.0, 2.0], size)) + np.diag(rng.choice([0, 1e-17, 1e-9, 1], size - 1), 1)
+        matrix = matrix if size % 2 else rng.integers(-1, 2, (size, size)) * rng.choice([0, 0.5], (size, size))
+        diagonal, upper, right = bidiagonalise(matrix)
+        squares = squared_singular_values(diagonal, upper)
+        squares = squares[squares > 1e-20]
+        vectors = right @ right_vectors(diagonal, upper, squares)
+        assert np.allclose(matrix.T @ (matrix @ vectors), vectors * squares, rtol=0, atol=1e-10)
+
+
 def test_tiny_singular_values_of_a_bidiagonal_keep_their_digits():
     diagonal, upper = np.logspace(0, -60, 13)[[3, 12, 0, 7, 1, 9, 2, 11, 4, 8, 5, 10, 6]] ** 0.25, np.full(12, 0.5)
     squares = squared_singular_values(diagonal, upper)
