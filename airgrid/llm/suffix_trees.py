@@ -3,7 +3,8 @@
 This is the vertical partitioning of ERA (Mansour, Allam, Skiadopoulos and Kalnis, VLDB 2011). Suffixes are divided by
 their first word into *cells*, each of which has all suffixes of its prefixes. Where a cell exceeds the memory budget,
 its prefixes are lengthened by a word and it is divided again, by as many tasks as its size asks for. The cells that fit
-are packed into groups that fill the budget, and each group's subtrees are built on their own.
+are packed into groups that fill the budget, and each group's subtrees are built on their own. As no cell needs another,
+a large corpus is finished in *waves* of cells, so that only one wave's shuffles and deeper levels take up disk at once.
 
 Suffixes travel in compressed *parcels*: those of one cell from one slice of text, with equal ones merged into a leaf
 that has their total. A hash only chooses the cell. Words are always spelled out, so all counts are exact.
@@ -26,7 +27,7 @@ from airgrid.functions.sql import exprs
 from airgrid.llm.arrays import Ragged, TextBlock, scrambled, text_blocks
 from airgrid.llm.frames import TEXT, stored
 from airgrid.operators.joins import lookup
-from airgrid.sources.scratch import materialize, materialize_with_totals
+from airgrid.sources.scratch import materialize, materialize_with_totals, new_folder
 
 # What ends a piece of text, and what separates the words within one.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -42,60 +43,86 @@ _SLICE_WORDS = 1 << 19
 # The most cells into which one is divided. With more, a slice's parcels would be too small to compress.
 _FAN_OUT = 512
 
+# The load, in budgets, below which a wave is not worth its own jobs.
+_LEAST_WAVE_BUDGETS = 8
+
+# A slice's parcels are written in order of cell, so that with few to a page a wave reads only its own.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 16}
+
 # What a word of a leaf takes, besides its letters, while a subtree is built; and how often its letters are held.
 _WORD_BYTES, _TEXT_COPIES = 24, 3
 
 
 @stored
 def count_phrases(
-    docs: DataFrame, corpus: str = "''", max_words: int = 5, min_count: int = 100, budget_bytes: int = 128 << 20
+    docs: DataFrame,
+    corpus: str = "''",
+    max_words: int = 5,
+    min_count: int = 100,
+    budget_bytes: int = 128 << 20,
+    most_waves: int = 4,
 ) -> DataFrame:
     """Each ``phrase`` of up to ``max_words`` words whose ``count`` in a ``corpus`` is at least ``min_count``.
 
     ``corpus`` is an expression, such as the language; null is the empty name. Texts are read with A to Z in lower case
     and are cut into pieces at ``.,;:!?`` and line breaks. A phrase is words that follow each other in one piece, joined
-    by spaces. Overlapping occurrences and repeated rows all count, and a null text has no words. ``budget_bytes``
-    changes no result.
+    by spaces. Overlapping occurrences and repeated rows all count, and a null text has no words. Neither
+    ``budget_bytes`` nor ``most_waves`` changes a result.
 
     The root of each tree is listed too, whatever its count: the empty phrase, which counts the corpus's words.
     """
     if max_words < 1:
         raise ValueError("max_words must be at least 1")
-    least_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    build = partial(_build, depth=max_words, min_count=min_count, budget_bytes=budget_bytes)
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession)
+
+    # The corpus, in a form that has no blank and is never empty, goes before the first word of every suffix.
+    root = f"concat('#', hex(coalesce(string({corpus}), ''))) AS root"
+    texts = docs.selectExpr(root, f"concat({TEXT}, '.') AS text")
+    texts.mapInArrow(partial(_divide_texts, depth=max_words), _PARCELS).write.options(**_SMALL_PAGES).parquet(folder)
+    parcels = spark.read.schema(_PARCELS).parquet(folder)
+
+    (load,) = parcels.selectExpr("coalesce(sum(load), 0)").first()
+    waves = max(min(load // (_LEAST_WAVE_BUDGETS * budget_bytes), most_waves), 1)
+    nodes = [
+        _subtrees(parcels.where(f"cell >= {first} AND cell < {end}"), max_words, min_count, budget_bytes)
+        for first, end in pairwise(wave * _FAN_OUT // waves for wave in range(waves + 1))
+    ]
+    counts = reduce(DataFrame.union, nodes).groupBy("path").agg(*exprs("sum(count) AS count"))
+    return (
+        counts.selectExpr("split(substr(path, 2), ' ', 2) AS parts", "count")
+        .where(f"count >= {min_count} OR size(parts) = 1")
+        .selectExpr("string(unhex(parts[0])) AS corpus", "coalesce(get(parts, 1), '') AS phrase", "count")
+    )
+
+
+@stored
+def _subtrees(parcels: DataFrame, depth: int, min_count: int, budget_bytes: int) -> DataFrame:
+    """The nodes under the first words of some cells, whose stored ``parcels`` are given."""
+    least_tasks, nodes = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
+    build = partial(_build, depth=depth, min_count=min_count, budget_bytes=budget_bytes)
 
     def in_lots(parcels: DataFrame, load: int) -> DataFrame:
         """A cell that fits is one lot. A larger one is dealt into lots of about the budget."""
         lots = parcels.selectExpr("*", f"cell + {_FAN_OUT} * pmod(xxhash64(content), budgets) AS lot")
         return lots.repartition(max(least_tasks, load // (4 * budget_bytes)), "lot").sortWithinPartitions("lot")
 
-    # The corpus, in a form that has no blank and is never empty, goes before the first word of every suffix.
-    root = f"concat('#', hex(coalesce(string({corpus}), ''))) AS root"
-    texts, nodes = docs.selectExpr(root, f"concat({TEXT}, '.') AS text"), []
-    parcels = texts.mapInArrow(partial(_divide_texts, depth=max_words), _PARCELS)
-    for length in range(1, max_words + 1):
-        parcels = materialize(parcels)
+    for length in range(1, depth + 1):
         cells, loads = materialize_with_totals(
             parcels.groupBy("cell").agg(*exprs("sum(load) AS total", f"ceil(sum(load) / {budget_bytes}) AS budgets")),
             fitting="coalesce(sum(if(budgets = 1, total, 0)), 0)",
             oversized="sum(if(budgets > 1, total, 0))",
         )
         fitting, oversized = (lookup(parcels, cells.where(f"budgets {test} 1"), "cell", "inner") for test in "=>")
-        nodes.append(materialize(in_lots(fitting, loads["fitting"]).mapInArrow(partial(build, length=length), _NODES)))
+        built = in_lots(fitting, loads["fitting"]).mapInArrow(partial(build, length=length), _NODES)
         if not loads["oversized"]:
-            break
+            return reduce(DataFrame.union, nodes, built)
+        if loads["fitting"]:
+            nodes.append(materialize(built))
         oversized = in_lots(oversized, loads["oversized"])
-        divide = partial(_divide_cells, length=length + 1, depth=max_words, budget_bytes=budget_bytes)
-        parcels = oversized.mapInArrow(divide, _PARCELS)
-    else:
-        nodes.append(oversized.mapInArrow(partial(build, length=max_words + 1), _NODES))
-
-    counts = reduce(DataFrame.union, nodes).groupBy("path").agg(*exprs("sum(count) AS count"))
-    return (
-        counts.selectExpr("split(substr(path, 2), ' ', 2) AS parts", "count")
-        .where(f"count >= {min_count} OR size(parts) = 1")
-        .selectExpr("string(unhex(parts[0])) AS corpus", "coalesce(get(parts, 1), '') AS phrase", "count")
-    )
+        if length < depth:
+            divide = partial(_divide_cells, length=length + 1, depth=depth, budget_bytes=budget_bytes)
+            parcels = materialize(oversized.mapInArrow(divide, _PARCELS))
+    return reduce(DataFrame.union, nodes, oversized.mapInArrow(partial(build, length=depth + 1), _NODES))
 
 
 class _Leaves(NamedTuple):

@@ -10,12 +10,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from airgrid.llm import suffix_trees
 from airgrid.llm.collocations import score_collocations
 from airgrid.llm.plain_sql import PHRASE_COLLOCATIONS_SQL
 from airgrid.llm.queries import phrase_collocations
 from airgrid.llm.suffix_trees import _groups, count_phrases
 from tests.llm.corpus import documents, odd_rows, table, with_clashing_columns
-from tests.rows import bag, values
+from tests.rows import bag, scanned_rows, values
 
 
 def made_up_rows() -> list[tuple]:
@@ -45,6 +46,20 @@ def test_counts_do_not_depend_on_the_budget(spark, budget_bytes):
     assert values(counted, "corpus", "phrase", "count") == sorted(expected)
 
 
+def test_each_wave_reads_about_its_own_share_of_the_parcels(spark, monkeypatch):
+    rows, subtrees, read = [(1, " ".join(f"w{number % 5000}" for number in range(10_000)))], suffix_trees._subtrees, []
+
+    def watched(parcels, *arguments):
+        read.append((scanned_rows(parcels), parcels.count()))
+        return subtrees(parcels, *arguments)
+
+    monkeypatch.setattr(suffix_trees, "_subtrees", watched)
+    counted = count_phrases(documents(spark, rows), min_count=2, budget_bytes=20_000, most_waves=3)
+    expected = [(" ".join(words), count) for (_, *words), count in every_window(rows).items() if count >= 2]
+    assert values(counted, "phrase", "count") == sorted(expected)
+    assert len(read) == 3 and all(scanned < 1.25 * own for scanned, own in read)
+
+
 def test_a_text_longer_than_a_slice_loses_no_phrase_at_the_seams(spark):
     counted = count_phrases(documents(spark, [(1, "a b c " * 200_000)]), max_words=3)
     assert dict(values(counted, "phrase", "count")) == {
