@@ -6,6 +6,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from airgrid.functions.sql import literal, struct_of
 from airgrid.sources import folders
@@ -25,10 +26,16 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# By default this character is U+0000, which the reader then drops from quoted fields.
+_KEEPING_NUL = {"charToEscapeQuoteEscaping": '"'}
+
 # In CSV null is an empty field and the empty string is "". Spark's reader tells them apart only when it
 # has some other text for null, so it is given one that no file holds.
 _WRITE_OPTIONS = {"csv": _RFC_4180 | _MICROSECONDS, "json": _MICROSECONDS}
-_READ_OPTIONS = {"csv": _RFC_4180 | {"multiLine": True, "nullValue": uuid.uuid4().hex}, "json": {}}
+_READ_OPTIONS = {"csv": _RFC_4180 | _KEEPING_NUL | {"multiLine": True, "nullValue": uuid.uuid4().hex}, "json": {}}
+
+_LENIENT = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+_UNPARSED = r"btrim(unparsed, '\r\n') AS unparsed"
 
 
 def _checked(file_format: str) -> str:
@@ -72,14 +79,26 @@ def read_files(spark: SparkSession, table: Table, folder: str, file_format: str,
 
 
 def read_records(spark: SparkSession, table: Table, paths: list[str], file_format: str) -> DataFrame:
-    """Read files from outside, adding the URI they are ``read_from`` and a malformed record's text as ``unparsed``.
+    """Read files from outside, adding a malformed record's text as ``unparsed`` and the URI they are ``read_from``.
 
-    A CSV header is read as a record too.
+    A CSV header is read as a record too, and has the lowest ``number`` of its file.
     """
-    lenient = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS[file_format] | lenient)
+    reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS[file_format] | _LENIENT)
     records = reader.schema(f"{table.schema}, unparsed string").load(paths)
-    return records.selectExpr("*", "_metadata.file_path AS read_from")
+    origin = ("_metadata.file_path AS read_from", "monotonically_increasing_id() AS number")
+    return records.selectExpr(*table.columns, _UNPARSED, *origin)
+
+
+def parse_csv_records(texts: DataFrame, table: Table) -> DataFrame:
+    """What :func:`read_records` gives, from the result of ``csv_records.record_texts``."""
+    # Spark's function takes U+FFFF for the end of the record, so a text that no file holds stands in for it meanwhile.
+    reserved, stand_in = r"'\uFFFF'", literal(uuid.uuid4().hex)
+    masked = F.expr(f"replace(record, {reserved}, {stand_in})")
+    fields = F.from_csv(masked, f"{table.schema}, unparsed string", _READ_OPTIONS["csv"] | _LENIENT)
+    records = texts.select("read_from", "number", F.inline_outer(F.array(fields)))
+    strings = (name for name, data_type in records.dtypes if data_type == "string")
+    restored = records.withColumns({name: F.expr(f"replace({name}, {stand_in}, {reserved})") for name in strings})
+    return restored.selectExpr(*table.columns, _UNPARSED, "read_from", "number")
 
 
 def write_status(spark: SparkSession, folder: str, status: dict) -> None:

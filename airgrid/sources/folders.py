@@ -74,10 +74,10 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     rename(spark, draft, path)
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
+def read_file(spark: SparkSession, path: str, most_bytes: int | None = None) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes()
+        return stream.readAllBytes() if most_bytes is None else stream.readNBytes(most_bytes)
 
 
 def copy_file(spark: SparkSession, path: str, new_path: str) -> None:

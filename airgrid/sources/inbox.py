@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.functions.sql import exprs, literal
 from airgrid.operators.joins import lookup
 from airgrid.sources import folders
-from airgrid.sources.flat_files import read_records
+from airgrid.sources.csv_records import is_read_by_lines, record_texts, unclosed_quotes
+from airgrid.sources.flat_files import parse_csv_records, read_records
 from airgrid.sources.scratch import materialize, new_folder
 from airgrid.sources.tables import Table
 
@@ -57,16 +58,25 @@ def read_inbox(
 
     Both have ``source_file`` and ``source_path``. A record that cannot be parsed has its text in ``unparsed``. A CSV
     file is refused whole if its header is not the table's columns in order, or if a quote is left open: that would
-    swallow the records that follow it.
+    swallow the records that follow it. A large file is read by many tasks, with the same result.
     """
     copies = folders.qualified(spark, new_folder(spark))
-    folders.create(spark, copies)
+    folders.create(spark, f"{copies}/none")
     locations = [None if file.refusal else _readable(spark, file, f"{copies}/{n}") for n, file in enumerate(files)]
-    paths = [folders.escaped(location) for location in locations if location] or [copies]
-    numbered = read_records(spark, table, paths, file_format).selectExpr("*", "monotonically_increasing_id() AS number")
-    records = materialize(numbered)
-
+    sizes = {location: file.size for location, file in zip(locations, files) if location}
     is_csv = file_format == "csv"
+    by_lines = {path for path, size in sizes.items() if is_csv and is_read_by_lines(spark, path, size)}
+
+    def patterns(paths: Iterable[str]) -> list[str]:
+        """Spark needs some path to read, so an empty folder stands for none."""
+        return sorted(map(folders.escaped, paths)) or [f"{copies}/none"]
+
+    records = read_records(spark, table, patterns(sizes.keys() - by_lines), file_format)
+    unclosed = materialize(unclosed_quotes(spark, patterns(sizes))) if is_csv else None
+    if by_lines:
+        records = records.union(parse_csv_records(record_texts(spark, patterns(by_lines), unclosed), table))
+    records = materialize(records)
+
     found = records.groupBy("read_from").agg(
         *exprs(
             "count_if(unparsed IS NULL) AS row_count",
@@ -76,7 +86,7 @@ def read_inbox(
         )
     )
     if is_csv:
-        found = found.join(_unclosed_quotes(spark, paths), "read_from", "left")
+        found = found.join(unclosed.selectExpr("read_from", "'unclosed quote' AS quote_fault"), "read_from", "left")
     reason = f"coalesce(refusal, fault, {'quote_fault, ' * is_csv}if(read_from IS NULL, 'empty', NULL))"
     located = found.selectExpr("*", "url_decode(replace(read_from, '+', '%2B')) AS location")
     listed = _listing(spark, files, locations).join(located, "location", "left")
@@ -117,15 +127,3 @@ def _header_fault(table: Table) -> str:
                     WHEN sort_array({names}) = sort_array({declared}) THEN 'columns out of order'
                     WHEN arrays_overlap({names}, {declared}) THEN 'missing or unknown columns'
                     ELSE 'no header' END"""
-
-
-def _unclosed_quotes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files whose quotes do not pair up. The parser cannot tell, as it may close a field at any later quote.
-
-    In a sound file the lines with an odd number of quotes alternate: one opens a field, and the next closes it.
-    """
-    lines = spark.read.text(list(paths)).selectExpr("_metadata.file_path AS read_from", "value")
-    odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    closes = r"""replace(value, '""') RLIKE r'^[^"]*+"(,|$)'"""
-    unpaired = f"count(*) % 2 = 1 OR 2 * count_if({closes}) < count(*)"
-    return odd.groupBy("read_from").agg(*exprs(f"if({unpaired}, 'unclosed quote', NULL) AS quote_fault"))
