@@ -45,8 +45,11 @@ def flag_listed(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFr
 
 def pushed_filter(keys: DataFrame, column: str) -> str:
     """A condition that Parquet's statistics can decide and that all of ``keys`` meet; 'true' if they are many."""
-    few = keys.select(column).distinct().take(LISTED_KEYS + 1)
-    return is_in(column, (key for (key,) in few if key is not None)) if len(few) <= LISTED_KEYS else "true"
+    few = [key for (key,) in keys.select(column).distinct().take(LISTED_KEYS + 1)]
+    if len(few) > LISTED_KEYS:
+        return "true"
+    listed = is_in(column, (key for key in few if key is not None))
+    return f"({listed} OR {column} IS NULL)" if None in few else listed
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: str) -> DataFrame:

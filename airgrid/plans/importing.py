@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,11 @@ from airgrid.operators import merging
 from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
 from airgrid.operators.replay import replayed_imports
-from airgrid.operators.routing import FEEDS, backlog, most_urgent
+from airgrid.operators.routing import FEEDS, backlog, most_urgent, route
 from airgrid.operators.versions import current_rows, interpret
 from airgrid.plans import lookups
 from airgrid.plans.context import Guide
-from airgrid.plans.intake import draft_quarantine
+from airgrid.plans.intake import QUARANTINE, draft_quarantine
 from airgrid.plans.lookups import Airings, locate
 from airgrid.plans.runs import Run, logged_run
 from airgrid.sources.scratch import materialize, materialize_with_totals, scratch_scope
@@ -37,7 +38,9 @@ IMPORT_LEDGER = Table(
 )
 
 # The streamed versions that have been released for import.
-IMPORT_QUEUE = Table("import_queue", f"{STAGING.schema}, feed string, released_on date", part="released_on")
+IMPORT_QUEUE = Table(
+    "import_queue", f"{STAGING.schema}, feed string, released_on date", part="released_on", order=STAGING.key
+)
 
 # The columns that repairs change. Invalid rows go to the quarantine as they were sent.
 _REPAIRED = ("channel_id", "genre_id", "program_id", "change_type")
@@ -82,8 +85,8 @@ def run_import(
     with logged_run(guide, *(f"import_{feed}" for feed in feeds)) as run, scratch_scope(guide.spark):
         run.step("select rows")
         if arrivals is None:
-            airings, staged = None, warehouse.open(STAGING)
-            versions = staged.rows
+            airings = None
+            staged, versions = _due_versions(guide, feeds)
         else:
             lookups.ensure_lookups(warehouse)
             airings = locate(warehouse, arrivals)
@@ -164,6 +167,28 @@ def draft_marked_staging(staged: Files, rows: DataFrame) -> Draft:
     return touched.draft(merging.mark_imported(touched.rows, rows))
 
 
+def _due_versions(guide: Guide, feeds: Sequence[str]) -> tuple[Files, DataFrame]:
+    """Files of staging, and rows of them that include every version of the airings to import or to set aside.
+
+    Staging is sorted by status, so the waiting rows are found without the imported ones. The lookup table then names
+    the days on which those airings have other versions. A store that lacks it is read whole.
+    """
+    warehouse, version = guide.warehouse, ["broadcast_id", "file_id"]
+    staged = warehouse.open(STAGING)
+    if staged.is_seed or not warehouse.exists(lookups.AIRING_DAYS):
+        return staged, staged.rows
+
+    routed = route(staged.rows.where("is_waiting"), guide.settings, feeds)
+    waiting = materialize(routed.select(*version, "broadcast_date", "guide_day", "state"))
+    set_aside = warehouse.open(QUARANTINE).stored.select(*version, "guide_day").distinct()
+    invalid = lookup(waiting.where("state = 'invalid'"), set_aside, set_aside.columns, "left_anti", nulls_match=True)
+    due = materialize(waiting.where("state = 'ready'").unionByName(invalid).select("broadcast_id").distinct())
+
+    of_due = partial(lookup, table=due, on="broadcast_id", how="left_semi", nulls_match=True)
+    staged = warehouse.open(STAGING, locate(warehouse, of_due(waiting)).days)
+    return staged, of_due(staged.rows)
+
+
 def _start_merging(guide: Guide, run: Run, rows: DataFrame, airings: Airings | None = None) -> dict[str, Future[Draft]]:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
     noted = run.start(guide.warehouse.no_files(IMPORT_LEDGER).draft, rows)

@@ -52,7 +52,11 @@ COUNTED_VERSIONS = Table(
 )
 # The newest version seen of every airing. Those that wait and start beyond the horizon are the held rows.
 LATEST_VERSIONS = Table(
-    "feed_latest", f"{STAGING.schema}, feed string, start_day date", key=STAGING.key, part="start_day"
+    "feed_latest",
+    f"{STAGING.schema}, feed string, start_day date",
+    key=STAGING.key,
+    part="start_day",
+    order=STAGING.key,
 )
 VERSION_HISTORY = Table(
     "broadcast_versions",

@@ -125,12 +125,15 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, counted: str = "true") -> Draft:
         return self.open(table).replace(rows, counted)
 
-    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their keys, and return them."""
+    def merge(self, table: Table, rows: DataFrame, among: str = "true") -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their keys, and return them.
+
+        ``among`` is a condition that all those stored rows meet, by which the search for them skips other pages.
+        """
         if not self.exists(table):
             return self.append(table, rows).rows
         rows = materialize(table.conform(rows))
-        touched = self.open(table).with_keys(rows)
+        touched = self.open(table).with_keys(rows, among)
         touched.replace(touched.merged(rows))
         return rows
 
@@ -190,8 +193,8 @@ class Files:
         """The files in which ``select`` finds a row."""
         return self if self.is_seed else self.only(self.count_by_file(select))
 
-    def with_keys(self, keys: DataFrame) -> Files:
-        return self.holding(lambda rows: self._by_key(rows, keys, "left_semi"))
+    def with_keys(self, keys: DataFrame, among: str = "true") -> Files:
+        return self.holding(lambda rows: self._by_key(rows.where(among), keys, "left_semi"))
 
     def merged(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """These files' rows, with ``rows`` in place of those that have their keys, or one of ``keys``."""

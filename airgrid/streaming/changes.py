@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airgrid.functions.sql import exprs
 from airgrid.functions.times import MINUTE, cut_to
 from airgrid.operators.airings import IS_DELETED, in_window, live
+from airgrid.operators.joins import pushed_filter
 from airgrid.operators.lineup import satellite_channels
 from airgrid.operators.ordered import first_per_group
 from airgrid.plans import lookups
@@ -75,8 +76,8 @@ def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None
     def update_list(guide: Guide, batch: DataFrame, batch_id: int) -> None:
         counts = exprs("count(*) AS row_count", f"count_if({IS_DELETED}) AS deleted_count")
         changes = batch.selectExpr("*", f"{batch_id} AS batch_id").groupBy(*EXPORT_CHANGES.key).agg(*counts)
-        touched = guide.warehouse.merge(EXPORT_CHANGES, changes).select("channel_id").distinct()
-        refresh_unsent_changes(guide, days, touched)
+        stored = guide.warehouse.merge(EXPORT_CHANGES, changes, f"batch_id = {batch_id}")
+        refresh_unsent_changes(guide, days, stored.select("channel_id").distinct())
 
     return start_job(guide, "track_unsent_changes", rows, update_list, every)
 
@@ -98,8 +99,8 @@ def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_mi
             *(f"guide_day AS {end}_day" for end in ("first", "last")),
         )
         slices = changes.groupBy(*BURST_SLICES.key).agg(*exprs(*_SPAN))
-        touched = guide.warehouse.merge(BURST_SLICES, slices).select("channel_id").distinct()
-        known = guide.read(BURST_SLICES).join(touched, "channel_id", "left_semi")
+        touched = guide.warehouse.merge(BURST_SLICES, slices, f"batch_id = {batch_id}").select("channel_id").distinct()
+        known = guide.read(BURST_SLICES, pushed_filter(touched, "channel_id")).join(touched, "channel_id", "left_semi")
         guide.warehouse.merge(BURSTS, _bursts(known, gap_minutes))
 
     return start_job(guide, "track_bursts", rows, rebuild_bursts, every)
