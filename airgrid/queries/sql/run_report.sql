@@ -5,7 +5,7 @@ WITH lines AS (
            age = min(age) OVER (PARTITION BY job, run_id, kind) AS last_of_run
     FROM lines
 )
-SELECT job, count(*) FILTER (age = 1 AND kind = 'start') > 0 AS is_running,
+SELECT job, count(*) FILTER (age = 1 AND kind IN ('start', 'alive')) > 0 AS is_running,
        count(DISTINCT run_id) FILTER (kind = 'start') AS started,
        count(DISTINCT run_id) FILTER (kind = 'finish') AS finished,
        count(DISTINCT run_id) FILTER (kind = 'error') AS failed,

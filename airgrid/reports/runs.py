@@ -12,7 +12,10 @@ _RUN_COUNTS = {"started": "start", "finished": "finish", "failed": "error", "ski
 
 
 def run_report(log: DataFrame) -> DataFrame:
-    """Per job: whether it is running, how its runs ended, the rows they handled and the last error."""
+    """Per job: whether it is running, how its runs ended, the rows they handled and the last error.
+
+    A job is running if its last line is a start, or one of the heartbeats that a long run logs.
+    """
     runs = log.groupBy("job", "run_id").agg(
         *exprs(
             *(f"bool_or(kind = '{kind}') AS {name}" for name, kind in _RUN_COUNTS.items()),
@@ -23,7 +26,7 @@ def run_report(log: DataFrame) -> DataFrame:
     )
     return runs.groupBy("job").agg(
         *exprs(
-            "max(line).kind <=> 'start' AS is_running",
+            "(max(line).kind IN ('start', 'alive')) IS TRUE AS is_running",
             *(f"count(if({name}, run_id, NULL)) AS {name}" for name in _RUN_COUNTS),
             "sum(if(run_id IS NULL, 0, greatest(finish.row_count, 0))) AS rows_done",
             "max(error).message AS last_error",
