@@ -18,6 +18,7 @@ from airgrid.plans.web_export import (
     read_web_csv,
 )
 from airgrid.queries.web import refresh_web_site
+from airgrid.sources.flat_files import read_files
 from tests.rows import GENRE_ROWS, airing, at, bag, feed_row, program, service, values
 
 SUMMARY = ' "Quoted", with\r\na break \\ '
@@ -86,6 +87,27 @@ def test_a_reader_can_tell_a_half_replaced_folder_from_a_whole_one(make_guide):
         read_web_csv(guide, WEB_PROGRAMS)
 
 
+def test_a_reader_notices_an_export_that_overtakes_it_and_a_file_cut_short(make_guide, monkeypatch):
+    guide = make_guide(**TABLES)
+    publish_web(guide, days=7)
+    publish_web_csv(guide)
+
+    def overtaken(*arguments):
+        publish_web_csv(guide)
+        return read_files(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(IncompleteExport, match="replaced while"):
+        patched.setattr("airgrid.plans.web_export.read_files", overtaken)
+        read_web_csv(guide, WEB_SCHEDULE)
+
+    fetched = read_web_csv(guide, WEB_SCHEDULE)
+    (file,) = Path(guide.outbound, "csv", WEB_SCHEDULE.name).glob("*.csv")
+    file.write_bytes(b"".join(file.read_bytes().splitlines(keepends=True)[:-1]))
+    with pytest.raises(IncompleteExport, match="were written"):
+        read_web_csv(guide, WEB_SCHEDULE)
+    assert bag(fetched) == bag(guide.read(WEB_SCHEDULE))
+
+
 def test_a_plain_reader_finds_only_the_last_runs_rows_even_if_they_need_fewer_files(spark, make_guide, monkeypatch):
     guide = make_guide(**TABLES)
     publish_web(guide, days=7)
