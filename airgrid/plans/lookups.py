@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, is_in
+from airgrid.operators.bloom import BloomFilter
 from airgrid.operators.joins import LISTED_KEYS, lookup
 from airgrid.sources.scratch import materialize_with_totals
 from airgrid.sources.tables import BROADCASTS, EXPORT, GUIDE_DAY, PROGRAMS, STAGING, Table, hash_bucket
@@ -28,6 +29,10 @@ AIRING_DAYS = Table(
 # The highest programme id that any table has held.
 HIGHEST_PROGRAM = Table("highest_program", "program_id bigint")
 
+# The session setting for the bytes up to which a table is joined without being filtered first, and its default.
+WHOLE_JOIN_SETTING = "spark.airgrid.wholeJoinBytes"
+_WHOLE_JOIN_BYTES = 10 << 20
+
 
 @dataclass(frozen=True)
 class Airings:
@@ -70,7 +75,8 @@ def locate(warehouse: Warehouse, rows: DataFrame) -> Airings:
 def find_in_buckets(warehouse: Warehouse, table: Table, keys: DataFrame) -> tuple[Files, DataFrame]:
     """The files of a hash-bucketed table in which ``keys`` can lie, and rows of them that include all with those keys.
 
-    A few keys name their buckets and are pushed into the scan, which skips all but their pages. Many are in every one.
+    A few keys name their buckets and are pushed into the scan, which skips all but their pages. Many are in every one,
+    and a Bloom filter of them keeps the rest of a large table out of the join that follows.
     """
     (column,) = table.order
     if warehouse.is_stored(table):
@@ -78,10 +84,18 @@ def find_in_buckets(warehouse: Warehouse, table: Table, keys: DataFrame) -> tupl
         if len(few) <= LISTED_KEYS:
             files = warehouse.open(table, {bucket for _, bucket in few})
             return files, files.rows.where(is_in(column, (key for key, _ in few)))
+        if not is_joined_whole(warehouse, table):
+            files = warehouse.open(table)
+            return files, files.rows.where(BloomFilter(keys.select(column)).admits(column))
     files = warehouse.open(table)
     return files, files.rows
 
 
+def is_joined_whole(warehouse: Warehouse, table: Table) -> bool:
+    """Whether the table is so small that building a filter for it would cost more than it saves."""
+    return warehouse.size(table) <= int(warehouse.spark.conf.get(WHOLE_JOIN_SETTING, str(_WHOLE_JOIN_BYTES)))
+
+
 def list_airing_days(warehouse: Warehouse, days: str = "true") -> None:
     """List the airings anew from the tables, on the guide days that meet the condition ``days``."""
     listed = warehouse.open(AIRING_DAYS)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from airgrid.operators.ordered import HOT_GROUP_SETTING
 from airgrid.plans.context import Guide
-from airgrid.plans.web_export import WHOLE_JOIN_SETTING
+from airgrid.plans.lookups import WHOLE_JOIN_SETTING
 from airgrid.settings import Settings
 from airgrid.sources.documents import PIECE_SETTING
 from airgrid.sources.tables import BASE_TABLES, BROADCASTS, EXPORT, PROGRAMS, STAGING, Table
