@@ -7,7 +7,10 @@ are packed into groups that fill the budget, and each group's subtrees are built
 a large corpus is finished in *waves* of cells, so that only one wave's shuffles and deeper levels take up disk at once.
 
 Suffixes travel in compressed *parcels*: those of one cell from one slice of text, with equal ones merged into a leaf
-that has their total. A hash only chooses the cell. Words are always spelled out, so all counts are exact.
+that has their total. A hash only chooses the cell and the order. Words are always spelled out, so all counts are exact.
+
+A subtree grows from its root. As in ERA, the next word is read only of the leaves that are still active, which here
+are those under a frequent node. Dividing a cell looks at its prefixes alone, so a further level costs little.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ _SLICE_WORDS = 1 << 19
 # The most cells into which one is divided. With more, a slice's parcels would be too small to compress.
 _FAN_OUT = 512
 
+# Of the 64 bits by which a slice's suffixes are ordered, those that the root and the first word decide alone.
+_LEADING_BITS = 24
+
 # The load, in budgets, below which a wave is not worth its own jobs.
 _LEAST_WAVE_BUDGETS = 8
 
@@ -126,52 +132,62 @@ def _subtrees(parcels: DataFrame, depth: int, min_count: int, budget_bytes: int)
 
 
 class _Leaves(NamedTuple):
-    """Suffixes as rows of numbers of ``words``, filled up with the empty word, and how often each occurs."""
+    """Suffixes laid end to end in ``text``, and how often each occurs.
 
-    words: pa.Array
-    paths: np.ndarray
+    Each has ``width`` words, which begin at ``starts`` and end with a blank: its root, its own, and empty ones to fill.
+    """
+
+    text: pa.Buffer
+    starts: np.ndarray
     totals: np.ndarray
+    width: int
 
     @classmethod
     def unpacked(cls, parcels: pa.RecordBatch, depth: int) -> _Leaves:
-        contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["content"].to_pylist()))
-        cuts = (8 * parcels["leaves"].to_numpy()).tolist()
-        spelled = pa.array([content[cut:] for content, cut in zip(contents, cuts)], pa.binary()).view(pa.string())
+        decompress, cuts = zstandard.ZstdDecompressor().decompress, (8 * parcels["leaves"].to_numpy()).tolist()
+        contents = [memoryview(decompress(content)) for content in parcels["content"].to_pylist()]
         totals = np.frombuffer(b"".join(content[:cut] for content, cut in zip(contents, cuts)), np.int64)
-        words = pc.split_pattern(spelled, " ").flatten().dictionary_encode()
-        return cls(words.dictionary, words.indices.to_numpy().reshape(-1, depth + 1), totals)
-
-    def as_tree(self) -> tuple[_Leaves, np.ndarray, np.ndarray]:
-        """A tree as ERA keeps it: the distinct leaves in order, and the depth at which each parts from the one before.
-
-        The last result is a row of ``self`` for each leaf.
-        """
-        bits = len(self.words).bit_length()
-        spans = pairwise([*range(0, self.paths.shape[1], 63 // bits), None])
-        keys = [reduce(lambda key, word: key << bits | word, self.paths.T[a:b], np.int64(0)) for a, b in spans]
-        order = np.lexsort(keys[::-1])
-        paths, parting = self.paths[order], np.full(len(order), -1, np.int16)
-        for depth in reversed(range(paths.shape[1])):
-            parting[np.diff(paths[:, depth], prepend=-1) != 0] = depth
-        firsts = np.flatnonzero(parting >= 0)
-        leaves = _Leaves(self.words, paths[firsts], np.add.reduceat(self.totals[order], firsts))
-        return leaves, parting[firsts], order[firsts]
+        text = b"".join(content[cut:] for content, cut in zip(contents, cuts))
+        starts = np.flatnonzero(np.append(True, np.frombuffer(text, np.uint8) == ord(" ")))
+        return cls(pa.py_buffer(text), starts, totals, depth + 1)
+
+    def whole(self) -> pa.Array:
+        return _cut(self.text, self.starts[:: self.width])
+
+    def words(self, leaves: np.ndarray, level: int) -> pa.Array:
+        return _cut(self.text, self.starts).take(leaves * self.width + level)
 
     def prefix_hashes(self, length: int) -> np.ndarray:
-        """A hash of each leaf's root and first ``length`` words, which is the same in every task."""
-        hashes = TextBlock(self.words).words(bytes([1] * 256)).sums()
-        return reduce(lambda before, word: scrambled(before ^ hashes[word]), self.paths.T[: length + 1], np.uint64(0))
-
-    def packed(self, cells: np.ndarray) -> pa.RecordBatch:
-        order, width = np.argsort(cells, kind="stable"), self.paths.shape[1]
-        bounds = np.append(np.flatnonzero(np.diff(cells[order], prepend=-1)), len(order))
-        spelled = pc.binary_join(Ragged(self.words.take(self.paths[order].ravel()), bounds * width).to_arrow(), " ")
-        parts = zip(np.split(self.totals[order], bounds[1:-1]), spelled.view(pa.binary()).to_pylist())
-        compress, leaves = zstandard.ZstdCompressor().compress, np.diff(bounds)
-        contents = pa.array([compress(totals.tobytes() + text) for totals, text in parts], pa.binary())
-        loads = leaves * width * _WORD_BYTES + np.int64(_TEXT_COPIES) * pc.binary_length(spelled).to_numpy()
-        columns = [cells[order[bounds[:-1]]], leaves, loads, contents]
-        return pa.record_batch(columns, names=["cell", "leaves", "load", "content"])
+        """A hash of each leaf's root and first ``length`` words."""
+        ends = self.starts[1:].reshape(-1, self.width)[:, [length, -1]]
+        prefixes = _cut(self.text, np.append(0, ends)).take(np.arange(0, ends.size, 2)).dictionary_encode()
+        return _hashes(prefixes.dictionary)[prefixes.indices.to_numpy()]
+
+
+def _cut(text: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``text`` between ``bounds``, which share its memory."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds)), text)
+
+
+def _laid_out(strings: pa.LargeStringArray) -> tuple[pa.Buffer, np.ndarray]:
+    """The inverse of :func:`_cut`."""
+    _, bounds, text = strings.buffers()
+    return text, np.frombuffer(bounds, np.int64, len(strings) + 1, 8 * strings.offset)
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each string, which is the same in every task."""
+    return TextBlock(strings).words(bytes([1] * 256)).sums()
+
+
+def _packed(spelled: pa.Array, totals: np.ndarray, cells: np.ndarray, depth: int) -> pa.RecordBatch:
+    """One parcel for each run of leaves that have the same cell."""
+    (text, starts), compress = _laid_out(spelled), zstandard.ZstdCompressor().compress
+    bounds = np.append(np.flatnonzero(np.diff(cells, prepend=-1)), len(cells))
+    parts = zip(np.split(totals, bounds[1:-1]), pairwise(starts[bounds].tolist()))
+    contents = pa.array([compress(b"".join([counts, text[start:end]])) for counts, (start, end) in parts], pa.binary())
+    loads = np.diff(bounds) * (depth + 1) * _WORD_BYTES + np.diff(starts[bounds]) * _TEXT_COPIES
+    return pa.record_batch({"cell": cells[bounds[:-1]], "leaves": np.diff(bounds), "load": loads, "content": contents})
 
 
 def _divide_texts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -180,15 +196,34 @@ def _divide_texts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
         words = pa.concat_arrays([*(block.values for block in blocks), batch["root"]]).dictionary_encode()
         (numbers, roots), end = np.split(words.indices.to_numpy(), [-len(batch)]), words.dictionary.index("").as_py()
         roots = np.repeat(roots, np.concatenate([block.sizes for block in blocks]))
-        starts = np.flatnonzero(numbers != end)
+        spellings = pc.binary_join_element_wise(words.dictionary, "", " ").cast(pa.large_string())
+        starts, hashes = np.flatnonzero(numbers != end), _hashes(spellings)
         for first in range(0, len(starts), _SLICE_WORDS):
             places = starts[first : first + _SLICE_WORDS]
-            columns = [roots[places]]
+            levels = [roots[places]]
             for _ in range(depth):
-                columns.append(numbers[places])
-                places = places + (columns[-1] != end)
-            leaves, *_ = _Leaves(words.dictionary, np.column_stack(columns), np.ones(len(places), np.int64)).as_tree()
-            yield leaves.packed(np.int64(leaves.prefix_hashes(1) % _FAN_OUT))
+                levels.append(numbers[places])
+                places = places + (levels[-1] != end)
+            yield _divide_slice(levels, spellings, hashes)
+
+
+def _divide_slice(levels: list[np.ndarray], spellings: pa.Array, hashes: np.ndarray) -> pa.RecordBatch:
+    """The parcels of suffixes that are given level by level as numbers of words.
+
+    Each later word has a say in fewer of the key's bits, so one sort brings together a cell's suffixes, those that
+    begin alike, which then compress well, and equal ones. Should a shared key part equal ones, they stay two leaves.
+    """
+    roots, first_words, *later = levels
+    keys, free_bits = scrambled(scrambled(hashes[roots]) ^ hashes[first_words]), 64 - _LEADING_BITS
+    for step, words in enumerate(later):
+        keys ^= hashes[words] >> (_LEADING_BITS + free_bits * step // len(later))
+    order = np.argsort(keys)
+    in_order = [words[order] for words in levels]
+    firsts = np.flatnonzero(reduce(np.logical_or, (np.diff(words, prepend=-1) != 0 for words in in_order)))
+    spelled = spellings.take(np.column_stack([words[firsts] for words in in_order]).ravel())
+    leaves = _Leaves(*_laid_out(spelled), np.diff(firsts, append=len(order)), len(levels))
+    cells = (keys[order[firsts]] >> free_bits) * _FAN_OUT >> _LEADING_BITS
+    return _packed(leaves.whole(), leaves.totals, cells.view(np.int64), len(levels) - 1)
 
 
 def _words(block: TextBlock) -> Ragged:
@@ -205,11 +240,12 @@ def _divide_cells(
 ) -> Iterator[pa.RecordBatch]:
     """Divide each cell by prefixes of ``length`` words into cells of a quarter of the budget, if the fan-out allows."""
     for group in _groups(batches, budget_bytes):
-        leaves, _, rows = _Leaves.unpacked(group, depth).as_tree()
-        parcels = np.repeat(np.arange(len(group)), group["leaves"].to_numpy())[rows]
-        parts = np.minimum(4 * group["budgets"].to_numpy(), _FAN_OUT).view(np.uint64)[parcels]
-        first_cells = (scrambled(group["cell"].to_numpy()) >> np.uint64(2))[parcels]
-        yield leaves.packed(np.int64(first_cells + leaves.prefix_hashes(length) % parts))
+        leaves, sizes = _Leaves.unpacked(group, depth), group["leaves"].to_numpy()
+        parts = np.repeat(np.minimum(4 * group["budgets"].to_numpy(), _FAN_OUT).view(np.uint64), sizes)
+        first_cells = np.repeat(scrambled(group["cell"].to_numpy()) >> np.uint64(2), sizes)
+        cells = (first_cells + leaves.prefix_hashes(length) % parts).view(np.int64)
+        order = np.argsort(cells, kind="stable")
+        yield _packed(leaves.whole().take(order), leaves.totals[order], cells[order], depth)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], budget_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -231,15 +267,25 @@ def _groups(batches: Iterator[pa.RecordBatch], budget_bytes: int) -> Iterator[pa
 def _build(
     batches: Iterator[pa.RecordBatch], length: int, depth: int, min_count: int, budget_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The nodes of each group's subtrees: runs of leaves that do not part above them, with the sum of their totals.
+    """The nodes of each group's subtrees, level by level, with the sum of the totals of the leaves under each.
 
-    A node above the prefixes of ``length`` words has leaves in other groups too, and is reported whatever its count.
+    A node above the prefixes of ``length`` words has leaves in other groups too, and is kept whatever its count. Any
+    other has all its leaves here, so nothing under a rare one can be frequent.
     """
     for group in _groups(batches, budget_bytes):
-        (words, paths, totals), parting, _ = _Leaves.unpacked(group, depth).as_tree()
+        leaves, paths = _Leaves.unpacked(group, depth), pa.array([""])
+        active, parents = np.arange(len(leaves.totals)), np.zeros(len(leaves.totals), np.int64)
         for level in range(depth + 1):
-            firsts = np.flatnonzero(parting <= level)
-            counts = np.add.reduceat(totals, firsts)
-            is_wanted = ((counts >= min_count) | (level < length)) & (paths[firsts, level] != words.index("").as_py())
-            steps = (words.take(column) for column in paths[firsts[is_wanted], : level + 1].T)
-            yield pa.record_batch({"path": pc.binary_join_element_wise(*steps, " "), "count": counts[is_wanted]})
+            words = leaves.words(active, level).dictionary_encode()
+            edges = pa.array(parents << 32 | words.indices.to_numpy()).dictionary_encode()
+            (above, labels), nodes = np.divmod(edges.dictionary.to_numpy(), 1 << 32), edges.indices.to_numpy()
+            counts, spellings = np.zeros(len(labels), np.int64), words.dictionary.cast(pa.string())
+            np.add.at(counts, nodes, leaves.totals[active])
+
+            is_kept = ((counts >= min_count) | (level < length)) & (labels != spellings.index(" ").as_py())
+            if not is_kept.any():
+                break
+            paths = pc.binary_join_element_wise(paths.take(above[is_kept]), spellings.take(labels[is_kept]), "")
+            yield pa.record_batch({"path": pc.ascii_rtrim(paths, " "), "count": counts[is_kept]})
+            goes_on = is_kept[nodes]
+            active, parents = active[goes_on], (np.cumsum(is_kept) - 1)[nodes[goes_on]]

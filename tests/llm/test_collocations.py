@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -46,6 +47,40 @@ def test_counts_do_not_depend_on_the_budget(spark, budget_bytes):
     assert values(counted, "corpus", "phrase", "count") == sorted(expected)
 
 
+@pytest.mark.parametrize("max_words", [1, 2])
+def test_shallow_trees_are_divided_down_to_their_leaves(spark, max_words):
+    rows = made_up_rows()
+    counted = count_phrases(documents(spark, rows), "coalesce(lang, 'und')", max_words, min_count=3, budget_bytes=200)
+    windows = every_window(rows).items()
+    expected = [(lang, " ".join(words), n) for (lang, *words), n in windows if n >= 3 and len(words) <= max_words]
+    assert values(counted, "corpus", "phrase", "count") == sorted(expected)
+
+
+def subtree_of(text: str, min_count: int) -> dict[str, int]:
+    """The nodes that one task builds from all suffixes of ``text``, under the root 'und'."""
+    (parcels,) = suffix_trees._divide_texts([pa.record_batch({"root": ["und"], "text": [f"{text}."]})], depth=5)
+    nodes = suffix_trees._build([parcels.append_column("lot", parcels["cell"])], 1, 5, min_count, 128 << 20)
+    return {node["path"]: node["count"] for level in nodes for node in level.to_pylist()}
+
+
+def test_counts_stay_exact_when_all_words_have_one_hash(monkeypatch):
+    monkeypatch.setattr(suffix_trees, "_hashes", lambda strings: np.zeros(len(strings), np.uint64))
+    text = "\n".join(text for _, text, _ in made_up_rows())
+    assert subtree_of(text, 2) == {" ".join(path): n for path, n in every_window([(1, text)]).items() if n >= 2}
+
+
+def test_no_word_is_read_below_a_rare_node(monkeypatch):
+    words, read = suffix_trees._Leaves.words, []
+
+    def watched(leaves, active, level):
+        read.append(len(active))
+        return words(leaves, active, level)
+
+    monkeypatch.setattr(suffix_trees._Leaves, "words", watched)
+    assert subtree_of(" ".join(f"the w{number}" for number in range(500)), 2) == {"und": 1000, "und the": 500}
+    assert read == [1000, 1000, 500]
+
+
 def test_each_wave_reads_about_its_own_share_of_the_parcels(spark, monkeypatch):
     rows, subtrees, read = [(1, " ".join(f"w{number % 5000}" for number in range(10_000)))], suffix_trees._subtrees, []
 
