@@ -22,6 +22,9 @@ from airgrid.llm import bidiagonal
 from airgrid.llm.arrays import Ragged
 from airgrid.sources.scratch import materialize_with_totals, scratch_scope
 
+# The most bytes of triangles that the caller is sent, unless a single one is larger.
+_SENT_BYTES = 64 << 20
+
 
 class Whitening(NamedTuple):
     """What was learned from ``count`` vectors: their ``mean``, and unit ``directions`` as columns with the variances.
@@ -46,7 +49,8 @@ def fit_whitening(
     vectors do not vary beyond rounding cannot be whitened and is left out, so no rows, or equal ones, give none. Equal
     variances get some orthonormal basis of their space.
 
-    No task merges, and the caller is not sent, more than about ``fan_in`` triangles.
+    No task merges, and the caller is not sent, more than about ``fan_in`` triangles. Those of long vectors are merged
+    by tasks until they take at most 64 MB, or one is left.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -104,10 +108,11 @@ def _count_and_mean(vectors: DataFrame) -> tuple[int, np.ndarray]:
 def _triangle(vectors: DataFrame, mean: np.ndarray, fan_in: int) -> np.ndarray:
     """The rows of a triangle are vectors again, so every level of the tree is the same reduction."""
     reduced = vectors.mapInArrow(partial(_reduce, centre=mean), vectors.schema)
+    most_sent = min(max(_SENT_BYTES // (mean.nbytes * len(mean)), 1), fan_in)
     with scratch_scope(vectors.sparkSession):
         while True:
             level, totals = materialize_with_totals(reduced, triangles=f"count(*) DIV {len(mean)}")
-            if totals["triangles"] <= fan_in:
+            if totals["triangles"] <= most_sent:
                 (rows,) = _reduce(level.toArrow().to_batches(), np.zeros_like(mean))
                 return _usable(rows["vector"], len(mean))[1]
             dealt = level.repartition(-(-totals["triangles"] // fan_in))
@@ -134,9 +139,20 @@ def _sum_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"length": pa.array([length], pa.int32()), "count": [len(matrix)], "sums": sums})
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The centred rows, at least as many at a time as they are long: each block factors the whole triangle again."""
+    held = []
+    for batch in batches:
+        held.append(_usable(batch["vector"], len(centre))[1] - centre)
+        if sum(map(len, held)) >= len(centre):
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 def _reduce(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[pa.RecordBatch]:
     triangle = np.zeros((len(centre), len(centre)))
-    for batch in batches:
-        _, block = _usable(batch["vector"], len(centre))
-        triangle = np.linalg.qr(np.vstack([triangle, block - centre]), mode="r")
+    for block in _blocks(batches, centre):
+        triangle = np.linalg.qr(np.vstack([triangle, *block]), mode="r")
     yield pa.record_batch({"vector": Ragged.of_sizes(triangle.ravel(), [len(centre)] * len(centre)).to_arrow()})

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from airgrid.llm import whitening
 from airgrid.llm.bidiagonal import bidiagonalise, right_vectors, squared_singular_values
 from airgrid.llm.queries import whitened_embeddings
 from airgrid.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.corpus import table, with_clashing_columns
-from tests.rows import values
+from tests.rows import session_settings, values
 
 SCHEMA = "vec_id long, embedding array<float>"
 UNUSABLE = [None, [None] * 12, [math.nan] + [0.0] * 11, [1.0] * 11 + [-math.inf]]
@@ -76,6 +78,29 @@ def test_directions_that_a_covariance_matrix_would_lose_are_whitened(spark, fan_
     assert identity_error(whiten(rows, fit), 6) < 1e-5
 
 
+def test_short_batches_are_factored_in_blocks_as_tall_as_they_are_wide():
+    matrix = with_spectrum(np.linspace(1, 2, 8), 23)
+    batches = pa.table({"vector": matrix.tolist()}).to_batches(max_chunksize=3)
+    assert [sum(map(len, block)) for block in whitening._blocks(batches, np.zeros(8))] == [9, 9, 5]
+
+
+def test_triangles_too_large_to_send_are_merged_by_tasks(spark, monkeypatch):
+    matrix = with_spectrum(np.linspace(1, 5, 20), 333)
+    rows = table(spark, "embedding array<double>", zip(matrix.tolist())).repartition(5)
+    fetch, sent = type(rows).toArrow, []
+
+    def watched(level):
+        sent.append(fetch(level))
+        return sent[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    monkeypatch.setattr(whitening, "_SENT_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        fit = fit_whitening(rows)
+    assert list(map(len, sent)) == [20]
+    assert fit.variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1], rel=1e-12)
+
+
 def test_odd_rows(spark):
     square = [[1.0, 0.0, 7.0], [-1.0, 0.0, 7.0], [0.0, 1.0, 7.0], [0.0, -1.0, 7.0]] * 2
     vectors = [*square, *UNUSABLE, [], [1.0], [math.inf, 0.0, 0.0]]
