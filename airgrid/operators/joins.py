@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airgrid.functions.sql import exprs, is_in, struct_of
+from airgrid.functions.sql import Value, exprs, is_in, struct_of
 
 # The most keys that are fetched and written into a filter, so that a scan can skip what holds none of them.
 LISTED_KEYS = 1000
@@ -43,13 +43,20 @@ def flag_listed(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFr
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-def pushed_filter(keys: DataFrame, column: str) -> str:
-    """A condition that Parquet's statistics can decide and that all of ``keys`` meet; 'true' if they are many."""
-    few = [key for (key,) in keys.select(column).distinct().take(LISTED_KEYS + 1)]
-    if len(few) > LISTED_KEYS:
+def pushed_filter(keys: DataFrame, column: str, *more: str) -> str:
+    """A condition that Parquet's statistics can decide and that all of ``keys`` meet; 'true' if they are many.
+
+    It is also 'true' if a key may hold bytes that are not UTF-8, which arrive here as U+FFFD, and 'false' without keys.
+    """
+    few = keys.select(column, *more).distinct().take(LISTED_KEYS + 1)
+    if len(few) > LISTED_KEYS or any("\ufffd" in str(value) for key in few for value in key):
         return "true"
-    listed = is_in(column, (key for key in few if key is not None))
-    return f"({listed} OR {column} IS NULL)" if None in few else listed
+    return " AND ".join(_is_listed(name, set(listed)) for name, listed in zip((column, *more), zip(*few))) or "false"
+
+
+def _is_listed(column: str, listed: set[Value]) -> str:
+    is_one = is_in(column, sorted(listed - {None}))
+    return f"({is_one} OR {column} IS NULL)" if None in listed else is_one
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: str) -> DataFrame:

@@ -7,13 +7,13 @@ never too little. A migration or the first streamed batch makes them; until then
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, is_in
 from airgrid.operators.bloom import BloomFilter
-from airgrid.operators.joins import LISTED_KEYS, lookup
+from airgrid.operators.joins import LISTED_KEYS, lookup, pushed_filter
 from airgrid.sources.scratch import materialize_with_totals
 from airgrid.sources.tables import BROADCASTS, EXPORT, GUIDE_DAY, PROGRAMS, STAGING, Table, hash_bucket
 from airgrid.sources.warehouse import Files, Warehouse
@@ -42,15 +42,20 @@ class Airings:
     ids: DataFrame
     days: frozenset[str | None] | None
 
+    @cached_property
+    def listed(self) -> str:
+        """A condition by which a scan skips the row groups that hold none of a few airings."""
+        return pushed_filter(self.ids, "broadcast_id")
+
     def files(self, table: Table) -> Files:
         """The files to rewrite for these airings. If each day is one file, the days are taken as they are."""
         files = self.warehouse.open(table, self.days)
         if self.days is not None and len({name.partition("/")[0] for name in files.names}) == len(files.names):
             return files
-        return files.with_keys(self.ids)
+        return files.with_keys(self.ids, self.listed) if files.names else files
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.ids, "broadcast_id", "left_semi")
+        return lookup(rows.where(self.listed), self.ids, "broadcast_id", "left_semi")
 
 
 def locate(warehouse: Warehouse, rows: DataFrame) -> Airings:

@@ -58,6 +58,25 @@ class Table:
         added = (column for column in (self.derived, self.partition) if column and column.is_stored)
         return self.columns | {column.name: column.data_type for column in added}
 
+    @cached_property
+    def searched(self) -> list[str]:
+        """The columns of the key on which Spark hands a filter to Parquet."""
+        return [name for name in self.key if self.written[name] != "timestamp_ntz"]
+
+    @cached_property
+    def write_options(self) -> dict[str, str]:
+        """Parquet's own Bloom filter for a sorted table's id, sized to each row group.
+
+        The files of one partition overlap in their ids, so their statistics cannot tell which of them holds one.
+        """
+        if not self.order or len(self.key) != 1:
+            return {}
+        return {
+            f"parquet.bloom.filter.enabled#{self.key[0]}": "true",
+            f"parquet.bloom.filter.candidates.number#{self.key[0]}": "10",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
+
     def with_derived(self, rows: DataFrame) -> DataFrame:
         return self.derived.added_to(rows) if self.derived else rows
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airgrid.functions.sql import exprs
-from airgrid.operators.joins import lookup
+from airgrid.operators.joins import lookup, pushed_filter
 from airgrid.sources import folders
 from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import BASE_TABLES, Table
@@ -125,11 +125,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, counted: str = "true") -> Draft:
         return self.open(table).replace(rows, counted)
 
-    def merge(self, table: Table, rows: DataFrame, among: str = "true") -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their keys, and return them.
-
-        ``among`` is a condition that all those stored rows meet, by which the search for them skips other pages.
-        """
+    def merge(self, table: Table, rows: DataFrame, among: str | None = None) -> DataFrame:
+        """Put ``rows`` in place of the stored rows that :meth:`Files.with_keys` finds for them, and return them."""
         if not self.exists(table):
             return self.append(table, rows).rows
         rows = materialize(table.conform(rows))
@@ -193,7 +190,15 @@ class Files:
         """The files in which ``select`` finds a row."""
         return self if self.is_seed else self.only(self.count_by_file(select))
 
-    def with_keys(self, keys: DataFrame, among: str = "true") -> Files:
+    def with_keys(self, keys: DataFrame, among: str | None = None) -> Files:
+        """The files that hold a row with one of ``keys``.
+
+        ``among`` is a condition that all such rows meet, by which the search skips other pages. By default it is the
+        list of the keys, if they are few.
+        """
+        if not self.names:
+            return self
+        among = among or pushed_filter(keys, *self.table.searched)
         return self.holding(lambda rows: self._by_key(rows.where(among), keys, "left_semi"))
 
     def merged(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -211,7 +216,7 @@ class Files:
             placed = placed.hint("rebalance", *part)
         counted = placed.observe(tally, *exprs(f"count_if({counted}) AS rows"))
         in_order = counted.sortWithinPartitions(*part, *table.order) if table.order else counted
-        in_order.write.parquet(folder, partitionBy=part)
+        in_order.write.options(**table.write_options).parquet(folder, partitionBy=part)
         return Draft(self, folder, [folder], tally.get["rows"])
 
     def replace(self, rows: DataFrame, counted: str = "true") -> Draft:

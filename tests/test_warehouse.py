@@ -60,6 +60,13 @@ def test_new_rows_replace_all_rows_of_their_key(warehouse, notes):
     assert values(warehouse.read(NOTES), "note") == plain_rows(warehouse, NOTES, "note") == [3, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("topic", [r"'it\'s a\\b'", "concat('$', '{x}', chr(0), chr(10))", "string(X'61FF')"])
+def test_a_merge_finds_keys_that_are_awkward_to_list(warehouse, notes, topic):
+    warehouse.append(NOTES, notes(f"({topic}, 1), ('other', 2)"))
+    warehouse.merge(NOTES, notes(f"({topic}, 3)"))
+    assert values(warehouse.read(NOTES), "note") == [2, 3]
+
+
 def test_a_merge_leaves_other_files_alone_and_deletes_nothing(warehouse, notes):
     warehouse.append(NOTES, notes("('a', 1)"))
     (untouched,) = table_files(warehouse, NOTES)
