@@ -49,6 +49,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
+def change_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When each path that matches a glob pattern last changed, in milliseconds by the file system's clock."""
+    file_system, location = _locate(spark, pattern)
+    return {each.getPath().toString(): each.getModificationTime() for each in file_system.globStatus(location) or ()}
+
+
 def matching(spark: SparkSession, pattern: str, changed_since: float | None = None) -> list[str]:
     """The paths that match a glob pattern, in order. A folder changes when a file enters or leaves it."""
     file_system, location = _locate(spark, pattern)

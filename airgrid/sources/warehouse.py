@@ -111,6 +111,19 @@ class Warehouse:
         after = f"{datetime.fromtimestamp(since, UTC):%Y-%m-%dT%H:%M:%S}"
         return table.visible(_scan(self, table, changed, modifiedAfter=after, timeZone="UTC"))
 
+    def change_times(self, table: Table) -> dict[str | None, int]:
+        """When a file last entered or left each partition, by the partition's value. No file is listed."""
+        found = folders.change_times(self.spark, f"{folders.escaped(self.folder(table))}/{table.partition.name}=*")
+        times = {path.rpartition("=")[2]: changed_at for path, changed_at in found.items()}
+        return {None if value == _NULL_PART else value: changed_at for value, changed_at in times.items()}
+
+    def file_sizes(self, table: Table, since: float | None = None) -> dict[str, int]:
+        """The bytes of the table's files by their :attr:`Files.names`, in the folders changed after epoch ``since``."""
+        pattern = folders.escaped(self.folder(table)) + ("/*=*" if table.partition else "")
+        changed = folders.matching(self.spark, pattern, since) if self.is_stored(table) else []
+        found = (file for folder in changed for file in folders.files_under(self.spark, folder))
+        return {_relative(table, path): size for path, size in found if path.rpartition("/")[2][0] not in "_."}
+
     def append(self, table: Table, rows: DataFrame) -> Draft:
         return self.no_files(table).replace(rows)
 

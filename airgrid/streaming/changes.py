@@ -13,7 +13,7 @@ from airgrid.operators.lineup import satellite_channels
 from airgrid.operators.ordered import first_per_group
 from airgrid.plans import lookups
 from airgrid.plans.context import Guide
-from airgrid.plans.unsent import EXPORT_CHANGES, refresh_unsent_changes
+from airgrid.plans.unsent import EXPORT_CHANGES, UNSENT_CHANGES, refresh_unsent_changes
 from airgrid.plans.xml_export import publish_xml, xml_folder
 from airgrid.sources.tables import EXPORT, SERVICES, Table
 from airgrid.sources.xml_guides import channels_on_file
@@ -79,7 +79,7 @@ def track_unsent_changes(guide: Guide, rows: DataFrame, every: str | None = None
         stored = guide.warehouse.merge(EXPORT_CHANGES, changes, f"batch_id = {batch_id}")
         refresh_unsent_changes(guide, days, stored.select("channel_id").distinct())
 
-    return start_job(guide, "track_unsent_changes", rows, update_list, every)
+    return start_job(guide, "track_unsent_changes", rows, update_list, every, own=(EXPORT_CHANGES, UNSENT_CHANGES))
 
 
 def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_minutes: int = 30) -> StreamingQuery:
@@ -103,7 +103,7 @@ def track_bursts(guide: Guide, rows: DataFrame, every: str | None = None, gap_mi
         known = guide.read(BURST_SLICES, pushed_filter(touched, "channel_id")).join(touched, "channel_id", "left_semi")
         guide.warehouse.merge(BURSTS, _bursts(known, gap_minutes))
 
-    return start_job(guide, "track_bursts", rows, rebuild_bursts, every)
+    return start_job(guide, "track_bursts", rows, rebuild_bursts, every, own=(BURST_SLICES, BURSTS))
 
 
 def _bursts(slices: DataFrame, gap_minutes: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrid.functions.sql import exprs, literal
 from airgrid.operators.delivery import ack_deadline, delivery_state, sent_files
+from airgrid.operators.joins import pushed_filter
 from airgrid.plans.context import Guide
 from airgrid.sources.tables import Table
 from airgrid.streaming.runner import start_job
@@ -39,7 +40,7 @@ def track_delivery_state(guide: Guide, trace: DataFrame, every: str | None = Non
     def store(guide: Guide, state: DataFrame, batch_id: int) -> None:
         guide.warehouse.merge(DELIVERY_STATE, state)
 
-    return start_job(guide, "track_delivery_state", delivery_state(trace), store, every)
+    return start_job(guide, "track_delivery_state", delivery_state(trace), store, every, own=(DELIVERY_STATE,))
 
 
 def watch_ack_timeouts(guide: Guide, trace: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -51,7 +52,7 @@ def watch_ack_timeouts(guide: Guide, trace: DataFrame, every: str | None = None)
     last_files = hours.agg(
         *exprs("max(trace_id) AS trace_id", "max_by(created, trace_id) AS created", "max_by(ack, trace_id) AS ack")
     )
-    return start_job(guide, "watch_ack_timeouts", last_files, _rebuild_alerts, every)
+    return start_job(guide, "watch_ack_timeouts", last_files, _rebuild_alerts, every, own=(HOURLY_FILES, ACK_ALERTS))
 
 
 def _rebuild_alerts(guide: Guide, last_files: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,7 @@ def _rebuild_alerts(guide: Guide, last_files: DataFrame, batch_id: int) -> None:
     newest_by_deadline = f"""max(trace_id) OVER (PARTITION BY partner, name_key ORDER BY deadline
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {guide.settings.ack_timeout_hours} HOURS FOLLOWING)"""
     alerts = (
-        guide.read(HOURLY_FILES)
+        guide.read(HOURLY_FILES, pushed_filter(touched, *_SERVICE))
         .join(touched, list(_SERVICE), "left_semi")
         .selectExpr("*", f"{newest_by_deadline} AS newest")
         .where("ack = 'I' AND trace_id = newest")

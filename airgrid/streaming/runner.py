@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airgrid.plans.context import Guide
+from airgrid.plans.store import gather_table
 from airgrid.sources import folders
 from airgrid.sources.scratch import scratch_scope, shared_folder
 from airgrid.sources.tables import Table
@@ -15,6 +16,10 @@ from airgrid.sources.tables import Table
 BatchHandler = Callable[[Guide, DataFrame, int], None]
 StreamJob = Callable[[Guide, DataFrame], StreamingQuery]
 
+# The session setting for the number of batches after which a stream gathers its small files, and its default.
+GATHER_SETTING = "spark.airgrid.gatherEveryBatches"
+_GATHER_EVERY = 16
+
 
 def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream of the table's rows."""
@@ -24,16 +29,26 @@ def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch:
     return table.with_derived(reader.parquet(folder))
 
 
-def start_job(guide: Guide, name: str, rows: DataFrame, handle: BatchHandler, every: str | None) -> StreamingQuery:
+def is_time_to_gather(spark: SparkSession, batch_id: int) -> bool:
+    return (batch_id + 1) % int(spark.conf.get(GATHER_SETTING, str(_GATHER_EVERY))) == 0
+
+
+def start_job(
+    guide: Guide, name: str, rows: DataFrame, handle: BatchHandler, every: str | None, own: Sequence[Table] = ()
+) -> StreamingQuery:
     """Pass each batch of new or changed ``rows`` to ``handle``, going on from where job ``name`` last stopped.
 
     With ``every``, such as "1 minute", the job keeps running and its clock moves on. Without, it handles what has
-    arrived and ends.
+    arrived and ends. Each batch adds files to the job's ``own`` tables, which later ones have to open. They are
+    gathered every few batches, so that a batch costs no more for the stream's having run for months.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(guide.spark):
             handle(guide.at(guide.wall_clock()) if every else guide, batch, batch_id)
+        if is_time_to_gather(guide.spark, batch_id):
+            for table in own:
+                gather_table(guide, table)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

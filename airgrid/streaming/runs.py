@@ -23,4 +23,4 @@ def monitor_runs(guide: Guide, log: DataFrame, every: str | None = None) -> Stre
     def store(guide: Guide, runs: DataFrame, batch_id: int) -> None:
         guide.warehouse.merge(JOB_RUNS, runs)
 
-    return start_job(guide, "monitor_runs", paired_runs(log), store, every)
+    return start_job(guide, "monitor_runs", paired_runs(log), store, every, own=(JOB_RUNS,))
