@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airgrid.learning.channel_profiles import cluster_channels
 from airgrid.learning.delivery_risk import delivery_risk
 from airgrid.learning.durations import propose_durations
 from airgrid.learning.genres import propose_genres
-from airgrid.learning.related import program_profiles, related_programs
+from airgrid.learning.related import _best_offers, program_profiles, related_programs
 from airgrid.operators.airings import AIR_SECONDS, timed, upcoming
 from airgrid.queries import models
 from airgrid.queries.snapshot import open_snapshot
@@ -157,6 +160,26 @@ def test_however_many_shelves_there_are_nine_in_ten_of_the_best_are_found(spark,
     assert len(best.intersection(found)) >= 0.9 * len(best)
 
 
+def test_a_shelf_with_many_rare_traits_is_scored_exactly_in_little_memory():
+    random, size = np.random.default_rng(1), 2000
+    traits = [[*random.choice(30, 5, False), *30 + random.choice(20_000, 20, False)] for _ in range(size)]
+    weights = random.random((size, 25)).tolist()
+    ids = dict.fromkeys(("program_id", "work", "next_start"), [*range(size)] * 2)
+    shelf = pa.table(ids | {"traits": traits * 2, "weights": weights * 2, "on_offer": [False] * size + [True] * size})
+    tracemalloc.start()
+    try:
+        found, (_, peak) = _best_offers(shelf, 5), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
+
+    profiles = [dict(zip(*profile)) for profile in zip(traits, weights)]
+    for number in (0, 63, 64, size - 1):
+        scored = sorted((-cosine(profiles[number], profiles[other]), other) for other in range(size) if other != number)
+        related = found["related_id"].to_numpy()[found["program_id"].to_numpy() == number]
+        assert related.tolist() == [other for _, other in scored[:5]]
+
+
 def test_a_vietnamese_word_and_a_third_cast_member_each_decide_a_suggestion(spark):
     def entry(number: int, **texts: str) -> dict:
         return program(number, title_en=f"t{number}", title_vi=f"v{number}", genre_id=SETTINGS.default_genre, **texts)
