@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from airgrid.functions.sql import exprs, literal
 from airgrid.operators.delivery import IS_PROCESSED, sent_files
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import previous, running, sum_before
-from airgrid.sources.scratch import materialize
+from airgrid.sources.scratch import materialize, new_folder
 
 _FEATURES = {
     "partner": "partner",
@@ -46,8 +46,11 @@ def delivery_risk(trace: DataFrame, learn_before: datetime) -> DataFrame:
     if examples.isEmpty():
         return others.selectExpr("trace_id", "partner", "unprocessed", "failure_rate AS risk")
 
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
-    return model.transform(others).select(
+    # A freshly fitted model holds the session through its training summary, and a session that has ever observed a
+    # metric cannot be sent to the tasks. A stored model has no summary.
+    folder = new_folder(trace.sparkSession)
+    LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples).save(folder)
+    return LogisticRegressionModel.load(folder).transform(others).select(
         "trace_id", "partner", "unprocessed", vector_to_array("probability")[1].alias("risk")
     )
 

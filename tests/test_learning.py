@@ -16,6 +16,7 @@ from airgrid.learning.related import _best_offers, program_profiles, related_pro
 from airgrid.operators.airings import AIR_SECONDS, timed, upcoming
 from airgrid.queries import models
 from airgrid.queries.snapshot import open_snapshot
+from airgrid.sources.scratch import materialize_with_totals
 from airgrid.sources.tables import EXPORT, GENRES, PROGRAMS, STAGING, TRACE
 from tests.rows import GENRE_ROWS, NEWS, NOW, SETTINGS, airing, at, feed_row, frame, program, sent_file, values
 
@@ -95,6 +96,13 @@ def test_a_risk_does_not_depend_on_answers_that_were_not_yet_given(spark, learn_
     assert risks("P") == pytest.approx(risks(None))
 
 
+def test_risks_are_given_in_a_session_that_has_observed_a_metric(spark):
+    materialize_with_totals(spark.range(1), rows="count(*)")
+    files = [sent_file(day, at("10:00", -day), "PF"[day % 2]) for day in range(6)]
+    (risk,) = values(delivery_risk(frame(spark, TRACE, files), at("00:00")), "risk")
+    assert 0 < risk < 1
+
+
 def test_clusters_are_tight_and_each_channel_is_in_the_nearest(spark, sample):
     clusters = models.channel_profile_clusters(spark, sample).toPandas().set_index("channel_id").cluster
     airings = timed(open_snapshot(spark, sample).read(EXPORT))
