@@ -191,3 +191,14 @@ def session_settings(spark: SparkSession, options: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffling_less_than(spark: SparkSession, limit: int, unit: str = "Bytes") -> Iterator[None]:
+    """Fail unless the block's tasks write fewer 'Bytes' or 'Records' than ``limit`` to all their shuffles together."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    written = metrics.counter(f"shuffle{unit}Written")
+    before = written.getCount()
+    yield
+    shuffled = written.getCount() - before
+    assert 0 < shuffled < limit, f"{shuffled} {unit.lower()} were shuffled"
