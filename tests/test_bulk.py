@@ -97,6 +97,7 @@ def test_a_version_that_arrives_after_a_newer_one_was_imported_is_marked(spark,
     "name",
     [
         "program_upsert",
+        "import_restart_after_stop",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
