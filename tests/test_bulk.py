@@ -14,6 +14,8 @@ from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.plans import importing
 from airgrid.session import FOR_PARCELS, lent_settings
 from airgrid.sources.tables import EXPORT, STAGING
+from airgrid.streaming.feed import hold_early_rows
+from airgrid.streaming.runner import backfill
 from tests.rows import (
     LARGE_DATA_PLANS,
     airing,
@@ -93,11 +95,19 @@ def test_a_version_that_arrives_after_a_newer_one_was_imported_is_marked(spark,
     assert found == [(None, "1", 7), ("f2", "1", 7), ("f3", "0", 1)]
 
 
+def test_holding_rows_does_not_shuffle_their_texts(spark, make_guide):
+    guide = make_guide()
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        backfill(guide, hold_early_rows, STAGING, frame(spark, STAGING, wordy_feed() * 2), batches=2)
+    assert guide.read(importing.IMPORT_QUEUE).count() == 100
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "program_upsert",
         "import_restart_after_stop",
+        "stream_release_held_rows",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
