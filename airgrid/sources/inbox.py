@@ -92,10 +92,11 @@ def read_inbox(
     listed = _listing(spark, files, locations).join(located, "location", "left")
     verdicts = materialize(listed.selectExpr("*", f"{reason} AS reason"))
 
+    # There is one row for each of the files, whose list is in memory already.
     sound = verdicts.where("reason IS NULL").select("read_from", "first_record", "source_file", "source_path")
     counts = (f"if(reason IS NULL, {count}, 0) AS {count}" for count in ("row_count", "unparsed_count"))
     return (
-        lookup(records, sound, "read_from", "inner").where("number >= first_record"),
+        lookup(records, sound.hint("broadcast"), "read_from", "inner").where("number >= first_record"),
         verdicts.selectExpr("source_file", "source_path", "size", "reason", *counts),
     )
 

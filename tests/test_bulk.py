@@ -12,7 +12,9 @@ from airgrid.operators.bulk import BULK_SETTING, picked, with_outcome
 from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.plans import importing
+from airgrid.plans.intake import load_feed_files
 from airgrid.session import FOR_PARCELS, lent_settings
+from airgrid.sources.flat_files import write_files
 from airgrid.sources.tables import EXPORT, STAGING
 from airgrid.streaming.feed import hold_early_rows
 from airgrid.streaming.runner import backfill
@@ -102,6 +104,12 @@ def test_holding_rows_does_not_shuffle_their_texts(spark, make_guide):
     assert guide.read(importing.IMPORT_QUEUE).count() == 100
 
 
+def test_a_load_does_not_shuffle_the_texts(spark, make_guide, tmp_path):
+    write_files(frame(spark, STAGING, wordy_feed()), STAGING, str(tmp_path / "in"), "json")
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        assert load_feed_files(make_guide(), str(tmp_path / "in"), "json").count() == AIRINGS
+
+
 @pytest.mark.parametrize(
     "name",
     [
