@@ -13,6 +13,7 @@ from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.plans import importing
 from airgrid.plans.intake import load_feed_files
+from airgrid.plans.store import migrate
 from airgrid.session import FOR_PARCELS, lent_settings
 from airgrid.sources.flat_files import write_files
 from airgrid.sources.tables import EXPORT, STAGING
@@ -110,12 +111,20 @@ def test_a_load_does_not_shuffle_the_texts(spark, make_guide, tmp_path):
         assert load_feed_files(make_guide(), str(tmp_path / "in"), "json").count() == AIRINGS
 
 
+def test_a_migration_and_the_next_import_do_not_shuffle_the_stored_texts(spark, make_guide):
+    guide = make_guide(epg_record=wordy_feed())
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        migrate(guide, [STAGING])
+        assert importing.run_import(guide) == 100
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "program_upsert",
         "import_restart_after_stop",
         "stream_release_held_rows",
+        "migrate_guide_store",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
