@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import literal
+from airgrid.operators.bulk import is_bulk, picked
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import first_per_group
 from airgrid.operators.validation import IS_VALID, with_faults
@@ -16,7 +17,7 @@ from airgrid.plans.context import Guide
 from airgrid.plans.lookups import locate
 from airgrid.plans.runs import logged_run
 from airgrid.sources.inbox import InboxFile, list_inbox, read_inbox
-from airgrid.sources.scratch import scratch_scope
+from airgrid.sources.scratch import materialize, scratch_scope
 from airgrid.sources.tables import GUIDE_DAY, STAGING, Derived, Table
 from airgrid.sources.warehouse import Draft
 
@@ -80,9 +81,7 @@ def load_feed_files(
             run.step("write staging")
             airings = locate(guide.warehouse, rows)
             if only_new:
-                staged = guide.warehouse.open(STAGING, airings.days).rows.select(*_VERSION).distinct()
-                unknown = lookup(rows, staged, _VERSION, "left_anti", nulls_match=True)
-                rows = first_per_group(unknown, _VERSION, ["source_path"])
+                rows = _new_versions(rows, guide.warehouse.open(STAGING, airings.days).rows)
             return guide.warehouse.append(STAGING, rows)
 
         run.step("check files")
@@ -91,6 +90,16 @@ def load_feed_files(
     return loaded.rows
 
 
+def _new_versions(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """One of ``rows`` for each version that is not ``staged``."""
+
+    def new(sent: DataFrame) -> DataFrame:
+        unknown = lookup(sent, staged.select(*_VERSION).distinct(), _VERSION, "left_anti", nulls_match=True)
+        return first_per_group(unknown, _VERSION, ["source_path"])
+
+    return picked(materialize(rows), new) if is_bulk(rows) else new(rows)
+
+
 def take_in(
     guide: Guide,
     files: Sequence[InboxFile],

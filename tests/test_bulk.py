@@ -118,6 +118,13 @@ def test_a_migration_and_the_next_import_do_not_shuffle_the_stored_texts(spark,
         assert importing.run_import(guide) == 100
 
 
+def test_new_versions_are_found_without_shuffling_their_texts(spark, make_guide, tmp_path):
+    guide = make_guide(epg_record=wordy_feed(status="1")[:300])
+    write_files(frame(spark, STAGING, wordy_feed() * 2), STAGING, str(tmp_path / "in"), "json")
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        assert load_feed_files(guide, str(tmp_path / "in"), "json", only_new=True).count() == 700
+
+
 @pytest.mark.parametrize(
     "name",
     [
