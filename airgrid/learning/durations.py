@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airgrid.functions.sql import exprs, literal
 from airgrid.functions.text import match_key
@@ -40,10 +41,18 @@ def propose_durations(staging: DataFrame, learn_before: date, settings: Settings
             f"array({', '.join(_KINDS)}) AS kinds",
         )
     )
-    by_kind = airings.selectExpr("* EXCEPT (kinds)", "posexplode(kinds) AS (level, kind)").where("kind IS NOT NULL")
-    medians = exact_medians(by_kind.where("is_example"), ["level", "kind"], "known_seconds")
-    return (
-        lookup(by_kind.where("NOT is_example"), medians, ["level", "kind"])
-        .groupBy("broadcast_id", "known_seconds")
-        .agg(*exprs("min_by(median, level) FILTER (WHERE median IS NOT NULL) AS predicted_seconds"))
-    )
+    medians = materialize(exact_medians(_by_kind(airings.where("is_example")), ["level", "kind"], "known_seconds"))
+
+    # Airings of the same kinds are looked up once. The kind that all share would bring them together in one task, so
+    # its median is a constant.
+    asked, is_shared = airings.where("NOT is_example"), f"level = {len(_KINDS) - 1}"
+    telling = _by_kind(asked.select("kinds").distinct()).where(f"NOT {is_shared}")
+    learned = lookup(telling, medians, ["level", "kind"], "inner")
+    proposals = materialize(learned.groupBy("kinds").agg(*exprs("min_by(median, level) AS median")))
+    (overall,) = medians.where(is_shared).selectExpr("max(median)").first()
+    predicted = F.coalesce("median", F.lit(overall)).alias("predicted_seconds")
+    return lookup(asked, proposals, "kinds").select("broadcast_id", "known_seconds", predicted)
+
+
+def _by_kind(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "posexplode(kinds) AS (level, kind)").where("kind IS NOT NULL")

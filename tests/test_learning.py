@@ -18,7 +18,20 @@ from airgrid.queries import models
 from airgrid.queries.snapshot import open_snapshot
 from airgrid.sources.scratch import materialize_with_totals
 from airgrid.sources.tables import EXPORT, GENRES, PROGRAMS, STAGING, TRACE
-from tests.rows import GENRE_ROWS, NEWS, NOW, SETTINGS, airing, at, feed_row, frame, program, sent_file, values
+from tests.rows import (
+    GENRE_ROWS,
+    NEWS,
+    NOW,
+    SETTINGS,
+    airing,
+    at,
+    feed_row,
+    frame,
+    program,
+    sent_file,
+    shuffling_less_than,
+    values,
+)
 
 
 @pytest.fixture
@@ -78,6 +91,13 @@ def test_durations_fall_back_from_code_to_title_to_genre_to_all(spark):
     assert values(untrained, "predicted_seconds") == [None] * 4
 
 
+def test_an_airing_is_not_shuffled_once_for_each_of_its_kinds(spark, large_data_plans):
+    rows = [feed_row("past", at("10:00", -1), 600), *(feed_row(f"B{number}") for number in range(500))]
+    with shuffling_less_than(spark, 3 * len(rows), "Records"):
+        found = propose_durations(frame(spark, STAGING, rows), SETTINGS.today, SETTINGS)
+        assert values(found, "predicted_seconds") == [600] * 500
+
+
 def test_held_out_risks_rank_unprocessed_files_higher(spark, sample):
     predicted = models.ack_failure_predict(spark, sample).toPandas()
     failed, processed = (predicted.risk[predicted.unprocessed == flag].to_numpy() for flag in (True, False))
