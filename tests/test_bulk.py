@@ -132,6 +132,7 @@ def test_new_versions_are_found_without_shuffling_their_texts(spark, make_guide,
         "import_restart_after_stop",
         "stream_release_held_rows",
         "migrate_guide_store",
+        "import_all_feeds",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
