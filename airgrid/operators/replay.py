@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airgrid.functions.sql import exprs, literal
+from airgrid.operators.bulk import is_bulk, with_outcome
+from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import first_per_group
 from airgrid.operators.routing import route
-from airgrid.operators.versions import STAMP
+from airgrid.operators.versions import STAMP, current_rows
 from airgrid.settings import Settings
 
 
@@ -45,3 +47,18 @@ def replayed_imports(staging: DataFrame, settings: Settings) -> DataFrame:
             )
         )
     )
+
+
+def last_imported(staging: DataFrame, imports: DataFrame, settings: Settings) -> DataFrame:
+    """One staged row of the version that each of :func:`replayed_imports` names, with its ``last_import``."""
+
+    def named(rows: DataFrame) -> DataFrame:
+        days = imports.select("broadcast_id", "file_id", "last_import")
+        return current_rows(lookup(rows, days, ["broadcast_id", "file_id"], "inner", nulls_match=True))
+
+    if not is_bulk(staging):
+        return named(staging)
+    tomorrow = f"date_add({literal(settings.today)}, 1)"
+    age = f"datediff({tomorrow}, last_import)"
+    aged = with_outcome(staging, named, age, imports.selectExpr(f"coalesce(max({age}), 1)").first()[0])
+    return aged.where("outcome > 0").selectExpr(*staging.columns, f"date_sub({tomorrow}, outcome) AS last_import")

@@ -19,9 +19,9 @@ from airgrid.operators import merging
 from airgrid.operators.bulk import is_bulk, picked
 from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
-from airgrid.operators.replay import replayed_imports
+from airgrid.operators.replay import last_imported, replayed_imports
 from airgrid.operators.routing import FEEDS, backlog, most_urgent, route
-from airgrid.operators.versions import current_rows, interpret
+from airgrid.operators.versions import interpret
 from airgrid.plans import lookups
 from airgrid.plans.context import Guide
 from airgrid.plans.intake import QUARANTINE, draft_quarantine
@@ -120,10 +120,9 @@ def rebuild_from_feed(guide: Guide) -> DataFrame:
         run.step("select rows")
         staging = guide.read(STAGING)
         imports, totals = materialize_with_totals(replayed_imports(staging, guide.settings), airings="count(*)")
-        last_imported = lookup(staging, imports, ["broadcast_id", "file_id"], "inner", nulls_match=True)
         end_of_day = "CAST(last_import AS TIMESTAMP_NTZ) + INTERVAL '23:59:59' HOUR TO SECOND"
         imported_at = f"least({end_of_day}, {literal(guide.settings.now)})"
-        versions = interpret(current_rows(last_imported), guide.settings).drop("is_valid")
+        versions = interpret(last_imported(staging, imports, guide.settings), guide.settings).drop("is_valid")
         rows = materialize(repaired(guide, versions.selectExpr("*", "'replay' AS feed"), imported_at))
         run.publish_in_turn(_start_merging(guide, run, rows))
         run.count(totals["airings"])

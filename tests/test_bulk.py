@@ -11,6 +11,7 @@ import pytest
 from airgrid.operators.bulk import BULK_SETTING, picked, with_outcome
 from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
+from airgrid.operators.replay import last_imported, replayed_imports
 from airgrid.plans import importing
 from airgrid.plans.intake import load_feed_files
 from airgrid.plans.store import migrate
@@ -125,6 +126,15 @@ def test_new_versions_are_found_without_shuffling_their_texts(spark, make_guide,
         assert load_feed_files(guide, str(tmp_path / "in"), "json", only_new=True).count() == 700
 
 
+def test_a_replay_finds_its_versions_without_shuffling_their_texts(spark, make_guide):
+    sent = {f"B{n}": at("09:00", -(n % 5)) for n in range(AIRINGS)}
+    guide = make_guide(epg_record=[feed_row(name, date_created=sent[name], **texts(n)) for n, name in enumerate(sent)])
+    staging = guide.read(STAGING)
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        found = last_imported(staging, replayed_imports(staging, guide.settings), guide.settings).collect()
+    assert sorted((row.broadcast_id, row.last_import) for row in found) == sorted((b, sent[b].date()) for b in sent)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -133,6 +143,7 @@ def test_new_versions_are_found_without_shuffling_their_texts(spark, make_guide,
         "stream_release_held_rows",
         "migrate_guide_store",
         "import_all_feeds",
+        "import_replay_days",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
