@@ -135,6 +135,14 @@ def test_a_replay_finds_its_versions_without_shuffling_their_texts(spark, make_g
     assert sorted((row.broadcast_id, row.last_import) for row in found) == sorted((b, sent[b].date()) for b in sent)
 
 
+def test_marking_shuffles_only_the_texts_of_the_rows_that_it_repairs(spark, make_guide):
+    guide = make_guide(epg_record=wordy_feed())
+    staged = guide.warehouse.open(STAGING)
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        importing.draft_marked_staging(staged, importing.select_batch(guide, staged.rows).rows).publish()
+    assert values(guide.read(STAGING, "status = '1'"), "genre_id") == [guide.settings.default_genre] * 100
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -144,6 +152,7 @@ def test_a_replay_finds_its_versions_without_shuffling_their_texts(spark, make_g
         "migrate_guide_store",
         "import_all_feeds",
         "import_replay_days",
+        "staging_mark_imported",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
