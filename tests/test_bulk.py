@@ -13,6 +13,7 @@ from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.operators.replay import last_imported, replayed_imports
 from airgrid.plans import importing
+from airgrid.plans.corrections import recall_files
 from airgrid.plans.intake import load_feed_files
 from airgrid.plans.store import migrate
 from airgrid.session import FOR_PARCELS, lent_settings
@@ -143,6 +144,14 @@ def test_marking_shuffles_only_the_texts_of_the_rows_that_it_repairs(spark, make
     assert values(guide.read(STAGING, "status = '1'"), "genre_id") == [guide.settings.default_genre] * 100
 
 
+def test_a_recall_does_not_shuffle_the_texts_of_other_airings(spark, make_guide):
+    staged = [*wordy_feed(status="1")[1:], feed_row("B0", status="1", file_id="faulty")]
+    guide = make_guide(epg_record=staged, epg_export=[airing(f"B{n}", **texts(n)) for n in range(AIRINGS)])
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        recall_files(guide, spark.sql("SELECT 'faulty' AS file_id"))
+    assert values(guide.read(EXPORT), "change_type_ex") == ["C"] * (AIRINGS - 1) + ["D"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -153,6 +162,7 @@ def test_marking_shuffles_only_the_texts_of_the_rows_that_it_repairs(spark, make
         "import_all_feeds",
         "import_replay_days",
         "staging_mark_imported",
+        "recall_supplier_files",
     ],
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
