@@ -16,6 +16,7 @@ from airgrid.operators.versions import version_history
 from airgrid.plans.context import Guide
 from airgrid.plans.lookups import locate
 from airgrid.plans.runs import logged_run
+from airgrid.session import FOR_FEW_PARTITIONS, lent_settings
 from airgrid.sources.inbox import InboxFile, list_inbox, read_inbox
 from airgrid.sources.scratch import materialize, scratch_scope
 from airgrid.sources.tables import GUIDE_DAY, STAGING, Derived, Table
@@ -131,7 +132,8 @@ def screen_feed(guide: Guide) -> DataFrame:
     """Check all of staging in one pass, quarantine the invalid rows, and return the valid ones as stored."""
     with logged_run(guide, "screen_feed") as run:
         run.step("check rows")
-        screened = guide.warehouse.replace(SCREENED, guide.read(STAGING), counted="is_valid")
+        with lent_settings(guide.spark, FOR_FEW_PARTITIONS):
+            screened = guide.warehouse.replace(SCREENED, guide.read(STAGING), counted="is_valid")
         run.step("set invalid rows aside")
         draft_quarantine(guide, screened.rows.where("NOT is_valid")).publish()
         run.count(screened.count)
