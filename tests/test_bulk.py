@@ -159,6 +159,7 @@ def test_a_recall_does_not_shuffle_the_texts_of_other_airings(spark, make_guide)
         "import_restart_after_stop",
         "stream_release_held_rows",
         "migrate_guide_store",
+        "daily_guide_cycle",
         "import_all_feeds",
         "import_replay_days",
         "staging_mark_imported",
