@@ -161,6 +161,7 @@ def test_a_recall_does_not_shuffle_the_texts_of_other_airings(spark, make_guide)
         "migrate_guide_store",
         "daily_guide_cycle",
         "import_all_feeds",
+        "import_third_party_feed",
         "import_replay_days",
         "staging_mark_imported",
         "recall_supplier_files",
