@@ -163,6 +163,7 @@ def test_a_recall_does_not_shuffle_the_texts_of_other_airings(spark, make_guide)
         "import_all_feeds",
         "import_third_party_feed",
         "import_replay_days",
+        "import_inhouse_feed",
         "staging_mark_imported",
         "recall_supplier_files",
     ],
