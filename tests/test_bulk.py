@@ -16,6 +16,7 @@ from airgrid.plans import importing
 from airgrid.plans.corrections import recall_files
 from airgrid.plans.intake import load_feed_files
 from airgrid.plans.store import migrate
+from airgrid.queries.web import refresh_web_site
 from airgrid.session import FOR_PARCELS, lent_settings
 from airgrid.sources.flat_files import write_files
 from airgrid.sources.tables import EXPORT, STAGING
@@ -170,3 +171,9 @@ def test_a_recall_does_not_shuffle_the_texts_of_other_airings(spark, make_guide)
 )
 def test_a_query_matches_its_sql_in_bulk_too(spark, awkward_snapshot, name):
     assert_matches_sql(QUERIES[name](spark, awkward_snapshot).toArrow(), awkward_snapshot, SQL[name])
+
+
+def test_a_refreshed_web_site_is_the_same_in_bulk(spark, awkward_snapshot):
+    in_bulk = bag(refresh_web_site(spark, awkward_snapshot))
+    with session_settings(spark, {BULK_SETTING: str(1 << 40)}):
+        assert in_bulk and in_bulk == bag(refresh_web_site(spark, awkward_snapshot))
