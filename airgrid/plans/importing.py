@@ -2,13 +2,13 @@
 
 The tables' new files are written side by side and then put in place one table at a time, and every such step gives the
 same table when it is repeated. Staging is marked last. A run that stops anywhere therefore leaves its rows waiting, and
-the next run picks them up.
+the next run picks them up. In a large import the export table and staging, which make up most of the bytes, are written
+only when their turn comes, so that a stop throws neither away.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +26,7 @@ from airgrid.plans import lookups
 from airgrid.plans.context import Guide
 from airgrid.plans.intake import QUARANTINE, draft_quarantine
 from airgrid.plans.lookups import Airings, locate
-from airgrid.plans.runs import Run, logged_run
+from airgrid.plans.runs import Drafting, Run, logged_run
 from airgrid.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from airgrid.sources.tables import BROADCASTS, CHANNELS, EXPORT, GENRES, PROGRAMS, SERVICES, STAGING, Derived, Table
 from airgrid.sources.warehouse import Draft, Files
@@ -96,15 +96,16 @@ def run_import(
             versions = materialize(merging.with_arrivals(airings.among(staged.rows), arrivals))
         batch = select_batch(guide, versions, feeds, limit)
 
-        first, last = {}, {}
+        first, last, is_large = {}, {}, is_bulk(versions)
+        begin = partial if is_large else run.start
         if batch.invalid is not None:
             first["set invalid rows aside"] = run.start(draft_quarantine, guide, batch.invalid)
         if airings is not None:
             marked = staged.merged(merging.mark_imported(versions, batch.rows), airings.ids)
-            last["mark staging"] = run.start(staged.draft, marked)
+            last["mark staging"] = begin(staged.draft, marked)
         elif batch.counts:
-            last["mark staging"] = run.start(draft_marked_staging, staged, batch.rows)
-        merged = _start_merging(guide, run, batch.rows, airings) if batch.counts else {}
+            last["mark staging"] = begin(draft_marked_staging, staged, batch.rows)
+        merged = _start_merging(guide, run, batch.rows, airings, is_large) if batch.counts else {}
         run.publish_in_turn(first | merged | last)
         for feed, rows in batch.counts.items():
             run.count(rows, f"import_{feed}")
@@ -194,7 +195,9 @@ def _due_versions(guide: Guide, feeds: Sequence[str]) -> tuple[Files, DataFrame]
     return staged, materialize(picked(staged.rows, of_due)) if is_bulk(staged.rows) else of_due(staged.rows)
 
 
-def _start_merging(guide: Guide, run: Run, rows: DataFrame, airings: Airings | None = None) -> dict[str, Future[Draft]]:
+def _start_merging(
+    guide: Guide, run: Run, rows: DataFrame, airings: Airings | None = None, export_waits: bool = False
+) -> dict[str, Drafting]:
     """Programmes go first, so that no stored airing ever points at a programme that is not there."""
     noted = run.start(guide.warehouse.no_files(IMPORT_LEDGER).draft, rows)
     run.step("link programmes")
@@ -202,6 +205,6 @@ def _start_merging(guide: Guide, run: Run, rows: DataFrame, airings: Airings | N
     return {
         "merge programmes": run.start(catalogued.draft_programs),
         "merge airings": run.start(draft_broadcasts, airings, rows, catalogued.linked),
-        "refresh export": run.start(draft_export, airings, rows, catalogued.linked),
+        "refresh export": (partial if export_waits else run.start)(draft_export, airings, rows, catalogued.linked),
         "note versions": noted,
     }

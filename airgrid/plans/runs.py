@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# A draft that is being written, or a function that writes it.
+Drafting = Future[Draft] | Callable[[], Draft]
+
 # These jobs rewrite the same tables, so none of them may run beside another.
 _CORE_JOBS = frozenset(
     """import_inhouse import_national import_third_party import_replay retention merge_programs repair_tables
@@ -71,11 +74,16 @@ class Run:
             started[name] = self.start(work)
         return self._results(started)
 
-    def publish_in_turn(self, drafts: Mapping[str, Future[Draft]]) -> None:
-        """Once all drafts are written, put each into its table as a step. If one fails, no table changes."""
-        for name, draft in zip(drafts, self._results(drafts)):
+    def publish_in_turn(self, drafts: Mapping[str, Drafting]) -> None:
+        """Once all started drafts are written, put each draft into its table as a step.
+
+        If a started one fails, no table changes. A function is called only in its own step, so a run that ends before
+        then has not written those files in vain.
+        """
+        self._results({name: draft for name, draft in drafts.items() if isinstance(draft, Future)})
+        for name, draft in drafts.items():
             self.step(name)
-            draft.publish()
+            (draft.result() if isinstance(draft, Future) else draft()).publish()
 
     def _results(self, started: Mapping[str, Future[Result]]) -> list[Result]:
         wait(started.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from airgrid.operators.replay import last_imported, replayed_imports
 from airgrid.plans import importing
 from airgrid.plans.corrections import recall_files
 from airgrid.plans.intake import load_feed_files
+from airgrid.plans.runs import RunStopped
 from airgrid.plans.store import migrate
 from airgrid.queries.web import refresh_web_site
 from airgrid.session import FOR_PARCELS, lent_settings
@@ -177,3 +179,11 @@ def test_a_refreshed_web_site_is_the_same_in_bulk(spark, awkward_snapshot):
     in_bulk = bag(refresh_web_site(spark, awkward_snapshot))
     with session_settings(spark, {BULK_SETTING: str(1 << 40)}):
         assert in_bulk and in_bulk == bag(refresh_web_site(spark, awkward_snapshot))
+
+
+def test_a_stopped_import_has_not_written_the_large_tables_in_vain(make_guide):
+    guide = make_guide(epg_record=[feed_row("a")], epg_export=[airing("b")])
+    with pytest.raises(RunStopped):
+        importing.run_import(guide.stopping_before("refresh export"))
+    written = {part for path in Path(guide.warehouse.root).rglob("*.parquet") for part in path.parts}
+    assert "broadcasts" in written and written.isdisjoint({EXPORT.name, STAGING.name})
