@@ -35,6 +35,9 @@ _PROGRAM_ATTRIBUTES = (
     "imported_at AS date_updated",
 )
 
+# What staging takes over from an imported row.
+_IMPORTED = ("broadcast_id", "struct(channel_id, genre_id) AS imported")
+
 
 def program_ids(batch: DataFrame, programs: DataFrame, first_new_id: int) -> DataFrame:
     """Each ``program_id`` that is stored under a ``code_key`` of the batch, and a new one for each unknown code.
@@ -101,16 +104,19 @@ def export_rows(linked: DataFrame) -> DataFrame:
 
 def mark_imported(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """``staging`` with every row of the batch's airings marked as imported and given the repaired channel and genre."""
-    imported = batch.selectExpr("broadcast_id", "struct(channel_id, genre_id) AS imported")
-    if not is_bulk(staging):
-        return _marked(lookup(staging, imported, "broadcast_id"), "imported IS NOT NULL")
+    if is_bulk(staging):
+        return DataFrame.unionByName(*mark_in_bulk(staging, batch))
+    return _marked(lookup(staging, batch.selectExpr(*_IMPORTED), "broadcast_id"), "imported IS NOT NULL")
+
 
-    # Only the rows whose channel or genre changes are joined whole.
+def mark_in_bulk(staging: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`mark_imported` in two parts: the rows that pass no shuffle, and those joined whole for their repair."""
+    imported = batch.selectExpr(*_IMPORTED)
     outcome = "if(channel_id <=> imported.channel_id AND genre_id <=> imported.genre_id, 1, 2)"
     judged = with_outcome(staging, lambda rows: lookup(rows, imported, "broadcast_id", "inner"), outcome, 2)
     unrepaired = judged.where("outcome < 2").selectExpr("*", "struct(channel_id, genre_id) AS imported")
     repaired = lookup(judged.where("outcome = 2"), imported, "broadcast_id")
-    return _marked(unrepaired.unionByName(repaired), "outcome > 0").drop("outcome")
+    return _marked(unrepaired, "outcome > 0").drop("outcome"), _marked(repaired, "true").drop("outcome")
 
 
 def with_arrivals(staged: DataFrame, arrivals: DataFrame) -> DataFrame:

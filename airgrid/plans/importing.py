@@ -101,8 +101,8 @@ def run_import(
         if batch.invalid is not None:
             first["set invalid rows aside"] = run.start(draft_quarantine, guide, batch.invalid)
         if airings is not None:
-            marked = staged.merged(merging.mark_imported(versions, batch.rows), airings.ids)
-            last["mark staging"] = begin(staged.draft, marked)
+            marked = merging.mark_imported(versions, batch.rows)
+            last["mark staging"] = begin(staged.draft, marked, kept=staged.without(airings.ids))
         elif batch.counts:
             last["mark staging"] = begin(draft_marked_staging, staged, batch.rows)
         merged = _start_merging(guide, run, batch.rows, airings, is_large) if batch.counts else {}
@@ -159,18 +159,21 @@ def repaired(guide: Guide, rows: DataFrame, imported_at: str | None = None) -> D
 
 def draft_broadcasts(airings: Airings, rows: DataFrame, linked: DataFrame) -> Draft:
     stored = airings.files(BROADCASTS)
-    return stored.draft(stored.merged(merging.broadcast_rows(linked, stored.rows), rows))
+    return stored.draft(merging.broadcast_rows(linked, stored.rows), kept=stored.without(rows))
 
 
 def draft_export(airings: Airings, rows: DataFrame, linked: DataFrame) -> Draft:
     stored = airings.files(EXPORT)
-    return stored.draft(stored.merged(merging.export_rows(linked), rows))
+    return stored.draft(merging.export_rows(linked), kept=stored.without(rows))
 
 
 def draft_marked_staging(staged: Files, rows: DataFrame) -> Draft:
     """Mark the airings of ``rows`` as imported. Rows loaded since ``staged`` was opened keep waiting."""
     touched = staged.with_keys(rows)
-    return touched.draft(merging.mark_imported(touched.rows, rows))
+    if not is_bulk(touched.rows):
+        return touched.draft(merging.mark_imported(touched.rows, rows))
+    kept, repairs = merging.mark_in_bulk(touched.rows, rows)
+    return touched.draft(repairs, kept=kept)
 
 
 def _due_versions(guide: Guide, feeds: Sequence[str]) -> tuple[Files, DataFrame]:

@@ -187,3 +187,15 @@ def test_a_stopped_import_has_not_written_the_large_tables_in_vain(make_guide):
         importing.run_import(guide.stopping_before("refresh export"))
     written = {part for path in Path(guide.warehouse.root).rglob("*.parquet") for part in path.parts}
     assert "broadcasts" in written and written.isdisjoint({EXPORT.name, STAGING.name})
+
+
+def test_an_import_does_not_shuffle_the_stored_rows_that_stay_on_their_day(spark, make_guide):
+    unique = {f"B{n}": random.Random(n).randbytes(1000).hex() for n in range(AIRINGS)}
+    staged = [feed_row(name, summary_en=text, status="0" if name == "B0" else "1") for name, text in unique.items()]
+    guide = make_guide(epg_record=staged, epg_export=[airing(name, summary_en=text) for name, text in unique.items()])
+    for table in (STAGING, EXPORT):
+        guide.warehouse.store_seed(table)
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS // 4):
+        assert importing.run_import(guide) == 1
+    assert values(guide.read(STAGING, "status = '1'"), "broadcast_id", "summary_en") == sorted(unique.items())
+    assert values(guide.read(EXPORT), "broadcast_id", "summary_en") == sorted(unique.items())
