@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airgrid.sources.documents import PIECE_SETTING, write_documents
-from tests.rows import session_settings
+from tests.rows import session_settings, shuffling_less_than
 
 
 def numbered_lines(spark, sizes: dict[str, int], text: str = "CAST(position AS STRING)"):
@@ -31,3 +31,14 @@ def test_a_run_that_fails_midway_leaves_the_last_complete_file(spark, tmp_path):
     with pytest.raises(Exception, match="TypeError"):
         write_documents(unwritable, str(folder), "end")
     assert {path.name: path.read_text() for path in folder.iterdir()} == {"guide": "0\n1\nend\n"}
+
+
+def test_consecutive_lines_pass_the_shuffle_together(spark, tmp_path):
+    with shuffling_less_than(spark, 10, "Records"):
+        write_documents(numbered_lines(spark, {"a": 3000, "b": 2000}), str(tmp_path))
+    assert (tmp_path / "b").read_text().splitlines() == [*map(str, range(2000))]
+
+
+def test_lines_that_are_scattered_over_tasks_come_out_in_order(spark, tmp_path):
+    write_documents(numbered_lines(spark, {"a": 300, "b": 200}).repartition(3, "position"), str(tmp_path))
+    assert (tmp_path / "a").read_text().splitlines() == [*map(str, range(300))]
