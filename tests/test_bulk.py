@@ -13,6 +13,7 @@ from airgrid.operators.bulk import BULK_SETTING, picked, with_outcome
 from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.operators.replay import last_imported, replayed_imports
+from airgrid.operators.web import web_schedule
 from airgrid.plans import importing
 from airgrid.plans.corrections import recall_files
 from airgrid.plans.intake import load_feed_files
@@ -21,11 +22,12 @@ from airgrid.plans.store import migrate
 from airgrid.queries.web import refresh_web_site
 from airgrid.session import FOR_PARCELS, lent_settings
 from airgrid.sources.flat_files import write_files
-from airgrid.sources.tables import EXPORT, STAGING
+from airgrid.sources.tables import BROADCASTS, EXPORT, STAGING
 from airgrid.streaming.feed import hold_early_rows
 from airgrid.streaming.runner import backfill
 from tests.rows import (
     LARGE_DATA_PLANS,
+    SETTINGS,
     airing,
     assert_matches_sql,
     at,
@@ -199,3 +201,13 @@ def test_an_import_does_not_shuffle_the_stored_rows_that_stay_on_their_day(spark
         assert importing.run_import(guide) == 1
     assert values(guide.read(STAGING, "status = '1'"), "broadcast_id", "summary_en") == sorted(unique.items())
     assert values(guide.read(EXPORT), "broadcast_id", "summary_en") == sorted(unique.items())
+
+
+def test_an_airing_is_not_shuffled_once_for_each_of_its_web_pages(spark):
+    rows = [airing(f"B{n}") for n in range(100)]
+    pages = spark.range(60).selectExpr("id % 3 AS site_id", "1L AS channel_id", "'SD' AS service_type", "id AS page_id")
+    listed = spark.range(2).selectExpr("id AS site_id", "1L AS program_id", "id + 7 AS epg_id")
+    airings, stored = frame(spark, EXPORT, rows), frame(spark, BROADCASTS, rows)
+    with shuffling_less_than(spark, 1000, "Records"):
+        schedule = web_schedule(airings, listed, pages, stored, SETTINGS.export_window(7), SETTINGS)
+        assert values(schedule, "site_id", "epg_id") == [(0, 7)] * 2000 + [(1, 8)] * 2000
