@@ -211,3 +211,12 @@ def test_an_airing_is_not_shuffled_once_for_each_of_its_web_pages(spark):
     with shuffling_less_than(spark, 1000, "Records"):
         schedule = web_schedule(airings, listed, pages, stored, SETTINGS.export_window(7), SETTINGS)
         assert values(schedule, "site_id", "epg_id") == [(0, 7)] * 2000 + [(1, 8)] * 2000
+
+
+def test_a_summary_that_many_airings_of_a_day_share_is_stored_once(spark, make_guide):
+    summaries = [random.Random(n).randbytes(1000).hex() for n in range(AIRINGS)]
+    rows = [airing(f"B{n}", channel_id=n, summary_en=summaries[n // 2 % AIRINGS]) for n in range(8 * AIRINGS)]
+    warehouse = make_guide(epg_export=rows).warehouse
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
+        warehouse.store_seed(EXPORT)
+    assert warehouse.size(EXPORT) < HALF_OF_THE_TEXTS
