@@ -220,3 +220,11 @@ def test_a_summary_that_many_airings_of_a_day_share_is_stored_once(spark, make_g
     with shuffling_less_than(spark, HALF_OF_THE_TEXTS):
         warehouse.store_seed(EXPORT)
     assert warehouse.size(EXPORT) < HALF_OF_THE_TEXTS
+
+
+def test_the_airing_table_travels_in_parcels_too(spark, make_guide):
+    guide = make_guide(broadcasts=[airing(f"B{n}", at("20:00", n % 3)) for n in range(AIRINGS)])
+    seeded = bag(guide.read(BROADCASTS))
+    with shuffling_less_than(spark, 10, "Records"):
+        guide.warehouse.store_seed(BROADCASTS)
+    assert bag(guide.read(BROADCASTS)) == seeded
