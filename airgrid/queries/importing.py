@@ -6,7 +6,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgrid.functions.sql import exprs
+from airgrid.functions.sql import exprs, literal
 from airgrid.operators.joins import lookup
 from airgrid.operators.repair import repair
 from airgrid.operators.routing import FEEDS, backlog, most_urgent
@@ -25,7 +25,8 @@ def _import_feeds(spark: SparkSession, data_dir: str, *feeds: str, limit: int |
     guide = open_snapshot(spark, data_dir)
     importing.run_import(guide, feeds, limit)
     imported = guide.read(importing.IMPORT_LEDGER).select("broadcast_id", "program_code")
-    return guide.read(EXPORT).join(imported, "broadcast_id").selectExpr(
+    written = guide.read(EXPORT, f"date_inserted = {literal(guide.settings.now)}")
+    return written.join(imported, "broadcast_id").selectExpr(
         "broadcast_id",
         "channel_id",
         "guide_day AS broadcast_date",

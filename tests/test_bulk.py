@@ -37,6 +37,7 @@ from tests.rows import (
     session_settings,
     shuffling_less_than,
     values,
+    write_snapshot,
 )
 from tests.test_queries import QUERIES, SQL
 
@@ -228,3 +229,11 @@ def test_the_airing_table_travels_in_parcels_too(spark, make_guide):
     with shuffling_less_than(spark, 10, "Records"):
         guide.warehouse.store_seed(BROADCASTS)
     assert bag(guide.read(BROADCASTS)) == seeded
+
+
+def test_listing_what_a_feed_wrote_does_not_shuffle_the_other_export_rows(spark, tmp_path):
+    stored, staged = [airing(f"B{n}") for n in range(AIRINGS)], [feed_row("B0", from_source="HDVN")]
+    tables = {"epg_record": staged, "epg_export": [*stored, airing("same time", date_inserted=SETTINGS.now)]}
+    written = QUERIES["import_inhouse_feed"](spark, write_snapshot(tmp_path, tables))
+    with shuffling_less_than(spark, 10, "Records"):
+        assert values(written, "broadcast_id") == ["B0"]
