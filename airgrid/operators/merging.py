@@ -14,6 +14,7 @@ from airgrid.operators.bulk import is_bulk, picked, with_outcome
 from airgrid.operators.joins import lookup
 from airgrid.operators.ordered import first_per_group, number_rows
 from airgrid.operators.versions import STAMP
+from airgrid.sources.scratch import materialize
 
 # What a programme takes over from its most recently sent airing.
 _PROGRAM_ATTRIBUTES = (
@@ -38,6 +39,9 @@ _PROGRAM_ATTRIBUTES = (
 # What staging takes over from an imported row.
 _IMPORTED = ("broadcast_id", "struct(channel_id, genre_id) AS imported")
 
+# The most channel names that go to every task, as two numbers each. Rows with other names get their repair by a join.
+_BROADCAST_NAMES = 500_000
+
 
 def program_ids(batch: DataFrame, programs: DataFrame, first_new_id: int) -> DataFrame:
     """Each ``program_id`` that is stored under a ``code_key`` of the batch, and a new one for each unknown code.
@@ -110,13 +114,26 @@ def mark_imported(staging: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def mark_in_bulk(staging: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`mark_imported` in two parts: the rows that pass no shuffle, and those joined whole for their repair."""
+    """:func:`mark_imported` in two parts: the rows that pass no shuffle, and those joined whole for their repair.
+
+    Most repairs fill in the channel that the batch has for the row's channel name, which a small table can tell. Each
+    row is checked against its own airing, and joined whole unless that table gives exactly its repair.
+    """
     imported = batch.selectExpr(*_IMPORTED)
-    outcome = "if(channel_id <=> imported.channel_id AND genre_id <=> imported.genre_id, 1, 2)"
-    judged = with_outcome(staging, lambda rows: lookup(rows, imported, "broadcast_id", "inner"), outcome, 2)
-    unrepaired = judged.where("outcome < 2").selectExpr("*", "struct(channel_id, genre_id) AS imported")
-    repaired = lookup(judged.where("outcome = 2"), imported, "broadcast_id")
-    return _marked(unrepaired, "outcome > 0").drop("outcome"), _marked(repaired, "true").drop("outcome")
+    name = "xxhash64(channel_name) AS _name"
+    channels = materialize(batch.groupBy(*exprs(name)).agg(*exprs("max(channel_id) AS _named")).limit(_BROADCAST_NAMES))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", name).join(channels.hint("broadcast"), "_name", "left").drop("_name")
+
+    outcome = """CASE WHEN NOT genre_id <=> imported.genre_id THEN 3
+                      WHEN channel_id <=> imported.channel_id THEN 1
+                      WHEN _named <=> imported.channel_id THEN 2 ELSE 3 END"""
+    judged = with_outcome(staging, lambda rows: lookup(named(rows), imported, "broadcast_id", "inner"), outcome, 3)
+    by_name = "struct(if(outcome = 2, _named, channel_id) AS channel_id, genre_id) AS imported"
+    in_place = named(judged.where("outcome < 3")).selectExpr("* EXCEPT (_named)", by_name)
+    joined = lookup(judged.where("outcome = 3"), imported, "broadcast_id")
+    return _marked(in_place, "outcome > 0").drop("outcome"), _marked(joined, "true").drop("outcome")
 
 
 def with_arrivals(staged: DataFrame, arrivals: DataFrame) -> DataFrame:

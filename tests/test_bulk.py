@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from airgrid.operators import merging
 from airgrid.operators.bulk import BULK_SETTING, picked, with_outcome
 from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
@@ -237,3 +238,21 @@ def test_listing_what_a_feed_wrote_does_not_shuffle_the_other_export_rows(spark,
     written = QUERIES["import_inhouse_feed"](spark, write_snapshot(tmp_path, tables))
     with shuffling_less_than(spark, 10, "Records"):
         assert values(written, "broadcast_id") == ["B0"]
+
+
+def test_filling_in_channels_by_name_does_not_shuffle_the_texts(spark, make_guide):
+    staging, batch = (make_guide(epg_record=wordy_feed(channel_id=channel)).read(STAGING) for channel in (0, 7))
+    with shuffling_less_than(spark, HALF_OF_THE_TEXTS // 4):
+        marked = merging.mark_imported(staging, batch).collect()
+    assert [(row.status, row.channel_id) for row in marked] == [("1", 7)] * AIRINGS
+
+
+@pytest.mark.parametrize("names", [1, 10])
+def test_each_row_gets_the_channel_of_its_own_airing_whatever_its_name_suggests(make_guide, monkeypatch, names):
+    monkeypatch.setattr(merging, "_BROADCAST_NAMES", names)
+    sent = [("a", "Cinema", 7), ("b", "Cinema", 9), ("c", "Cinema", None), ("d", None, 4), ("e", "Unknown", None)]
+    staged = [feed_row(key, channel_name=name, channel_id=0) for key, name, _ in [*sent, ("f", "Cinema", 0)]]
+    batch = [feed_row(key, channel_name=name, channel_id=channel) for key, name, channel in sent]
+    marked = merging.mark_imported(*(make_guide(epg_record=rows).read(STAGING) for rows in (staged, batch)))
+    expected = [*((key, "1", channel) for key, _, channel in sent), ("f", "0", 0)]
+    assert values(marked, "broadcast_id", "status", "channel_id") == expected
