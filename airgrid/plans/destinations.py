@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass
 
+from pyspark import inheritable_thread_target
+
 from airgrid.plans.context import Guide
 from airgrid.plans.json_export import JsonExport, publish_json
 from airgrid.plans.runs import RunStopped, logged_run
@@ -43,11 +47,26 @@ def serve_destinations(guide: Guide, destinations: Mapping[str, Destination]) ->
 
     A failure is logged, as a run of the job ``serve_<name>``, and does not keep the others from being served. For an
     outlet whose export is switched off only a line is logged.
+
+    The outlets are served side by side. Destinations of one outlet share its tables, and so take turns.
     """
     named = [destination.folder.rstrip("/") for destination in destinations.values() if destination.folder]
     if len(set(named)) < len(named):
         raise ValueError("each destination needs a folder of its own")
 
+    by_outlet: dict[type, dict[str, Destination]] = {}
+    for name, destination in destinations.items():
+        by_outlet.setdefault(type(destination), {})[name] = destination
+    with ThreadPoolExecutor(len(OUTLETS)) as threads:
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(guide.spark)(_serve_in_turn), guide, some)
+            for some in by_outlet.values()
+        ]
+    failures = {name: error for outlet in started for name, error in outlet.result().items()}
+    return {name: failures[name] for name in destinations if name in failures}
+
+
+def _serve_in_turn(guide: Guide, destinations: Mapping[str, Destination]) -> dict[str, Exception]:
     failures = {}
     for name, destination in destinations.items():
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,11 +16,12 @@ from airgrid.operators.merging import with_arrivals
 from airgrid.operators.parcels import rebalance_in_parcels
 from airgrid.operators.replay import last_imported, replayed_imports
 from airgrid.operators.web import web_schedule
-from airgrid.plans import importing
+from airgrid.plans import destinations, importing
 from airgrid.plans.corrections import recall_files
 from airgrid.plans.intake import load_feed_files
 from airgrid.plans.runs import RunStopped
 from airgrid.plans.store import migrate
+from airgrid.queries.operations import deliver_to_destinations
 from airgrid.queries.web import refresh_web_site
 from airgrid.session import FOR_PARCELS, lent_settings
 from airgrid.sources.flat_files import write_files
@@ -35,6 +37,8 @@ from tests.rows import (
     bag,
     feed_row,
     frame,
+    planned,
+    service,
     session_settings,
     shuffling_less_than,
     values,
@@ -256,3 +260,23 @@ def test_each_row_gets_the_channel_of_its_own_airing_whatever_its_name_suggests(
     marked = merging.mark_imported(*(make_guide(epg_record=rows).read(STAGING) for rows in (staged, batch)))
     expected = [*((key, "1", channel) for key, _, channel in sent), ("f", "0", 0)]
     assert values(marked, "broadcast_id", "status", "channel_id") == expected
+
+
+def test_outlets_are_served_side_by_side_and_the_destinations_of_one_in_turn(make_guide, monkeypatch):
+    all_outlets, served = threading.Barrier(len(destinations.OUTLETS), timeout=20), []
+
+    def serve(guide, destination):
+        served.append(destination)
+        all_outlets.wait()
+
+    monkeypatch.setattr(destinations, "_serve", serve)
+    wanted = {f"{name}{n}": outlet(f"{name}{n}") for name, outlet in destinations.OUTLETS.items() for n in (1, 2)}
+    assert destinations.serve_destinations(make_guide(), wanted) == {}
+    assert set(served[3:]) == {wanted[name] for name in ("json2", "xml2", "web2")}
+
+
+def test_each_delivered_folder_is_read_back_in_one_pass(spark, tmp_path):
+    tables = {"channel_service": [service(1)], "epg_export": [airing("a")]}
+    delivered = deliver_to_destinations(spark, write_snapshot(tmp_path, tables))
+    assert planned(delivered, "simple").count("FileScan text") == 4
+    assert values(delivered, "item_id", "event_count") == [(1, 1)] * 4
